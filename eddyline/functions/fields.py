@@ -67,9 +67,9 @@ def iso_time(text: Column) -> Column:
 def json_object(text: Column, members: str) -> Column:
     """The ``members`` (as DDL) of a line that is exactly one JSON object; null for any other line.
 
-    Members declared as ``variant`` keep their JSON type and every digit, and tell an explicit null from
-    an absent member. The line is parsed as an array's only element because the parser would otherwise
-    ignore whatever follows the object.
+    A ``string`` member takes any value as text, which suits integers that may be quoted. A ``variant`` member
+    costs more, but keeps its JSON type and every decimal digit, and tells an explicit null from absence.
+    The line is parsed as an array's only element, because the parser ignores whatever follows an object.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{members}>>", strict)
@@ -87,12 +87,6 @@ def json_string(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
 
 
-def json_integer(member: Column) -> Column:
-    """A variant member that is a 64-bit integer, quoted or not."""
-    unquoted = F.schema_of_variant(member) == "BIGINT"
-    return F.when(unquoted, member.try_cast("bigint")).otherwise(integer(json_string(member)))
-
-
 def json_amount(member: Column) -> Column:
     """A variant member that is an amount, quoted or not."""
     return amount(member.try_cast("string"))

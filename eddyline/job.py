@@ -61,8 +61,9 @@ class Work:
         self._writers = ThreadPoolExecutor(_CONCURRENT_WRITES)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache ``rows`` until the work is done."""
+        """Cache ``rows`` until the work is done. They are computed now, so that concurrent readers share them."""
         self._kept.append(rows.persist())
+        rows.select().write.format("noop").mode("append").save()
         return rows
 
     def write(self, table: AppendTable, rows: DataFrame, retry: Retry = Retry(attempts=1)) -> None:

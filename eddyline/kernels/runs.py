@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-RUN_START = "_run_start"
 _ROWS_PER_CALL = 100_000
 
 
@@ -42,24 +42,37 @@ def filled_rows(table: pa.Table, column: str) -> np.ndarray:
     return np.flatnonzero(table[column].is_valid().to_numpy())
 
 
-def whole_runs(batches: Iterable[pa.RecordBatch], rows_per_call: int = _ROWS_PER_CALL) -> Iterator[pa.Table]:
+def run_starts(table: pa.Table | pa.RecordBatch, run: list[str]) -> np.ndarray:
+    """Flag the first row, and each row that differs from the one before it in a ``run`` column."""
+    starts = np.arange(len(table)) == 0
+    for name in run:
+        before, after = table[name][:-1], table[name][1:]
+        differs = pc.coalesce(pc.not_equal(before, after), pc.xor(before.is_null(), after.is_null()))
+        starts[1:] |= differs.to_numpy(zero_copy_only=False)
+    return starts
+
+
+def whole_runs(
+    batches: Iterable[pa.RecordBatch], run: list[str], rows_per_call: int = _ROWS_PER_CALL
+) -> Iterator[pa.Table]:
     """Join consecutive batches into tables that end where a run ends."""
     pending, pending_rows = [], 0
     for batch in batches:
-        starts = np.flatnonzero(batch[RUN_START].to_numpy(zero_copy_only=False))
-        if pending_rows >= rows_per_call and len(starts):
-            yield pa.Table.from_batches([*pending, batch.slice(0, starts[0])])
-            pending, pending_rows, batch = [], 0, batch.slice(starts[0])
+        if pending_rows >= rows_per_call and (cut := np.flatnonzero(run_starts(batch, run)).max(initial=0)):
+            yield pa.Table.from_batches([*pending, batch[:cut]])
+            pending, pending_rows, batch = [], 0, batch[cut:]
         pending.append(batch)
         pending_rows += len(batch)
     if pending_rows:
         yield pa.Table.from_batches(pending)
 
 
-def apply_to_runs(batches: Iterable[pa.RecordBatch], kernel: Kernel, passed: list[str]) -> Iterator[pa.RecordBatch]:
+def apply_to_runs(
+    batches: Iterable[pa.RecordBatch], kernel: Kernel, run: list[str], passed: list[str]
+) -> Iterator[pa.RecordBatch]:
     """Feed a partition through ``kernel``."""
-    for table in whole_runs(batches):
-        picked, added = kernel(table, find_runs(table[RUN_START].to_numpy()))
+    for table in whole_runs(batches, run):
+        picked, added = kernel(table, find_runs(run_starts(table, run)))
         result = table.select(passed) if picked is None else table.select(passed).take(picked)
         for name, column in added.items():
             result = result.append_column(name, pa.array(column) if isinstance(column, np.ndarray) else column)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.kernels.automaton import row_states, slice_entries, slice_moves
-from eddyline.operators.slicing import SLICE, Slicing, map_runs, slice_owner
+from eddyline.operators.slicing import SLICE, Slicing, map_keys, map_runs
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def _states_met(symbols: DataFrame, keys: Sequence[str], moves: np.ndarray) -> D
         hot = slicing.distribute(symbols.where(slicing.is_hot).select(*keys, *slicing.order, "_symbol"))
         summarise = partial(slice_moves, symbol="_symbol", moves=moves)
         slices = map_runs(hot, slicing.run, slicing.order, summarise, [*keys, SLICE], "_moves array<int>")
-        entries = map_runs(slices, slice_owner(keys), [SLICE], slice_entries, [*keys, SLICE], "_entry int")
+        entries = map_keys(slices, keys, [SLICE], slice_entries, [*keys, SLICE], "_entry int")
         placed = slicing.attach(placed, entries)
     else:
         placed = placed.withColumn("_entry", F.lit(0))

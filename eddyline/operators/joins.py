@@ -44,25 +44,34 @@ def as_of_join(rows: DataFrame, updates: DataFrame, keys: Sequence[str], values:
     return filled.where("_is_row = 1").select(*rows.columns, "_current.*")
 
 
-def join_in_force(rows: DataFrame, periods: DataFrame, condition: str = IN_FORCE_AT_ARRIVAL) -> DataFrame:
-    """Pair each row with every period in force when it arrived.
+class Periods:
+    """Rows that are each in force from ``valid_from`` up to ``valid_to``, which is null while one is open.
 
-    A period lasts from ``valid_from`` up to ``valid_to``, which is null while it is open. ``condition`` may
-    settle ties at those instants in another way. The periods are spread over time buckets and broadcast if
-    a count shows them to be few; otherwise both sides are shuffled.
+    They are spread over time buckets, which turns a range join with them into an equi-join. They are
+    broadcast if a count shows them to be few; otherwise both sides of a join are shuffled.
     """
-    count, first, last = periods.selectExpr(
-        "count(*)", "min(unix_micros(valid_from))", "max(unix_micros(coalesce(valid_to, valid_from)))"
-    ).first()
-    first, last, buckets = first or 0, last or 0, max(1, min(count, _MAX_TIME_BUCKETS))
-
-    def bucket(time: str) -> str:
-        return f"least((unix_micros({time}) - {first}) div {(last - first) // buckets + 1}, {buckets})"
-
-    spread = periods.selectExpr("*", f"explode(sequence({bucket('valid_from')}, {bucket('valid_to')})) AS _bucket")
-    spread = spread.hint("broadcast" if count * (buckets + 1) <= _MAX_BROADCAST_ROWS else "merge")
-    pairs = rows.selectExpr("*", f"{bucket('arrived_at')} AS _bucket").join(spread, "_bucket")
-    return pairs.where(condition).drop("_bucket", "valid_from", "valid_to")
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        count, first, last = rows.selectExpr(
+            "count(*)", "min(unix_micros(valid_from))", "max(unix_micros(coalesce(valid_to, valid_from)))"
+        ).first()
+        self._origin, self._last_bucket = first or 0, max(1, min(count, _MAX_TIME_BUCKETS))
+        self._width = ((last or 0) - self._origin) // self._last_bucket + 1
+        buckets = f"explode(sequence({self._bucket('valid_from')}, {self._bucket('valid_to')})) AS _bucket"
+        is_small = count * (self._last_bucket + 1) <= _MAX_BROADCAST_ROWS
+        self._spread = rows.selectExpr("*", buckets).hint("broadcast" if is_small else "merge")
+
+    def join(self, rows: DataFrame, keys: Sequence[str] = (), condition: str = IN_FORCE_AT_ARRIVAL) -> DataFrame:
+        """Pair each row with every period of equal ``keys`` that was in force when the row arrived.
+
+        ``condition`` may settle ties at the start and the end of a period in another way.
+        """
+        pairs = rows.selectExpr("*", f"{self._bucket('arrived_at')} AS _bucket").join(self._spread, ["_bucket", *keys])
+        return pairs.where(condition).drop("_bucket", "valid_from", "valid_to")
+
+    def _bucket(self, time: str) -> str:
+        return f"least((unix_micros({time}) - {self._origin}) div {self._width}, {self._last_bucket})"
 
 
 def until_replaced(messages: DataFrame, keys: Sequence[str]) -> DataFrame:

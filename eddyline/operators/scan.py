@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddyline.operators.slicing import SLICE, Slicing, over, slice_owner
+from eddyline.operators.slicing import SLICE, Slicing, over
 from eddyline.sources.inputs import ARRIVAL
 
 
@@ -94,7 +94,8 @@ def scan(
         .groupBy(*keys, F.expr(slicing.slice_at()).alias(SLICE))
         .agg(*(F.expr(running.grouped(order, reverse)).alias(name) for name, running in columns.items()))
     )
-    across = (slice_owner(keys), [f"{SLICE}{direction}"])
+    # Without keys, the summaries form a single sequence with one row per slice.
+    across = (keys or [f"{SLICE} > 0"], [f"{SLICE}{direction}"])
     carried = summaries.selectExpr(
         *keys,
         SLICE,

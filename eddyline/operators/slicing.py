@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eddyline.kernels.runs import RUN_START, Kernel, apply_to_runs
+from eddyline.kernels.runs import Kernel, apply_to_runs
 from eddyline.session import shuffle_width
 from eddyline.sources.inputs import ARRIVAL
 
@@ -51,7 +51,7 @@ class Slicing:
 
     @classmethod
     def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL) -> Slicing:
-        """Count and sample ``rows``. Order columns are numbers or timestamps; nulls in them sort first."""
+        """Count and sample ``rows``. Order columns are integers or timestamps; nulls in them sort first."""
         spark = rows.sparkSession
         count = rows.count()
         wanted = max(shuffle_width(spark), math.ceil(count / _MAX_TASK_ROWS))
@@ -64,7 +64,7 @@ class Slicing:
 
         slices = tasks * _SLICES_PER_TASK
         drawn = rows.selectExpr(*uncut._position(order)).sample(min(1.0, slices * _SAMPLES_PER_SLICE / count), 1)
-        positions = sorted(tuple(row) for row in drawn.collect() if None not in row)
+        positions = sorted(position for position in map(tuple, drawn.collect()) if None not in position)
         step = max(1, math.ceil(len(positions) / slices))
         candidates = positions[step::step]
         cuts_of_key = Counter(cut[0] for cut in candidates)
@@ -81,7 +81,7 @@ class Slicing:
     def run(self) -> tuple[str, ...]:
         """The columns that identify a run in the output of ``distribute``."""
         if self.cuts:
-            return (TASK, *self.keys, SLICE)
+            return (*self.keys, SLICE, TASK)
         return self.keys or (TASK,)
 
     def slice_at(self, *order: str) -> str:
@@ -91,15 +91,12 @@ class Slicing:
         """
         if not self.cuts:
             return "0"
-        types = ("bigint", *("bigint" if kind == "timestamp" else kind for kind in self.order_types))
-        position_type = f"struct<{', '.join(f'p{n}: {kind}' for n, kind in enumerate(types))}>"
-        position = f"CAST(struct({', '.join(self._position(order or self.order))}) AS {position_type})"
-        listed = json.dumps([{f"p{n}": value for n, value in enumerate(cut)} for cut in self.cuts])
-        cuts = f"from_json('{listed}', 'array<{position_type}>')"
+        position = f"array({', '.join(self._position(order or self.order))})"
+        cuts = f"from_json('{json.dumps(self.cuts)}', 'array<array<bigint>>')"
         strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        bisect = f"(_n, _stride) -> if(try_element_at({cuts}, _n + _stride) <= _position, _n + _stride, _n)"
-        passed = f"transform(array({position}), _position -> aggregate(array({strides}), 0, {bisect}))[0]"
-        return f"if({self.is_hot}, 1 + coalesce({passed}, 0), 0)"
+        bisect = f"(_n, _stride) -> if(get({cuts}, _n + _stride - 1) <= _position, _n + _stride, _n)"
+        cuts_passed = f"transform(array({position}), _position -> aggregate(array({strides}), 0, {bisect}))[0]"
+        return f"if({self.is_hot}, 1 + {cuts_passed}, 0)"
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` so that each run lies in one task. Rows keep a ``SLICE`` that they already have."""
@@ -133,19 +130,23 @@ def over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str
     return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame})"
 
 
-def slice_owner(keys: Sequence[str]) -> tuple[str, ...]:
-    """What the slices of one key have in common. Without keys all slices belong to one sequence."""
-    return tuple(keys) or (f"{SLICE} > 0",)
-
-
 def map_runs(
-    rows: DataFrame, run: Sequence[str], order: Sequence[str], kernel: Kernel, passed: Sequence[str], added: str
+    placed: DataFrame, run: Sequence[str], order: Sequence[str], kernel: Kernel, passed: Sequence[str], added: str
 ) -> DataFrame:
-    """Apply ``kernel`` to Arrow tables of whole, sorted runs.
+    """Apply ``kernel`` to Arrow tables of whole, sorted runs. No run may be spread over several partitions.
 
     The result has the ``passed`` columns of the rows that the kernel picks, then those that it ``added``.
     """
-    marked = rows.selectExpr("*", f"row_number() {over(run, order)} = 1 AS {RUN_START}")
-    schema = StructType([*(rows.schema[name] for name in passed), *StructType.fromDDL(added)])
-    ordered = marked.sortWithinPartitions(*map(F.expr, (*run, *order)))
-    return ordered.mapInArrow(partial(apply_to_runs, kernel=kernel, passed=list(passed)), schema)
+    schema = StructType([*(placed.schema[name] for name in passed), *StructType.fromDDL(added)])
+    # Spark sorts fastest when the first column tells most rows apart.
+    hashed = placed.selectExpr("*", f"xxhash64({', '.join(['0', *run])}) AS _run_hash")
+    call = partial(apply_to_runs, kernel=kernel, run=list(run), passed=list(passed))
+    return hashed.sortWithinPartitions("_run_hash", *run, *order).mapInArrow(call, schema)
+
+
+def map_keys(
+    summaries: DataFrame, keys: Sequence[str], order: Sequence[str], kernel: Kernel, passed: Sequence[str], added: str
+) -> DataFrame:
+    """Like ``map_runs``, with all slice summaries of a key as one run."""
+    placed = summaries.repartition(*keys) if keys else summaries.repartition(1)
+    return map_runs(placed, keys, order, kernel, passed, added)

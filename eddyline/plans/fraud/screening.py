@@ -13,7 +13,7 @@ from eddyline.functions.time import DAY, MILLISECOND
 from eddyline.operators.lookback import reaching_back
 from eddyline.operators.ranking import first_arrivals
 from eddyline.plans.fraud.detection import AlertingJob
-from eddyline.plans.fraud.evaluation import always_active, fan_out, find_alerts, mark_resetting, window_statistics
+from eddyline.plans.fraud.evaluation import RuleSet, always_active, window_statistics
 from eddyline.plans.fraud.rules import decode_rules, load_versions
 from eddyline.plans.fraud.transactions import valid_payments
 from eddyline.session import materialize
@@ -53,10 +53,10 @@ class PaymentScreening(AlertingJob):
 
 def backtest(payments: DataFrame, rules: DataFrame) -> DataFrame:
     """For each rule, how many past transactions it would have evaluated and alerted on, and under how many keys."""
-    periods = materialize(mark_resetting(always_active(rules)))
+    rule_set = RuleSet(always_active(rules), materialize)
     transactions = materialize(first_arrivals(valid_payments(payments), ["transaction_id"]))
-    alerts = find_alerts(fan_out(transactions, periods).withColumn("is_new", F.lit(True)), materialize)
-    outcomes = alerts.select("rule_id", "rule_key").unionByName(periods.select("rule_id"), allowMissingColumns=True)
+    alerts = rule_set.alerts(rule_set.entries(transactions))
+    outcomes = alerts.select("rule_id", "rule_key").unionByName(rules.select("rule_id"), allowMissingColumns=True)
     return outcomes.groupBy("rule_id").agg(
         F.lit(transactions.count()).cast("bigint").alias("evaluated"),
         F.count("rule_key").alias("alerts"),

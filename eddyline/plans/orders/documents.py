@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.functions.fields import iso_time, json_amount, json_integer, json_object, json_present, json_string
+from eddyline.functions.fields import integer, iso_time, json_amount, json_object, json_present, json_string
 from eddyline.job import FileJob, Output, Work
 from eddyline.sources.feeds import decode
 from eddyline.sources.tables import AppendTable, SnapshotTable, delimited
@@ -81,10 +81,11 @@ class OrderExport(FeedJob):
 def decode_addresses(lines: DataFrame) -> DataFrame:
     """Decode addresses of both schema versions into the newer one. An explicit null ``appno`` stays null."""
     texts = {"street": "street", "city": "city", "state_code": "state", "zip": "zip"}
-    parsed = json_object(F.col("line"), ", ".join(f"{name} variant" for name in ("num", *texts.values(), "appno")))
+    members = "num string, street variant, city variant, state variant, zip variant, appno variant"
+    parsed = json_object(F.col("line"), members)
     appno = F.col("parsed.appno")
     fields = {
-        "num": json_integer(F.col("parsed.num")),
+        "num": integer(F.col("parsed.num")),
         **{name: json_string(F.col(f"parsed.{member}")) for name, member in texts.items()},
         "appno": F.when(appno.isNull(), DEFAULT_APPNO).otherwise(json_string(appno)),
     }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.fields import json_object, json_string
 from eddyline.job import Output
-from eddyline.operators.joins import join_in_force, until_replaced
+from eddyline.operators.joins import Periods, until_replaced
 from eddyline.operators.ranking import last_arrivals
 from eddyline.operators.scan import latest, scan
 from eddyline.sources.feeds import decode
@@ -57,7 +57,7 @@ class AdjacentActions(_ActionPatterns):
 
         actions = rows.unionByName(batch.previous(self.last_actions, among=rows))
         steps = scan(actions, ["user_id"], previous=latest("struct(behavior)").before())
-        candidates = join_in_force(steps, periods)
+        candidates = Periods(periods).join(steps)
         batch.write(self.matches, candidates.where("previous.behavior = first_action AND behavior = second_action"))
 
 
@@ -75,7 +75,8 @@ class ActionPairs(_ActionPatterns):
         periods = batch.keep(until_replaced(self.record(batch, self.rules, messages, members), ["rule_name"]))
 
         steps = batch.keep(
-            join_in_force(rows, periods)
+            Periods(periods)
+            .join(rows)
             .selectExpr(*self.waiting.schema.names, "behavior = opens_on AS waits", "behavior = closes_on AS closes")
             .where("waits OR closes")
             .union(batch.previous(self.waiting).selectExpr("*", "true", "false"))

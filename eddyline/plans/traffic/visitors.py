@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.functions.fields import json_integer, json_object
+from eddyline.functions.fields import integer, json_object
 from eddyline.functions.time import DAY, MINUTE, SECOND, SlidingWindows, each_number, shift
 from eddyline.job import Output
 from eddyline.kernels.calls import Receiver, Retry
@@ -25,8 +25,8 @@ _TRAFFIC = "window_start timestamp, window_end timestamp, pv bigint, uv bigint"
 
 def decode_page_events(lines: DataFrame) -> DataFrame:
     """Any JSON object is a view. Its ``user_id`` is null unless the member ``userId`` is an integer."""
-    parsed = json_object(F.col("line"), "userId variant")
-    return decode(lines, parsed, {"user_id": json_integer(F.col("parsed.userId"))}, F.col("parsed").isNotNull())
+    parsed = json_object(F.col("line"), "userId string")
+    return decode(lines, parsed, {"user_id": integer(F.col("parsed.userId"))}, F.col("parsed").isNotNull())
 
 
 def window_traffic(spans: DataFrame, windows: SlidingWindows) -> DataFrame:
