@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any, ClassVar, Generic, Self, TypeVar
 
@@ -11,14 +13,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from eddyline.kernels.calls import Retry
-from eddyline.session import scratch_dir
-from eddyline.sources.feeds import REJECTED_LINES, read_feed
+from eddyline.session import JOB_SETTINGS, default_settings, materialize, scratch_dir
+from eddyline.sources.feeds import REJECTED_LINES, accepted, read_feed
+from eddyline.sources.files import Folder
 from eddyline.sources.inputs import RAW_LINES, Input
 from eddyline.sources.tables import AppendTable, SnapshotTable
 
 Table = TypeVar("Table", bound=AppendTable)
+Result = TypeVar("Result")
 
-_CONCURRENT_WRITES = 6
+_CONCURRENT_ACTIONS = 6
+_SINGLE_ATTEMPT = Retry(attempts=1)
 
 
 class Output(Generic[Table]):
@@ -48,50 +53,61 @@ class Output(Generic[Table]):
 
 
 class Work:
-    """The cached DataFrames and the writes of one run or micro-batch.
+    """The scratch tables and the writes of one run or micro-batch.
 
-    Writes run side by side. Leaving the ``with`` block waits for them and then releases the cache.
+    Writes run side by side. Leaving the ``with`` block waits for them and then removes the scratch tables.
     """
 
     def __init__(self, spark: SparkSession, version: int | None = None):
         self.spark = spark
         self.version = version
-        self._kept: list[DataFrame] = []
-        self._writes: list[Future] = []
-        self._writers = ThreadPoolExecutor(_CONCURRENT_WRITES)
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache ``rows`` until the work is done. They are computed now, so that concurrent readers share them."""
-        self._kept.append(rows.persist())
-        rows.select().write.format("noop").mode("append").save()
-        return rows
-
-    def write(self, table: AppendTable, rows: DataFrame, retry: Retry = Retry(attempts=1)) -> None:
+        self._started: list[Future] = []
+        self._threads = ThreadPoolExecutor(_CONCURRENT_ACTIONS)
+        self._cleanup = ExitStack()
+
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """``rows``, computed once into a table on shared storage that lasts until the work is done."""
+        folder = Folder(self.spark, scratch_dir(self.spark, "work"))
+        self._cleanup.callback(folder.remove)
+        return materialize(rows, folder.location, partition_by)
+
+    def meanwhile(self, action: Callable[..., Result], *arguments: Any) -> Future[Result]:
+        """Start an action that the next steps do not depend on."""
+        started = self._threads.submit(inheritable_thread_target(self.spark)(action), *arguments)
+        self._started.append(started)
+        return started
+
+    def write(self, table: AppendTable, rows: DataFrame, retry: Retry = _SINGLE_ATTEMPT) -> None:
         """Start to write ``rows`` to ``table``."""
-        attempt = inheritable_thread_target(self.spark)(retry.call)
-        self._writes.append(self._writers.submit(attempt, table.write, rows, self.version))
+        self.meanwhile(retry.call, table.write, rows, self.version)
 
     def wait(self) -> None:
-        """Block until the writes so far are done, and raise the first failure."""
-        while self._writes:
-            self._writes.pop(0).result()
+        """Block until everything started so far is done, and raise the first failure."""
+        while self._started:
+            self._started.pop(0).result()
 
     def __enter__(self) -> Self:
+        self._cleanup.enter_context(default_settings(self.spark, JOB_SETTINGS))
         return self
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
-        self._writers.shutdown(cancel_futures=error_type is not None)
-        for rows in reversed(self._kept):
-            rows.unpersist()
-        if error_type is None:
-            self.wait()
+        with self._cleanup:
+            try:
+                if error_type is None:
+                    self.wait()
+            finally:
+                self._threads.shutdown(cancel_futures=True)
 
 
 @dataclass(kw_only=True)
 class Job(ABC):
-    """A runnable unit of work. Its fields are its command-line options."""
+    """A runnable unit of work. Its fields are its command-line options.
+
+    ``reads`` is the table expected at ``source``. ``also_reads`` names the fields that locate further inputs.
+    """
 
     reads: ClassVar[Input]
+    also_reads: ClassVar[Mapping[str, Input]] = {}
 
     spark: SparkSession
     source: str
@@ -101,16 +117,22 @@ class Job(ABC):
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, **options: Any) -> Self:
         """The job set up to read a folder of input tables and to write to a new scratch folder."""
-        return cls(spark=spark, **{**cls._locations(data_dir, scratch_dir(spark, cls.__name__)), **options})
+        inputs = {field: table.path(data_dir) for field, table in {"source": cls.reads, **cls.also_reads}.items()}
+        return cls(spark=spark, **{**inputs, "output": scratch_dir(spark, cls.__name__), **options})
 
     @classmethod
-    def _locations(cls, data_dir: str, scratch: str) -> dict[str, str]:
-        return {"source": cls.reads.path(data_dir), "output": f"{scratch}/output"}
+    def tables(cls) -> dict[str, Output]:
+        """The tables that the job declares, by name."""
+        return {name: member for name in dir(cls) if isinstance(member := getattr(cls, name, None), Output)}
 
     def read_source(self) -> DataFrame:
         """Everything that is at ``source`` now."""
         return self.reads.read(self.spark, self.source, self.source_format)
 
+    def read_other(self, field: str) -> DataFrame:
+        """Everything that is now at the location in one of the ``also_reads`` fields."""
+        return self.also_reads[field].read(self.spark, getattr(self, field), self.source_format)
+
     @abstractmethod
     def run(self) -> Self:
         """Process the input that is there now."""
@@ -121,7 +143,21 @@ class Job(ABC):
 
 
 @dataclass(kw_only=True)
-class FileJob(Job):
+class BatchJob(Job):
+    """A job that works through its whole input on every run."""
+
+    @abstractmethod
+    def process(self, work: Work) -> None:
+        """Write the job's tables."""
+
+    def run(self) -> Self:
+        with Work(self.spark) as work:
+            self.process(work)
+        return self
+
+
+@dataclass(kw_only=True)
+class FileJob(BatchJob):
     """A batch job over one feed of raw lines, or over plain files with format ``text``."""
 
     reads = RAW_LINES
@@ -129,11 +165,8 @@ class FileJob(Job):
 
     feed: str
 
-    def lines(self) -> DataFrame:
-        """All lines of the input."""
-        return read_feed(self.spark, self.source, self.feed, self.source_format)
-
-    def sift(self, work: Work, decoded: DataFrame) -> DataFrame:
-        """Write the rejected lines among the ``decoded`` rows, and return the accepted ones, cached."""
-        work.write(self.rejected, work.keep(decoded).where("NOT accepted"))
-        return decoded.where("accepted").drop("accepted", "line")
+    def well_formed(self, work: Work, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Decode all lines of the input, set the rejected ones aside, and return the others."""
+        decoded = work.keep(decode(read_feed(self.spark, self.source, self.feed, self.source_format)))
+        work.write(self.rejected, decoded.where("NOT accepted"))
+        return accepted(decoded)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from eddyline.kernels.calls import Receiver, Retry, deliver_groups, look_up_batches
 from eddyline.session import shuffle_width
-from eddyline.sources.tables import JSON_LINES
+from eddyline.sources.formats import JSON_LINES
 
 DELIVERIES = "delivery_id string, group_size int, receipt string"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddyline.operators.joins import lookup_join
 from eddyline.session import shuffle_width
 
 _ITEMS_PER_CHUNK = 256
@@ -18,20 +19,13 @@ def cooccurrence(members: DataFrame, basket: str, item: str, items_per_chunk: in
     large one is hashed into chunks, and each two chunks form a tile that any task can count.
     """
     popularity = members.groupBy(item).agg(F.count("*").alias("baskets"))
-    large = (
-        members.groupBy(basket)
-        .agg(F.ceil(F.count("*") / items_per_chunk).alias("chunks"))
-        .where("chunks > 1")
-    )
-    chunked = (
-        members.join(popularity, item)
-        .join(large, basket, "left")
-        .selectExpr(
-            basket,
-            f"struct({item} AS item, baskets) AS member",
-            f"pmod(xxhash64({item}), coalesce(chunks, 1)) AS own",
-            "explode(sequence(0, coalesce(chunks, 1) - 1)) AS other",
-        )
+    sizes = members.groupBy(basket).agg(F.ceil(F.count("*") / items_per_chunk).alias("chunks"))
+    described = lookup_join(lookup_join(members, popularity, [item]), sizes.where("chunks > 1"), [basket], "left")
+    chunked = described.selectExpr(
+        basket,
+        f"struct({item} AS item, baskets) AS member",
+        f"pmod(xxhash64({item}), coalesce(chunks, 1)) AS own",
+        "explode(sequence(0, coalesce(chunks, 1) - 1)) AS other",
     )
     tile = [basket, "row_chunk", "column_chunk"]
     tiles = (

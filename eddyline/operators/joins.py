@@ -1,4 +1,4 @@
-"""Joins on time. Each is an equi-join or a scan, so none compares all rows of a key with each other."""
+"""Lookups and joins on time. Each is an equi-join or a scan, so none compares all rows of a key with each other."""
 
 from __future__ import annotations
 
@@ -17,6 +17,15 @@ _MAX_BROADCAST_ROWS = 200_000
 IN_FORCE_AT_ARRIVAL = "arrived_at >= valid_from AND (valid_to IS NULL OR arrived_at < valid_to)"
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, with a ``table`` that has few rows per key.
+
+    Spark broadcasts the table if it turns out small, and otherwise splits the partitions of hot keys. It cannot
+    split them if one side is still partitioned by an aggregation on the same keys, so the table is dealt out anew.
+    """
+    return rows.join(table.hint("rebalance"), list(keys), how)
+
+
 def interval_join(
     earlier: DataFrame, later: DataFrame, keys: Sequence[str], start: str, end: str, within: timedelta
 ) -> DataFrame:

@@ -34,6 +34,6 @@ def replicate(rows: DataFrame, consumers: int) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has too few partitions for the per-row work ahead."""
+    """Give every core a share of a small input, which may be a single row group, before costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows

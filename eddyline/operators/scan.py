@@ -78,7 +78,7 @@ def scan(
     """Add running aggregates over each key's rows in ``order``, or against it with ``reverse``.
 
     A hot key is scanned slice by slice, and each slice starts from the combined totals of those before it.
-    ``rows`` is read more than once: it has to be deterministic, and should be cached if it is costly.
+    ``rows`` is read more than once: it has to be deterministic, and should be stored if it is costly.
     """
     slicing = slicing or Slicing.sample(rows, keys, order)
     direction = " DESC" if reverse else ""
@@ -90,8 +90,8 @@ def scan(
         return local.selectExpr(*rows.columns, *columns)
 
     summaries = (
-        rows.where(slicing.is_hot)
-        .groupBy(*keys, F.expr(slicing.slice_at()).alias(SLICE))
+        slicing.locate(rows.where(slicing.is_hot))
+        .groupBy(*keys, SLICE)
         .agg(*(F.expr(running.grouped(order, reverse)).alias(name) for name, running in columns.items()))
     )
     # Without keys, the summaries form a single sequence with one row per slice.
@@ -109,6 +109,6 @@ def scan(
     )
 
 
-def with_watermark(rows: DataFrame, time: str) -> DataFrame:
+def with_watermark(rows: DataFrame, time: str, count: int | None = None) -> DataFrame:
     """Add ``watermark``, the greatest ``time`` among all rows that arrived earlier; null for the first row."""
-    return scan(rows, [], watermark=highest(time).before())
+    return scan(rows, [], slicing=Slicing.sample(rows, [], count=count), watermark=highest(time).before())

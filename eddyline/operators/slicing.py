@@ -12,7 +12,7 @@ import json
 import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -41,6 +41,7 @@ class Slicing:
 
     ``cuts`` holds sorted positions, each a key's hash followed by its order values. There are at most
     ``_MAX_TASKS * _SLICES_PER_TASK`` of them, which bounds every per-slice table that gets broadcast.
+    ``hot_rows`` estimates how many rows the cut keys have.
     """
 
     keys: tuple[str, ...]
@@ -48,12 +49,18 @@ class Slicing:
     order_types: tuple[str, ...]
     tasks: int
     cuts: tuple[tuple, ...] = ()
+    hot_rows: int = 0
 
     @classmethod
-    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL) -> Slicing:
-        """Count and sample ``rows``. Order columns are integers or timestamps; nulls in them sort first."""
+    def sample(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL, count: int | None = None
+    ) -> Slicing:
+        """Sample ``rows``, after counting them unless their rough ``count`` is known.
+
+        Order columns are integers or timestamps; nulls in them sort first.
+        """
         spark = rows.sparkSession
-        count = rows.count()
+        count = rows.count() if count is None else count
         wanted = max(shuffle_width(spark), math.ceil(count / _MAX_TASK_ROWS))
         worthwhile = count // int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(_MIN_TASK_ROWS)))
         tasks = max(1, min(wanted, worthwhile, _MAX_TASKS))
@@ -69,7 +76,7 @@ class Slicing:
         candidates = positions[step::step]
         cuts_of_key = Counter(cut[0] for cut in candidates)
         cuts = sorted({cut for cut in candidates if cuts_of_key[cut[0]] >= _CUTS_OF_A_HOT_KEY})
-        return cls(uncut.keys, uncut.order, uncut.order_types, tasks, tuple(cuts))
+        return replace(uncut, cuts=tuple(cuts), hot_rows=count * len(cuts) // slices)
 
     @property
     def is_hot(self) -> str:
@@ -84,24 +91,31 @@ class Slicing:
             return (*self.keys, SLICE, TASK)
         return self.keys or (TASK,)
 
-    def slice_at(self, *order: str) -> str:
-        """SQL for a row's slice: 0 for a whole key, and a positive number that rises with the order otherwise.
+    def locate(self, rows: DataFrame, name: str = SLICE, at: Sequence[str] = ()) -> DataFrame:
+        """Add each row's slice: 0 for a whole key, and a positive number that rises with the order otherwise.
 
-        ``order`` gives expressions to look up instead of the row's own order columns.
+        ``at`` gives expressions to look up instead of the row's own order columns.
         """
         if not self.cuts:
-            return "0"
-        position = f"array({', '.join(self._position(order or self.order))})"
-        cuts = f"from_json('{json.dumps(self.cuts)}', 'array<array<bigint>>')"
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        bisect = f"(_n, _stride) -> if(get({cuts}, _n + _stride - 1) <= _position, _n + _stride, _n)"
-        cuts_passed = f"transform(array({position}), _position -> aggregate(array({strides}), 0, {bisect}))[0]"
-        return f"if({self.is_hot}, 1 + {cuts_passed}, 0)"
+            return rows.selectExpr("*", f"0 AS {name}")
+        # A binary search among the cuts, with one projection per step so that it is compiled with the scan.
+        search = rows.selectExpr(
+            "*",
+            f"from_json('{json.dumps(self.cuts)}', 'array<array<bigint>>') AS _cuts",
+            f"if({self.is_hot}, array({', '.join(self._position(at or self.order))}), NULL) AS _sought",
+            "0 AS _passed",
+        )
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            stride = f"if(_sought >= get(_cuts, _passed + {2**bit - 1}), {2**bit}, 0)"
+            search = search.withColumn("_passed", F.expr(f"_passed + {stride}"))
+        # The generator keeps a later filter on the slice from being rewritten into one huge expression.
+        found = f"explode(array(if(_sought IS NULL, 0, _passed + 1))) AS {name}"
+        return search.selectExpr("* EXCEPT (_cuts, _sought, _passed)", found)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` so that each run lies in one task. Rows keep a ``SLICE`` that they already have."""
         if SLICE not in rows.columns:
-            rows = rows.selectExpr("*", f"{self.slice_at()} AS {SLICE}")
+            rows = self.locate(rows)
         if self.cuts:
             placed = rows.selectExpr("*", f"int(pmod(({self._key_hash} >> 1) + {SLICE}, {self.tasks})) AS {TASK}")
             return placed.repartitionById(self.tasks, TASK)

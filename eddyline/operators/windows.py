@@ -90,7 +90,7 @@ def sliding_approx_distinct(rows: DataFrame, time: str, column: str, windows: Sl
     if rest:
         raise ValueError("the window size must be a multiple of the slide")
     panes = rows.groupBy(windows.last(time).alias("pane")).agg(
-        F.count("*").alias("row_count"), F.theta_sketch_agg(column, _SKETCH_BITS).alias("sketch")
+        F.count("*").alias("row_count"), F.hll_sketch_agg(column, _SKETCH_BITS).alias("sketch")
     )
     block = F.expr(f"pane - pmod(pane, {panes_per_window})").alias("block")
     blocks = rows.select(windows.last(time).alias("pane")).select(block).distinct()
@@ -98,7 +98,7 @@ def sliding_approx_distinct(rows: DataFrame, time: str, column: str, windows: Sl
 
     def running(window: str, direction: str) -> str:
         frame = over(["block"], [f"pane {direction}"])
-        sketch = f"theta_union_agg(sketch, {_SKETCH_BITS}) {frame}"
+        sketch = f"hll_union_agg(sketch) {frame}"
         return f"struct({window} AS window, sum(row_count) {frame} AS row_count, {sketch} AS sketch)"
 
     halves = slots.join(panes.hint("merge"), "pane", "left").selectExpr(
@@ -112,7 +112,7 @@ def sliding_approx_distinct(rows: DataFrame, time: str, column: str, windows: Sl
         .groupBy("window")
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("distinct_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_count"),
         )
     )
 
@@ -165,6 +165,6 @@ def count_windows(numbered: DataFrame, size: int, slide: int) -> DataFrame:
     """
     if min(size, slide) < 1:
         raise ValueError("window size and slide must be positive")
-    first, last = F.expr(f"(event_number + {slide - 1}) div {slide}"), F.expr(f"(event_number + {size - 1}) div {slide}")
+    first, last = (F.expr(f"(event_number + {length - 1}) div {slide}") for length in (slide, size))
     spread = numbered.withColumn("closing_number", each_number(first, last))
     return spread.withColumn("closing_number", F.col("closing_number") * slide)

@@ -48,7 +48,9 @@ class PaymentScreening(AlertingJob):
         return valid_payments(self.source_stream())
 
     def process(self, batch: MicroBatch) -> None:
-        self.raise_alerts(batch, self.admit(batch, batch.rows), self.periods)
+        admitted = batch.meanwhile(self.admit, batch, batch.rows)
+        rules = RuleSet(self.periods, batch.keep)
+        self.raise_alerts(batch, admitted.result(), rules)
 
 
 def backtest(payments: DataFrame, rules: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ SLOTS = 30_000
 
 IS_LABELLED = "click IN ('0', '1')"
 SCALING = "means array<double>, deviations array<double>"
+_SCALED = "msg_id bigint, feed string, " + ", ".join(f"{name} double" for name in MEASURES)
 
 
 def fit_scaling(history: DataFrame) -> DataFrame:
@@ -67,42 +68,25 @@ def filled_slots(vector: str) -> Column:
 
 
 @dataclass(kw_only=True)
-class ImpressionJob(StreamJob):
-    """A job on the live impressions that is first fitted, once, on the history feed at ``history``."""
+class FeatureScaling(StreamJob):
+    """Standardise the measures of the file at ``history`` and of the live stream with one fit on history."""
 
     reads = AD_IMPRESSIONS
+    also_reads = {"history": AD_IMPRESSIONS}
     scaling = Output(SnapshotTable, SCALING)
+    scaled_history = Output(SnapshotTable, _SCALED)
+    scaled_live = Output(AppendTable, _SCALED)
 
     history: str
 
-    @classmethod
-    def _locations(cls, data_dir: str, scratch: str) -> dict[str, str]:
-        return {**super()._locations(data_dir, scratch), "history": AD_IMPRESSIONS.path(data_dir)}
-
-    def read_history(self) -> DataFrame:
-        """The impressions to fit on."""
-        return AD_IMPRESSIONS.read(self.spark, self.history, self.source_format).where("feed = 'history'")
-
-    def fitted_scaling(self) -> Row:
-        """The stored scaling, which the first run fits."""
-        if not self.scaling.locations():
-            self.scaling.write(fit_scaling(self.read_history()))
-        return self.scaling.read().first()
-
-
-@dataclass(kw_only=True)
-class FeatureScaling(ImpressionJob):
-    """Standardise the measures of the history file and of the live stream with one fit on history."""
-
-    _SCALED = f"msg_id bigint, feed string, {', '.join(f'{name} double' for name in MEASURES)}"
-    scaled_history = Output(SnapshotTable, _SCALED)
-    scaled_live = Output(AppendTable, _SCALED)
+    def prepare(self) -> None:
+        history = self.read_other("history").where("feed = 'history'")
+        self.scaling.initialise(fit_scaling(history))
+        self.scaled_history.initialise(standardise(history, self.scaling.read().first()))
 
     def stream(self) -> DataFrame:
-        scaling = self.fitted_scaling()
-        if not self.scaled_history.locations():
-            self.scaled_history.write(standardise(self.read_history(), scaling))
-        return standardise(self.source_stream().where("feed = 'live'").select("msg_id", "feed", *MEASURES), scaling)
+        live = self.source_stream().where("feed = 'live'").select("msg_id", "feed", *MEASURES)
+        return standardise(live, self.scaling.read().first())
 
     def process(self, batch: MicroBatch) -> None:
         batch.write(self.scaled_live, batch.rows)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from typing import Self
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.sampling import drawn
 from eddyline.functions.time import pane_number
-from eddyline.job import Job, Output, Work
+from eddyline.job import BatchJob, Output, Work
 from eddyline.plans.learning.ad_features import (
     CATEGORIES,
     IS_LABELLED,
@@ -31,6 +31,7 @@ from eddyline.streaming.job import MicroBatch, State
 
 _IS_LIVE_EXAMPLE = f"feed = 'live' AND {IS_LABELLED}"
 _PREDICTED = f"string(int(probability > {THRESHOLD})) AS predicted"
+_CERTAIN_MARGIN = 35.0
 
 
 def _with_intercept(features: Column) -> Column:
@@ -39,7 +40,7 @@ def _with_intercept(features: Column) -> Column:
 
 
 @dataclass(kw_only=True)
-class ClickModel(Job):
+class ClickModel(BatchJob):
     """Fit logistic regression on the history feed, and score every live impression with it.
 
     ``scaling`` and ``weights`` are kept for ``OnlineClickPrediction`` to start from.
@@ -54,27 +55,30 @@ class ClickModel(Job):
     regularisation: float = 0.01
     score_live: bool = True
 
-    def run(self) -> Self:
+    def process(self, work: Work) -> None:
         impressions = self.read_source()
         self.scaling.write(fit_scaling(impressions.where("feed = 'history'")))
         hashed = hash_features(standardise(impressions, self.scaling.read().first()))
         training = hashed.where(f"feed = 'history' AND {IS_LABELLED}").selectExpr("features", "double(click) AS label")
+        weights, scored = self._fit_and_score(training, hashed.where("feed = 'live'"))
+        table = pa.table({"feature": list(weights), "weight": list(weights.values())})
+        work.write(self.weights, self.spark.createDataFrame(table).hint("rebalance"))
+        if self.score_live:
+            work.write(self.scores, scored.selectExpr("*", _PREDICTED))
+
+    def _fit_and_score(self, training: DataFrame, live: DataFrame) -> tuple[dict[str, float], DataFrame]:
+        """The weights by slot, and ``live`` with each row's ``probability``. Without examples the odds are even."""
+        if training.isEmpty():
+            return {INTERCEPT: 0.0}, live.withColumn("probability", F.lit(0.5))
         # The measures are scaled already, and scaling rare categories as well would lift their penalty.
         learner = LogisticRegression(
             maxIter=self.iterations, regParam=self.regularisation, standardization=False, family="binomial"
         )
-        with Work(self.spark) as work:
-            model = learner.fit(work.keep(training))
-            weights = {INTERCEPT: model.intercept} | {
-                str(slot): weight for slot, weight in enumerate(model.coefficients.toArray().tolist()) if weight
-            }
-            table = pa.table({"feature": list(weights), "weight": list(weights.values())})
-            work.write(self.weights, self.spark.createDataFrame(table))
-            if self.score_live:
-                scored = model.transform(hashed.where("feed = 'live'"))
-                scored = scored.withColumn("probability", F.unwrap_udt("probability")["values"][1])
-                work.write(self.scores, scored.selectExpr("*", _PREDICTED))
-        return self
+        model = learner.fit(training)
+        weights = {str(slot): weight for slot, weight in enumerate(model.coefficients.toArray().tolist()) if weight}
+        # A history with one label only gives an infinite intercept, from which nothing could be learnt later.
+        weights[INTERCEPT] = min(max(model.intercept, -_CERTAIN_MARGIN), _CERTAIN_MARGIN)
+        return weights, model.transform(live).withColumn("probability", vector_to_array("probability")[1])
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -101,7 +105,7 @@ class ClickWeights(OnlineLearner):
         )
 
     def process(self, batch: MicroBatch) -> None:
-        self.learn(batch, batch.keep(batch.rows))
+        self.learn(batch, batch.keep(batch.rows, partition_by=["step"]))
 
     def result(self) -> DataFrame:
         return self.final_model().select("feature", "weight", "impressions")
@@ -115,15 +119,19 @@ class OnlineClickPrediction(OnlineLearner, ScoreEvaluator):
     """
 
     reads = AD_IMPRESSIONS
-    predictions = Output(AppendTable, "msg_id bigint, click string, scored boolean, probability double, predicted string")
+    predictions = Output(
+        AppendTable, "msg_id bigint, click string, scored boolean, probability double, predicted string"
+    )
     scaling = State(SnapshotTable, SCALING)
 
     batch_model: str
     scored_share: float = 0.5
 
+    def prepare(self) -> None:
+        self.scaling.initialise(ClickModel.scaling.open(self.spark, self.batch_model).read())
+        self.models.initialise(self.learner.starting_at(ClickModel.weights.open(self.spark, self.batch_model).read()))
+
     def stream(self) -> DataFrame:
-        self.scaling.write(ClickModel.scaling.open(self.spark, self.batch_model).read(), version=0)
-        self.models.write(self.learner.starting_at(ClickModel.weights.open(self.spark, self.batch_model).read()), version=0)
         hashed = hash_features(standardise(self.source_stream().where(_IS_LIVE_EXAMPLE), self.scaling.read().first()))
         return hashed.select(
             "msg_id",
@@ -136,7 +144,7 @@ class OnlineClickPrediction(OnlineLearner, ScoreEvaluator):
         )
 
     def process(self, batch: MicroBatch) -> None:
-        examples = batch.keep(batch.rows)
+        examples = batch.keep(batch.rows, partition_by=["step"])
         steps = self.learn(batch, examples, trains="NOT scored")
         if not steps:
             return
@@ -162,18 +170,16 @@ class SiteBaseline(ScoreEvaluator):
     """Evaluate the simplest click score on the live stream: the site's click rate in the history feed."""
 
     reads = AD_IMPRESSIONS
+    also_reads = {"history": AD_IMPRESSIONS}
     site_rates = State(SnapshotTable, "site_id string, score double")
 
     history: str
 
-    @classmethod
-    def _locations(cls, data_dir: str, scratch: str) -> dict[str, str]:
-        return {**super()._locations(data_dir, scratch), "history": AD_IMPRESSIONS.path(data_dir)}
+    def prepare(self) -> None:
+        sites = self.read_other("history").where(f"feed = 'history' AND {IS_LABELLED}").groupBy("site_id")
+        self.site_rates.initialise(sites.agg(F.expr("count_if(click = '1') / count(*) AS score")))
 
     def stream(self) -> DataFrame:
-        past = AD_IMPRESSIONS.read(self.spark, self.history, self.source_format)
-        rates = past.where(f"feed = 'history' AND {IS_LABELLED}").groupBy("site_id")
-        self.site_rates.write(rates.agg(F.expr("count_if(click = '1') / count(*) AS score")), version=0)
         return self.source_stream().where(_IS_LIVE_EXAMPLE).select("arrived_at", "click", "site_id")
 
     def process(self, batch: MicroBatch) -> None:

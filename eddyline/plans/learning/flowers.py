@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from typing import Self
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.fields import any_text, number
 from eddyline.job import FileJob, Output, Work
+from eddyline.session import scratch_dir
 from eddyline.sources.feeds import DelimitedFormat
 from eddyline.sources.tables import SnapshotTable
 
@@ -39,16 +40,10 @@ class FlowerTableCopy(FileJob):
     copy_output: str
     feed: str = FLOWER_FEED
 
-    @classmethod
-    def _locations(cls, data_dir: str, scratch: str) -> dict[str, str]:
-        return {**super()._locations(data_dir, scratch), "copy_output": f"{scratch}/second"}
-
-    def run(self) -> Self:
-        with Work(self.spark) as work:
-            self.table.overwrite(self.sift(work, FLOWER_LINES.decode(self.lines())))
+    def process(self, work: Work) -> None:
+        self.table.overwrite(self.well_formed(work, FLOWER_LINES.decode))
         self.copy.overwrite(self.table.read())
         _log.info("first rows of the copy:\n%s", self.result().limit(_PREVIEW_ROWS).toPandas())
-        return self
 
     def result(self) -> DataFrame:
         return self.copy.read()
@@ -69,18 +64,22 @@ class FlowerClusters(FileJob):
     iterations: int = 100
     seed: int = 0
 
-    def run(self) -> Self:
+    def process(self, work: Work) -> None:
+        flowers = self.well_formed(work, FLOWER_LINES.decode)
+        centres = self._fit_centres(flowers)
+        measured = flowers.withColumn("distances", F.array(*map(_distance, centres)))
+        nearest = "array_position(distances, array_min(distances)) - 1 AS cluster_id"
+        work.write(self.assignments, measured.selectExpr("*", nearest))
+
+    def _fit_centres(self, flowers: DataFrame) -> list[list[float]]:
+        """One centre per cluster. With fewer different points than clusters, the spare ones share a centre."""
+        if flowers.isEmpty():
+            return [[0.0] * len(MEASUREMENTS)] * self.clusters
         assembler = VectorAssembler(inputCols=MEASUREMENTS, outputCol="features")
         learner = KMeans(k=self.clusters, maxIter=self.iterations, initSteps=self.clusters, seed=self.seed)
-        with Work(self.spark) as work:
-            flowers = self.sift(work, FLOWER_LINES.decode(self.lines()))
-            centres = [centre.tolist() for centre in learner.fit(assembler.transform(flowers)).clusterCenters()]
-            # With fewer different points than clusters, the spare clusters share the last centre.
-            centres += centres[-1:] * (self.clusters - len(centres))
-            measured = flowers.withColumn("distances", F.array(*map(_distance, centres)))
-            nearest = "array_position(distances, array_min(distances)) - 1 AS cluster_id"
-            work.write(self.assignments, measured.selectExpr("*", nearest))
-        return self
+        model = Pipeline(stages=[assembler, learner]).fit(flowers).stages[-1]
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        return centres + centres[-1:] * (self.clusters - len(centres))
 
     def result(self) -> DataFrame:
         distances = (f"distances[{n}] AS distance_{n}" for n in range(self.clusters))
@@ -89,7 +88,7 @@ class FlowerClusters(FileJob):
 
 def csv_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed flower lines, as read back from the copy of their table."""
-    return FlowerTableCopy.over(spark, data_dir).run().result()
+    return FlowerTableCopy.over(spark, data_dir, copy_output=scratch_dir(spark, "copy")).run().result()
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

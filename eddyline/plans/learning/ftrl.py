@@ -49,9 +49,8 @@ class Ftrl:
             .groupBy("feature")
             .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("z", "n", "weight", "g", "impressions")))
         )
-        moved = totals.selectExpr(
-            "feature", f"z + g - weight * (sqrt(n + g * g) - sqrt(n)) / {self.alpha}d AS z", "n + g * g AS n", "impressions"
-        )
+        z = f"z + g - weight * (sqrt(n + g * g) - sqrt(n)) / {self.alpha}d"
+        moved = totals.selectExpr("feature", f"{z} AS z", "n + g * g AS n", "impressions")
         shrunk = f"-(z - {self.l1}d * sign(z)) / (({self.beta}d + sqrt(n)) / {self.alpha}d + {self.l2}d)"
         return moved.selectExpr("feature", "z", "n", f"if(abs(z) <= {self.l1}d, 0d, {shrunk}) AS weight", "impressions")
 
@@ -74,23 +73,22 @@ class OnlineLearner(StreamJob):
     newest interval wait until a later one begins, so the steps do not depend on batch boundaries.
     """
 
-    models = Output(SnapshotTable, MODEL, full_copies_kept=None)
+    models = Output(SnapshotTable, MODEL, versions_kept=None)
     pending = State(SnapshotTable, f"msg_id bigint, step bigint, label double, features {FEATURES}")
 
     learner: Ftrl = Ftrl()
     step_length: timedelta = 10 * SECOND
 
     def learn(self, batch: MicroBatch, examples: DataFrame, trains: str = "true") -> list[int]:
-        """Learn from the cached ``examples`` that meet the condition ``trains``. Returns the intervals in play."""
+        """Learn from those ``examples``, stored by ``step``, that meet ``trains``. Returns the intervals in play."""
         waiting = batch.previous(self.pending)
         steps = sorted(row.step for row in examples.select("step").union(waiting.select("step")).distinct().collect())
         if not steps:
             return steps
         training = examples.where(trains).select(*waiting.columns).union(waiting)
         batch.write(self.pending, training.where(F.col("step") == steps[-1]))
-        by_example = batch.keep(training.repartition("msg_id").sortWithinPartitions("step"))
         for step in steps[:-1]:
-            terms = terms_of(by_example.where(F.col("step") == step))
+            terms = terms_of(training.where(F.col("step") == step))
             self.models.write(self.learner.step(self.model_during(step), terms), step + 1)
         return steps
 

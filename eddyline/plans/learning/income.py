@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.job import Job, Output, Work
+from eddyline.job import BatchJob, Output, Work
 from eddyline.session import checkpoint_root
 from eddyline.sources.inputs import CENSUS_RECORDS
 from eddyline.sources.tables import SnapshotTable
@@ -41,7 +40,7 @@ def with_features(records: DataFrame, shares: DataFrame, overall_share: float) -
 
 
 @dataclass(kw_only=True)
-class IncomePrediction(Job):
+class IncomePrediction(BatchJob):
     """Fit gradient-boosted trees on the training file, and classify every record of the test file."""
 
     reads = CENSUS_RECORDS
@@ -51,19 +50,24 @@ class IncomePrediction(Job):
     depth: int = 4
     seed: int = 0
 
-    def run(self) -> Self:
+    def process(self, work: Work) -> None:
         checkpoint_root(self.spark)
         records = self.read_source()
         training = records.where("file_name = 'train' AND income_label IN ('low', 'high')").selectExpr(
             *NUMERIC, *CATEGORICAL, "double(income_label = 'high') AS label"
         )
+        classified = self._classify(work, training, records.where("file_name = 'test'"))
+        work.write(self.predictions, classified.selectExpr("*", "if(prediction = 1, 'high', 'low') AS predicted"))
+
+    def _classify(self, work: Work, training: DataFrame, records: DataFrame) -> DataFrame:
+        """Add the ``prediction`` of a model fitted on ``training``, or 0 if there is nothing to fit on."""
+        overall_share = training.agg(F.avg("label")).first()[0]
+        if overall_share is None:
+            return records.withColumn("prediction", F.lit(0))
+        shares = work.keep(category_shares(training))
         learner = GBTClassifier(maxIter=self.trees, maxDepth=self.depth, minInstancesPerNode=5, seed=self.seed)
-        with Work(self.spark) as work:
-            encoding = work.keep(category_shares(training)), training.agg(F.avg("label")).first()[0]
-            model = learner.fit(work.keep(with_features(training, *encoding).select("features", "label")))
-            classified = model.transform(with_features(records.where("file_name = 'test'"), *encoding))
-            work.write(self.predictions, classified.selectExpr("*", "if(prediction = 1, 'high', 'low') AS predicted"))
-        return self
+        model = learner.fit(work.keep(with_features(training, shares, overall_share).select("features", "label")))
+        return model.transform(with_features(records, shares, overall_share))
 
     def result(self) -> DataFrame:
         return self.predictions.read()

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from eddyline.functions.time import SECOND, micros, pane_number
 from eddyline.job import Output
 from eddyline.operators.lookback import lookback
-from eddyline.operators.scan import row_count, scan, total
+from eddyline.operators.scan import scan, total
 from eddyline.session import Keep
 from eddyline.sources.tables import CounterTable, KeyedTable
 from eddyline.streaming.job import MicroBatch, State, StreamJob
 
 THRESHOLD = 0.5
 
+# Scores are ordered as integers, at a resolution finer than that of a double near 1.
+_SCORE_LEVELS = 2**62
 _CONFUSION = {
     "tp": f"sum(if(score > {THRESHOLD}, positives, 0))",
     "fp": f"sum(if(score > {THRESHOLD}, negatives, 0))",
@@ -29,36 +31,27 @@ _CONFUSION = {
 def binary_metrics(cells: DataFrame, keep: Keep) -> DataFrame:
     """Metrics for each ``window`` by itself (coverage ``window``) and with all before it (coverage ``all``).
 
-    ``cells`` holds the ``positives`` and ``negatives`` of each window and ``score``. AUC follows from the
-    *lead*: the positive-negative pairs in the right order minus those in the wrong order. Each cell adds the
+    ``cells`` holds the ``positives`` and ``negatives`` of each window and ``score`` from 0 to 1. AUC follows from
+    the *lead*: the positive-negative pairs in the right order minus those in the wrong order. Each cell adds the
     pairs that it forms with the cells before it, so no window is ever evaluated from scratch.
     """
-    ranks = scan(keep(cells.select("score").distinct()), [], ["score"], rank=row_count())
-    ranked = keep(cells.join(ranks, "score"))
-    order = ["window", "rank"]
-    lower = lookback(
-        ranked, [], "rank", "0", "rank - 1", sums={"lower_p": "positives", "lower_n": "negatives"}, order=order
-    )
-    higher = lookback(
-        ranked, [], "-rank", f"{-(2**62)}", "-rank - 1", sums={"higher_p": "positives", "higher_n": "negatives"}, order=order
-    )
-    within = scan(ranked, ["window"], ["rank"], own_p=total("positives").before(), own_n=total("negatives").before())
-    parts = (
-        within.selectExpr("*", "double(positives) * own_n - double(negatives) * own_p AS own_lead")
-        .unionByName(
-            lower.selectExpr("window", "double(positives) * lower_n - double(negatives) * lower_p AS lead"),
-            allowMissingColumns=True,
-        )
-        .unionByName(
-            higher.selectExpr("window", "double(negatives) * higher_p - double(positives) * higher_n AS lead"),
-            allowMissingColumns=True,
-        )
+    # A cell looks down the scores of its own window, and both down and up the scores of all windows so far.
+    looks = "stack(3, window, 1, NULL, 1, NULL, -1) AS (only_window, sign)"
+    beyond = lookback(
+        cells.selectExpr("*", f"bigint(score * {_SCORE_LEVELS}) AS level", looks),
+        ["only_window", "sign"],
+        time="sign * level",
+        since=f"-{_SCORE_LEVELS}",
+        until="sign * level - 1",
+        sums={"other_positives": "positives", "other_negatives": "negatives"},
+        order=["window", "level"],
     )
+    lead = "sum(sign * (double(positives) * other_negatives - double(negatives) * other_positives))"
+    own = {**_CONFUSION, "own_lead": lead}
     windows = keep(
-        parts.groupBy("window").agg(
-            *(F.expr(f"{count} AS {name}") for name, count in _CONFUSION.items()),
-            F.expr("coalesce(sum(own_lead), 0) AS own_lead"),
-            F.sum("lead").alias("lead"),
+        beyond.groupBy("window").agg(
+            *(F.expr(f"{figure} FILTER (WHERE only_window IS NOT NULL) AS {name}") for name, figure in own.items()),
+            F.expr(f"{lead} FILTER (WHERE only_window IS NULL) AS lead"),
         )
     )
     measures = [*_CONFUSION, "lead"]
@@ -68,9 +61,8 @@ def binary_metrics(cells: DataFrame, keep: Keep) -> DataFrame:
         f"stack(2, 'window', tp, fp, tn, fn, own_lead, 'all', {', '.join(f'all_{name}' for name in measures)}) "
         f"AS (coverage, {', '.join(measures)})",
     )
-    return both.selectExpr(
-        "*", "(tp + tn) / (tp + fp + tn + fn) AS accuracy", "(1 + try_divide(lead, double(tp + fn) * (fp + tn))) / 2 AS auc"
-    ).drop("lead")
+    auc = "(1 + try_divide(lead, double(tp + fn) * (fp + tn))) / 2"
+    return both.selectExpr("* EXCEPT (lead)", "(tp + tn) / (tp + fp + tn + fn) AS accuracy", f"{auc} AS auc")
 
 
 @dataclass(kw_only=True)
@@ -79,27 +71,29 @@ class ScoreEvaluator(StreamJob):
 
     metrics = Output(
         KeyedTable,
-        "window_end timestamp, coverage string, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double, auc double",
+        "window_end timestamp, coverage string, tp bigint, fp bigint, tn bigint, fn bigint, "
+        "accuracy double, auc double",
         keys=["window_end", "coverage"],
     )
-    cells = State(CounterTable, "window bigint, score double, positives bigint, negatives bigint", keys=["window", "score"])
+    cells = State(
+        CounterTable, "window bigint, score double, positives bigint, negatives bigint", keys=["window", "score"]
+    )
 
     report_length: timedelta = 10 * SECOND
 
     def evaluate(self, batch: MicroBatch, scored: DataFrame) -> None:
         """Take in rows of ``arrived_at``, ``click`` and ``score``, and upsert the metrics of their windows."""
-        new = batch.keep(
-            scored.groupBy(pane_number("arrived_at", self.report_length).alias("window"), "score").agg(
-                F.expr("count_if(click = '1') AS positives"), F.expr("count_if(click = '0') AS negatives")
-            )
+        counts = scored.groupBy(pane_number("arrived_at", self.report_length).alias("window"), "score").agg(
+            F.expr("count_if(click = '1') AS positives"), F.expr("count_if(click = '0') AS negatives")
         )
-        batch.write(self.cells, new)
+        new = batch.store(self.cells, counts)
         first = new.agg(F.min("window")).first()[0]
         if first is None:
             return
         # The windows before this batch are final, and only matter as one histogram.
         earlier = batch.previous(self.cells).withColumn("window", F.greatest("window", F.lit(first - 1)))
-        merged = new.union(earlier).groupBy(*self.cells.keys).agg(*(F.sum(name).alias(name) for name in self.cells.values))
+        totals = (F.sum(name).alias(name) for name in self.cells.values)
+        merged = new.union(earlier).groupBy(*self.cells.keys).agg(*totals)
         changed = binary_metrics(batch.keep(merged), batch.keep).where(F.col("window") >= first)
         window_end = F.timestamp_micros((F.col("window") + 1) * micros(self.report_length))
         batch.write(self.metrics, changed.withColumn("window_end", window_end))

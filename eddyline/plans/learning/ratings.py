@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.sampling import drawn
-from eddyline.job import Job, Output, Work
+from eddyline.job import BatchJob, Output, Work
 from eddyline.operators.scan import row_count, scan
 from eddyline.session import Keep, checkpoint_root, shuffle_width
 from eddyline.sources.inputs import RATINGS
@@ -19,14 +18,14 @@ from eddyline.sources.tables import SnapshotTable
 TRAINING_SHARE = 0.8
 
 
-def with_index(rows: DataFrame, column: str, index: str, keep: Keep) -> DataFrame:
+def index_of(rows: DataFrame, column: str, index: str, keep: Keep) -> DataFrame:
     """Number the distinct 64-bit ids of a column, because MLlib's factorisation takes 32-bit ids."""
     numbered = scan(keep(rows.select(column).distinct()), [], [column], number=row_count())
-    return rows.join(numbered.selectExpr(column, f"int(number) AS {index}"), column)
+    return numbered.selectExpr(column, f"int(number) AS {index}")
 
 
 @dataclass(kw_only=True)
-class RatingPrediction(Job):
+class RatingPrediction(BatchJob):
     """Fit alternating least squares on a share of the ratings, and predict all of them.
 
     A prediction is null where the user or the product has no training row.
@@ -44,10 +43,18 @@ class RatingPrediction(Job):
     regularisation: float = 0.1
     seed: int = 0
 
-    def run(self) -> Self:
+    def process(self, work: Work) -> None:
         checkpoint_root(self.spark)
         ratings = self.read_source().select("msg_id", "user_id", "product_id", "score").dropna()
         ratings = ratings.withColumn("held_out", ~drawn("msg_id", self.training_share, self.seed))
+        products = work.meanwhile(index_of, ratings, "product_id", "item", work.keep)
+        users = index_of(ratings, "user_id", "user", work.keep)
+        indexed = work.keep(ratings.join(users, "user_id").join(products.result(), "product_id"))
+        work.write(self.predictions, self._predict(indexed.where("NOT held_out"), indexed))
+
+    def _predict(self, training: DataFrame, ratings: DataFrame) -> DataFrame:
+        if training.isEmpty():
+            return ratings.withColumn("prediction", F.lit(None))
         learner = ALS(
             userCol="user",
             itemCol="item",
@@ -57,13 +64,7 @@ class RatingPrediction(Job):
             regParam=self.regularisation,
             seed=self.seed,
         ).setNumBlocks(shuffle_width(self.spark))
-        with Work(self.spark) as work:
-            indexed = work.keep(
-                with_index(with_index(ratings, "user_id", "user", work.keep), "product_id", "item", work.keep)
-            )
-            predicted = learner.fit(indexed.where("NOT held_out")).transform(indexed)
-            work.write(self.predictions, predicted.withColumn("prediction", F.nanvl("prediction", F.lit(None))))
-        return self
+        return learner.fit(training).transform(ratings).withColumn("prediction", F.nanvl("prediction", F.lit(None)))
 
     def result(self) -> DataFrame:
         return self.predictions.read()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 from eddyline.functions.fields import integer, iso_time, json_amount, json_object, json_present, json_string
 from eddyline.job import FileJob, Output, Work
 from eddyline.sources.feeds import decode
-from eddyline.sources.tables import AppendTable, SnapshotTable, delimited
+from eddyline.sources.formats import delimited
+from eddyline.sources.tables import AppendTable, SnapshotTable
 from eddyline.streaming.job import FeedJob, MicroBatch
 
 # The apartment number of address records that were saved before the field existed.
@@ -68,7 +68,7 @@ class OrderExport(FeedJob):
         return decode_orders(self.lines())
 
     def process(self, batch: MicroBatch) -> None:
-        orders = self.sift(batch, batch.keep(batch.rows))
+        orders = self.sift(batch, batch.rows)
         if batch.number == 0:
             self.export.overwrite(orders, batch.version)
         else:
@@ -104,10 +104,8 @@ class AddressUpgrade(FileJob):
 
     feed: str = "addresses"
 
-    def run(self) -> Self:
-        with Work(self.spark) as work:
-            work.write(self.addresses, self.sift(work, decode_addresses(self.lines())))
-        return self
+    def process(self, work: Work) -> None:
+        work.write(self.addresses, self.well_formed(work, decode_addresses))
 
     def result(self) -> DataFrame:
         return self.addresses.read()

@@ -70,7 +70,7 @@ class PaymentMatcher(ClockedJob):
         return self.source_stream().where("user_id IS NOT NULL").select(*self.recent.schema.names)
 
     def process(self, batch: MicroBatch) -> None:
-        new = batch.keep(batch.rows)
+        new = batch.rows
         events = new.selectExpr("*", "true AS is_new").union(batch.previous(self.recent).selectExpr("*", "false"))
         limit = shift("arrived_at", self.within)
         has_expired = reached(self.advance(batch, new, "arrived_at").after, limit)

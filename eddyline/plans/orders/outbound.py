@@ -91,6 +91,7 @@ class ActivityStream(StreamJob):
     """Merge notable order events and the stream at ``ratings`` into one activity log."""
 
     reads = ORDER_EVENTS
+    also_reads = {"ratings": RATINGS}
     activity = Output(
         AppendTable,
         "origin string, msg_id bigint, user_id bigint, product string, amount int, score decimal(5,1), "
@@ -99,12 +100,8 @@ class ActivityStream(StreamJob):
 
     ratings: str
 
-    @classmethod
-    def _locations(cls, data_dir: str, scratch: str) -> dict[str, str]:
-        return {**super()._locations(data_dir, scratch), "ratings": RATINGS.path(data_dir)}
-
     def stream(self) -> DataFrame:
-        return merge_activity(self.source_stream(), RATINGS.stream(self.spark, self.ratings, self.source_format))
+        return merge_activity(self.source_stream(), self.other_stream("ratings"))
 
     def process(self, batch: MicroBatch) -> None:
         batch.write(self.activity, batch.rows)

@@ -160,7 +160,7 @@ class OrderAverages(StreamJob):
         return orders.selectExpr("msg_id", "arrived_at", "user_id", "bigint(amount) AS value").dropna()
 
     def process(self, batch: MicroBatch) -> None:
-        sums = sum_count_windows(batch, batch.keep(batch.rows), self.recent, self.size, slide=self.size)
+        sums = sum_count_windows(batch, batch.rows, self.recent, self.size, slide=self.size)
         batch.write(self.averages, sums.selectExpr("*", f"total div {self.size} AS average"))
 
     def result(self) -> DataFrame:

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.time import HOUR, MINUTE, SlidingWindows, month_label
-from eddyline.job import Job, Output, Work
+from eddyline.job import BatchJob, Output, Work
 from eddyline.operators.ranking import top_k
 from eddyline.operators.scan import row_count, scan, with_watermark
 from eddyline.operators.windows import sliding_top_k
@@ -51,7 +50,7 @@ def monthly_lists(totals: DataFrame) -> DataFrame:
 
 
 @dataclass(kw_only=True)
-class ProductStatistics(Job):
+class ProductStatistics(BatchJob):
     """Compute the offline rankings: most rated products, best rated products, and most rated per month."""
 
     reads = RATINGS
@@ -61,14 +60,12 @@ class ProductStatistics(Job):
 
     length: int = 100
 
-    def run(self) -> Self:
-        with Work(self.spark) as work:
-            totals = work.keep(monthly_totals(self.read_source()))
-            lists = work.keep(all_time_lists(totals, self.length))
-            work.write(self.hot, lists.where("list_name = 'hot'"))
-            work.write(self.good, lists.where("list_name = 'good'"))
-            work.write(self.monthly, monthly_lists(totals))
-        return self
+    def process(self, work: Work) -> None:
+        totals = work.keep(monthly_totals(self.read_source()))
+        lists = work.keep(all_time_lists(totals, self.length))
+        work.write(self.hot, lists.where("list_name = 'hot'"))
+        work.write(self.good, lists.where("list_name = 'good'"))
+        work.write(self.monthly, monthly_lists(totals))
 
     def result(self) -> DataFrame:
         return self.hot.read().union(self.good.read()).union(self.monthly.read())
@@ -131,7 +128,7 @@ class TrendingProducts(ClockedJob):
         return timed_ratings(self.source_stream())
 
     def process(self, batch: MicroBatch) -> None:
-        ratings = batch.keep(batch.rows)
+        ratings = batch.rows
         clock = self.advance(batch, ratings, "rated")
         spans = batch.keep(rating_spans(clock.stamp(ratings), self.windows).union(batch.previous(self.open_spans)))
         first_open = self.windows.first(clock.after)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.fields import any_text, integer, number
 from eddyline.job import FileJob, Output, Work
+from eddyline.operators.lists import list_pages, whole_lists
 from eddyline.operators.ranking import last_arrivals
 from eddyline.sources.feeds import DelimitedFormat, read_feed
 from eddyline.sources.inputs import ENVELOPE, RATINGS, RAW_LINES
@@ -62,14 +63,12 @@ class RatingFileLoad(FileJob):
 
     feed: str = "rating_csv"
 
-    def run(self) -> Self:
-        with Work(self.spark) as work:
-            ratings = self.sift(work, RATING_LINES.decode(self.lines()))
-            work.write(self.store, current_ratings(ratings))
-            counts = work.keep(count_interactions(ratings))
-            for table in (self.user_products, self.product_users):
-                work.write(table, counts.sortWithinPartitions(*table.keys))
-        return self
+    def process(self, work: Work) -> None:
+        ratings = self.well_formed(work, RATING_LINES.decode)
+        work.write(self.store, current_ratings(ratings))
+        counts = work.keep(count_interactions(ratings))
+        for table in (self.user_products, self.product_users):
+            work.write(table, counts.sortWithinPartitions(*table.keys))
 
     def result(self) -> DataFrame:
         return self.store.read().join(self.user_products.read(), list(PAIR))
@@ -135,9 +134,13 @@ class RatingHistories(StreamJob):
         batch.write(self.entries, batch.rows)
 
     def result(self) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("arrived_at", "msg_id", "entry")))["entry"]
-        lists = self.entries.read().groupBy("user_id").agg(F.count("*").alias("entries"), in_order.alias("oldest_first"))
-        return lists.withColumn("newest_first", F.reverse("oldest_first"))
+        return whole_lists(self.entries.read(), ["user_id"], "entry").selectExpr(
+            "user_id", "bigint(size(items)) AS entries", "items AS oldest_first", "reverse(items) AS newest_first"
+        )
+
+    def pages(self, page_length: int = 20) -> DataFrame:
+        """The lists, oldest first, in pages. Unlike ``result``, this works for a list of any length."""
+        return list_pages(self.entries.read(), ["user_id"], "entry", page_length).withColumnRenamed("items", "entries")
 
 
 def ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +163,11 @@ def rating_history_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return RatingHistories.over(spark, data_dir).run().result()
 
 
+def rating_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's stored list of ratings in pages of twenty, so that no row grows with the list."""
+    return RatingHistories.over(spark, data_dir).run().pages()
+
+
 def rating_cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating rows for which the feed of cell writes holds all four cells."""
     lines = read_feed(spark, RAW_LINES.path(data_dir), "rating_cells")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.job import Job, Output, Work
+from eddyline.job import BatchJob, Output, Work
+from eddyline.operators.joins import lookup_join
 from eddyline.operators.ranking import top_k
 from eddyline.plans.shop.rankings import all_time_lists, current_trending, monthly_totals
 from eddyline.plans.shop.ratings import (
@@ -57,9 +57,8 @@ def recommend(history: DataFrame, neighbours: DataFrame, keep: Keep, length: int
     )
     candidates = top_k(nearby.join(rated, list(PAIR), "left_anti"), ["user_id"], ["nearness"], length)
 
-    evidence = candidates.drop("place").join(
-        rated.selectExpr("user_id", "product_id AS neighbor_id", "score_sum"), "user_id"
-    )
+    scores = rated.selectExpr("user_id", "product_id AS neighbor_id", "score_sum")
+    evidence = lookup_join(scores, candidates.drop("place", "nearness"), ["user_id"])
     scored = (
         evidence.join(neighbours.select("product_id", "neighbor_id", "similarity"), ["product_id", "neighbor_id"])
         .groupBy(*PAIR)
@@ -92,13 +91,13 @@ class OnlineRecommender(StreamJob):
         return self.source_stream().dropna()
 
     def process(self, batch: MicroBatch) -> None:
-        ratings = batch.keep(batch.rows)
+        ratings = batch.rows
         batch.write(self.store, current_ratings(ratings))
         batch.write(self.interactions, count_interactions(ratings))
         batch.write(self.history, ratings)
 
         users = ratings.select("user_id").distinct()
-        earlier = batch.previous(self.history).join(users, "user_id", "left_semi")
+        earlier = lookup_join(batch.previous(self.history), users, ["user_id"], "left_semi")
         neighbours = ItemSimilarity.neighbours.open(self.spark, self.similarities).read()
         ranked = recommend(ratings.drop("rated_at").unionByName(earlier), neighbours, batch.keep, self.length)
         entries = ranked.selectExpr("user_id", "struct(place, product_id, priority) AS entry")
@@ -111,10 +110,11 @@ class OnlineRecommender(StreamJob):
 
 
 @dataclass(kw_only=True)
-class RecommendationFeed(Job):
+class RecommendationFeed(BatchJob):
     """Build the serving table: the hot, good, similar, personal and trending lists with product details."""
 
     reads = RATINGS
+    also_reads = {"products": PRODUCTS}
     feed = Output(
         SnapshotTable,
         "list_name string, owner_id bigint, place int, product_id bigint, metric double, "
@@ -125,32 +125,26 @@ class RecommendationFeed(Job):
     similarities: str
     length: int = LIST_LENGTH
 
-    @classmethod
-    def _locations(cls, data_dir: str, scratch: str) -> dict[str, str]:
-        return {**super()._locations(data_dir, scratch), "products": PRODUCTS.path(data_dir)}
-
-    def run(self) -> Self:
+    def process(self, work: Work) -> None:
         ratings = self.read_source().dropna()
         neighbours = ItemSimilarity.neighbours.open(self.spark, self.similarities).read()
-        catalogue = PRODUCTS.read(self.spark, self.products).select("product_id", "product_name", "image_url")
-        details = top_k(catalogue, ["product_id"], ["product_name NULLS LAST", "image_url NULLS LAST"], 1)
-        with Work(self.spark) as work:
-            lists = (
-                all_time_lists(monthly_totals(ratings), self.length).selectExpr(
-                    "list_name", "0L AS owner_id", "place", "product_id", "metric"
-                ),
-                neighbours.where(F.col("place") <= self.length).selectExpr(
-                    "'similar'", "product_id AS owner_id", "place", "neighbor_id", "similarity"
-                ),
-                recommend(ratings, neighbours, work.keep, self.length).selectExpr(
-                    "'personal'", "user_id", "place", "product_id", "priority"
-                ),
-                current_trending(ratings, work, self.length).selectExpr(
-                    "'trending'", "0L", "place + 1", "product_id", "double(rating_count)"
-                ),
-            )
-            work.write(self.feed, reduce(DataFrame.union, lists).join(details.drop("place"), "product_id", "left"))
-        return self
+        catalogue = self.read_other("products").select("product_id", "product_name", "image_url")
+        details = top_k(catalogue, ["product_id"], ["product_name NULLS LAST", "image_url NULLS LAST"], 1).drop("place")
+        lists = (
+            all_time_lists(monthly_totals(ratings), self.length).selectExpr(
+                "list_name", "0L AS owner_id", "place", "product_id", "metric"
+            ),
+            neighbours.where(F.col("place") <= self.length).selectExpr(
+                "'similar'", "product_id AS owner_id", "place", "neighbor_id", "similarity"
+            ),
+            recommend(ratings, neighbours, work.keep, self.length).selectExpr(
+                "'personal'", "user_id", "place", "product_id", "priority"
+            ),
+            current_trending(ratings, work, self.length).selectExpr(
+                "'trending'", "0L", "place + 1", "product_id", "double(rating_count)"
+            ),
+        )
+        work.write(self.feed, lookup_join(reduce(DataFrame.union, lists), details, ["product_id"], "left"))
 
     def result(self) -> DataFrame:
         return self.feed.read()

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eddyline.job import Job, Output, Work
+from eddyline.job import BatchJob, Output, Work
 from eddyline.operators.cooccurrence import cooccurrence
 from eddyline.operators.scan import row_count, scan
 from eddyline.plans.shop.ratings import PAIR
@@ -40,7 +39,7 @@ def ranked_neighbours(ratings: DataFrame, keep: Keep) -> DataFrame:
 
 
 @dataclass(kw_only=True)
-class ItemSimilarity(Job):
+class ItemSimilarity(BatchJob):
     """Store every product's ranked neighbours for the recommendation jobs to read."""
 
     reads = RATINGS
@@ -48,10 +47,8 @@ class ItemSimilarity(Job):
         SnapshotTable, "product_id bigint, neighbor_id bigint, common_users bigint, similarity double, place int"
     )
 
-    def run(self) -> Self:
-        with Work(self.spark) as work:
-            work.write(self.neighbours, ranked_neighbours(self.read_source(), work.keep))
-        return self
+    def process(self, work: Work) -> None:
+        work.write(self.neighbours, ranked_neighbours(self.read_source(), work.keep))
 
     def result(self) -> DataFrame:
         return self.neighbours.read()

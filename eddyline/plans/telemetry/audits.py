@@ -17,6 +17,7 @@ from eddyline.sources.inputs import SEQUENCED_EVENTS
 from eddyline.sources.tables import AppendTable, KeyedTable
 from eddyline.streaming.job import MicroBatch, State, StreamJob
 
+_PREVIOUS = latest("sequence_number").before()
 _IS_BREAK = "NOT (try_subtract(sequence_number, previous_number) <=> 1)"
 
 
@@ -38,10 +39,10 @@ class SequenceAudit(StreamJob):
         return self.source_stream().select("msg_id", "arrived_at", "event_key", "sequence_number").dropna()
 
     def process(self, batch: MicroBatch) -> None:
-        events = batch.keep(batch.rows)
+        events = batch.rows
         batch.write(self.last_numbers, last_arrivals(events, ["event_key"]))
         continued = events.unionByName(batch.previous(self.last_numbers, among=events), allowMissingColumns=True)
-        steps = scan(continued, ["event_key"], previous_number=latest("sequence_number").before())
+        steps = scan(continued, ["event_key"], previous_number=_PREVIOUS)
         breaks = steps.fillna({"previous_number": 0}).where(f"msg_id IS NOT NULL AND {_IS_BREAK}")
         batch.write(self.alerts, breaks.selectExpr("*", "sequence_number > previous_number AS breaks_at_least_once"))
 
@@ -63,9 +64,7 @@ def audit_windows(events: DataFrame, slide: timedelta = 250 * MILLISECOND, overl
         "sequence_number",
         F.explode(F.when(last - first + 1 == overlap, F.sequence(first, last)).otherwise(misplaced)).alias("window"),
     )
-    neighbours = scan(
-        members, ["event_key", "window"], ["sequence_number", "msg_id"], previous_number=latest("sequence_number").before()
-    )
+    neighbours = scan(members, ["event_key", "window"], ["sequence_number", "msg_id"], previous_number=_PREVIOUS)
     summaries = neighbours.groupBy("event_key", "window").agg(
         F.count("*").alias("event_count"),
         F.max("sequence_number").alias("max_number"),

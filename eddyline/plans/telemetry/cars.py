@@ -12,13 +12,15 @@ from eddyline.functions.fields import integer, number
 from eddyline.functions.time import MILLISECOND, SECOND
 from eddyline.job import Output
 from eddyline.kernels.triggers import DeltaTrigger
+from eddyline.operators.joins import lookup_join
 from eddyline.operators.lookback import lookback, reaching_back
 from eddyline.operators.scan import highest, scan
 from eddyline.operators.slicing import Slicing
 from eddyline.operators.triggers import fire
 from eddyline.sources.feeds import DelimitedFormat
+from eddyline.sources.formats import CSV_LINES
 from eddyline.sources.inputs import ENVELOPE
-from eddyline.sources.tables import CSV_LINES, AppendTable, SnapshotTable
+from eddyline.sources.tables import AppendTable, SnapshotTable
 from eddyline.streaming.job import FeedJob, MicroBatch, State
 
 CAR_READINGS = DelimitedFormat({"car_id": integer, "speed": integer, "distance": number, "ts": integer})
@@ -50,7 +52,7 @@ class CarTopSpeeds(FeedJob):
         return decode_readings(self.lines())
 
     def process(self, batch: MicroBatch) -> None:
-        new = self.sift(batch, batch.keep(batch.rows))
+        new = self.sift(batch, batch.rows)
         readings = new.selectExpr("*", "distance AS odometer").unionByName(batch.previous(self.recent))
         cars = Slicing.sample(readings, ["car_id"])
         # Only a reading that sets a distance record can fire, so the trigger may watch the running maximum.
@@ -74,7 +76,8 @@ class CarTopSpeeds(FeedJob):
             F.expr("coalesce(max(if(fired, farthest, NULL)), min(farthest)) AS odometer"),
             F.max("ts").alias("latest_ts"),
         )
-        batch.write(self.recent, readings.drop("odometer").join(standings, "car_id").where(f"ts >= {oldest_recent}"))
+        remembered = lookup_join(readings.drop("odometer"), standings, cars.keys)
+        batch.write(self.recent, remembered.where(f"ts >= {oldest_recent}"))
 
     def result(self) -> DataFrame:
         return self.top_speeds.read()

@@ -73,12 +73,9 @@ class ClockWindowCounts(StreamJob):
             raise ValueError(f"clocks must be among {', '.join(CLOCK_COLUMNS)}")
 
     def stream(self) -> DataFrame:
-        stamps = (
-            F.struct(F.lit(clock).alias("clock"), F.unix_millis(last_millisecond(time, self.size)).alias("window_stamp"))
-            for clock, time in CLOCK_COLUMNS.items()
-            if clock in self.clocks
-        )
-        return self.source_stream().select("event_key", F.inline(F.array(*stamps))).dropna()
+        stamps = {clock: F.unix_millis(last_millisecond(CLOCK_COLUMNS[clock], self.size)) for clock in self.clocks}
+        stamped = self.source_stream().withColumns(stamps)
+        return stamped.unpivot("event_key", list(stamps), "clock", "window_stamp").dropna()
 
     def process(self, batch: MicroBatch) -> None:
         batch.write(self.counts, batch.rows.groupBy(*self.counts.keys).agg(F.count("*").alias("event_count")))
@@ -103,7 +100,7 @@ class TrailingCounts(StreamJob):
         return self.source_stream().selectExpr("msg_id", "event_key", "unix_micros(event_time) AS instant").dropna()
 
     def process(self, batch: MicroBatch) -> None:
-        new, reach = batch.keep(batch.rows), micros(self.length)
+        new, reach = batch.rows, micros(self.length)
         batch.write(self.history, new)
         earlier = batch.previous_near(self.history, new, "instant", reach, reach)
         events = new.selectExpr("*", "1 AS is_new").union(earlier.selectExpr("*", "0"))

@@ -39,7 +39,7 @@ class _WindowedEvents(ClockedJob):
         return self.source_stream().select("msg_id", "arrived_at", "event_key", "event_time").dropna()
 
     def process(self, batch: MicroBatch) -> None:
-        rows = batch.keep(batch.rows)
+        rows = batch.rows
         clock = self.advance(batch, rows, "event_time")
         start = window_start("event_time", self.size)
         placement = {

@@ -6,18 +6,18 @@ A record is two little-endian signed 32-bit integers: the source address, then t
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.binary import dotted_address, read_int32, write_int32
-from eddyline.job import Job, Output, Work
+from eddyline.job import BatchJob, Output, Work
 from eddyline.operators.automaton import StateMachine, run_state_machine
 from eddyline.operators.ranking import last_arrivals
 from eddyline.sources.feeds import decode, ingest_report
+from eddyline.sources.formats import CSV_LINES
 from eddyline.sources.inputs import ENVELOPE, MACHINE_EVENTS
-from eddyline.sources.tables import CSV_LINES, AppendTable, KeyedTable, SnapshotTable
+from eddyline.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from eddyline.streaming.job import MicroBatch, State, StreamJob
 
 # The event types in the order of their numbers, and the valid steps of the protocol.
@@ -38,7 +38,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     """``source_address`` and ``event_type`` of each ``accepted`` record, and ``raw_bytes`` of the others."""
     integers = F.when(F.length("line") == 8, F.array(read_int32("line", 0), read_int32("line", 4)))
     fields = {"source_address": F.col("parsed")[0], "event_type": F.get(F.lit(EVENT_TYPES), F.col("parsed")[1])}
-    return decode(records.withColumnRenamed("raw_bytes", "line"), integers, fields).withColumnRenamed("line", "raw_bytes")
+    decoded = decode(records.withColumnRenamed("raw_bytes", "line"), integers, fields)
+    return decoded.withColumnRenamed("line", "raw_bytes")
 
 
 def encode_record(source_address: Column, event_type: Column) -> Column:
@@ -47,19 +48,17 @@ def encode_record(source_address: Column, event_type: Column) -> Column:
 
 
 @dataclass(kw_only=True)
-class MachineEventDecoder(Job):
+class MachineEventDecoder(BatchJob):
     """Decode machine records into a readable table, and quarantine the broken ones with their bytes."""
 
     reads = MACHINE_EVENTS
     events = Output(SnapshotTable, f"{ENVELOPE}, source_address int, event_type string")
     rejected = Output(SnapshotTable, MACHINE_EVENTS.schema)
 
-    def run(self) -> Self:
-        with Work(self.spark) as work:
-            decoded = work.keep(decode_records(self.read_source()))
-            work.write(self.events, decoded.where("accepted"))
-            work.write(self.rejected, decoded.where("NOT accepted"))
-        return self
+    def process(self, work: Work) -> None:
+        decoded = work.keep(decode_records(self.read_source()))
+        work.write(self.events, decoded.where("accepted"))
+        work.write(self.rejected, decoded.where("NOT accepted"))
 
     def result(self) -> DataFrame:
         address, event_type = F.col("source_address"), F.col("event_type")
@@ -78,6 +77,7 @@ class ProtocolMonitor(StreamJob):
     """Follow every machine through ``protocol``, and write each invalid step as a text line."""
 
     reads = MACHINE_EVENTS
+    has_costly_stream = True
     alerts = Output(
         AppendTable, "msg_id bigint, address string, machine_state string, event_type string", file_format=CSV_LINES
     )
@@ -89,7 +89,7 @@ class ProtocolMonitor(StreamJob):
         return decode_records(self.source_stream()).where("accepted").drop("accepted", "raw_bytes")
 
     def process(self, batch: MicroBatch) -> None:
-        events, machine = batch.keep(batch.rows), ["source_address"]
+        events, machine = batch.rows, ["source_address"]
         resumed = batch.previous(self.states, among=events)
         steps = batch.keep(run_state_machine(events, machine, "event_type", self.protocol, resumed))
         invalid = steps.where("NOT is_valid").withColumnRenamed("state_before", "machine_state")

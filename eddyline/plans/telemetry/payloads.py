@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.job import Output
+from eddyline.operators.lists import list_pages, whole_lists
+from eddyline.operators.ranking import last_arrivals
 from eddyline.operators.routing import Route, route
+from eddyline.operators.slicing import Slicing
 from eddyline.sources.inputs import ENVELOPE, SEQUENCED_EVENTS
 from eddyline.sources.tables import AppendTable
 from eddyline.streaming.job import MicroBatch, StreamJob
@@ -21,23 +24,16 @@ def payload_collections(entries: DataFrame) -> DataFrame:
 
     A sender's whole history becomes one row, so filter ``entries`` to the senders wanted where that is long.
     """
-    arrived = entries.groupBy("event_key").agg(
-        F.sort_array(F.collect_list(F.struct("arrived_at", "msg_id", "sequence_number", "payload"))).alias("entries")
-    )
-    writes = arrived.selectExpr(
-        "event_key",
-        "entries.payload AS payload_list",
-        "sort_array(transform(entries, (entry, n) -> struct(entry.sequence_number AS number, n))) AS writes",
-    )
-    winners = writes.selectExpr(
-        "*", "filter(writes, (write, n) -> NOT (get(writes, n + 1).number <=> write.number)) AS winners"
-    )
-    return winners.selectExpr(
+    sender, number = ["event_key"], ["sequence_number"]
+    lists = whole_lists(entries, sender, "payload").withColumnRenamed("items", "payload_list")
+    last_writes = last_arrivals(entries, sender + number)
+    maps = whole_lists(last_writes, sender, "payload", number, Slicing.sample(entries, sender, number))
+    return lists.join(maps.hint("merge"), sender).selectExpr(
         "event_key",
         "array_join(reverse(payload_list), '') AS joined_text",
         "payload_list",
-        "bigint(size(winners)) AS map_size",
-        "transform(winners, winner -> payload_list[winner.n]) AS map_values",
+        "bigint(size(items)) AS map_size",
+        "items AS map_values",
     )
 
 
@@ -57,6 +53,10 @@ class PayloadCollector(StreamJob):
     def result(self) -> DataFrame:
         return payload_collections(self.entries.read())
 
+    def pages(self, page_length: int = 100) -> DataFrame:
+        """Each sender's payloads, oldest first, in pages. Unlike ``result``, this works for any sender."""
+        return list_pages(self.entries.read(), ["event_key"], "payload", page_length)
+
 
 @dataclass(kw_only=True)
 class EventRouter(StreamJob):

@@ -13,8 +13,9 @@ from eddyline.operators.joins import interval_join
 from eddyline.operators.windows import trailing_sums
 from eddyline.plans.telemetry.counts import CLOCK_IS_SET
 from eddyline.session import shuffle_width
+from eddyline.sources.formats import CSV_LINES
 from eddyline.sources.inputs import SEQUENCED_EVENTS
-from eddyline.sources.tables import CSV_LINES, AppendTable, KeyedTable, SnapshotTable
+from eddyline.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from eddyline.streaming.job import MicroBatch, State, StreamJob
 
 SPAN = 10 * SECOND
@@ -35,7 +36,8 @@ def probe_scores(main: DataFrame, probes: DataFrame) -> DataFrame:
         .groupBy("event_key", last_millisecond("event_time", SPAN).alias("rowtime"))
         .agg(F.expr(f"if(sum(cnt) div count(*) = {STEADY_COUNT}, {STEADY_SCORE}, {UNSTEADY_SCORE}) AS score"))
     )
-    pairs = interval_join(scores, probes.select("event_key", "event_time"), ["event_key"], "rowtime", "event_time", SPAN)
+    probe_times = probes.select("event_key", "event_time")
+    pairs = interval_join(scores, probe_times, ["event_key"], "rowtime", "event_time", SPAN)
     windows = pairs.groupBy(window_start("rowtime", REPORT_WINDOW).alias("window_start"))
     return windows.agg(F.sum("score").alias("correct"))
 
@@ -67,7 +69,7 @@ class ProbeScores(StreamJob):
         return both.withColumn("pane", pane_number("event_time", REPORT_WINDOW))
 
     def process(self, batch: MicroBatch) -> None:
-        new = batch.keep(batch.rows)
+        new = batch.rows
         batch.write(self.history, new)
         # An event can change its own window and both neighbours, and those depend on their neighbours in turn.
         events = new.union(batch.previous_near(self.history, new, "pane", below=2, above=2))

@@ -51,25 +51,21 @@ class RatingLookup(ClockedJob):
     """
 
     reads = USER_BEHAVIOR
+    also_reads = {"ratings": RATINGS}
     enriched = Output(AppendTable, "msg_id bigint, item_id bigint, rating_msg_id bigint, latest_score decimal(5,1)")
     updates = State(SnapshotTable, f"{ENVELOPE}, item_id bigint, latest_score decimal(5,1)")
 
     ratings: str
 
-    @classmethod
-    def _locations(cls, data_dir: str, scratch: str) -> dict[str, str]:
-        return {**super()._locations(data_dir, scratch), "ratings": RATINGS.path(data_dir)}
-
     def stream(self) -> DataFrame:
-        ratings = RATINGS.stream(self.spark, self.ratings, self.source_format).dropna(subset=["product_id", "score"])
+        ratings = self.other_stream("ratings").dropna(subset=["product_id", "score"])
         updates = ratings.selectExpr("msg_id", "arrived_at", "product_id AS item_id", "score AS latest_score")
         events = self.source_stream().select("msg_id", "arrived_at", "item_id")
         return updates.unionByName(events, allowMissingColumns=True)
 
     def process(self, batch: MicroBatch) -> None:
-        both = batch.keep(batch.rows)
-        events = both.where("latest_score IS NULL").drop("latest_score")
-        updates = both.where("latest_score IS NOT NULL").union(batch.previous(self.updates))
+        events = batch.rows.where("latest_score IS NULL").drop("latest_score")
+        updates = batch.rows.where("latest_score IS NOT NULL").union(batch.previous(self.updates))
         values = updates.withColumn("rating_msg_id", F.col("msg_id"))
         batch.write(self.enriched, as_of_join(events, values, ["item_id"], ["rating_msg_id", "latest_score"]))
 

@@ -8,7 +8,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.functions.time import HOUR, MILLISECOND, SECOND, last_millisecond, pane_number, shift, utc_hour, window_start
+from eddyline.functions.time import (
+    HOUR,
+    MILLISECOND,
+    SECOND,
+    last_millisecond,
+    pane_number,
+    shift,
+    utc_hour,
+    window_start,
+)
 from eddyline.job import Output
 from eddyline.operators.ranking import first_arrivals, top_k
 from eddyline.sources.inputs import CATEGORY_DIM, USER_BEHAVIOR
@@ -71,20 +80,17 @@ class CategoryBuys(StreamJob):
     """Count purchases per top-level category. The dimension at ``categories`` is read anew for every batch."""
 
     reads = USER_BEHAVIOR
+    also_reads = {"categories": CATEGORY_DIM}
     totals = Output(KeyedTable, "category_name string, buy_cnt bigint", keys=["category_name"])
 
     categories: str
 
-    @classmethod
-    def _locations(cls, data_dir: str, scratch: str) -> dict[str, str]:
-        return {**super()._locations(data_dir, scratch), "categories": CATEGORY_DIM.path(data_dir)}
-
     def stream(self) -> DataFrame:
         return self.source_stream().where("behavior = 'buy'").select("category_id")
 
     def process(self, batch: MicroBatch) -> None:
         counts = batch.rows.groupBy("category_id").agg(F.count("*").alias("buy_cnt"))
-        named = with_parent_code(counts, CATEGORY_DIM.read(self.spark, self.categories)).select(
+        named = with_parent_code(counts, self.read_other("categories")).select(
             F.lit(CATEGORY_NAMES)[F.col("parent_code")].alias("category_name"), "buy_cnt"
         )
         totals = named.union(batch.previous(self.totals)).groupBy("category_name")

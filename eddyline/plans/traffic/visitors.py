@@ -15,8 +15,9 @@ from eddyline.kernels.calls import Receiver, Retry
 from eddyline.operators.calls import DELIVERIES, deliver
 from eddyline.operators.windows import sliding_approx_distinct, sliding_distinct
 from eddyline.sources.feeds import decode
+from eddyline.sources.formats import JSON_LINES
 from eddyline.sources.inputs import USER_BEHAVIOR
-from eddyline.sources.tables import JSON_LINES, AppendTable, KeyedTable, SnapshotTable
+from eddyline.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from eddyline.streaming.job import FeedJob, MicroBatch, State
 from eddyline.streaming.watermark import ClockedJob
 
@@ -39,7 +40,11 @@ def window_traffic(spans: DataFrame, windows: SlidingWindows) -> DataFrame:
     totals = (
         views.unionByName(sliding_distinct(spans, "user_id"), allowMissingColumns=True)
         .groupBy("window")
-        .agg(F.sum("views").alias("pv"), F.expr("coalesce(sum(distinct_count), 0) AS uv"), F.max("is_new").alias("is_new"))
+        .agg(
+            F.sum("views").alias("pv"),
+            F.coalesce(F.sum("distinct_count"), F.lit(0)).alias("uv"),
+            F.max("is_new").alias("is_new"),
+        )
     )
     return totals.where("is_new").select(
         windows.start("window").alias("window_start"), windows.end("window").alias("window_end"), "pv", "uv"
@@ -90,7 +95,7 @@ class TrafficDashboard(_SlidingTraffic, FeedJob):
         return decode_page_events(self.lines())
 
     def process(self, batch: MicroBatch) -> None:
-        views = self.sift(batch, batch.keep(batch.rows))
+        views = self.sift(batch, batch.rows)
         clock = self.advance(batch, views, "arrived_at")
         changed = batch.keep(self.recount(batch, views, "arrived_at", F.col("arrived_at"), clock.after))
         retry = Retry(self.attempts)
@@ -112,7 +117,7 @@ class EventTimeTraffic(_SlidingTraffic):
         return self.source_stream().where("ts IS NOT NULL").select("msg_id", "arrived_at", "user_id", "ts")
 
     def process(self, batch: MicroBatch) -> None:
-        rows = batch.keep(batch.rows)
+        rows = batch.rows
         clock = self.advance(batch, rows, "ts")
         views = batch.keep(clock.stamp(rows).select("user_id", "ts", "watermark"))
         cutoff = F.greatest("ts", shift("watermark", -self.lateness))

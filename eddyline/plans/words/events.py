@@ -11,8 +11,9 @@ from eddyline.functions.fields import integer, non_empty
 from eddyline.job import Output
 from eddyline.operators.scan import scan, total
 from eddyline.sources.feeds import DelimitedFormat, read_feed
+from eddyline.sources.formats import CSV_LINES
 from eddyline.sources.inputs import RAW_LINES
-from eddyline.sources.tables import CSV_LINES, AppendTable, CounterTable
+from eddyline.sources.tables import AppendTable, CounterTable
 from eddyline.streaming.count_windows import recent_events, sum_count_windows
 from eddyline.streaming.job import FeedJob, MicroBatch, State
 
@@ -33,10 +34,11 @@ class WordRunningTotals(FeedJob):
         return WORD_EVENTS.decode(self.lines())
 
     def process(self, batch: MicroBatch) -> None:
-        events = self.sift(batch, batch.keep(batch.rows))
+        events = self.sift(batch, batch.rows)
         batch.write(self.totals, events.groupBy("word").agg(F.sum("frequency").alias("frequency")))
         continued = events.unionByName(batch.previous(self.totals, among=events), allowMissingColumns=True)
-        batch.write(self.running, scan(continued, ["word"], running_total=total("frequency")).where("msg_id IS NOT NULL"))
+        running = scan(continued, ["word"], running_total=total("frequency"))
+        batch.write(self.running, running.where("msg_id IS NOT NULL"))
 
     def result(self) -> DataFrame:
         return self.running.read()
@@ -57,7 +59,7 @@ class WordCountWindows(FeedJob):
         return WORD_EVENTS.decode(self.lines()).drop("event_ms").withColumnRenamed("frequency", "value")
 
     def process(self, batch: MicroBatch) -> None:
-        events = self.sift(batch, batch.keep(batch.rows))
+        events = self.sift(batch, batch.rows)
         sums = sum_count_windows(batch, events, self.recent, self.size, self.slide)
         batch.write(self.sums, sums.withColumnRenamed("total", "frequency_sum"))
 

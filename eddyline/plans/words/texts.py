@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.text import ascii_words, whitespace_pieces
 from eddyline.functions.time import SECOND, interval, window_start
-from eddyline.job import Job, Output
+from eddyline.job import BatchJob, Output, Work
 from eddyline.operators.routing import spread
 from eddyline.session import scratch_dir
 from eddyline.sources.feeds import select_feed
+from eddyline.sources.formats import CSV_LINES
 from eddyline.sources.inputs import DOCUMENTS, RAW_LINES
-from eddyline.sources.tables import CSV_LINES, AppendTable, CounterTable, KeyedTable, SnapshotTable
+from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable, SnapshotTable
 from eddyline.streaming.job import MicroBatch, StatefulQueryJob, StreamJob
 from eddyline.streaming.replay import arrival_cuts, deliveries
 
@@ -24,17 +24,16 @@ TEXT_FEED = "text"
 
 
 @dataclass(kw_only=True)
-class WordCount(Job):
+class WordCount(BatchJob):
     """Count the words of a document table, or of plain files with format ``text``, into text lines."""
 
     reads = DOCUMENTS
     counts = Output(SnapshotTable, "word string, occurrences bigint", file_format=CSV_LINES)
 
-    def run(self) -> Self:
+    def process(self, work: Work) -> None:
         texts = self.spark.read.text(self.source) if self.source_format == "text" else self.read_source().select("text")
         words = spread(texts.toDF("text")).select(F.explode(ascii_words("text")).alias("word"))
-        self.counts.write(words.groupBy("word").agg(F.count("*").alias("occurrences")))
-        return self
+        work.write(self.counts, words.groupBy("word").agg(F.count("*").alias("occurrences")))
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -69,6 +68,7 @@ class ShortWordCounts(StreamJob):
     """
 
     reads = RAW_LINES
+    has_costly_stream = True
     counts = Output(
         CounterTable, "window_start timestamp, entry string, occurrences bigint", keys=["window_start", "entry"]
     )
@@ -85,7 +85,7 @@ class ShortWordCounts(StreamJob):
         )
 
     def process(self, batch: MicroBatch) -> None:
-        words, is_short = batch.keep(batch.rows), F.length("entry") <= self.max_length
+        words, is_short = batch.rows, F.length("entry") <= self.max_length
         counts = words.where(is_short).groupBy("window_start", "entry").agg(F.count("*").alias("occurrences"))
         batch.write(self.counts, counts)
         batch.write(self.long_words, words.where(~is_short).withColumn("entry", F.expr("'rejected: ' || entry")))

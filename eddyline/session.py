@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Makes a DataFrame cheap to read again. Whoever supplies the function also releases the storage.
+# What the jobs run under, unless the session's owner has chosen otherwise. None of them changes a result.
+JOB_SETTINGS = {
+    # Split the hot keys of a join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each stream runs in a copy of the session. Isolated copies share neither compiled code nor Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Event tables are narrow and compress well, so a small file already holds a task's worth of rows.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# Returns the same rows in a form that is cheap to read again. Whoever supplies it also releases the storage.
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -22,13 +34,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # One micro-batch of the larger jobs compiles more classes than Spark keeps by default.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **JOB_SETTINGS,
     }
     builder = SparkSession.builder.config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or the number of cores where none is configured."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
@@ -48,7 +67,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The shared folder named by ``spark.checkpoint.dir``. Only a session on one machine may go without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -65,9 +84,10 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table and read it back, which cuts lineage and outlives any executor."""
+def materialize(rows: DataFrame, location: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` to a new scratch table and read it back, which cuts lineage and outlives any executor."""
     spark = rows.sparkSession
-    path = scratch_dir(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    location = location or scratch_dir(spark, "table")
+    rows.write.parquet(location, partitionBy=list(partition_by) or None)
+    table = spark.read.schema(rows.schema).parquet(location)
+    return table.select(*rows.columns) if partition_by else table

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from eddyline.session import scratch_dir
+from eddyline.session import is_local, scratch_dir
 
 DATABASE_URL_SETTING = "spark.eddyline.databaseUrl"
 
@@ -43,7 +43,7 @@ def default_database_url(spark: SparkSession) -> str:
     """The database named in the session's settings. A local session gets a new embedded one by default."""
     if url := spark.conf.get(DATABASE_URL_SETTING, None):
         return url
-    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that every executor can reach")
     folder = scratch_dir(spark, "database").removeprefix("file:")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")

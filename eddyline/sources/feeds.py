@@ -61,6 +61,11 @@ def decode(lines: DataFrame, parsed: Column, fields: Mapping[str, Column], accep
     )
 
 
+def accepted(decoded: DataFrame) -> DataFrame:
+    """The well-formed rows among a decoder's output."""
+    return decoded.where("accepted").drop("accepted", "line")
+
+
 @dataclass(frozen=True)
 class DelimitedFormat:
     """The schema of lines that have exactly the given fields, with no quoting or trimming."""
@@ -76,9 +81,9 @@ class DelimitedFormat:
         return decode(lines, F.split(text, rf"\Q{self.separator}\E"), fields)
 
 
-def ingest_report(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+def ingest_report(typed: DataFrame, rejected: DataFrame) -> DataFrame:
     """One row per line from an ingest job's two outputs, told apart by ``accepted``."""
-    others = [name for name in accepted.columns if name != "msg_id"]
-    return accepted.selectExpr("msg_id", "true AS accepted", *others).unionByName(
+    others = [name for name in typed.columns if name != "msg_id"]
+    return typed.selectExpr("msg_id", "true AS accepted", *others).unionByName(
         rejected.selectExpr("*", "false AS accepted"), allowMissingColumns=True
     )

@@ -32,9 +32,9 @@ class Folder:
         """Create an empty file."""
         self._files.create(self._path(self.child(name)), False).close()
 
-    def remove(self, name: str) -> None:
-        """Remove an entry that the caller created earlier in this run."""
-        self._files.delete(self._path(self.child(name)), True)
+    def remove(self) -> None:
+        """Remove the folder. Only for one that the caller has named and created earlier in the same run."""
+        self._files.delete(self._path(self.location), True)
 
     def as_stream_source(self) -> str:
         """The location in a form that a file stream accepts: a single file has to be named by a pattern."""

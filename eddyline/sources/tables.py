@@ -1,9 +1,9 @@
-"""Stored tables that a job can write again after a failure without changing them twice.
+"""Sinks on plain files that a job can write to again after a failure without changing them twice.
 
-A table is a folder of numbered, write-once subfolders. ``full-N-*`` holds the whole table as of version
-``N`` and ``delta-N-*`` holds the rows of one write. A subfolder counts once Spark has marked it with
-``_SUCCESS``, so readers never see half a write, and writing a version that is already there does nothing.
-The table's class says how deltas combine when they are read. Each table has one writer at a time.
+Every write is an ordinary Spark write to a new subfolder, a *part*, whose name says which versions of the table
+it stands for: ``v7-7`` holds the rows of write 7, and ``v0-7`` the whole table as of that write. A part counts
+once Spark has marked it with ``_SUCCESS``, so readers never see half a write, and writing a version that is
+already there does nothing. The table's class says how parts combine. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,56 +11,36 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eddyline.sources.files import Folder
+from eddyline.sources.formats import PARQUET, FileFormat
 
-_COMMITTED = re.compile(r"/((full|delta)-(\d+)-[0-9a-f]+)/_SUCCESS\Z")
+MERGE_EVERY = 8
 
+_FINISHED_PART = re.compile(r"/(v(\d+)-(\d+)-[0-9a-f]+)/_SUCCESS\Z")
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark file format with the options under which what is written reads back unchanged."""
-
-    name: str
-    options: dict[str, str] = field(default_factory=dict)
-    read_options: dict[str, str] = field(default_factory=dict)
-
-
-def delimited(separator: str) -> FileFormat:
-    """Text lines with quoting. A null is an empty field and an empty text is ``""``."""
-    options = {
-        "sep": separator,
-        "lineSep": "\n",
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timeZone": "UTC",
-    }
-    # With its default null marker the reader would turn a quoted empty text into null as well.
-    return FileFormat("csv", options, {"multiLine": "true", "nullValue": "￿null￿"})
-
-
-PARQUET = FileFormat("parquet")
-CSV_LINES = delimited(",")
-JSON_LINES = FileFormat("json", {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
+class Part(NamedTuple):
+    """A subfolder that holds the effect of the versions from ``first`` to ``last``."""
 
-class Commit(NamedTuple):
-    """One finished write. Commits sort by version, with a version's delta before its full copy."""
-
-    version: int
-    is_full: bool
+    first: int
+    last: int
     name: str
 
 
 class AppendTable:
-    """A table to which every write adds its rows."""
+    """A table to which every write adds its rows. Its files stay as they were written.
+
+    With ``merge_every``, that many parts of a similar age are rewritten as one, so a long-running job keeps
+    few parts and rewrites each row only a logarithmic number of times. A writer removes a replaced part of its
+    own ``versions_kept`` writes later, which leaves readers time to finish; with None it never does.
+    """
 
     def __init__(
         self,
@@ -70,78 +50,100 @@ class AppendTable:
         *,
         file_format: FileFormat = PARQUET,
         partition_by: Sequence[str] = (),
-        full_copies_kept: int | None = 4,
+        merge_every: int | None = None,
+        versions_kept: int | None = 8,
     ):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._empty = spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS r) LIMIT 0")
-        self.schema = self._empty.schema
+        self.schema = StructType.fromDDL(schema)
         self._format = file_format
         self._partition_by = list(partition_by)
-        self._full_copies_kept = full_copies_kept
-        self._written: list[Commit] = []
+        self._merge_every = merge_every
+        self._versions_kept = versions_kept
+        self._own_parts: list[Part] = []
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Apply ``rows`` as the given version, by default the next one."""
-        self._commit(rows, version, is_full=False)
+        version = self.next_version() if version is None else version
+        self._add_part(rows, version, version)
+        while similar := self._parts_to_merge(version):
+            self._add_part(self._content(similar), similar[0].first, version)
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's whole content from the given version on."""
-        self._commit(rows, version, is_full=True)
+        self._add_part(rows, 0, self.next_version() if version is None else version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content now, or as it was before the given version."""
-        return self._load(self.locations(before))
+        return self._content(self.parts(before))
 
-    def locations(self, before: int | None = None) -> list[str]:
-        """The subfolders that make up the content, oldest first."""
-        commits = [commit for commit in self._commits() if before is None or commit.version < before]
-        start = max((index for index, commit in enumerate(commits) if commit.is_full), default=0)
-        return [self.folder.child(commit.name) for commit in commits[start:]]
+    def written(self, version: int) -> DataFrame:
+        """The rows that a recent ``write`` applied."""
+        return self._load(self._finished(f"v{version}-{version}-*"))
+
+    def parts(self, before: int | None = None) -> list[Part]:
+        """The parts that make up the content now or before the given version, oldest first."""
+        chosen: list[Part] = []
+        for part in sorted(self._finished(), key=lambda part: (-part.last, part.first)):
+            if before is None or part.last < before:
+                chosen.append(part)
+                before = part.first
+        return chosen[::-1]
 
     def has(self, version: int) -> bool:
-        """Whether the version has been written."""
-        return bool(self._commits(f"*-{version:09d}-*"))
+        """Whether a recent version has been written."""
+        return bool(self._finished(f"v*-{version}-*"))
 
     def next_version(self) -> int:
         """The lowest version above all that have been written."""
-        return max((commit.version + 1 for commit in self._commits()), default=0)
+        return max((part.last + 1 for part in self._finished()), default=0)
+
+    def _finished(self, pattern: str = "*") -> list[Part]:
+        matches = (_FINISHED_PART.search(path) for path in self.folder.find(f"{pattern}/_SUCCESS"))
+        return [Part(int(match[2]), int(match[3]), match[1]) for match in matches if match]
 
-    def _commits(self, pattern: str = "*") -> list[Commit]:
-        matches = (_COMMITTED.search(path) for path in self.folder.find(f"{pattern}/_SUCCESS"))
-        return sorted(Commit(int(match[3]), match[2] == "full", match[1]) for match in matches if match)
+    @cached_property
+    def _empty(self) -> DataFrame:
+        return self.spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS {self.schema.simpleString()}) AS r) LIMIT 0")
 
-    def _load(self, locations: Sequence[str]) -> DataFrame:
-        if not locations:
+    def _content(self, parts: Sequence[Part]) -> DataFrame:
+        return self._load(parts)
+
+    def _load(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
             return self._empty
+        locations = [self.folder.child(part.name) for part in parts]
         reader = self.spark.read.format(self._format.name).schema(self.schema)
         reader = reader.options(**self._format.options, **self._format.read_options)
         if not self._partition_by:
-            return reader.load(list(locations))
+            return reader.load(locations)
         return reduce(DataFrame.unionByName, map(reader.load, locations)).select(*self.schema.names)
 
-    def _commit(self, rows: DataFrame, version: int | None, is_full: bool) -> None:
-        version = self.next_version() if version is None else version
-        prefix = f"{'full' if is_full else 'delta'}-{version:09d}"
-        if self._commits(f"{prefix}-*"):
+    def _add_part(self, rows: DataFrame, first: int, last: int) -> None:
+        if self._finished(f"v{first}-{last}-*"):
             return
-        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
-        typed = rows.selectExpr(
-            *(f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema)
-        )
+        part = Part(first, last, f"v{first}-{last}-{uuid.uuid4().hex[:12]}")
+        typed = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
         writer = typed.write.format(self._format.name).options(**self._format.options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(self.folder.child(name), partitionBy=self._partition_by or None)
-        self._written.append(Commit(version, is_full, name))
-        self._remove_superseded()
-
-    def _remove_superseded(self) -> None:
-        """Drop this writer's own old subfolders, leaving a few full copies for readers in flight."""
-        full_copies = [commit for commit in self._written if commit.is_full]
-        if self._full_copies_kept and len(full_copies) >= self._full_copies_kept:
-            oldest_kept = full_copies[-self._full_copies_kept]
-            while self._written[0] < oldest_kept:
-                self.folder.remove(self._written.pop(0).name)
+        writer.save(self.folder.child(part.name), partitionBy=self._partition_by or None)
+        self._own_parts.append(part)
+        if self._versions_kept is not None and first < last:
+            self._remove_own_replaced_parts(as_of=last - self._versions_kept)
+
+    def _parts_to_merge(self, version: int) -> list[Part]:
+        """The newest ``merge_every`` parts, unless the oldest stands for over half as many versions as the rest."""
+        if self._merge_every is None:
+            return []
+        newest = self.parts(version + 1)[-self._merge_every :]
+        is_due = len(newest) == self._merge_every and 2 * (newest[0].last - newest[0].first) < version - newest[0].last
+        return newest if is_due else []
+
+    def _remove_own_replaced_parts(self, as_of: int) -> None:
+        in_use = set(self.parts(as_of + 1))
+        for part in [part for part in self._own_parts if part.last <= as_of and part not in in_use]:
+            Folder(self.spark, self.folder.child(part.name)).remove()
+            self._own_parts.remove(part)
 
 
 class SnapshotTable(AppendTable):
@@ -150,27 +152,27 @@ class SnapshotTable(AppendTable):
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         self.overwrite(rows, version)
 
+    def initialise(self, rows: DataFrame) -> None:
+        """Write ``rows`` as version 0. They are not even computed if an earlier run has done that."""
+        self.overwrite(rows, 0)
+
 
 class KeyedTable(AppendTable):
     """A table with one row per key, into which every write upserts. A write names each key once."""
 
-    deltas_before_compaction = 16
-
     def __init__(self, spark: SparkSession, location: str, schema: str, *, keys: Sequence[str], **options):
-        super().__init__(spark, location, schema, **options)
+        super().__init__(spark, location, schema, **{"merge_every": MERGE_EVERY, **options})
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in self.keys]
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
-        version = self.next_version() if version is None else version
-        super().write(rows, version)
-        if len(self.locations(version + 1)) > self.deltas_before_compaction:
-            self.overwrite(self.read(version + 1), version)
-
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows per key, optionally only for the non-null keys found in ``among``."""
-        parts = [self._load([location]) for location in self.locations(before)] or [self._empty]
-        rows = reduce(DataFrame.union, (part.selectExpr("*", f"{n} AS _write") for n, part in enumerate(parts)))
+        return self._content(self.parts(before), among)
+
+    def _content(self, parts: Sequence[Part], among: DataFrame | None = None) -> DataFrame:
+        if not parts:
+            return self._empty
+        rows = reduce(DataFrame.union, (self._load([part]).withColumn("_version", F.lit(part.last)) for part in parts))
         if among is not None:
             rows = rows.join(among.select(*self.keys).distinct(), self.keys, "left_semi")
         if len(parts) > 1:
@@ -178,7 +180,7 @@ class KeyedTable(AppendTable):
         return rows.select(*self.schema.names)
 
     def _combine(self, column: str) -> Column:
-        return F.max_by(column, "_write")
+        return F.max_by(column, "_version")
 
 
 class CounterTable(KeyedTable):

@@ -27,9 +27,8 @@ def sum_count_windows(batch: MicroBatch, events: DataFrame, recent: KeyedTable,
     counted_before = earlier.selectExpr(*keys, "array_max(recent).event_number AS weight")
     weighted = events.selectExpr("*", "1L AS weight").unionByName(counted_before, allowMissingColumns=True)
     numbered = scan(weighted, keys, event_number=total("weight")).where("msg_id IS NOT NULL")
-    known = batch.keep(
-        numbered.select(*keys, "msg_id", "event_number", "value").union(earlier.selectExpr(*keys, "NULL", "inline(recent)"))
-    )
+    remembered = earlier.selectExpr(*keys, "NULL AS msg_id", "inline(recent)")
+    known = batch.keep(numbered.select(*remembered.columns).union(remembered))
 
     last_events = top_k(known, keys, ["event_number DESC"], size).groupBy(*keys)
     batch.write(recent, last_events.agg(F.collect_list(F.struct("event_number", "value")).alias("recent")))

@@ -2,6 +2,10 @@
 
 Every job assumes that its source delivers in arrival order from one micro-batch to the next, as a topic or
 a folder of files that land over time does. Within a micro-batch rows may come in any order.
+
+Aggregations and stream-to-stream joins keep their state in Spark's state store. Logic that depends on the order
+of a key's rows keeps it in tables instead, because a state function would pass all rows of a hot key through
+one task.
 """
 
 from __future__ import annotations
@@ -9,37 +13,40 @@ from __future__ import annotations
 from abc import abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import ClassVar, Self
+from typing import Any, ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eddyline.functions.time import interval
 from eddyline.job import Job, Output, Table, Work
-from eddyline.session import SHUFFLE_PARTITIONS, default_settings, shuffle_width
-from eddyline.sources.feeds import REJECTED_LINES, select_feed
+from eddyline.session import JOB_SETTINGS, SHUFFLE_PARTITIONS, default_settings, scratch_dir, shuffle_width
+from eddyline.sources.feeds import REJECTED_LINES, accepted, select_feed
 from eddyline.sources.files import Folder
 from eddyline.sources.inputs import CONTROL_MESSAGES, RAW_LINES
-from eddyline.sources.tables import AppendTable
+from eddyline.sources.tables import MERGE_EVERY, AppendTable
+from eddyline.sources.topics import Topic
 
 _FIRST_VERSION = "first-version-"
 
 _STREAM_SETTINGS = {
+    **JOB_SETTINGS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
 class State(Output[Table]):
     """Declares a table that only the job itself reads. It lies with the checkpoint."""
 
+    def __init__(self, kind: type[Table], schema: str, **options: Any):
+        super().__init__(kind, schema, **{"merge_every": MERGE_EVERY, **options})
+
     def _root(self, job: StreamJob) -> str:
         return f"{job.checkpoint}/tables"
 
@@ -52,6 +59,11 @@ class MicroBatch(Work):
         self.rows = rows
         self.number = number
 
+    def store(self, table: AppendTable, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to ``table`` now, and return them as read back from there."""
+        table.write(rows, self.version)
+        return table.written(self.version)
+
     def previous(self, table: AppendTable, **options: DataFrame) -> DataFrame:
         """``table`` as the earlier batches left it, even if a failed attempt at this batch wrote to it."""
         return table.read(self.version, **options)
@@ -59,10 +71,10 @@ class MicroBatch(Work):
     def previous_near(self, table: AppendTable, rows: DataFrame, column: str, below: int, above: int) -> DataFrame:
         """The earlier rows whose integer ``column`` lies in the range that it has in ``rows``, widened.
 
-        The filter reaches the scan, so a long history costs only the files that overlap the range.
+        The filter reaches the scan, so a long history costs only the row groups that overlap the range.
         """
         earlier = self.previous(table)
-        if not table.locations(self.version):
+        if not table.parts(self.version):
             return earlier
         least, greatest = rows.agg(F.min(column), F.max(column)).first()
         if least is None:
@@ -76,21 +88,32 @@ class StreamJob(Job):
 
     The writes of a batch are a function of its rows and of earlier table versions. A batch that is replayed
     after a failure therefore completes exactly the writes that its first attempt left out.
+
+    ``process`` may read a batch's rows several times. They are computed once beforehand if the job sets
+    ``has_costly_stream``, or if they do not come from Parquet files.
     """
 
     output_mode: ClassVar[str] = "append"
+    has_costly_stream: ClassVar[bool] = False
 
     checkpoint: str
     files_per_batch: int | None = None
 
     @classmethod
-    def _locations(cls, data_dir: str, scratch: str) -> dict[str, str]:
-        return {**super()._locations(data_dir, scratch), "checkpoint": f"{scratch}/checkpoint"}
+    def over(cls, spark: SparkSession, data_dir: str, **options: Any) -> Self:
+        return super().over(spark, data_dir, **{"checkpoint": scratch_dir(spark, "checkpoint"), **options})
 
     def source_stream(self) -> DataFrame:
         """``source`` as a streaming DataFrame."""
         return self.reads.stream(self.spark, self.source, self.source_format, self.files_per_batch)
 
+    def other_stream(self, field: str) -> DataFrame:
+        """The location in one of the ``also_reads`` fields as a streaming DataFrame. It is never held back."""
+        return self.also_reads[field].stream(self.spark, getattr(self, field), self.source_format)
+
+    def prepare(self) -> None:
+        """Do the batch work that has to precede the stream. It is called again on every restart."""
+
     @abstractmethod
     def stream(self) -> DataFrame:
         """The streaming DataFrame to process. Filters and projections here reach the scan."""
@@ -101,15 +124,19 @@ class StreamJob(Job):
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Start the job. It triggers ``every`` so often until stopped, or else ends when it has caught up."""
-        first_version = self._first_version()
+        is_costly = self.has_costly_stream or self.source_format != "parquet" or Topic.parse(self.source)
 
         def handle(rows: DataFrame, number: int) -> None:
             with MicroBatch(rows, number, first_version + number) as batch:
+                if is_costly:
+                    batch.rows = batch.keep(rows)
                 self.process(batch)
 
-        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=interval(every))
+        trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
         with default_settings(self.spark, {**_STREAM_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}):
+            self.prepare()
+            first_version = self._first_version()
+            writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(handle).trigger(**trigger)
             return writer.start(checkpointLocation=f"{self.checkpoint}/stream")
 
     def run(self) -> Self:
@@ -121,8 +148,7 @@ class StreamJob(Job):
         checkpoint = Folder(self.spark, self.checkpoint)
         if markers := checkpoint.find(f"{_FIRST_VERSION}*"):
             return int(markers[0].rpartition(_FIRST_VERSION)[2])
-        declared = (name for name in dir(type(self)) if isinstance(getattr(type(self), name), Output))
-        version = max((getattr(self, name).next_version() for name in declared), default=0)
+        version = max((getattr(self, name).next_version() for name in self.tables()), default=0)
         checkpoint.touch(f"{_FIRST_VERSION}{version}")
         return version
 
@@ -151,9 +177,10 @@ class StatefulQueryJob(StreamJob):
 
 @dataclass(kw_only=True)
 class FeedJob(StreamJob):
-    """A job that reads one feed of raw lines and sets the malformed ones aside."""
+    """A job whose stream decodes one feed of raw lines, and which sets the malformed ones aside."""
 
     reads = RAW_LINES
+    has_costly_stream = True
     rejected = Output(AppendTable, REJECTED_LINES)
 
     feed: str
@@ -163,23 +190,21 @@ class FeedJob(StreamJob):
         return select_feed(self.source_stream(), self.feed)
 
     def sift(self, batch: MicroBatch, decoded: DataFrame) -> DataFrame:
-        """Write the rejected lines among the cached ``decoded`` rows, and return the accepted ones."""
+        """Write the rejected lines among the ``decoded`` rows, and return the accepted ones."""
         batch.write(self.rejected, decoded.where("NOT accepted"))
-        return decoded.where("accepted").drop("accepted", "line")
+        return accepted(decoded)
 
 
 @dataclass(kw_only=True)
 class ControlledJob(StreamJob):
     """A job that operators steer while it runs, through one topic of the control stream at ``control``."""
 
+    also_reads = {"control": CONTROL_MESSAGES}
+    has_costly_stream = True
     control_topic: ClassVar[str]
 
     control: str
 
-    @classmethod
-    def _locations(cls, data_dir: str, scratch: str) -> dict[str, str]:
-        return {**super()._locations(data_dir, scratch), "control": CONTROL_MESSAGES.path(data_dir)}
-
     @abstractmethod
     def data_stream(self) -> DataFrame:
         """The streaming DataFrame that the control messages apply to."""
@@ -189,11 +214,9 @@ class ControlledJob(StreamJob):
         """Write the results of one micro-batch's data ``rows`` and control ``messages``, as raw lines."""
 
     def stream(self) -> DataFrame:
-        messages = CONTROL_MESSAGES.stream(self.spark, self.control, self.source_format)
-        messages = messages.where(F.col("topic") == self.control_topic)
+        messages = self.other_stream("control").where(F.col("topic") == self.control_topic)
         return self.data_stream().unionByName(messages, allowMissingColumns=True)
 
     def process(self, batch: MicroBatch) -> None:
-        both = batch.keep(batch.rows)
-        messages = both.where("topic IS NOT NULL").selectExpr("msg_id", "arrived_at", "body AS line")
-        self.apply(batch, both.where("topic IS NULL").drop("topic", "body"), messages)
+        messages = batch.rows.where("topic IS NOT NULL").selectExpr("msg_id", "arrived_at", "body AS line")
+        self.apply(batch, batch.rows.where("topic IS NULL").drop("topic", "body"), messages)

@@ -19,15 +19,17 @@ from eddyline.streaming.job import MicroBatch, State, StreamJob
 
 @dataclass(frozen=True)
 class Clock:
-    """The greatest value of column ``time`` before and after a batch; null until there has been a row."""
+    """The greatest value of column ``time`` before and after a batch of ``count`` rows; null until there is one."""
 
     time: str
     before: Column
     after: Column
+    count: int
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add to the batch's ``rows`` the ``watermark`` that each of them met."""
-        return with_watermark(rows, self.time).withColumn("watermark", F.greatest("watermark", self.before))
+        stamped = with_watermark(rows, self.time, self.count)
+        return stamped.withColumn("watermark", F.greatest("watermark", self.before))
 
 
 def reached(watermark: Column, time: Column) -> Column:
@@ -43,8 +45,11 @@ class ClockedJob(StreamJob):
 
     def advance(self, batch: MicroBatch, rows: DataFrame, time: str) -> Clock:
         """Move the stored clock up to the greatest ``time`` in ``rows``."""
-        stored = batch.previous(self.progress).first()
-        before = F.lit(stored[0] if stored else None).cast("bigint")
-        after = F.greatest(before, F.lit(rows.agg(F.max(F.unix_micros(time))).first()[0]).cast("bigint"))
-        batch.write(self.progress, self.spark.range(1, numPartitions=1).select(after.alias("latest_micros")))
-        return Clock(time, F.timestamp_micros(before), F.timestamp_micros(after))
+        times = rows.selectExpr(f"unix_micros({time}) AS new_micros")
+        times = times.unionByName(batch.previous(self.progress), allowMissingColumns=True)
+        *ends, count = times.selectExpr(
+            "max(latest_micros)", "max(coalesce(new_micros, latest_micros))", "count(new_micros)"
+        ).first()
+        before, after = (F.lit(end).cast("bigint") for end in ends)
+        batch.write(self.progress, batch.spark.range(1, numPartitions=1).select(after.alias("latest_micros")))
+        return Clock(time, F.timestamp_micros(before), F.timestamp_micros(after), count)
