@@ -1,4 +1,4 @@
-"""The command line: one command per job, and ``query`` to run a query over a folder of input tables."""
+"""The command line: one command per job, and ``query``, ``sql`` and ``table`` for looking at data."""
 
 from __future__ import annotations
 
@@ -10,16 +10,22 @@ import pkgutil
 import re
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
+
+from pyspark.sql import SparkSession
 
 from eddyline.functions.time import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from eddyline.job import Job
 from eddyline.plans import catalog
+from eddyline.plans.views import register_views
 from eddyline.session import build_session
-from eddyline.streaming.job import StreamJob
+from eddyline.sources.sinks import CONSOLE, FILE_FORMATS, Sink
+from eddyline.streaming.job import State, StreamJob
 
 _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
+_EVERY_HELP = "keep running and trigger this often, like 10s; without it the command ends when it has caught up"
 
 
 def duration(text: str) -> timedelta:
@@ -35,66 +41,131 @@ def instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-_READERS = {str: str, int: int, float: float, timedelta: duration, datetime: instant}
+def setting(text: str) -> tuple[str, str]:
+    """Read ``name=value``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def watermark(text: str) -> tuple[str, timedelta]:
+    """Read a time column with its delay, like ``user_behavior.ts=5s``."""
+    column, delay = setting(text)
+    return column, duration(delay)
+
 
+class _AsMapping(argparse.Action):
+    def __call__(self, parser, namespace, pairs, option_string=None) -> None:
+        setattr(namespace, self.dest, dict(pairs))
 
-def _option(hint: typing.Any) -> dict[str, typing.Any]:
-    if typing.get_origin(hint) in (types.UnionType, typing.Union):
-        hint = typing.get_args(hint)[0]
-    if hint is bool:
-        return {"action": argparse.BooleanOptionalAction}
-    if hint == tuple[str, ...]:
-        return {"nargs": "+"}
-    if hint in _READERS:
-        return {"type": _READERS[hint]}
-    return {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
+
+_OPTION_KINDS = {
+    str: {},
+    int: {"type": int},
+    float: {"type": float},
+    bool: {"action": argparse.BooleanOptionalAction},
+    timedelta: {"type": duration},
+    datetime: {"type": instant},
+    tuple[str, ...]: {"nargs": "+"},
+    Mapping[str, str]: {"nargs": "+", "type": setting, "action": _AsMapping, "metavar": "NAME=VALUE"},
+}
+_PYTHON_OBJECT = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
 
 
 def _option_fields(job: type[Job]) -> list[dataclasses.Field]:
-    return [field for field in dataclasses.fields(job) if field.name != "spark"]
+    return [field for field in dataclasses.fields(job) if field.init and field.name != "spark"]
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: type[Job]) -> None:
+    hints = typing.get_type_hints(job)
+    for field in _option_fields(job):
+        hint = hints[field.name]
+        if typing.get_origin(hint) in (types.UnionType, typing.Union):
+            hint = typing.get_args(hint)[0]
+        has_default = field.default is not dataclasses.MISSING
+        presence = {"default": field.default, "help": "default: %(default)s"} if has_default else {"required": True}
+        command.add_argument(f"--{field.name.replace('_', '-')}", **presence, **_OPTION_KINDS.get(hint, _PYTHON_OBJECT))
+    if issubclass(job, StreamJob):
+        command.add_argument("--every", type=duration, help=_EVERY_HELP)
+    command.set_defaults(run=partial(_run_job, job))
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser, in which every field of a job is an option of its command."""
     parser = argparse.ArgumentParser(prog="eddyline", description="Event analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
-    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
-    query = commands.add_parser("query", help="Run a query over a folder with one Parquet table per input.")
+    sink = argparse.ArgumentParser(add_help=False)
+    sink.add_argument("--to", default=CONSOLE, help="console, discard, a new folder, a topic or a database table")
+    sink.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="the format of the folder's files")
+    sink.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN")
+
+    query = commands.add_parser("query", parents=[sink], help="Run a named query over a folder of input tables.")
     query.add_argument("name", choices=sorted(catalog.queries()))
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
-
-    for name, job in sorted(catalog.jobs().items()):
+    query.set_defaults(run=_run_query)
+
+    sql = commands.add_parser("sql", parents=[sink], help="Run Spark SQL over a folder of input tables.")
+    sql.add_argument("data_dir")
+    sql.add_argument("statement")
+    sql.add_argument("--checkpoint", help="read the inputs as streams, and keep the progress here")
+    sql.add_argument("--watermark", nargs="+", type=watermark, action=_AsMapping, metavar="VIEW.COLUMN=DELAY")
+    sql.add_argument("--output-mode", choices=("append", "update", "complete"), default="append")
+    sql.add_argument("--every", type=duration, help=_EVERY_HELP)
+    sql.add_argument("--setup", **_PYTHON_OBJECT, help="a function that takes the session, such as to register UDFs")
+    sql.set_defaults(run=_run_sql)
+
+    jobs = catalog.jobs()
+    table = commands.add_parser("table", parents=[sink], help="Read a table that a job has written.")
+    table.add_argument("job", choices=sorted(jobs), metavar="JOB")
+    table.add_argument("name")
+    table.add_argument("output", help="the job's output location")
+    table.add_argument("--where", default="true", help="an SQL condition on the rows")
+    table.set_defaults(run=_read_table)
+
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        hints = typing.get_type_hints(job)
-        for field in _option_fields(job):
-            has_default = field.default is not dataclasses.MISSING
-            presence = {"default": field.default, "help": "default: %(default)s"} if has_default else {"required": True}
-            command.add_argument(f"--{field.name.replace('_', '-')}", **presence, **_option(hints[field.name]))
-        if issubclass(job, StreamJob):
-            command.add_argument("--every", type=duration, help="keep running and trigger this often, like 10s")
+        _add_job_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command given by ``arguments``, by default those of the process."""
-    logging.basicConfig()
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    options = build_parser().parse_args(arguments)
-    spark = build_session(options.master)
-    if options.command == "query":
-        result = catalog.queries()[options.name](spark, options.data_dir)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=60)
-        return
-
-    job_type = catalog.jobs()[options.command]
+def _sink(options: argparse.Namespace) -> Sink:
+    return Sink(options.to, options.format, options.partition_by)
+
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    _sink(options).write(catalog.queries()[options.name](spark, options.data_dir))
+
+
+def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    register_views(spark, options.data_dir, streaming=bool(options.checkpoint), watermarks=options.watermark)
+    if options.setup:
+        options.setup(spark)
+    rows = spark.sql(options.statement)
+    if rows.isStreaming:
+        _sink(options).start(rows, options.checkpoint, options.output_mode, options.every).awaitTermination()
+    else:
+        _sink(options).write(rows)
+
+
+def _read_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = {name: table for name, table in catalog.jobs()[options.job].tables().items() if type(table) is not State}
+    if options.name not in tables:
+        raise SystemExit(f"{options.job} writes the tables {', '.join(tables)}")
+    _sink(options).write(tables[options.name].open(spark, options.output).read().where(options.where))
+
+
+def _run_job(job_type: type[Job], spark: SparkSession, options: argparse.Namespace) -> None:
     job = job_type(spark=spark, **{field.name: getattr(options, field.name) for field in _option_fields(job_type)})
     if isinstance(job, StreamJob):
         job.start(options.every).awaitTermination()
     else:
         job.run()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command given by ``arguments``, by default those of the process."""
+    logging.basicConfig()
+    logging.getLogger("eddyline").setLevel(logging.INFO)
+    options = build_parser().parse_args(arguments)
+    options.run(SparkSession.getActiveSession() or build_session(options.master), options)

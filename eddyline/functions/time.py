@@ -29,6 +29,11 @@ def interval(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
+def trigger(every: timedelta | None) -> dict[str, str | bool]:
+    """The arguments of ``DataStreamWriter.trigger`` to run ``every`` so often, or with None until caught up."""
+    return {"availableNow": True} if every is None else {"processingTime": interval(every)}
+
+
 def floor_div(value: Column, divisor: Column | int) -> Column:
     """Integer division that rounds down, also below zero."""
     divisor = F.lit(divisor)

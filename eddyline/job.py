@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eddyline.kernels.calls import Retry
 from eddyline.session import JOB_SETTINGS, default_settings, materialize, scratch_dir
-from eddyline.sources.feeds import REJECTED_LINES, accepted, read_feed
+from eddyline.sources.feeds import REJECTED_LINES, accepted, read_text_files, select_feed
 from eddyline.sources.files import Folder
 from eddyline.sources.inputs import RAW_LINES, Input
 from eddyline.sources.tables import AppendTable, SnapshotTable
@@ -103,7 +103,8 @@ class Work:
 class Job(ABC):
     """A runnable unit of work. Its fields are its command-line options.
 
-    ``reads`` is the table expected at ``source``. ``also_reads`` names the fields that locate further inputs.
+    ``reads`` is the table expected at ``source``, whose files Spark reads with ``source_format`` and
+    ``source_options``. ``also_reads`` names the fields that locate further inputs, whose files are Parquet.
     """
 
     reads: ClassVar[Input]
@@ -113,6 +114,7 @@ class Job(ABC):
     source: str
     output: str
     source_format: str = "parquet"
+    source_options: Mapping[str, str] | None = None
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, **options: Any) -> Self:
@@ -127,11 +129,11 @@ class Job(ABC):
 
     def read_source(self) -> DataFrame:
         """Everything that is at ``source`` now."""
-        return self.reads.read(self.spark, self.source, self.source_format)
+        return self.reads.read(self.spark, self.source, self.source_format, **(self.source_options or {}))
 
     def read_other(self, field: str) -> DataFrame:
         """Everything that is now at the location in one of the ``also_reads`` fields."""
-        return self.also_reads[field].read(self.spark, getattr(self, field), self.source_format)
+        return self.also_reads[field].read(self.spark, getattr(self, field))
 
     @abstractmethod
     def run(self) -> Self:
@@ -165,8 +167,14 @@ class FileJob(BatchJob):
 
     feed: str
 
+    def lines(self) -> DataFrame:
+        """All lines of the input."""
+        if self.source_format == "text":
+            return read_text_files(self.spark, self.source, **(self.source_options or {}))
+        return select_feed(self.read_source(), self.feed)
+
     def well_formed(self, work: Work, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Decode all lines of the input, set the rejected ones aside, and return the others."""
-        decoded = work.keep(decode(read_feed(self.spark, self.source, self.feed, self.source_format)))
+        decoded = work.keep(decode(self.lines()))
         work.write(self.rejected, decoded.where("NOT accepted"))
         return accepted(decoded)

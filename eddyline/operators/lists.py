@@ -12,7 +12,8 @@ from eddyline.operators.slicing import SLICE, Slicing
 from eddyline.sources.inputs import ARRIVAL
 
 
-def _in_order(value: str, *order: str) -> Column:
+def in_order(value: str, *order: str) -> Column:
+    """An aggregate that lists the values of a bounded group in order."""
     return F.sort_array(F.collect_list(F.struct(*order, value)))[value]
 
 
@@ -27,7 +28,7 @@ def list_pages(
         raise ValueError("page_length must be at least 1")
     numbered = scan(rows, keys, order, _position=row_count())
     pages = numbered.groupBy(*keys, F.expr(f"(_position - 1) div {page_length} AS page"))
-    return pages.agg(_in_order(value, "_position").alias("items"))
+    return pages.agg(in_order(value, "_position").alias("items"))
 
 
 def whole_lists(
@@ -39,8 +40,8 @@ def whole_lists(
     must still fit into one row; use ``list_pages`` for keys where it may not.
     """
     slicing = slicing or Slicing.sample(rows, keys, order)
-    pieces = slicing.distribute(rows).groupBy(*slicing.run).agg(_in_order(value, *order).alias("items"))
+    pieces = slicing.distribute(rows).groupBy(*slicing.run).agg(in_order(value, *order).alias("items"))
     if not slicing.cuts:
         return pieces.select(*keys, "items")
-    joined = pieces.where(f"{SLICE} > 0").groupBy(*keys).agg(F.flatten(_in_order("items", SLICE)).alias("items"))
+    joined = pieces.where(f"{SLICE} > 0").groupBy(*keys).agg(F.flatten(in_order("items", SLICE)).alias("items"))
     return pieces.where(f"{SLICE} = 0").select(*keys, "items").union(joined)

@@ -39,6 +39,20 @@ def _per_window(aggregate: str) -> Column:
     return F.expr(f"array({', '.join(aggregate.format(n=n) for n in range(_BLOCK))})").alias("_counts")
 
 
+def sliding_sums(rows: DataFrame, keys: Sequence[str], time: str, windows: SlidingWindows, **sums: str) -> DataFrame:
+    """The ``sums`` of SQL expressions per key, ``window_start`` and ``window_end``.
+
+    Rows are summed once per set of windows, and only those sums are copied to the windows.
+    """
+    spans = rows.groupBy(*keys, windows.first(time).alias("_first"), windows.last(time).alias("_last"))
+    copies = spans.agg(*(F.sum(F.expr(value)).alias(name) for name, value in sums.items())).withColumn(
+        "_window", each_number(F.col("_first"), F.col("_last"))
+    )
+    totals = copies.groupBy(*keys, "_window").agg(*(F.sum(name).alias(name) for name in sums))
+    bounds = windows.start("_window").alias("window_start"), windows.end("_window").alias("window_end")
+    return totals.select(*keys, *bounds, *sums)
+
+
 def sliding_distinct(spans: DataFrame, column: str) -> DataFrame:
     """The exact ``distinct_count`` of a column's non-null values for each ``window`` that has any.
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +33,17 @@ class PaymentScreening(AlertingJob):
     reads = PAYMENTS
 
     rules: tuple[str, ...] = (MONTHLY_SUM_BETWEEN_ACCOUNTS, DAILY_SUM_TO_BENEFICIARY, EVERY_HUNDRED_IN_A_DAY)
+    _periods: DataFrame = field(init=False, repr=False)
 
-    @cached_property
-    def periods(self) -> DataFrame:
-        """The decoded rules. A rule that is malformed or not active is refused."""
+    def prepare(self) -> None:
+        """Decode the rules, and refuse any that is malformed or not active."""
         texts = self.spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(self.rules))))
         decoded = decode_rules(texts.selectExpr("pos AS msg_id", "now() AS arrived_at", "col AS line")).toArrow()
         if refused := [self.rules[row["msg_id"]] for row in decoded.to_pylist() if row["rule_state"] != "ACTIVE"]:
             raise ValueError(f"not well-formed active rules: {refused}")
-        return always_active(self.spark.createDataFrame(decoded))
+        if len(decoded["rule_id"].unique()) < len(self.rules):
+            raise ValueError("each rule needs an id of its own")
+        self._periods = always_active(self.spark.createDataFrame(decoded))
 
     def stream(self) -> DataFrame:
         return valid_payments(self.source_stream())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.fields import integer, iso_time, json_amount, json_object, json_present, json_string
 from eddyline.job import FileJob, Output, Work
-from eddyline.sources.feeds import decode
+from eddyline.sources.feeds import accepted, decode
 from eddyline.sources.formats import delimited
 from eddyline.sources.tables import AppendTable, SnapshotTable
 from eddyline.streaming.job import FeedJob, MicroBatch
@@ -68,11 +68,11 @@ class OrderExport(FeedJob):
         return decode_orders(self.lines())
 
     def process(self, batch: MicroBatch) -> None:
-        orders = self.sift(batch, batch.rows)
         if batch.number == 0:
-            self.export.overwrite(orders, batch.version)
+            batch.meanwhile(self.rejected.overwrite, batch.rows.where("NOT accepted"), batch.version)
+            self.export.overwrite(accepted(batch.rows), batch.version)
         else:
-            batch.write(self.export, orders)
+            batch.write(self.export, self.sift(batch, batch.rows))
 
     def result(self) -> DataFrame:
         return self.export.read()

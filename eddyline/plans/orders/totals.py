@@ -8,10 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.functions.time import DAY, HOUR, MILLISECOND, SECOND, interval, shift, window_start
+from eddyline.functions.time import DAY, HOUR, MILLISECOND, SECOND, SlidingWindows, interval, shift, window_start
 from eddyline.job import Output
 from eddyline.operators.routing import replicate
 from eddyline.operators.sessions import combine_stretches, merge_panes, session_panes
+from eddyline.operators.windows import sliding_sums
 from eddyline.sources.inputs import ORDER_EVENTS
 from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable
 from eddyline.streaming.count_windows import recent_events, sum_count_windows
@@ -78,10 +79,7 @@ class ReplicatedSums(StatefulQueryJob):
 
 @dataclass(kw_only=True)
 class HoppingProductAmounts(StreamJob):
-    """Keep each product's ordered amount per sliding window of event time, however late orders are.
-
-    Orders are summed per slide before they are copied to their windows.
-    """
+    """Keep each product's ordered amount per sliding window of event time, however late orders are."""
 
     reads = ORDER_EVENTS
     totals = Output(
@@ -93,19 +91,13 @@ class HoppingProductAmounts(StreamJob):
     size: timedelta = DAY
     slide: timedelta = HOUR
 
-    def __post_init__(self) -> None:
-        if self.size % self.slide:
-            raise ValueError("the window size must be a multiple of the slide")
-
     def stream(self) -> DataFrame:
         orders = self.source_stream().where("behave = 'order' AND rowtime IS NOT NULL")
-        return orders.select("product", "amount", window_start("rowtime", self.slide).alias("pane"))
+        return orders.select("product", "amount", "rowtime")
 
     def process(self, batch: MicroBatch) -> None:
-        panes = batch.rows.groupBy("product", "pane").agg(F.sum("amount").alias("amount"))
-        windows = panes.groupBy("product", F.window("pane", interval(self.size), interval(self.slide)))
-        totals = windows.agg(F.sum("amount").alias("total_amount"))
-        batch.write(self.totals, totals.selectExpr("*", "window.start AS window_start", "window.end AS window_end"))
+        windows = SlidingWindows(self.size, self.slide)
+        batch.write(self.totals, sliding_sums(batch.rows, ["product"], "rowtime", windows, total_amount="amount"))
 
     def result(self) -> DataFrame:
         return self.totals.read()

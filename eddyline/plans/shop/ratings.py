@@ -13,7 +13,7 @@ from eddyline.functions.fields import any_text, integer, number
 from eddyline.job import FileJob, Output, Work
 from eddyline.operators.lists import list_pages, whole_lists
 from eddyline.operators.ranking import last_arrivals
-from eddyline.sources.feeds import DelimitedFormat, read_feed
+from eddyline.sources.feeds import DelimitedFormat, accepted, select_feed
 from eddyline.sources.inputs import ENVELOPE, RATINGS, RAW_LINES
 from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable
 from eddyline.streaming.job import MicroBatch, StreamJob
@@ -170,5 +170,5 @@ def rating_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating rows for which the feed of cell writes holds all four cells."""
-    lines = read_feed(spark, RAW_LINES.path(data_dir), "rating_cells")
-    return ratings_from_cells(CELL_LINES.decode(lines).where("accepted"))
+    lines = select_feed(RAW_LINES.load(spark, data_dir), "rating_cells")
+    return ratings_from_cells(accepted(CELL_LINES.decode(lines)))

@@ -20,13 +20,12 @@ from eddyline.plans.shop.ratings import (
     count_interactions,
     current_ratings,
 )
-from eddyline.plans.shop.similarity import ItemSimilarity, descending
+from eddyline.plans.shop.similarity import LIST_LENGTH, ItemSimilarity, descending
 from eddyline.session import Keep
 from eddyline.sources.inputs import ENVELOPE, PRODUCTS, RATINGS
 from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable, SnapshotTable
 from eddyline.streaming.job import MicroBatch, StreamJob
 
-LIST_LENGTH = 10
 HIGH_SCORE_ABOVE = 3
 
 

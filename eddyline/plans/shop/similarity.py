@@ -5,15 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eddyline.job import BatchJob, Output, Work
 from eddyline.operators.cooccurrence import cooccurrence
+from eddyline.operators.lists import in_order
 from eddyline.operators.scan import row_count, scan
 from eddyline.plans.shop.ratings import PAIR
 from eddyline.session import Keep
 from eddyline.sources.inputs import RATINGS
 from eddyline.sources.tables import SnapshotTable
 
+LIST_LENGTH = 10
+
 
 def descending(value: str) -> str:
     """SQL for an integer that sorts ``value`` highest first at 9 decimals, so that rounding noise ties."""
@@ -57,3 +61,11 @@ class ItemSimilarity(BatchJob):
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of products with a common rater, in both directions, with its similarity and place."""
     return ItemSimilarity.over(spark, data_dir).run().result()
+
+
+def similar_item_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product with its ten most similar products, best first, as a product page shows them."""
+    nearest = item_similarity(spark, data_dir).where(F.col("place") <= LIST_LENGTH)
+    return nearest.groupBy("product_id").agg(
+        in_order("neighbor_id", "place").alias("neighbor_ids"), F.max("similarity").alias("best_similarity")
+    )

@@ -1,4 +1,4 @@
-"""Each sender's events per tumbling window, trailing window and burst. Late events correct earlier results."""
+"""Each sender's events per window and per burst. Late events correct earlier results."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.functions.time import MILLISECOND, SECOND, interval, last_millisecond, micros, shift
+from eddyline.functions.time import MILLISECOND, SECOND, SlidingWindows, interval, last_millisecond, micros, shift
 from eddyline.job import Output
 from eddyline.operators.sessions import sessions
-from eddyline.operators.windows import trailing_sums
+from eddyline.operators.windows import sliding_sums, trailing_sums
 from eddyline.sources.inputs import SEQUENCED_EVENTS
 from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable
 from eddyline.streaming.job import MicroBatch, State, StatefulQueryJob, StreamJob
@@ -84,6 +84,32 @@ class ClockWindowCounts(StreamJob):
         return self.counts.read()
 
 
+@dataclass(kw_only=True)
+class SenderLoad(StreamJob):
+    """Keep each sender's number of events and of payload characters per sliding window of arrival time."""
+
+    reads = SEQUENCED_EVENTS
+    load = Output(
+        CounterTable,
+        "event_key bigint, window_start timestamp, event_count bigint, payload_length bigint",
+        keys=["event_key", "window_start"],
+    )
+
+    size: timedelta = 2500 * MILLISECOND
+    slide: timedelta = 500 * MILLISECOND
+
+    def stream(self) -> DataFrame:
+        events = self.source_stream().where("event_key IS NOT NULL")
+        return events.selectExpr("event_key", "arrived_at", "coalesce(length(payload), 0) AS characters")
+
+    def process(self, batch: MicroBatch) -> None:
+        windows, sums = SlidingWindows(self.size, self.slide), {"event_count": "1", "payload_length": "characters"}
+        batch.write(self.load, sliding_sums(batch.rows, ["event_key"], "arrived_at", windows, **sums))
+
+    def result(self) -> DataFrame:
+        return self.load.read()
+
+
 @dataclass(kw_only=True)
 class TrailingCounts(StreamJob):
     """Give every event the number of its sender's events in the ``length`` of event time up to it."""
@@ -133,6 +159,11 @@ def timer_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ClockWindowCounts.over(spark, data_dir).run().result()
 
 
+def sender_sliding_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's events and payload characters over 2.5 seconds of arrival time, every half second."""
+    return SenderLoad.over(spark, data_dir).run().result()
+
+
 def trailing_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the number of its sender's events in the 10 seconds up to it."""
     return TrailingCounts.over(spark, data_dir).run().result()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from eddyline.operators.slicing import Slicing
 from eddyline.sources.inputs import USER_BEHAVIOR
 from eddyline.streaming.watermark import reached
 
+CANDIDATE_DELAYS_SECONDS = (0, 1, 5, 30, 60, 300, 3600)
+
 _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 _QUANTILE_ACCURACY = 5_000
 
@@ -31,6 +34,22 @@ def watermarks_met(events: DataFrame, delay: timedelta = 5 * SECOND) -> DataFram
     )
 
 
+def losses_by_delay(events: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_DELAYS_SECONDS) -> DataFrame:
+    """For each watermark delay, the number and the share of events that are further behind than that."""
+    stamped = with_watermark(events.where("ts IS NOT NULL").select("msg_id", "arrived_at", "ts"), "ts")
+    losses = (
+        F.struct(
+            F.lit(seconds).alias("delay_seconds"),
+            F.count_if(F.col("ts") < shift("watermark", -seconds * SECOND)).alias("late_events"),
+        )
+        for seconds in delays_seconds
+    )
+    totals = stamped.agg(F.count("*").alias("events"), F.array(*losses).alias("losses")).where("events > 0")
+    return totals.selectExpr("inline(losses)", "events").selectExpr(
+        "delay_seconds", "late_events", "late_events / events AS late_share"
+    )
+
+
 def number_events(behavior: DataFrame) -> DataFrame:
     """Number events in arrival order, per user and over the whole stream. Events without a user share one."""
     events = behavior.select("msg_id", "arrived_at", "user_id")
@@ -58,6 +77,11 @@ def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return watermarks_met(USER_BEHAVIOR.load(spark, data_dir))
 
 
+def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events a watermark would find late, for delays from none to an hour."""
+    return losses_by_delay(USER_BEHAVIOR.load(spark, data_dir))
+
+
 def running_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the number of events that its user, and the whole stream, had delivered."""
     return number_events(USER_BEHAVIOR.load(spark, data_dir))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.time import DAY, MINUTE, clock_label, micros, utc_date, window_start
 from eddyline.job import Output
 from eddyline.operators.ranking import first_arrivals
 from eddyline.operators.scan import highest, scan, total
+from eddyline.session import materialize
 from eddyline.sources.inputs import USER_BEHAVIOR
 from eddyline.sources.tables import AppendTable, KeyedTable
 from eddyline.streaming.job import MicroBatch, State, StreamJob
@@ -19,6 +20,10 @@ from eddyline.streaming.job import MicroBatch, State, StreamJob
 STEP = 10 * MINUTE
 
 
+def _time_of_day(step: timedelta) -> Column:
+    return F.pmod(F.unix_micros(window_start("ts", step)), F.lit(micros(DAY))).alias("time_of_day")
+
+
 @dataclass(kw_only=True)
 class CumulativeVisitors(StreamJob):
     """Keep the number of distinct visitors ever seen, labelled by the latest time of day reached so far.
@@ -33,8 +38,8 @@ class CumulativeVisitors(StreamJob):
     step: timedelta = STEP
 
     def stream(self) -> DataFrame:
-        time_of_day = F.pmod(F.unix_micros(window_start("ts", self.step)), F.lit(micros(DAY))).alias("time_of_day")
-        return self.source_stream().where("ts IS NOT NULL").select("msg_id", "arrived_at", "user_id", time_of_day)
+        events = self.source_stream().where("ts IS NOT NULL")
+        return events.select("msg_id", "arrived_at", "user_id", _time_of_day(self.step))
 
     def process(self, batch: MicroBatch) -> None:
         visitors = first_arrivals(batch.rows.where("user_id IS NOT NULL"), ["user_id"])
@@ -54,6 +59,15 @@ class CumulativeVisitors(StreamJob):
         return self.curve.read()
 
 
+def visitors_so_far(behavior: DataFrame, step: timedelta = STEP) -> DataFrame:
+    """Every event with the latest time of day reached and the number of distinct visitors up to it."""
+    events = behavior.where("ts IS NOT NULL").select("msg_id", "arrived_at", "user_id", _time_of_day(step))
+    newcomers = first_arrivals(events.where("user_id IS NOT NULL"), ["user_id"]).selectExpr("msg_id", "1 AS is_new")
+    running = {"reached": highest("time_of_day"), "uv": total("coalesce(is_new, 0)")}
+    counted = scan(materialize(events.drop("user_id").join(newcomers, "msg_id", "left")), [], **running)
+    return counted.select("msg_id", clock_label(F.timestamp_micros("reached")).alias("time_str"), "uv")
+
+
 def daily_visitor_curve(behavior: DataFrame, step: timedelta = STEP) -> DataFrame:
     """For each step of event time that holds a row, the day's new visitors in it and its visitors so far."""
     visits = behavior.where("ts IS NOT NULL").select(
@@ -74,6 +88,11 @@ def cumulative_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     return CumulativeVisitors.over(spark, data_dir).run().result()
 
 
+def running_visitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with the point of the cumulative visitor curve that it produced."""
+    return visitors_so_far(USER_BEHAVIOR.load(spark, data_dir))
+
+
 def daily_cumulative_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's distinct visitors since midnight, in 10-minute steps."""
     return daily_visitor_curve(USER_BEHAVIOR.load(spark, data_dir))

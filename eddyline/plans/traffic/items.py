@@ -98,6 +98,12 @@ def live_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return LiveItemCounts.over(spark, data_dir).run().result()
 
 
+def item_counts_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event count of every item as the job's checkpoint holds it, which is what a restart continues from."""
+    state = LiveItemCounts.over(spark, data_dir).run().saved_state()
+    return state.selectExpr("key.item_id", "value.count AS event_count")
+
+
 def latest_rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every behaviour event with the latest rating of its item that had arrived by then."""
     return RatingLookup.over(spark, data_dir).run().result()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eddyline.functions.fields import integer, non_empty
 from eddyline.job import Output
 from eddyline.operators.scan import scan, total
-from eddyline.sources.feeds import DelimitedFormat, read_feed
+from eddyline.sources.feeds import DelimitedFormat, accepted, select_feed
 from eddyline.sources.formats import CSV_LINES
 from eddyline.sources.inputs import RAW_LINES
 from eddyline.sources.tables import AppendTable, CounterTable
@@ -75,7 +75,7 @@ def words_with_total(events: DataFrame, wanted: int) -> DataFrame:
 
 def word_frequency_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words whose total frequency is exactly two."""
-    events = WORD_EVENTS.decode(read_feed(spark, RAW_LINES.path(data_dir), WORD_FEED)).where("accepted")
+    events = accepted(WORD_EVENTS.decode(select_feed(RAW_LINES.load(spark, data_dir), WORD_FEED)))
     return words_with_total(events, 2)
 
 

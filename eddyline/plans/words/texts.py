@@ -13,11 +13,10 @@ from eddyline.functions.time import SECOND, interval, window_start
 from eddyline.job import BatchJob, Output, Work
 from eddyline.operators.routing import spread
 from eddyline.session import scratch_dir
-from eddyline.sources.feeds import select_feed
 from eddyline.sources.formats import CSV_LINES
 from eddyline.sources.inputs import DOCUMENTS, RAW_LINES
 from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable, SnapshotTable
-from eddyline.streaming.job import MicroBatch, StatefulQueryJob, StreamJob
+from eddyline.streaming.job import LineJob, MicroBatch, StatefulQueryJob
 from eddyline.streaming.replay import arrival_cuts, deliveries
 
 TEXT_FEED = "text"
@@ -40,10 +39,9 @@ class WordCount(BatchJob):
 
 
 @dataclass(kw_only=True)
-class SlidingWordCounts(StatefulQueryJob):
+class SlidingWordCounts(StatefulQueryJob, LineJob):
     """Count the white-space-separated pieces of a text stream per sliding window of arrival time."""
 
-    reads = RAW_LINES
     output_mode = "update"
     results = Output(
         KeyedTable, "window_start timestamp, word string, occurrences bigint", keys=["window_start", "word"]
@@ -54,20 +52,19 @@ class SlidingWordCounts(StatefulQueryJob):
     slide: timedelta = SECOND
 
     def stream(self) -> DataFrame:
-        lines = select_feed(self.source_stream(), self.feed).withWatermark("arrived_at", "0 seconds")
+        lines = self.lines().withWatermark("arrived_at", "0 seconds")
         words = lines.select("arrived_at", F.explode(whitespace_pieces(F.col("line"))).alias("word"))
         counts = words.groupBy(F.window("arrived_at", interval(self.size), interval(self.slide)), "word").count()
         return counts.selectExpr("window.start AS window_start", "word", "count AS occurrences")
 
 
 @dataclass(kw_only=True)
-class ShortWordCounts(StreamJob):
+class ShortWordCounts(LineJob):
     """Count the short words of a text stream per window of arrival time, and divert each long word.
 
     The long words go under ``side_output`` if that is given.
     """
 
-    reads = RAW_LINES
     has_costly_stream = True
     counts = Output(
         CounterTable, "window_start timestamp, entry string, occurrences bigint", keys=["window_start", "entry"]
@@ -80,7 +77,7 @@ class ShortWordCounts(StreamJob):
     size: timedelta = 5 * SECOND
 
     def stream(self) -> DataFrame:
-        return select_feed(self.source_stream(), self.feed).select(
+        return self.lines().select(
             window_start("arrived_at", self.size).alias("window_start"), F.explode(ascii_words("line")).alias("entry")
         )
 

@@ -1,42 +1,58 @@
-"""Relational databases, read and written in parallel over JDBC."""
+"""Tables of relational databases, read and written in parallel over JDBC."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from eddyline.session import is_local, scratch_dir
 
 DATABASE_URL_SETTING = "spark.eddyline.databaseUrl"
 
+_ROWS_PER_REQUEST = 10_000
+
 
 @dataclass(frozen=True)
-class Database:
-    """A database that at most ``connections`` tasks use at a time. ``options`` go to Spark's JDBC source."""
+class DatabaseTable:
+    """A table that at most ``connections`` tasks use at a time. Its address is like ``jdbc:mysql://host/db#name``."""
 
     url: str
+    name: str
     connections: int = 8
-    options: Mapping[str, str] = field(default_factory=dict)
 
-    def append(self, rows: DataFrame, table: str) -> None:
+    @classmethod
+    def parse(cls, location: str) -> DatabaseTable | None:
+        """The table at ``location``, or None if that is not a database address."""
+        if not location.startswith("jdbc:"):
+            return None
+        url, _, name = location.rpartition("#")
+        if not url or not name:
+            raise ValueError("expected a JDBC address that ends in #table")
+        return cls(url, name)
+
+    def append(self, rows: DataFrame) -> None:
         """Insert ``rows``, creating the table if it is not there. Each task inserts in one transaction."""
         writer = rows.repartition(self.connections).write.format("jdbc").mode("append")
-        writer.options(url=self.url, dbtable=table, batchsize=10_000).options(**self.options).save()
-
-    def read(self, spark: SparkSession, table: str, schema: str, split_by: str) -> DataFrame:
-        """Read a table with the given schema, one range of the integer column ``split_by`` per connection."""
-        whole = self._reader(spark, table, schema).load()
-        least, greatest = whole.selectExpr(f"min({split_by})", f"max({split_by})").first()
-        if least is None:
-            return whole
-        ranges = {"partitionColumn": split_by, "lowerBound": least, "upperBound": greatest}
-        return self._reader(spark, table, schema).options(numPartitions=self.connections, **ranges).load()
-
-    def _reader(self, spark: SparkSession, table: str, schema: str) -> DataFrameReader:
-        reader = spark.read.format("jdbc").options(url=self.url, dbtable=table, customSchema=schema, fetchsize=10_000)
-        return reader.options(**self.options)
+        writer.options(url=self.url, dbtable=self.name, batchsize=_ROWS_PER_REQUEST).save()
+
+    def read(self, spark: SparkSession, schema: str, split_by: str) -> DataFrame:
+        """Read the table with the given schema, one range of the integer column ``split_by`` per connection."""
+        table = {"format": "jdbc", "url": self.url, "dbtable": self.name, "fetchsize": _ROWS_PER_REQUEST}
+        least, greatest = self._bounds(spark, split_by)
+        if least is not None:
+            table |= {"partitionColumn": split_by, "lowerBound": least, "upperBound": greatest}
+        rows = spark.read.load(**table, customSchema=schema, numPartitions=self.connections)
+        return rows.select(*StructType.fromDDL(schema).names)
+
+    def _bounds(self, spark: SparkSession, column: str) -> Row:
+        """The least and the greatest value of a column, as the database works them out."""
+        stored_names = spark.read.jdbc(self.url, self.name).columns
+        name = next(name for name in stored_names if name.lower() == column.lower())
+        quoted = f"`{name}`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else f'"{name}"'
+        query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {self.name}"
+        return spark.read.load(format="jdbc", url=self.url, query=query).first()
 
 
 def default_database_url(spark: SparkSession) -> str:

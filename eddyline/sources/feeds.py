@@ -13,27 +13,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.fields import FieldReader
-from eddyline.sources.inputs import ENVELOPE, RAW_LINES
+from eddyline.sources.files import Folder
+from eddyline.sources.inputs import ENVELOPE
 
 REJECTED_LINES = f"{ENVELOPE}, line string"
 
+_LINE_BREAK = r"\r\n|\r|\n"
+_LINE_NUMBER_BITS = 24
+
 
 def select_feed(raw_lines: DataFrame, feed: str) -> DataFrame:
     """The ``msg_id``, ``arrived_at`` and ``line`` of one feed."""
     return raw_lines.where(F.col("feed") == feed).drop("feed")
 
 
-def read_feed(spark: SparkSession, location: str, feed: str, file_format: str = "parquet") -> DataFrame:
-    """One feed of a raw-lines table or, with format ``text``, all lines of plain files.
+def read_text_files(spark: SparkSession, location: str, **options: str) -> DataFrame:
+    """Plain files as one feed. A file's lines arrive at its modification time, in the order in which they stand."""
+    return spark.read.load(location, "text", **options).selectExpr(
+        "monotonically_increasing_id() AS msg_id", "_metadata.file_modification_time AS arrived_at", "value AS line"
+    )
+
 
-    A plain file's lines arrive at its modification time, in the order in which they stand.
-    """
-    if file_format != "text":
-        return select_feed(RAW_LINES.read(spark, location, file_format), feed)
-    return spark.read.text(location).selectExpr(
-        "monotonically_increasing_id() AS msg_id",
+def stream_text_files(spark: SparkSession, location: str, **options: str) -> DataFrame:
+    """Like ``read_text_files``, for files that land over time. Each is read in one piece, so keep them small."""
+    files = spark.readStream.load(Folder(spark, location).as_stream_source(), "text", wholetext=True, **options)
+    lines = F.split(F.regexp_replace("value", rf"({_LINE_BREAK})\z", ""), _LINE_BREAK)
+    return files.select("_metadata", F.posexplode(lines).alias("number", "line")).selectExpr(
+        f"(xxhash64(_metadata.file_path) << {_LINE_NUMBER_BITS}) + number AS msg_id",
         "_metadata.file_modification_time AS arrived_at",
-        "value AS line",
+        "line",
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 # A null marker made of noncharacters. With its default one, the CSV reader turns a quoted empty text into null.
-_UNUSED_NULL_MARKER = "￿null￿"
+_UNUSED_NULL_MARKER = chr(0xFFFF) + "null" + chr(0xFFFF)
 
 
 @dataclass(frozen=True)

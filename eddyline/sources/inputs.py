@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eddyline.sources.database import DatabaseTable
 from eddyline.sources.files import Folder
 from eddyline.sources.topics import Topic, as_messages
 
@@ -39,20 +40,17 @@ class Input:
         """The whole table, from a folder that holds one Parquet table per input."""
         return self.read(spark, self.path(data_dir))
 
-    def read(self, spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
-        """The whole table, from the files at ``location``."""
-        return spark.read.format(file_format).schema(self.schema).load(location)
+    def read(self, spark: SparkSession, location: str, file_format: str = "parquet", **options: str) -> DataFrame:
+        """The whole table, from a database table or from the files at ``location``."""
+        if table := DatabaseTable.parse(location):
+            return table.read(spark, self.schema, split_by=self.schema.split()[0])
+        return spark.read.load(location, file_format, self.schema, **options)
 
-    def stream(
-        self, spark: SparkSession, location: str, file_format: str = "parquet", files_per_batch: int | None = None
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, location: str, file_format: str = "parquet", **options: str) -> DataFrame:
         """The table as a stream, from a topic or from files that land at ``location``."""
         if topic := Topic.parse(location):
             return self.decode_records(topic.stream(spark))
-        reader = spark.readStream.format(file_format).schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(Folder(spark, location).as_stream_source())
+        return spark.readStream.load(Folder(spark, location).as_stream_source(), file_format, self.schema, **options)
 
     def decode_records(self, records: DataFrame) -> DataFrame:
         """Turn records with Kafka's columns into rows of this table."""
@@ -104,3 +102,19 @@ CENSUS_RECORDS = Input(
     is_stream=False,
 )
 DOCUMENTS = Input("documents", "doc_id bigint, text string", is_stream=False)
+
+INPUTS = (
+    USER_BEHAVIOR,
+    RATINGS,
+    ORDER_EVENTS,
+    PAYMENTS,
+    SEQUENCED_EVENTS,
+    AD_IMPRESSIONS,
+    MACHINE_EVENTS,
+    CONTROL_MESSAGES,
+    RAW_LINES,
+    CATEGORY_DIM,
+    PRODUCTS,
+    CENSUS_RECORDS,
+    DOCUMENTS,
+)

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eddyline.functions.time import interval
+from eddyline.functions.time import interval, trigger
 from eddyline.job import Job, Output, Table, Work
 from eddyline.session import JOB_SETTINGS, SHUFFLE_PARTITIONS, default_settings, scratch_dir, shuffle_width
-from eddyline.sources.feeds import REJECTED_LINES, accepted, select_feed
+from eddyline.sources.feeds import REJECTED_LINES, accepted, select_feed, stream_text_files
 from eddyline.sources.files import Folder
 from eddyline.sources.inputs import CONTROL_MESSAGES, RAW_LINES
 from eddyline.sources.tables import MERGE_EVERY, AppendTable
@@ -105,11 +105,15 @@ class StreamJob(Job):
 
     def source_stream(self) -> DataFrame:
         """``source`` as a streaming DataFrame."""
-        return self.reads.stream(self.spark, self.source, self.source_format, self.files_per_batch)
+        return self.reads.stream(self.spark, self.source, self.source_format, **self._reader_options())
+
+    def _reader_options(self) -> dict[str, str]:
+        limit = {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
+        return {**limit, **(self.source_options or {})}
 
     def other_stream(self, field: str) -> DataFrame:
         """The location in one of the ``also_reads`` fields as a streaming DataFrame. It is never held back."""
-        return self.also_reads[field].stream(self.spark, getattr(self, field), self.source_format)
+        return self.also_reads[field].stream(self.spark, getattr(self, field))
 
     def prepare(self) -> None:
         """Do the batch work that has to precede the stream. It is called again on every restart."""
@@ -132,12 +136,11 @@ class StreamJob(Job):
                     batch.rows = batch.keep(rows)
                 self.process(batch)
 
-        trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
         with default_settings(self.spark, {**_STREAM_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}):
             self.prepare()
             first_version = self._first_version()
-            writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(handle).trigger(**trigger)
-            return writer.start(checkpointLocation=f"{self.checkpoint}/stream")
+            writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(handle)
+            return writer.trigger(**trigger(every)).start(checkpointLocation=f"{self.checkpoint}/stream")
 
     def run(self) -> Self:
         self.start().awaitTermination()
@@ -174,21 +177,34 @@ class StatefulQueryJob(StreamJob):
     def result(self) -> DataFrame:
         return self.results.read()
 
+    def saved_state(self, **options: str) -> DataFrame:
+        """The ``key`` and ``value`` of each entry in the state store, as of the last finished batch."""
+        with default_settings(self.spark, _STREAM_SETTINGS):
+            return self.spark.read.load(f"{self.checkpoint}/stream", "statestore", **options)
+
 
 @dataclass(kw_only=True)
-class FeedJob(StreamJob):
-    """A job whose stream decodes one feed of raw lines, and which sets the malformed ones aside."""
+class LineJob(StreamJob):
+    """A job over one feed of raw lines, or over plain files with format ``text``."""
 
     reads = RAW_LINES
-    has_costly_stream = True
-    rejected = Output(AppendTable, REJECTED_LINES)
 
     feed: str
 
     def lines(self) -> DataFrame:
-        """The feed's lines as a stream."""
+        """The lines as a stream."""
+        if self.source_format == "text":
+            return stream_text_files(self.spark, self.source, **self._reader_options())
         return select_feed(self.source_stream(), self.feed)
 
+
+@dataclass(kw_only=True)
+class FeedJob(LineJob):
+    """A job whose stream decodes its lines, and which sets the malformed ones aside."""
+
+    has_costly_stream = True
+    rejected = Output(AppendTable, REJECTED_LINES)
+
     def sift(self, batch: MicroBatch, decoded: DataFrame) -> DataFrame:
         """Write the rejected lines among the ``decoded`` rows, and return the accepted ones."""
         batch.write(self.rejected, decoded.where("NOT accepted"))
