@@ -6,11 +6,14 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from eddyline.operators.slicing import MIN_TASK_ROWS_SETTING
 from eddyline.session import build_session
+from eddyline.sources.inputs import Input
+from tests.generated import Generator
+from tests.support import land, tiny_slices
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -53,9 +56,20 @@ def large_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def hostile_tables(spark: SparkSession, seed: int) -> dict[Input, pa.Table]:
+    return Generator(seed).tables()
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(hostile_tables: dict[Input, pa.Table], tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("hostile")
+    for table, rows in hostile_tables.items():
+        land(folder, table, rows)
+    return str(folder)
+
+
 @pytest.fixture
 def sliced(spark: SparkSession) -> Iterator[None]:
-    """Make the operators cut hot keys even in inputs of a few dozen rows."""
-    spark.conf.set(MIN_TASK_ROWS_SETTING, "4")
-    yield
-    spark.conf.unset(MIN_TASK_ROWS_SETTING)
+    with tiny_slices(spark):
+        yield

@@ -14,6 +14,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 
+from eddyline.plans.fraud.rules import OPERATOR_SYMBOLS
 from eddyline.sources import inputs
 from eddyline.sources.inputs import Input
 from tests.support import START, arrow_table
@@ -23,8 +24,13 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 SPAN = timedelta(seconds=90)
 
 BEHAVIORS = ["pv", "pv", "cart", "fav", "buy", "buy", "BUY", ""]
-TEXTS = ["", " ", "a b", " lead", "trail  ", "tab\tbed", "ÉTÉ d'été", "Wordy_words 42", 'quo"te', "pi|pe", "台灯 🙂", "\\N"]
+SPACED_TEXTS = ["", " ", "a b", " lead", "trail  ", "tab\tbed"]
+TEXTS = [*SPACED_TEXTS, "ÉTÉ d'été", "Wordy_words 42", 'quo"te', "pi|pe", "台灯 🙂", "\\N"]
 HUGE_AMOUNT = Decimal("9999999999999999.99")
+SHORT_RULE = (
+    "{ruleId},({state}),({names}),({aggregateFieldName}),({aggregatorFunctionType}),"
+    "({symbol}),({limit}),{windowMinutes}"
+)
 
 
 class Generator:
@@ -101,8 +107,8 @@ class Generator:
     def payment(self, arrived: datetime, pace: int = 2_880) -> tuple:
         event_ms = self.rarely(self.event_ms(arrived, pace), LEAST, GREATEST, 0)
         kind = self.rarely(self.pick("CRD", "CRD", "CRD", "CSH"), "crd")
-        values = (self.between(0, 9_000), event_ms, self.key(), self.key(), self.money(), kind, self.event_ms(arrived, 1))
-        return tuple(map(self.maybe, values))
+        values = (self.between(0, 9_000), event_ms, self.key(), self.key(), self.money(), kind)
+        return tuple(map(self.maybe, (*values, self.event_ms(arrived, 1))))
 
     def sequenced_event(self, arrived: datetime) -> tuple:
         unset_clock = EPOCH + timedelta(milliseconds=self.pick(-1, 0, 1000, 1001))
@@ -120,7 +126,8 @@ class Generator:
         codes = [self.maybe(str(self.key(4))) for _ in range(12)]
         measures = [self.maybe(self.between(-1, 50)) for _ in range(6)]
         click = self.rarely(self.pick("0", "1"), "", "?", None)
-        return self.pick("history", "live"), "i", click, "dt", codes[0], self.between(0, 1), *codes[1:], *measures, 5, None
+        feed = self.pick("history", "live")
+        return feed, "i", click, "dt", codes[0], self.between(0, 1), *codes[1:], *measures, 5, None
 
     def rule_message(self, arrived: datetime) -> tuple:
         rule = {
@@ -130,15 +137,13 @@ class Generator:
             "aggregatorFunctionType": self.pick("SUM", "SUM", "SUM", "SUM", "AVG", "MIN", "MAX"),
             "limit": self.pick(-1, 1, 2, "3", 3.5, 6),
             "windowMinutes": self.rarely(self.pick(1, "2", 10), 0, GREATEST),
-            "controlType": self.pick(*["EXPORT_RULES_CURRENT"] * 3, "CLEAR_STATE_ALL", "CLEAR_STATE_ALL", "DELETE_RULES_ALL"),
+            "controlType": self.pick(*["EXPORT_RULES_CURRENT"] * 3, *["CLEAR_STATE_ALL"] * 2, "DELETE_RULES_ALL"),
         }
         groupings = [[], ["paymentType"], ["payeeId"], ["beneficiaryId", "payeeId"]]
         rule["groupingKeyNames"] = self.rarely(groupings[(rule["ruleId"] + self.pick(0, 0, 0, 1)) % 4], ["branchId"])
-        symbols = {"EQUAL": "=", "NOT_EQUAL": "!=", "GREATER": ">", "GREATER_EQUAL": ">=", "LESS": "<", "LESS_EQUAL": "<="}
-        rule["limitOperatorType"] = self.pick(*symbols)
-        short_form = "{ruleId},({state}),({names}),({aggregateFieldName}),({aggregatorFunctionType}),({symbol}),({limit}),{windowMinutes}"
+        rule["limitOperatorType"] = self.pick(*OPERATOR_SYMBOLS)
         details = {"state": rule["ruleState"].lower(), "names": "&".join(rule["groupingKeyNames"])}
-        line = short_form.format(**rule, **details, symbol=symbols[rule["limitOperatorType"]])
+        line = SHORT_RULE.format(**rule, **details, symbol=OPERATOR_SYMBOLS[rule["limitOperatorType"]])
         return "rules", self.damaged(self.pick(json.dumps(rule), json.dumps(rule), line))
 
     def pattern_message(self, arrived: datetime) -> tuple:
@@ -158,11 +163,12 @@ class Generator:
     def feeds(self) -> list[tuple[str, int, Callable[[datetime], str]]]:
         pick, between, key = self.pick, self.between, self.key
         qualifiers = ("userId", "productId", "score", "timestamp", "other")
+        scores = ("4", "-0.5", "3.25", "1e1", "NaN")
         return [
             ("page_events", 200, lambda _: json.dumps(self.rarely({"userId": pick(key(), str(key()), 1.5, None)}, {}))),
             ("transactions", 500, self.transaction_json),
             ("transaction_csv", 60, self.transaction_csv),
-            ("rating_csv", 80, lambda _: f"{key(3)},{key(3)},{pick('4', '-0.5', '3.25', '1e1', 'NaN')},{between(1, 3)}"),
+            ("rating_csv", 80, lambda _: f"{key(3)},{key(3)},{pick(*scores)},{between(1, 3)}"),
             ("rating_cells", 120, lambda _: f"row {key()}\t{pick(*qualifiers)}\t{pick('4.5', '7', '', 'four', '4,5')}"),
             ("order_docs", 120, self.order_document),
             ("cars", 300, self.car_reading),
@@ -177,17 +183,19 @@ class Generator:
         return json.dumps(dict(zip(names, self.payment(arrived, pace=20))), default=str)
 
     def transaction_csv(self, arrived: datetime) -> str:
-        time = self.pick(f"{arrived:%Y-%m-%d %H:%M:%S}", "2024-02-29 23:59:59", "2023-11-31 10:00:00", "2023-1-2 3:04:05")
+        odd_times = ("2024-02-29 23:59:59", "2023-11-31 10:00:00", "2023-1-2 3:04:05")
+        time = self.pick(f"{arrived:%Y-%m-%d %H:%M:%S}", *odd_times)
         amount = self.pick("1.005", "-1.005", "7", "9999999999999999.995", "+3")
         return f"{self.key()},{time},{self.key()},{self.rarely(self.key(), 2**63)},CRD,{amount},{self.key()}"
 
     def order_document(self, arrived: datetime) -> str:
         link = self.pick(None, None, {"linkId": "l", "price": 1}, {"price": 1})
+        item = {"orderItemId": "i", "price": self.pick(2.5, "0.125"), "itemLinkIds": link}
         order = {
             "transactionId": self.pick(*TEXTS, "line\nbreak", "cr\r\nlf", "#1", "null", None, 5),
             "orderTime": self.rarely(f"{arrived:%Y-%m-%dT%H:%M:%SZ}", "2023-02-30T00:00:00Z", "yesterday"),
             "promiseTime": self.pick("1969-12-31T23:59:59Z", None),
-            "orderItems": self.rarely({"orderItemId": "i", "price": self.pick(2.5, "0.125"), "itemLinkIds": link}, {}, 3),
+            "orderItems": self.rarely(item, {}, 3),
         }
         return json.dumps({name: value for name, value in order.items() if self.random.random() < 0.7})
 
@@ -198,4 +206,5 @@ class Generator:
 
     def address(self, arrived: datetime) -> str:
         record = {"num": self.pick(1, "-2", "two"), "street": self.pick(*TEXTS), "city": "c", "state": "s"}
-        return json.dumps(record | {"zip": self.rarely("007", 7, None)} | self.pick({}, {"appno": self.pick(None, "", "4b", 4)}))
+        record["zip"] = self.rarely("007", 7, None)
+        return json.dumps(record | self.pick({}, {"appno": self.pick(None, "", "4b", 4)}))

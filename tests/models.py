@@ -89,7 +89,8 @@ def fraud_detection(db: DuckDBPyConnection) -> Iterator[tuple]:
 
 
 def fraud_job_metrics(db: DuckDBPyConnection) -> Iterator[tuple]:
-    for minute, group in groupby(_live_fraud_job(db), lambda step: step[0]["arrived_at"].replace(second=0, microsecond=0)):
+    minutes = groupby(_live_fraud_job(db), lambda step: step[0]["arrived_at"].replace(second=0, microsecond=0))
+    for minute, group in minutes:
         transactions, stored, alerts = zip(*group)
         mean = float(sum(row["payment_amount"] for row in transactions) / len(transactions))
         raised = sum(map(len, alerts))
@@ -129,7 +130,8 @@ def car_top_speed(db: DuckDBPyConnection) -> Iterator[tuple]:
     marks, readings = {}, defaultdict(list)
     well_formed = r"regexp_full_match(line, '\(-?\d+,-?\d+,-?\d+(\.\d+)?,-?\d+\)')"
     for row in in_arrival_order(db, f"SELECT * FROM raw_lines WHERE feed = 'cars' AND {well_formed}"):
-        car, speed, distance, ts = (read(text) for read, text in zip((int, int, float, int), row["line"][1:-1].split(",")))
+        texts = row["line"][1:-1].split(",")
+        car, speed, distance, ts = (read(text) for read, text in zip((int, int, float, int), texts))
         readings[car].append((speed, distance, ts))
         if distance - marks.setdefault(car, distance) > 50:
             marks[car] = distance

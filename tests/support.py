@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -14,7 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eddyline.operators.slicing import MIN_TASK_ROWS_SETTING
+from eddyline.session import default_settings
 from eddyline.sources.inputs import Input
+from eddyline.sources.tables import AppendTable
+from eddyline.streaming.job import StreamJob
 
 START = datetime(2023, 12, 11, tzinfo=UTC)
 
@@ -24,6 +29,11 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def arriving(rows: Iterable[Sequence], since: int = 0) -> list[tuple]:
+    """Rows as messages that arrive one per second, each with that second as its ``msg_id``."""
+    return [(second, at(second), *row) for second, row in enumerate(rows, since)]
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     """Tuples as an Arrow table of a Spark schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -40,10 +50,37 @@ def land(folder: Path, table: Input, rows: Iterable[Sequence] | pa.Table) -> str
     location = Path(table.path(str(folder)))
     location.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(rows, table.schema)
-    pq.write_table(content, location / f"part-{len(list(location.iterdir())):05d}.parquet")
+    # Spark ignores the file until it is renamed, so a running job never sees half of it.
+    pq.write_table(content, location / "_unfinished")
+    (location / "_unfinished").rename(location / f"part-{len(list(location.iterdir())):05d}.parquet")
     return str(location)
 
 
+def tiny_slices(spark: SparkSession) -> AbstractContextManager:
+    """Make the operators cut hot keys even in inputs of a few dozen rows."""
+    return default_settings(spark, {MIN_TASK_ROWS_SETTING: "4"})
+
+
+@contextmanager
+def running(job: StreamJob) -> Iterator[Callable[[], None]]:
+    """Keep a job running. Gives a function that waits until the job has caught up."""
+    query = job.start(every=timedelta(milliseconds=50))
+    try:
+        yield query.processAllAvailable
+    finally:
+        query.stop()
+
+
+def data_files(table: AppendTable) -> list[Path]:
+    """The files that hold a table's content, oldest first."""
+    return [file for part in table.parts() for file in sorted(Path(table.folder.child(part.name)).rglob("part-*"))]
+
+
+def text_lines(table: AppendTable) -> list[str]:
+    """The lines in the files of a table that is stored as text."""
+    return [line for file in data_files(table) for line in file.read_text().splitlines()]
+
+
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB in which the tables of a folder are views."""
     connection = duckdb.connect()

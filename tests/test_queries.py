@@ -2,87 +2,58 @@
 
 from __future__ import annotations
 
-import dataclasses
-import itertools
-from collections.abc import Callable
-from pathlib import Path
+from concurrent.futures import Future, ThreadPoolExecutor
 
-import pyarrow as pa
-import pyarrow.compute as pc
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from eddyline.plans import catalog
 from eddyline.plans.statements import has_statement
-from eddyline.sources.inputs import Input
-from eddyline.streaming.job import MicroBatch, StreamJob
-from tests.generated import SPAN, Generator
+from eddyline.sources.inputs import INPUTS
 from tests.models import MODELS, expected_rows
-from tests.support import START, assert_same_rows, database, land
+from tests.restarts import interrupted_streams
+from tests.support import assert_same_rows, database, land, rows_of, tiny_slices
 
 QUERIES = catalog.queries()
 EXACT = sorted(name for name in QUERIES if name in MODELS or has_statement(name))
 
 
-@pytest.fixture(scope="module")
-def hostile_tables(spark, seed: int) -> dict[Input, pa.Table]:
-    return Generator(seed).tables()
+def run_side_by_side(spark: SparkSession, request: pytest.FixtureRequest, data_dir: str) -> dict[str, Future]:
+    """The outcome of each query that a selected test asks of a fixture. One small query leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as threads:
+        return {name: threads.submit(lambda query: rows_of(query(spark, data_dir)), QUERIES[name]) for name in names}
 
 
 @pytest.fixture(scope="module")
-def hostile_dir(spark, hostile_tables, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("hostile")
-    for table, rows in hostile_tables.items():
-        land(folder, table, rows)
-    return str(folder)
-
-
-def crash_after_some_writes(job: StreamJob, run: Callable) -> None:
-    """Run the next batch so that only every other write gets done before it fails."""
-    turns, write, process = itertools.count(), MicroBatch.write, type(job).process
-
-    def some_writes(batch: MicroBatch, *arguments) -> None:
-        if next(turns) % 2 == 0:
-            write(batch, *arguments)
+def on_sample_tables(spark, request, sample_dir) -> dict[str, Future]:
+    return run_side_by_side(spark, request, sample_dir)
 
-    def crash(crashing: StreamJob, batch: MicroBatch) -> None:
-        process(crashing, batch)
-        batch.wait()
-        raise RuntimeError("planned crash")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
-        patch.setattr(MicroBatch, "write", some_writes)
-        patch.setattr(type(job), "process", crash)
-        run(job)
+@pytest.fixture(scope="module")
+def on_hostile_rows(spark, request, hostile_tables, hostile_dir, tmp_path_factory) -> dict[str, Future]:
+    with tiny_slices(spark), interrupted_streams(hostile_tables, hostile_dir, tmp_path_factory.mktemp("landing")):
+        return run_side_by_side(spark, request, hostile_dir)
 
 
-def in_three_deliveries(tables: dict[Input, pa.Table], data_dir: str, landing: Path) -> Callable:
-    """A stand-in for ``StreamJob.run`` that feeds a job in three parts, with a restart after each and a crash."""
-    run, by_path = StreamJob.run, {table.path(data_dir): table for table in tables}
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, request, tmp_path_factory) -> dict[str, Future]:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUTS:
+        land(folder, table, [])
+    return run_side_by_side(spark, request, str(folder))
 
-    def run_in_parts(job: StreamJob) -> StreamJob:
-        if job.source not in by_path:
-            return run(job)
-        streams = {name: by_path[getattr(job, name)] for name in ("source", "control", "ratings") if hasattr(job, name)}
-        for part in range(3):
-            arrival = pc.field("arrived_at")
-            due = (arrival >= START + SPAN * part / 2.9) & (arrival < START + SPAN * (part + 1) / 2.9)
-            locations = {name: land(landing, table, tables[table].filter(due)) for name, table in streams.items()}
-            if part == 1:
-                crash_after_some_writes(dataclasses.replace(job, **locations), run)
-            else:
-                job = run(dataclasses.replace(job, **locations))
-        return job
 
-    return run_in_parts
+@pytest.mark.parametrize("name", EXACT)
+def test_sample_tables(on_sample_tables, sample_dir, name):
+    assert_same_rows(on_sample_tables.pop(name).result(), expected_rows(database(sample_dir), name))
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected_rows(database(sample_dir), name))
+def test_hostile_rows_with_restarts(on_hostile_rows, hostile_dir, name):
+    assert_same_rows(on_hostile_rows[name].result(), expected_rows(database(hostile_dir), name))
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_hostile_rows_with_restarts(spark, sliced, hostile_tables, hostile_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(StreamJob, "run", in_three_deliveries(hostile_tables, hostile_dir, tmp_path))
-    assert_same_rows(QUERIES[name](spark, hostile_dir), expected_rows(database(hostile_dir), name))
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result() == []
