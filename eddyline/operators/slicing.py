@@ -33,6 +33,7 @@ _MAX_TASKS = 20_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 _CUTS_OF_A_HOT_KEY = 3
+_TASKS_WORTH_A_COSTLY_CUT = 25
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Slicing:
     """Where the hot keys of a DataFrame are cut.
 
     ``cuts`` holds sorted positions, each a key's hash followed by its order values. There are at most
-    ``_MAX_TASKS * _SLICES_PER_TASK`` of them, which bounds every per-slice table that gets broadcast.
+    ``_MAX_TASKS * _SLICES_PER_TASK`` of them, which bounds the sample and every per-slice table.
     ``hot_rows`` estimates how many rows the cut keys have.
     """
 
@@ -53,29 +54,37 @@ class Slicing:
 
     @classmethod
     def sample(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL, count: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = ARRIVAL,
+        *,
+        count: int | None = None,
+        costly: bool = False,
     ) -> Slicing:
         """Sample ``rows``, after counting them unless their rough ``count`` is known.
 
-        Order columns are integers or timestamps; nulls in them sort first.
+        Order columns are integers or timestamps; nulls in them sort first. An operator for which linking
+        slices is ``costly`` leaves a key whole unless it is large in rows as well as in share.
         """
         spark = rows.sparkSession
         count = rows.count() if count is None else count
+        min_task_rows = int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(_MIN_TASK_ROWS)))
         wanted = max(shuffle_width(spark), math.ceil(count / _MAX_TASK_ROWS))
-        worthwhile = count // int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(_MIN_TASK_ROWS)))
-        tasks = max(1, min(wanted, worthwhile, _MAX_TASKS))
+        tasks = max(1, min(wanted, count // min_task_rows, _MAX_TASKS))
+        min_key_rows = _TASKS_WORTH_A_COSTLY_CUT * min_task_rows if costly else 0
         types = dict(rows.dtypes)
         uncut = cls(tuple(keys), tuple(order), tuple(types[name] for name in order), tasks)
-        if tasks == 1:
+        if tasks == 1 or count < min_key_rows:
             return uncut
 
         slices = tasks * _SLICES_PER_TASK
-        drawn = rows.selectExpr(*uncut._position(order)).sample(min(1.0, slices * _SAMPLES_PER_SLICE / count), 1)
+        drawn = rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / count), seed=1).selectExpr(*uncut._position(order))
         positions = sorted(position for position in map(tuple, drawn.collect()) if None not in position)
-        step = max(1, math.ceil(len(positions) / slices))
-        candidates = positions[step::step]
+        candidates = [positions[len(positions) * n // slices] for n in range(1, slices) if positions]
         cuts_of_key = Counter(cut[0] for cut in candidates)
-        cuts = sorted({cut for cut in candidates if cuts_of_key[cut[0]] >= _CUTS_OF_A_HOT_KEY})
+        needed = max(_CUTS_OF_A_HOT_KEY, slices * min_key_rows / count)
+        cuts = sorted({cut for cut in candidates if cuts_of_key[cut[0]] >= needed})
         return replace(uncut, cuts=tuple(cuts), hot_rows=count * len(cuts) // slices)
 
     @property

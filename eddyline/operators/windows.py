@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.functions.time import SlidingWindows, each_number, floor_div, micros
+from eddyline.operators.joins import lookup_join
 from eddyline.operators.ranking import top_k
 from eddyline.operators.scan import scan, total
 from eddyline.operators.slicing import over
@@ -85,7 +86,7 @@ def sliding_top_k(spans: DataFrame, item: str, weight: str, k: int) -> DataFrame
     steadiest = top_k(counts.selectExpr("_block", "array_min(_counts) AS _bar"), ["_block"], ["_bar DESC"], k)
     bars = steadiest.where(f"place = {k} AND _bar > 1").drop("place")
     contenders = (
-        counts.join(bars, "_block", "left")
+        lookup_join(counts, bars, ["_block"], "left")
         .where("array_max(_counts) >= coalesce(_bar, 1)")
         .selectExpr("_block", "_bar", item, f"posexplode(_counts) AS (_offset, {weight})")
         .where(f"{weight} >= coalesce(_bar, 1)")

@@ -50,7 +50,7 @@ class PaymentScreening(AlertingJob):
 
     def process(self, batch: MicroBatch) -> None:
         admitted = batch.meanwhile(self.admit, batch, batch.rows)
-        rules = RuleSet(self.periods, batch.keep)
+        rules = RuleSet(self._periods, batch.keep)
         self.raise_alerts(batch, admitted.result(), rules)
 
 
@@ -82,30 +82,49 @@ def _screen(spark: SparkSession, data_dir: str, *rules: str) -> DataFrame:
 
 
 def fraud_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts on large monthly sums between two accounts and on large daily sums to one beneficiary."""
+    """Alerts on large monthly sums between two accounts and on large daily sums to one beneficiary.
+
+    The limits are more than 20 million in 30 days, and 10 million or more in 24 hours. A sum covers the
+    transactions that had arrived by then, refunds included, and every transaction at which it meets the limit
+    alerts.
+    """
     return _screen(spark, data_dir, MONTHLY_SUM_BETWEEN_ACCOUNTS, DAILY_SUM_TO_BENEFICIARY).selectExpr(
         "int(rule_id)", "transaction_id", "payee_id", "beneficiary_id", "triggering_value AS window_sum"
     )
 
 
 def fraud_count_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts on transactions whose payment type has had fewer than 300 transactions in a day."""
+    """Alerts on transactions whose payment type has had fewer than 300 transactions in a day.
+
+    Low volume hints at a broken payment channel. The day is that of event time up to the transaction, as far as it
+    had arrived.
+    """
     alerts = _screen(spark, data_dir, LOW_DAILY_VOLUME)
     return alerts.selectExpr("transaction_id", "payment_type", "bigint(triggering_value) AS window_count")
 
 
 def fraud_count_reset_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts when a payment type reaches 100 transactions in a day, after which counting starts afresh."""
+    """Alerts when a payment type reaches 100 transactions in a day, after which counting starts afresh.
+
+    The reset turns what would be an alert on every transaction into one per hundred.
+    """
     alerts = _screen(spark, data_dir, EVERY_HUNDRED_IN_A_DAY)
     return alerts.selectExpr("transaction_id", "payment_type", "bigint(triggering_value) AS window_count")
 
 
 def payee_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction with its payee's count, sum, mean, minimum and maximum of the past day."""
+    """Every transaction with its payee's count, sum, mean, minimum and maximum of the past day.
+
+    Use it to choose limits for new rules. The figures are exact, and never include a transaction that arrived
+    later.
+    """
     return rolling_payee_statistics(PAYMENTS.load(spark, data_dir))
 
 
 def fraud_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each rule that is stored now would have alerted on all past payments."""
+    """How often each rule that is stored now would have alerted on all past payments.
+
+    Paused rules are tried as well, which shows what switching them on would cause. Clear commands are not replayed.
+    """
     current = load_versions(spark, CONTROL_MESSAGES.path(data_dir)).where("valid_to IS NULL")
     return backtest(PAYMENTS.load(spark, data_dir), current)

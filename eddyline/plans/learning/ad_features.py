@@ -97,12 +97,20 @@ class FeatureScaling(StreamJob):
 
 
 def ad_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight measures of every impression, standardised by the history file's statistics."""
+    """The eight measures of every impression, standardised by the history file's statistics.
+
+    Live rows never change the statistics, so a value means the same to a model in training and in use. Nulls stay
+    null.
+    """
     return FeatureScaling.over(spark, data_dir).run().result()
 
 
 def ad_feature_hashing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every impression's nineteen unscaled features as the filled slots of a sparse vector."""
+    """Every impression's nineteen unscaled features as the filled slots of a sparse vector.
+
+    Hashing into 30,000 slots needs no vocabulary, so new sites and devices need no refit. Features that share a
+    slot add up.
+    """
     hashed = hash_features(AD_IMPRESSIONS.load(spark, data_dir)).withColumn("entries", filled_slots("features"))
     return hashed.selectExpr(
         "msg_id",

@@ -108,7 +108,7 @@ class ClickWeights(OnlineLearner):
         self.learn(batch, batch.keep(batch.rows, partition_by=["step"]))
 
     def result(self) -> DataFrame:
-        return self.final_model().select("feature", "weight", "impressions")
+        return self.latest_model.read().select("feature", "weight", "impressions")
 
 
 @dataclass(kw_only=True)
@@ -190,21 +190,35 @@ class SiteBaseline(ScoreEvaluator):
 
 
 def click_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every live impression with the click probability of a model fitted on the history file."""
+    """Every live impression with the click probability of a model fitted on the history file.
+
+    The features are the standardised measures and the hashed categories. A probability above a half predicts a
+    click.
+    """
     return ClickModel.over(spark, data_dir).run().result()
 
 
 def ftrl_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weight of every feature after one learning step per 10 seconds of the live stream."""
+    """The weight of every feature after one learning step per 10 seconds of the live stream.
+
+    Features are named like ``banner_pos=1``, so the weights say what draws clicks. Learning starts from zero.
+    """
     return ClickWeights.over(spark, data_dir).run().result()
 
 
 def online_click_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled live impression; half are scored by a model that keeps learning from the others."""
+    """Every labelled live impression; half are scored by a model that keeps learning from the others.
+
+    The model starts from the batch fit and is renewed every 10 seconds. An impression is scored by the model in
+    force when it arrived, and its label is only ever used to evaluate.
+    """
     batch_model = ClickModel.over(spark, data_dir, score_live=False).run().output
     return OnlineClickPrediction.over(spark, data_dir, batch_model=batch_model).run().result()
 
 
 def click_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, AUC and confusion matrix of the site baseline, per 10 seconds and cumulatively."""
+    """Accuracy, AUC and confusion matrix of the site baseline, per 10 seconds and cumulatively.
+
+    This is the bar that a learnt model has to clear. The AUC is exact, and null while only one label has been seen.
+    """
     return SiteBaseline.over(spark, data_dir).run().result()

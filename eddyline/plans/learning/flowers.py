@@ -87,10 +87,16 @@ class FlowerClusters(FileJob):
 
 
 def csv_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed flower lines, as read back from the copy of their table."""
+    """The well-formed flower lines, as read back from the copy of their table.
+
+    Running it again replaces both tables instead of adding to them.
+    """
     return FlowerTableCopy.over(spark, data_dir, copy_output=scratch_dir(spark, "copy")).run().result()
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flower with its cluster out of three and its distances to the centres."""
+    """Every flower with its cluster out of three and its distances to the centres.
+
+    The four measurements are used unscaled. The category is only carried along, to compare the clusters with.
+    """
     return FlowerClusters.over(spark, data_dir).run().result()

@@ -39,8 +39,9 @@ class Ftrl:
         z = f"-weight * {self.beta / self.alpha + self.l2}d - sign(weight) * {self.l1}d"
         return weights.selectExpr("feature", f"{z} AS z", "0d AS n", "weight", "0L AS impressions")
 
-    def step(self, model: DataFrame, terms: DataFrame) -> DataFrame:
-        """The model after one step. ``terms`` has one row per example and feature."""
+    def step(self, model: DataFrame, examples: DataFrame) -> DataFrame:
+        """The model after one step, in which all ``examples`` are scored with the weights from before it."""
+        terms = examples.selectExpr("msg_id", "label", "inline(features)")
         weighted = terms.join(model.select("feature", "weight"), "feature", "left")
         margin = "coalesce(sum(weight * value) OVER (PARTITION BY msg_id), 0)"
         gradients = weighted.selectExpr("feature", f"({logistic(margin)} - label) * value AS g", "1L AS impressions")
@@ -60,20 +61,17 @@ def logistic(margin: str) -> str:
     return f"1 / (1 + exp(-{margin}))"
 
 
-def terms_of(examples: DataFrame) -> DataFrame:
-    """One row per example and feature."""
-    return examples.selectExpr("msg_id", "step", "label", "inline(features)")
-
-
 @dataclass(kw_only=True)
 class OnlineLearner(StreamJob):
     """A job that takes one step per ``step_length`` of arrival time, and publishes the model after each.
 
-    Version ``k`` of ``models`` is the model in force from the start of interval ``k``. The examples of the
-    newest interval wait until a later one begins, so the steps do not depend on batch boundaries.
+    Version ``k`` of ``models`` is the model in force from the start of interval ``k``. The newest interval may
+    still get examples, so its step goes to ``latest_model`` and is taken again with them. The steps therefore do
+    not depend on batch boundaries.
     """
 
     models = Output(SnapshotTable, MODEL, versions_kept=None)
+    latest_model = Output(SnapshotTable, MODEL)
     pending = State(SnapshotTable, f"msg_id bigint, step bigint, label double, features {FEATURES}")
 
     learner: Ftrl = Ftrl()
@@ -83,19 +81,17 @@ class OnlineLearner(StreamJob):
         """Learn from those ``examples``, stored by ``step``, that meet ``trains``. Returns the intervals in play."""
         waiting = batch.previous(self.pending)
         steps = sorted(row.step for row in examples.select("step").union(waiting.select("step")).distinct().collect())
-        if not steps:
-            return steps
         training = examples.where(trains).select(*waiting.columns).union(waiting)
-        batch.write(self.pending, training.where(F.col("step") == steps[-1]))
-        for step in steps[:-1]:
-            terms = terms_of(training.where(F.col("step") == step))
-            self.models.write(self.learner.step(self.model_during(step), terms), step + 1)
+        for step in steps:
+            of_step = training.where(F.col("step") == step)
+            model = self.learner.step(self.model_during(step), of_step)
+            if step < steps[-1]:
+                self.models.write(model, step + 1)
+            else:
+                batch.write(self.latest_model, model)
+                batch.write(self.pending, of_step)
         return steps
 
     def model_during(self, step: int) -> DataFrame:
         """The newest model that had been published when the interval began."""
         return self.models.read(before=step + 1)
-
-    def final_model(self) -> DataFrame:
-        """The model that results if nothing more arrives."""
-        return self.learner.step(self.models.read(), terms_of(self.pending.read()))

@@ -74,5 +74,9 @@ class IncomePrediction(BatchJob):
 
 
 def gbdt_income_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test record with its predicted income class."""
+    """Every test record with its predicted income class.
+
+    Twenty boosted trees learn from the labelled training records. Missing values and unseen categories are
+    classified too.
+    """
     return IncomePrediction.over(spark, data_dir).run().result()

@@ -71,11 +71,17 @@ class RatingPrediction(BatchJob):
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating with the set that it falls in: ``train`` for about 80%, and ``test`` for the rest."""
+    """Every rating with the set that it falls in: ``train`` for about 80%, and ``test`` for the rest.
+
+    The choice depends on the message id alone, so it is the same on every run and every cluster.
+    """
     split_name = F.when(drawn("msg_id", TRAINING_SHARE), "train").otherwise("test").alias("split_name")
     return RATINGS.load(spark, data_dir).select("msg_id", "user_id", "product_id", split_name)
 
 
 def als_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating with the score predicted by a model that did not see the held-out fifth."""
+    """Every rating with the score predicted by a model that did not see the held-out fifth.
+
+    The held-out rows show how well the recommender would do on ratings that it has not seen.
+    """
     return RatingPrediction.over(spark, data_dir).run().result()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.fields import integer, iso_time, json_amount, json_object, json_present, json_string
 from eddyline.job import FileJob, Output, Work
-from eddyline.sources.feeds import accepted, decode
+from eddyline.sources.feeds import decode
 from eddyline.sources.formats import delimited
 from eddyline.sources.tables import AppendTable, SnapshotTable
 from eddyline.streaming.job import FeedJob, MicroBatch
@@ -56,6 +56,7 @@ def decode_orders(lines: DataFrame) -> DataFrame:
 class OrderExport(FeedJob):
     """Validate JSON orders and export them as pipe-delimited CSV. A new checkpoint starts a new export."""
 
+    replaces_earlier_output = True
     export = Output(
         AppendTable,
         "transaction_id string, order_time timestamp, promise_time timestamp, order_amount decimal(18,2)",
@@ -68,11 +69,7 @@ class OrderExport(FeedJob):
         return decode_orders(self.lines())
 
     def process(self, batch: MicroBatch) -> None:
-        if batch.number == 0:
-            batch.meanwhile(self.rejected.overwrite, batch.rows.where("NOT accepted"), batch.version)
-            self.export.overwrite(accepted(batch.rows), batch.version)
-        else:
-            batch.write(self.export, self.sift(batch, batch.rows))
+        batch.write(self.export, self.sift(batch, batch.rows))
 
     def result(self) -> DataFrame:
         return self.export.read()
@@ -112,10 +109,16 @@ class AddressUpgrade(FileJob):
 
 
 def order_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed orders, as read back from their CSV export."""
+    """The well-formed orders, as read back from their CSV export.
+
+    The export has the id, the two times and the item's price. Quoting lets any text pass through it unchanged.
+    """
     return OrderExport.over(spark, data_dir).run().result()
 
 
 def address_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All well-formed addresses in the newer schema, with the default apartment number in older records."""
+    """All well-formed addresses in the newer schema, with the default apartment number in older records.
+
+    Only a record without the member gets the default. One that says null or gives an empty text meant it.
+    """
     return AddressUpgrade.over(spark, data_dir).run().result()

@@ -71,10 +71,17 @@ class IntervalJoin(StatefulQueryJob):
 
 
 def order_payment_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders and payments of a user that arrived in the same 2-second window."""
+    """The orders and payments of a user that arrived in the same 2-second window.
+
+    Either may come first, and all combinations within a window are returned. Two events on opposite sides of a
+    window's edge never pair, however close.
+    """
     return WindowJoin.over(spark, data_dir).run().result()
 
 
 def order_payment_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with the payments for it that follow within 10 seconds of event time."""
+    """Each order with the payments for it that follow within 10 seconds of event time.
+
+    Both ends of the span count. The events may arrive in any order and any time apart.
+    """
     return IntervalJoin.over(spark, data_dir).run().result()

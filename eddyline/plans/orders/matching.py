@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -23,21 +24,21 @@ _UNPAID = "msg_id bigint, user_id bigint, order_id bigint, expired_at timestamp"
 _PAYMENT = ("msg_id AS pay_msg_id", "order_id AS paid_order_id", "arrived_at AS paid_at", "is_new AS newly_paid")
 
 
-def match_payments(events: DataFrame, within: timedelta, contiguity: str) -> DataFrame:
-    """Pair orders with later payments of the same user that arrive less than ``within`` after them.
+def match_payments(events: DataFrame, keys: Sequence[str], within: timedelta, contiguity: str) -> DataFrame:
+    """Pair orders with later payments of equal ``keys`` that arrive less than ``within`` after them.
 
     With contiguity ``any`` every such payment matches, with ``first`` only the first one, and with ``next``
-    only a payment that is the user's very next event.
+    only a payment that is the key's very next event.
     """
     if contiguity == "any":
-        payments = events.where("behave = 'pay'").selectExpr("user_id", *_PAYMENT)
-        pairs = interval_join(events.where("behave = 'order'"), payments, ["user_id"], "arrived_at", "paid_at", within)
+        payments = events.where("behave = 'pay'").selectExpr(*keys, *_PAYMENT)
+        pairs = interval_join(events.where("behave = 'order'"), payments, keys, "arrived_at", "paid_at", within)
         pairs = pairs.where("paid_at > arrived_at OR pay_msg_id > msg_id")
     else:
         follower = f"struct({', '.join(_PAYMENT)}, behave AS follower_behave)"
         if contiguity == "first":
             follower = f"if(behave = 'pay', {follower}, NULL)"
-        followed = scan(events, ["user_id"], reverse=True, follower=latest(follower).before())
+        followed = scan(events, keys, reverse=True, follower=latest(follower).before())
         pairs = followed.select("*", "follower.*").where("behave = 'order' AND follower_behave = 'pay'")
     return pairs.where(F.col("paid_at") < shift("arrived_at", within)).selectExpr(
         "msg_id AS order_msg_id", "pay_msg_id", "user_id", "paid_order_id", "paid_at", "newly_paid"
@@ -49,6 +50,7 @@ class PaymentMatcher(ClockedJob):
     """Write the payments that follow an order in time, and the orders that expire without one.
 
     An order expires when any user's event moves the clock past its limit. Until then it is ``waiting``.
+    Any payment of the user counts, unless ``same_order`` asks for one that names the order.
     """
 
     reads = ORDER_EVENTS
@@ -61,13 +63,19 @@ class PaymentMatcher(ClockedJob):
 
     contiguity: str = "any"
     within: timedelta = 3 * SECOND
+    same_order: bool = False
 
     def __post_init__(self) -> None:
         if self.contiguity not in CONTIGUITIES:
             raise ValueError(f"contiguity must be one of {', '.join(CONTIGUITIES)}")
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns in which an order and its payment agree."""
+        return ["user_id", "order_id"] if self.same_order else ["user_id"]
+
     def stream(self) -> DataFrame:
-        return self.source_stream().where("user_id IS NOT NULL").select(*self.recent.schema.names)
+        return self.source_stream().dropna(subset=self.keys).select(*self.recent.schema.names)
 
     def process(self, batch: MicroBatch) -> None:
         new = batch.rows
@@ -76,7 +84,7 @@ class PaymentMatcher(ClockedJob):
         has_expired = reached(self.advance(batch, new, "arrived_at").after, limit)
         batch.write(self.recent, events.where(~has_expired))
 
-        matches = batch.keep(match_payments(events, self.within, self.contiguity))
+        matches = batch.keep(match_payments(events, self.keys, self.within, self.contiguity))
         batch.write(self.matches, matches.where("newly_paid"))
         orders = events.where("behave = 'order'").withColumn("expired_at", limit)
         unpaid = orders.join(matches.selectExpr("order_msg_id AS msg_id"), "msg_id", "left_anti")
@@ -92,20 +100,33 @@ class PaymentMatcher(ClockedJob):
 
 
 def order_payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment that follows an order of the same user within 3 seconds."""
+    """Every payment that follows an order of the same user within 3 seconds.
+
+    The clock is arrival time, and exactly 3 seconds is too late. Order ids are not compared, so a payment may match
+    several orders.
+    """
     return PaymentMatcher.over(spark, data_dir, contiguity="any").run().result()
 
 
 def order_first_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with its user's first later payment, if that comes within 3 seconds."""
+    """Each order with its user's first later payment, if that comes within 3 seconds.
+
+    Other events may lie in between, and several orders may share a payment.
+    """
     return PaymentMatcher.over(spark, data_dir, contiguity="first").run().result().drop("paid_order_id")
 
 
 def order_next_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose user's very next event is a payment within 3 seconds."""
+    """The orders whose user's very next event is a payment within 3 seconds.
+
+    This is the uninterrupted checkout: any event in between, even a blank one, breaks the match.
+    """
     return PaymentMatcher.over(spark, data_dir, contiguity="next").run().result().drop("paid_order_id")
 
 
 def unpaid_order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that no payment of their user follows within 3 seconds."""
+    """The orders that no payment of their user follows within 3 seconds.
+
+    These are the ones to send a reminder for. Orders that are still waiting when the input ends are among them.
+    """
     return PaymentMatcher.over(spark, data_dir, contiguity="first").run().unpaid()

@@ -111,7 +111,10 @@ class ActivityStream(StreamJob):
 
 
 def async_lookup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each answer came from a lookup that names an order's shard by its last digit."""
+    """How often each answer came from a lookup that names an order's shard by its last digit.
+
+    The lookup stands in for a remote service; ``LookupCounts`` takes any other.
+    """
 
     async def shard_of(order_id: int) -> str:
         return f"key-{order_id % 10 if order_id >= 0 else -(-order_id % 10)}"
@@ -120,7 +123,11 @@ def async_lookup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buffered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order event with the group in which it reached a receiver that records what it accepts."""
+    """Every order event with the group in which it reached a receiver that records what it accepts.
+
+    The receiver stands in for a remote service, and hands each group back as its receipt. Groups hold up to 100
+    events.
+    """
 
     def record(delivery_id: str, messages: list[str]) -> str:
         return f"[{','.join(messages)}]"
@@ -131,5 +138,8 @@ def buffered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders of more than 2, payments of less than 2 and all ratings, as one tagged log."""
+    """Orders of more than 2, payments of less than 2 and all ratings, as one tagged log.
+
+    The columns that a kind of row does not have are null.
+    """
     return ActivityStream.over(spark, data_dir).run().result()

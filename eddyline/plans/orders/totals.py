@@ -160,25 +160,41 @@ class OrderAverages(StreamJob):
 
 
 def global_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of ordered amounts per 2 seconds and their maximum per 10 seconds."""
+    """The sum of ordered amounts per 2 seconds and their maximum per 10 seconds.
+
+    The two series are the shop's pulse on the processing clock. A window without an order has no row.
+    """
     return GlobalTotals.over(spark, data_dir).run().result()
 
 
 def replicated_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What four consumers of every amount receive together, per 2 seconds."""
+    """What four consumers of every amount receive together, per 2 seconds.
+
+    It is the load that a fan-out causes: four times the plain figures, on a cluster of any size.
+    """
     return ReplicatedSums.over(spark, data_dir).run().result()
 
 
 def product_amount_hopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's ordered amount over 24 hours, every hour."""
+    """Each product's ordered amount over 24 hours, every hour.
+
+    Orders count at their event time, however late they arrive. Orders without a product form one group.
+    """
     return HoppingProductAmounts.over(spark, data_dir).run().result()
 
 
 def user_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ordered amount per session, which ends after 12 idle hours."""
+    """Each user's ordered amount per session, which ends after 12 idle hours.
+
+    A pause of exactly 12 hours does not end a session. ``session_rowtime`` is the last millisecond before it would
+    end.
+    """
     return OrderSessions.over(spark, data_dir).run().result()
 
 
 def count_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole-number mean of every two consecutive order amounts of a user."""
+    """The whole-number mean of every two consecutive order amounts of a user.
+
+    Pairs are formed in arrival order and do not overlap. An order that still lacks its partner gives no row.
+    """
     return OrderAverages.over(spark, data_dir).run().result()

@@ -51,7 +51,11 @@ def monthly_lists(totals: DataFrame) -> DataFrame:
 
 @dataclass(kw_only=True)
 class ProductStatistics(BatchJob):
-    """Compute the offline rankings: most rated products, best rated products, and most rated per month."""
+    """Compute the offline rankings: most rated products, best rated products, and most rated per month.
+
+    ``hot`` and ``good`` are keyed by product, and ``monthly`` by month and product. Each run replaces them, so
+    a product that drops out of a list does not linger in it.
+    """
 
     reads = RATINGS
     hot = Output(SnapshotTable, _RANKING)
@@ -150,10 +154,16 @@ class TrendingProducts(ClockedJob):
 
 
 def product_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most rated and the 100 best rated products, and every month's products by their ratings."""
+    """The 100 most rated and the 100 best rated products, and every month's products by their ratings.
+
+    A corrected rating replaces the one that it corrects. A single rating is enough to enter the best rated list.
+    """
     return ProductStatistics.over(spark, data_dir).run().result()
 
 
 def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most rated products of the past hour, every minute."""
+    """The ten most rated products of the past hour, every minute.
+
+    A list is final once a rating from after its window has arrived, so late ratings only reach later lists.
+    """
     return TrendingProducts.over(spark, data_dir).run().result()

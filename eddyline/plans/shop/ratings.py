@@ -144,31 +144,49 @@ class RatingHistories(StreamJob):
 
 
 def ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings stored from the CSV feed, with the interaction counter of their user and product."""
+    """The ratings stored from the CSV feed, with the interaction counter of their user and product.
+
+    Of several lines for one user, product and time the last is stored, but all of them count as interactions.
+    """
     return RatingFileLoad.over(spark, data_dir).run().result()
 
 
 def rating_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating table after an initial load and the merge of the rest of the stream."""
+    """The rating table after an initial load and the merge of the rest of the stream.
+
+    The last write of each user, product and time wins, wherever the load ends and the stream begins.
+    """
     return RatingStore.over(spark, data_dir, since=_STREAM_TAKES_OVER).load_backlog().run().result()
 
 
 def interaction_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored number of rating messages per user and product."""
+    """The stored number of rating messages per user and product.
+
+    A message counts even without a score or a time, and counts once even if its batch is replayed.
+    """
     return InteractionCounters.over(spark, data_dir).run().result()
 
 
 def rating_history_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's stored list of ratings, oldest first and newest first."""
+    """Each user's stored list of ratings, oldest first and newest first.
+
+    An entry reads like ``731:4.0``. The order is that of arrival, and resent ratings are listed again.
+    """
     return RatingHistories.over(spark, data_dir).run().result()
 
 
 def rating_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's stored list of ratings in pages of twenty, so that no row grows with the list."""
+    """Each user's stored list of ratings in pages of twenty, so that no row grows with the list.
+
+    Page 0 holds the oldest entries.
+    """
     return RatingHistories.over(spark, data_dir).run().pages()
 
 
 def rating_cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating rows for which the feed of cell writes holds all four cells."""
+    """The rating rows for which the feed of cell writes holds all four cells.
+
+    The latest write of a cell wins. Ids and times stay the texts that the store holds.
+    """
     lines = select_feed(RAW_LINES.load(spark, data_dir), "rating_cells")
     return ratings_from_cells(accepted(CELL_LINES.decode(lines)))

@@ -110,7 +110,10 @@ class OnlineRecommender(StreamJob):
 
 @dataclass(kw_only=True)
 class RecommendationFeed(BatchJob):
-    """Build the serving table: the hot, good, similar, personal and trending lists with product details."""
+    """Build the serving table: the hot, good, similar, personal and trending lists with product details.
+
+    The table is keyed by list, owner and place, so a page of the shop needs one lookup and no join.
+    """
 
     reads = RATINGS
     also_reads = {"products": PRODUCTS}
@@ -150,12 +153,20 @@ class RecommendationFeed(BatchJob):
 
 
 def online_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's recommendations after their last rating."""
+    """Every user's recommendations after their last rating.
+
+    The candidates are the ten unrated products most like the one just rated. They rank higher the more they
+    resemble what the user has scored highly.
+    """
     similarities = ItemSimilarity.over(spark, data_dir).run().output
     return OnlineRecommender.over(spark, data_dir, similarities=similarities).run().result()
 
 
 def recommendation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten places of all five kinds of list, with product names and images."""
+    """The first ten places of all five kinds of list, with product names and images.
+
+    The owner of a list is the product for ``similar``, the user for ``personal``, and 0 otherwise. A product that
+    the catalogue lacks stays in its list, without details.
+    """
     similarities = ItemSimilarity.over(spark, data_dir).run().output
     return RecommendationFeed.over(spark, data_dir, similarities=similarities).run().result()

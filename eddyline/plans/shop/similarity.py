@@ -59,12 +59,19 @@ class ItemSimilarity(BatchJob):
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of products with a common rater, in both directions, with its similarity and place."""
+    """Every pair of products with a common rater, in both directions, with its similarity and place.
+
+    Similarity is the number of common raters over the geometric mean of both products' raters. Scores play no part,
+    and no user and no neighbour is left out.
+    """
     return ItemSimilarity.over(spark, data_dir).run().result()
 
 
 def similar_item_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per product with its ten most similar products, best first, as a product page shows them."""
+    """One row per product with its ten most similar products, best first, as a product page shows them.
+
+    A product that shares no rater with another has no row.
+    """
     nearest = item_similarity(spark, data_dir).where(F.col("place") <= LIST_LENGTH)
     return nearest.groupBy("product_id").agg(
         in_order("neighbor_id", "place").alias("neighbor_ids"), F.max("similarity").alias("best_similarity")

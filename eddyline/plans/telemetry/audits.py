@@ -83,10 +83,16 @@ def audit_windows(events: DataFrame, slide: timedelta = 250 * MILLISECOND, overl
 
 
 def sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every gap, repeat and reordering in the senders' sequence numbers."""
+    """Every gap, repeat and reordering in the senders' sequence numbers.
+
+    Each event is compared with the one that arrived just before it from that sender, or with 0 if it is the first.
+    """
     return SequenceAudit.over(spark, data_dir).run().result()
 
 
 def sliding_window_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 750-millisecond windows whose sequence numbers have holes or repeats, or fall behind."""
+    """The 750-millisecond windows whose sequence numbers have holes or repeats, or fall behind.
+
+    Windows of event time start every 250 milliseconds. It finds senders whose clock and counter disagree.
+    """
     return audit_windows(SEQUENCED_EVENTS.load(spark, data_dir))

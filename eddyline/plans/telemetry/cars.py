@@ -54,7 +54,7 @@ class CarTopSpeeds(FeedJob):
     def process(self, batch: MicroBatch) -> None:
         new = self.sift(batch, batch.rows)
         readings = new.selectExpr("*", "distance AS odometer").unionByName(batch.previous(self.recent))
-        cars = Slicing.sample(readings, ["car_id"])
+        cars = Slicing.sample(readings, ["car_id"], costly=True)
         # Only a reading that sets a distance record can fire, so the trigger may watch the running maximum.
         progress = scan(readings, cars.keys, slicing=cars, farthest=highest("odometer"), latest_ts=highest("ts"))
         flagged = batch.keep(fire(batch.keep(progress), cars.keys, DeltaTrigger("farthest", self.metres), cars))
@@ -84,5 +84,9 @@ class CarTopSpeeds(FeedJob):
 
 
 def car_top_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each car's fastest reading of the last 10 seconds, every time it has driven more than 50 metres."""
+    """Each car's fastest reading of the last 10 seconds, every time it has driven more than 50 metres.
+
+    Readings take effect as they arrive. A row has the id of the reading that caused the report, and the values of
+    the fastest one.
+    """
     return CarTopSpeeds.over(spark, data_dir).run().result()

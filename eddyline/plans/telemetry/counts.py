@@ -150,25 +150,41 @@ def bursts(events: DataFrame, gap: timedelta = 3 * MILLISECOND) -> DataFrame:
 
 
 def tumbling_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's events per 10 seconds of event time."""
+    """Each sender's events per 10 seconds of event time.
+
+    ``rowtime``, the window's last millisecond, lets a later query treat the counts as events. Senders whose clock
+    was never set are left out.
+    """
     return TumblingCounts.over(spark, data_dir).run().result()
 
 
 def timer_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's events per 10 seconds, on the event clock and on the processing clock."""
+    """Each sender's events per 10 seconds, on the event clock and on the processing clock.
+
+    Where the two differ, events are being held up on their way. None is dropped as late.
+    """
     return ClockWindowCounts.over(spark, data_dir).run().result()
 
 
 def sender_sliding_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's events and payload characters over 2.5 seconds of arrival time, every half second."""
+    """Each sender's events and payload characters over 2.5 seconds of arrival time, every half second.
+
+    It shows which senders flood the stream.
+    """
     return SenderLoad.over(spark, data_dir).run().result()
 
 
 def trailing_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with the number of its sender's events in the 10 seconds up to it."""
+    """Every event with the number of its sender's events in the 10 seconds up to it.
+
+    Both ends of the span count, and so do events that arrive later: their neighbours' counts are corrected.
+    """
     return TrailingCounts.over(spark, data_dir).run().result()
 
 
 def event_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's sessions, which gaps of more than 3 milliseconds separate."""
+    """Each sender's sessions, which gaps of more than 3 milliseconds separate.
+
+    A session is one burst of sending. Only event time matters, not the order of arrival.
+    """
     return bursts(SEQUENCED_EVENTS.load(spark, data_dir))

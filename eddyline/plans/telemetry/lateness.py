@@ -154,15 +154,24 @@ def _first_firings(windows: DataFrame) -> DataFrame:
 
 
 def on_time_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's count, first and last time per 3-second window, without the late events."""
+    """Each sender's count, first and last time per 3-second window, without the late events.
+
+    A window is final as soon as any sender's event reaches its last millisecond.
+    """
     return OnTimeSummaries.over(spark, data_dir).run().result()
 
 
 def late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that arrived after their 3-second window had closed."""
+    """The events that arrived after their 3-second window had closed.
+
+    Each comes with the watermark that it met. They are exactly the events that the on-time summaries leave out.
+    """
     return LateEventRouter.over(spark, data_dir).run().result()
 
 
 def allowed_lateness_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every emission of each sender's 3-second windows, when events may be up to 2 seconds late."""
+    """Every emission of each sender's 3-second windows, when events may be up to 2 seconds late.
+
+    Firing 0 is the count at closing, if any event was on time. Each late event within the allowance adds a firing.
+    """
     return LatenessUpdates.over(spark, data_dir).run().result()

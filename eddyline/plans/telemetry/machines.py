@@ -101,10 +101,17 @@ class ProtocolMonitor(StreamJob):
 
 
 def machine_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every machine record, decoded and encoded again if it is well-formed."""
+    """Every machine record, decoded and encoded again if it is well-formed.
+
+    Equal bytes prove that decoding loses nothing. A record of another length or with an unknown type is
+    quarantined.
+    """
     return MachineEventDecoder.over(spark, data_dir).run().result()
 
 
 def state_machine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that were invalid in the state that their machine was in."""
+    """The events that were invalid in the state that their machine was in.
+
+    ``PROTOCOL`` lists the valid steps. An invalid event does not move the machine, and broken records are skipped.
+    """
     return ProtocolMonitor.over(spark, data_dir).run().result()

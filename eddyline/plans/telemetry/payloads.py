@@ -85,11 +85,18 @@ class EventRouter(StreamJob):
 
 
 def keyed_payload_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's payloads as one text, as a list, and as a map by sequence number."""
+    """Each sender's payloads as one text, as a list, and as a map by sequence number.
+
+    The text has the newest payload first and the list the oldest. In the map, a resent number keeps its last
+    payload.
+    """
     return PayloadCollector.over(spark, data_dir).run().result()
 
 
 def parity_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events with even and with odd sequence numbers, as found in their two outputs."""
+    """The events with even and with odd sequence numbers, as found in their two outputs.
+
+    Even numbers go to output 0 and odd ones to output 1. An event without a number goes to neither.
+    """
     both = EventRouter.over(spark, data_dir).run().select("even", "odd")
     return both.select("msg_id", "sequence_number", "route", "output_number")

@@ -84,5 +84,9 @@ class ProbeScores(StreamJob):
 
 
 def chained_stream_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per 20 seconds, the sum of senders' pace scores over the probes that followed them."""
+    """Per 20 seconds, the sum of senders' pace scores over the probes that followed them.
+
+    A sender that ticks exactly ten times a second scores 1 and any other 99, so a high sum means that unsteady
+    senders were probed.
+    """
     return ProbeScores.over(spark, data_dir).run().result()

@@ -73,20 +73,34 @@ def delay_quantiles(behavior: DataFrame) -> DataFrame:
 
 
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with the watermarks it met, and whether it was behind them."""
+    """Every event with the watermarks it met, and whether it was behind them.
+
+    It explains why a job found an event late. One watermark trails the greatest earlier time by 5 seconds and the
+    other by a millisecond. An event exactly at a watermark is behind it, and the first event meets none.
+    """
     return watermarks_met(USER_BEHAVIOR.load(spark, data_dir))
 
 
 def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events a watermark would find late, for delays from none to an hour."""
+    """How many events a watermark would find late, for delays from none to an hour.
+
+    A longer delay loses fewer events but holds results back, and this shows the price of each choice.
+    """
     return losses_by_delay(USER_BEHAVIOR.load(spark, data_dir))
 
 
 def running_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with the number of events that its user, and the whole stream, had delivered."""
+    """Every event with the number of events that its user, and the whole stream, had delivered.
+
+    The numbers are gap-free positions in arrival order, fit for paging through a log. Nothing is filtered out.
+    """
     return number_events(USER_BEHAVIOR.load(spark, data_dir))
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late events arrive in each hour, as a guide to watermark delays and allowed lateness."""
+    """How late events arrive in each hour, as a guide to watermark delays and allowed lateness.
+
+    A delay is arrival minus event time in milliseconds, and is negative where a sender's clock runs ahead. The
+    estimates are off by less than a thousandth of the hour's events in rank.
+    """
     return delay_quantiles(USER_BEHAVIOR.load(spark, data_dir))

@@ -84,15 +84,26 @@ def daily_visitor_curve(behavior: DataFrame, step: timedelta = STEP) -> DataFram
 
 
 def cumulative_uv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct visitors so far, for each 10-minute time of day that was ever the latest one."""
+    """Distinct visitors so far, for each 10-minute time of day that was ever the latest one.
+
+    This is the dashboard's growth curve. Every event with a time counts, however late. The labels have no date, so
+    on a log of several days the last label collects everyone after the first evening.
+    """
     return CumulativeVisitors.over(spark, data_dir).run().result()
 
 
 def running_visitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with the point of the cumulative visitor curve that it produced."""
+    """Every event with the point of the cumulative visitor curve that it produced.
+
+    It shows how the curve came about, event by event.
+    """
     return visitors_so_far(USER_BEHAVIOR.load(spark, data_dir))
 
 
 def daily_cumulative_uv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's distinct visitors since midnight, in 10-minute steps."""
+    """Each day's distinct visitors since midnight, in 10-minute steps.
+
+    Days can be laid over each other and compared. Events count at their own UTC time, whenever they arrive, and a
+    step without events has no row.
+    """
     return daily_visitor_curve(USER_BEHAVIOR.load(spark, data_dir))

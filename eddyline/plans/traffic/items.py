@@ -65,7 +65,7 @@ class RatingLookup(ClockedJob):
 
     def process(self, batch: MicroBatch) -> None:
         events = batch.rows.where("latest_score IS NULL").drop("latest_score")
-        updates = batch.rows.where("latest_score IS NOT NULL").union(batch.previous(self.updates))
+        updates = batch.keep(batch.rows.where("latest_score IS NOT NULL").union(batch.previous(self.updates)))
         values = updates.withColumn("rating_msg_id", F.col("msg_id"))
         batch.write(self.enriched, as_of_join(events, values, ["item_id"], ["rating_msg_id", "latest_score"]))
 
@@ -94,21 +94,35 @@ def category_activity(
 
 
 def live_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event count of every item, as an outside reader finds it."""
+    """The event count of every item, as an outside reader finds it.
+
+    Any event that names an item counts, resent ones too. ``current_item_count`` reads one item while the job runs.
+    """
     return LiveItemCounts.over(spark, data_dir).run().result()
 
 
 def item_counts_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event count of every item as the job's checkpoint holds it, which is what a restart continues from."""
+    """The event count of every item as the job's checkpoint holds it, which is what a restart continues from.
+
+    Comparing it with the published table shows whether the two have drifted apart.
+    """
     state = LiveItemCounts.over(spark, data_dir).run().saved_state()
     return state.selectExpr("key.item_id", "value.count AS event_count")
 
 
 def latest_rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every behaviour event with the latest rating of its item that had arrived by then."""
+    """Every behaviour event with the latest rating of its item that had arrived by then.
+
+    It reproduces what the shop knew at that moment. A rating that arrives at the same instant is known already, and
+    an event whose item has none keeps its row, with nulls.
+    """
     return RatingLookup.over(spark, data_dir).run().result()
 
 
 def dynamic_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per category in windows whose size and slide depend on each event's behaviour."""
+    """Events per category in windows whose size and slide depend on each event's behaviour.
+
+    Rare actions such as purchases need longer windows than views do. ``REQUESTED_MINUTES`` lists the choices; all
+    other events use 15 minutes, every 5.
+    """
     return category_activity(USER_BEHAVIOR.load(spark, data_dir))

@@ -88,10 +88,18 @@ class ActionPairs(_ActionPatterns):
 
 
 def cart_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The actions that complete the two-step pattern that was current when they arrived."""
+    """The actions that complete the two-step pattern that was current when they arrived.
+
+    Operators publish a pattern such as cart, then logout, and can replace it at any time. The first step is simply
+    the user's previous action, however old, so matches may overlap.
+    """
     return AdjacentActions.over(spark, data_dir).run().result()
 
 
 def pair_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each waiting action with the later action of its user that closed it, per named rule."""
+    """Each waiting action with the later action of its user that closed it, per named rule.
+
+    Under a rule from cart to buy, one purchase closes all of the user's carts since the last one. Waiting never
+    expires and outlives a change of the rule. An action that both closes and opens does the closing first.
+    """
     return ActionPairs.over(spark, data_dir).run().result()

@@ -114,15 +114,25 @@ def top_items_by_category(behavior: DataFrame, categories: DataFrame, k: int = 1
 
 
 def hourly_buys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases per hour of event time, without those that a 5-second watermark finds late."""
+    """Purchases per hour of event time, without those that a 5-second watermark finds late.
+
+    Events of every kind move the watermark. Hours that are still open at the end of the input are included.
+    """
     return HourlyBuys.over(spark, data_dir).run().result()
 
 
 def top_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases per top-level category name."""
+    """Purchases per top-level category name.
+
+    A purchase counts once for each dimension row of its sub-category. Unknown and unnamed categories share one
+    catch-all name, so no purchase goes missing.
+    """
     return CategoryBuys.over(spark, data_dir).run().result()
 
 
 def category_hourly_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most bought items per hour and top-level category."""
+    """The ten most bought items per hour and top-level category.
+
+    Category 0 is the catch-all. Late purchases count in their own hour, and ties go to the smaller item id.
+    """
     return top_items_by_category(USER_BEHAVIOR.load(spark, data_dir), CATEGORY_DIM.load(spark, data_dir))

@@ -125,17 +125,28 @@ class EventTimeTraffic(_SlidingTraffic):
 
 
 def pv_uv_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views and distinct visitors of the raw page events, per 5 seconds of arrival time, every second."""
+    """Views and distinct visitors of the raw page events, per 5 seconds of arrival time, every second.
+
+    These are the live dashboard's figures. Each JSON object is a view, and one without a usable user id adds no
+    visitor. The visitor counts are exact.
+    """
     return TrafficDashboard.over(spark, data_dir).run().result()
 
 
 def pv_uv_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views and distinct visitors per 5 seconds of event time, counting events up to 5 minutes late."""
+    """Views and distinct visitors per 5 seconds of event time, counting events up to 5 minutes late.
+
+    Each window is corrected until the stream is 5 minutes past its end. An event that is too late for some of its
+    windows still counts in the rest.
+    """
     return EventTimeTraffic.over(spark, data_dir).run().result()
 
 
 def approx_sliding_uv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact views and estimated visitors of the past 24 hours, every 10 minutes."""
+    """Exact views and estimated visitors of the past 24 hours, every 10 minutes.
+
+    Day-long sets of users would be too large to keep for 144 overlapping windows, so visitors come from sketches.
+    """
     windows = SlidingWindows(DAY, 10 * MINUTE)
     views = USER_BEHAVIOR.load(spark, data_dir).where("ts IS NOT NULL")
     return sliding_approx_distinct(views, "ts", "user_id", windows).select(

@@ -74,16 +74,25 @@ def words_with_total(events: DataFrame, wanted: int) -> DataFrame:
 
 
 def word_frequency_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words whose total frequency is exactly two."""
+    """The words whose total frequency is exactly two.
+
+    Words are compared as they are written, and negative frequencies subtract.
+    """
     events = accepted(WORD_EVENTS.decode(select_feed(RAW_LINES.load(spark, data_dir), WORD_FEED)))
     return words_with_total(events, 2)
 
 
 def word_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word event with its word's total frequency so far."""
+    """Every word event with its word's total frequency so far.
+
+    Totals follow arrival order and include the event itself.
+    """
     return WordRunningTotals.over(spark, data_dir).run().result()
 
 
 def word_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On every fifth event of a word, the sum of its last ten frequencies."""
+    """On every fifth event of a word, the sum of its last ten frequencies.
+
+    A word's first sum covers only five events, and events after its last fifth one wait for more.
+    """
     return WordCountWindows.over(spark, data_dir).run().result()

@@ -94,12 +94,19 @@ class ShortWordCounts(LineJob):
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each word occurs in the documents."""
+    """How often each word occurs in the documents.
+
+    A word is a run of ASCII letters, digits and underscores, in lower case. Everything else separates words.
+    """
     return WordCount.over(spark, data_dir).run().result()
 
 
 def word_count_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts per 2 seconds, every second, from a job that is stopped midway and then resumed."""
+    """Word counts per 2 seconds, every second, from a job that is stopped midway and then resumed.
+
+    The lines are delivered in two halves, and the second run continues the windows that the first left open. Words
+    are whatever lies between white space, so two spaces in a row enclose an empty one.
+    """
     job = SlidingWordCounts.over(spark, data_dir, source=scratch_dir(spark, "landing"))
     lines = RAW_LINES.load(spark, data_dir).where(F.col("feed") == job.feed)
     for delivery in deliveries(lines, arrival_cuts(lines, parts=2)):
@@ -109,5 +116,8 @@ def word_count_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def short_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per 5 seconds, the counts of words of up to five characters and of the longer, diverted ones."""
+    """Per 5 seconds, the counts of words of up to five characters and of the longer, diverted ones.
+
+    A diverted word appears as ``rejected: word``, so that the two outputs together account for every word.
+    """
     return ShortWordCounts.over(spark, data_dir).run().result()

@@ -88,6 +88,7 @@ def materialize(rows: DataFrame, location: str | None = None, partition_by: Sequ
     """Write ``rows`` to a new scratch table and read it back, which cuts lineage and outlives any executor."""
     spark = rows.sparkSession
     location = location or scratch_dir(spark, "table")
-    rows.write.parquet(location, partitionBy=list(partition_by) or None)
+    with default_settings(spark, JOB_SETTINGS):
+        rows.write.parquet(location, partitionBy=list(partition_by) or None)
     table = spark.read.schema(rows.schema).parquet(location)
     return table.select(*rows.columns) if partition_by else table

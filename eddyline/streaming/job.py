@@ -37,6 +37,7 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -54,10 +55,9 @@ class State(Output[Table]):
 class MicroBatch(Work):
     """The rows of one trigger. Everything written for them carries the same table version."""
 
-    def __init__(self, rows: DataFrame, number: int, version: int):
+    def __init__(self, rows: DataFrame, version: int):
         super().__init__(rows.sparkSession, version)
         self.rows = rows
-        self.number = number
 
     def store(self, table: AppendTable, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to ``table`` now, and return them as read back from there."""
@@ -91,10 +91,14 @@ class StreamJob(Job):
 
     ``process`` may read a batch's rows several times. They are computed once beforehand if the job sets
     ``has_costly_stream``, or if they do not come from Parquet files.
+
+    A run with a new checkpoint reads its source from the start. It adds to what the output tables hold,
+    unless the job sets ``replaces_earlier_output``.
     """
 
     output_mode: ClassVar[str] = "append"
     has_costly_stream: ClassVar[bool] = False
+    replaces_earlier_output: ClassVar[bool] = False
 
     checkpoint: str
     files_per_batch: int | None = None
@@ -131,7 +135,7 @@ class StreamJob(Job):
         is_costly = self.has_costly_stream or self.source_format != "parquet" or Topic.parse(self.source)
 
         def handle(rows: DataFrame, number: int) -> None:
-            with MicroBatch(rows, number, first_version + number) as batch:
+            with MicroBatch(rows, first_version + number) as batch:
                 if is_costly:
                     batch.rows = batch.keep(rows)
                 self.process(batch)
@@ -147,11 +151,16 @@ class StreamJob(Job):
         return self
 
     def _first_version(self) -> int:
-        """The table version of batch 0. A new checkpoint continues after whatever the tables hold."""
+        """The table version of batch 0, which a new checkpoint places after all that the tables hold."""
         checkpoint = Folder(self.spark, self.checkpoint)
         if markers := checkpoint.find(f"{_FIRST_VERSION}*"):
             return int(markers[0].rpartition(_FIRST_VERSION)[2])
-        version = max((getattr(self, name).next_version() for name in self.tables()), default=0)
+        tables = [getattr(self, name) for name in self.tables()]
+        version = max((table.next_version() for table in tables), default=0)
+        if version and self.replaces_earlier_output:
+            for table in tables:
+                table.overwrite(table.read(before=0), version)
+            version += 1
         checkpoint.touch(f"{_FIRST_VERSION}{version}")
         return version
 
@@ -200,14 +209,19 @@ class LineJob(StreamJob):
 
 @dataclass(kw_only=True)
 class FeedJob(LineJob):
-    """A job whose stream decodes its lines, and which sets the malformed ones aside."""
+    """A job whose stream decodes its lines, and which sets the malformed ones aside or, if ``strict``, stops."""
 
     has_costly_stream = True
     rejected = Output(AppendTable, REJECTED_LINES)
 
+    strict: bool = False
+
     def sift(self, batch: MicroBatch, decoded: DataFrame) -> DataFrame:
         """Write the rejected lines among the ``decoded`` rows, and return the accepted ones."""
-        batch.write(self.rejected, decoded.where("NOT accepted"))
+        malformed = decoded.where("NOT accepted")
+        if self.strict and (example := malformed.select("msg_id").first()):
+            raise ValueError(f"message {example.msg_id} of feed {self.feed} is malformed")
+        batch.write(self.rejected, malformed)
         return accepted(decoded)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import itertools
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -16,11 +17,15 @@ from pyspark.errors import StreamingQueryException
 from eddyline.sources.inputs import Input
 from eddyline.streaming.job import MicroBatch, StreamJob
 from tests.generated import SPAN
-from tests.support import START, land
+from tests.support import START, at, land
 
 _DELIVERY_ENDS = (0, 0.34, 0.69, 1)
 
 
+def _arrives_between(start: float, end: float) -> pc.Expression:
+    return (pc.field("arrived_at") >= START + SPAN * start) & (pc.field("arrived_at") < START + SPAN * end)
+
+
 def crash_after_some_writes(job: StreamJob) -> None:
     """Run the job's next batch so that only every other write gets done before it fails."""
     crashing, turns = dataclasses.replace(job), itertools.count()
@@ -45,10 +50,10 @@ def interrupted_streams(tables: dict[Input, pa.Table], data_dir: str, landing: P
     def run_in_parts(job: StreamJob) -> StreamJob:
         if job.source != job.reads.path(data_dir):
             return run(job)
-        folder, arrival = landing / str(next(job_numbers)), pc.field("arrived_at")
+        folder = landing / str(next(job_numbers))
         streams = {"source": job.reads, **{name: job.also_reads.get(name) for name in ("control", "ratings")}}
         for part, (start, end) in enumerate(itertools.pairwise(_DELIVERY_ENDS)):
-            due = (arrival >= START + SPAN * start) & (arrival < START + SPAN * end)
+            due = _arrives_between(start, end)
             landed = {name: land(folder, table, tables[table].filter(due)) for name, table in streams.items() if table}
             job = dataclasses.replace(job, **landed)
             if part == 1:
@@ -60,3 +65,23 @@ def interrupted_streams(tables: dict[Input, pa.Table], data_dir: str, landing: P
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StreamJob, "run", run_in_parts)
         yield
+
+
+@contextmanager
+def trickling_streams(tables: dict[Input, pa.Table], data_dir: str, landing: Path, batches: int) -> Iterator[None]:
+    """Make every job over ``data_dir`` take its source in that many batches of one run, with other inputs ahead."""
+    run, job_numbers = StreamJob.run, itertools.count()
+
+    def run_in_batches(job: StreamJob) -> StreamJob:
+        if job.source != job.reads.path(data_dir):
+            return run(job)
+        folder = landing / str(next(job_numbers))
+        for n in range(batches):
+            source = land(folder, job.reads, tables[job.reads].filter(_arrives_between(n / batches, (n + 1) / batches)))
+        for n, file in enumerate(sorted(Path(source).iterdir())):
+            os.utime(file, (at(n).timestamp(),) * 2)
+        return run(dataclasses.replace(job, source=source, files_per_batch=1))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamJob, "run", run_in_batches)
+        yield

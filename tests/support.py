@@ -58,7 +58,7 @@ def land(folder: Path, table: Input, rows: Iterable[Sequence] | pa.Table) -> str
 
 def tiny_slices(spark: SparkSession) -> AbstractContextManager:
     """Make the operators cut hot keys even in inputs of a few dozen rows."""
-    return default_settings(spark, {MIN_TASK_ROWS_SETTING: "4"})
+    return default_settings(spark, {MIN_TASK_ROWS_SETTING: "1"})
 
 
 @contextmanager

@@ -47,6 +47,11 @@ def test_every_job_has_a_command_that_explains_itself(capsys):
         assert "--output" in capsys.readouterr().out
 
 
+def test_every_query_is_in_the_manual():
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in catalog.queries() if f"`{name}`" not in manual] == []
+
+
 def test_a_job_takes_its_options_and_its_table_can_be_read(spark, tmp_path, capsys):
     source = land(tmp_path, RAW_LINES, arriving(("word_events", f"ebb,{n},0") for n in (1, 2, 4, 8)))
     locations = ["--source", source, "--output", str(tmp_path / "out"), "--checkpoint", str(tmp_path / "checkpoint")]

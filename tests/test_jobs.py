@@ -19,6 +19,7 @@ from eddyline.job import Job
 from eddyline.operators.routing import Route
 from eddyline.plans.fraud.detection import FraudDetection
 from eddyline.plans.fraud.screening import PaymentScreening
+from eddyline.plans.fraud.transactions import JsonTransactionIngest
 from eddyline.plans.learning.flowers import FLOWER_FEED, FlowerTableCopy
 from eddyline.plans.orders.documents import OrderExport
 from eddyline.plans.orders.matching import PaymentMatcher
@@ -169,6 +170,17 @@ def test_contiguity_decides_which_payments_match(scenario, contiguity, payments)
     assert_same_rows(job.result().select("pay_msg_id"), zip(payments))
 
 
+def test_a_payment_may_have_to_name_its_order(scenario):
+    events = arriving((1, order_id, behave, "", 1, None) for order_id, behave in [(9, "order"), (8, "pay"), (9, "pay")])
+    job = scenario(PaymentMatcher, contiguity="first", same_order=True).deliver(events)
+    assert_same_rows(job.result().select("order_msg_id", "pay_msg_id"), [(0, 2)])
+
+
+def test_a_strict_ingest_stops_at_a_malformed_line(scenario):
+    with pytest.raises(Exception, match="message 0 of feed transactions is malformed"):
+        scenario(JsonTransactionIngest, strict=True).deliver(arriving([("transactions", "{}")]))
+
+
 def test_an_order_times_out_although_its_user_stays_silent(scenario):
     matcher = scenario(PaymentMatcher)
     job = matcher.deliver(arriving([(1, 9, "order", "", 1, None)]))

@@ -10,13 +10,17 @@ from pyspark.sql import SparkSession
 from eddyline.plans import catalog
 from eddyline.plans.statements import has_statement
 from eddyline.sources.inputs import INPUTS
+from eddyline.sources.tables import MERGE_EVERY
 from tests.models import MODELS, expected_rows
-from tests.restarts import interrupted_streams
+from tests.restarts import interrupted_streams, trickling_streams
 from tests.support import assert_same_rows, database, land, rows_of, tiny_slices
 
 QUERIES = catalog.queries()
 EXACT = sorted(name for name in QUERIES if name in MODELS or has_statement(name))
 
+# Between them these use every kind of state table.
+LONG_RUNNING = ["cumulative_uv", "fraud_count_reset_alerts", "ftrl_weights", "sequence_audit", "word_running_totals"]
+
 
 def run_side_by_side(spark: SparkSession, request: pytest.FixtureRequest, data_dir: str) -> dict[str, Future]:
     """The outcome of each query that a selected test asks of a fixture. One small query leaves most cores idle."""
@@ -36,6 +40,12 @@ def on_hostile_rows(spark, request, hostile_tables, hostile_dir, tmp_path_factor
         return run_side_by_side(spark, request, hostile_dir)
 
 
+@pytest.fixture(scope="module")
+def in_many_batches(spark, request, hostile_tables, hostile_dir, tmp_path_factory) -> dict[str, Future]:
+    with trickling_streams(hostile_tables, hostile_dir, tmp_path_factory.mktemp("trickle"), batches=MERGE_EVERY + 2):
+        return run_side_by_side(spark, request, hostile_dir)
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, request, tmp_path_factory) -> dict[str, Future]:
     folder = tmp_path_factory.mktemp("empty")
@@ -54,6 +64,11 @@ def test_hostile_rows_with_restarts(on_hostile_rows, hostile_dir, name):
     assert_same_rows(on_hostile_rows[name].result(), expected_rows(database(hostile_dir), name))
 
 
+@pytest.mark.parametrize("name", LONG_RUNNING)
+def test_enough_batches_for_state_to_be_merged(in_many_batches, hostile_dir, name):
+    assert_same_rows(in_many_batches[name].result(), expected_rows(database(hostile_dir), name))
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_empty_tables(on_empty_tables, name):
     assert on_empty_tables[name].result() == []
