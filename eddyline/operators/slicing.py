@@ -107,19 +107,8 @@ class Slicing:
         """
         if not self.cuts:
             return rows.selectExpr("*", f"0 AS {name}")
-        # A binary search among the cuts, with one projection per step so that it is compiled with the scan.
-        search = rows.selectExpr(
-            "*",
-            f"from_json('{json.dumps(self.cuts)}', 'array<array<bigint>>') AS _cuts",
-            f"if({self.is_hot}, array({', '.join(self._position(at or self.order))}), NULL) AS _sought",
-            "0 AS _passed",
-        )
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            stride = f"if(_sought >= get(_cuts, _passed + {2**bit - 1}), {2**bit}, 0)"
-            search = search.withColumn("_passed", F.expr(f"_passed + {stride}"))
-        # The generator keeps a later filter on the slice from being rewritten into one huge expression.
-        found = f"explode(array(if(_sought IS NULL, 0, _passed + 1))) AS {name}"
-        return search.selectExpr("* EXCEPT (_cuts, _sought, _passed)", found)
+        position = f"array({', '.join(self._position(at or self.order))})"
+        return rows.selectExpr("*", f"if({self.is_hot}, 1 + {_cuts_passed(self.cuts, position)}, 0) AS {name}")
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` so that each run lies in one task. Rows keep a ``SLICE`` that they already have."""
@@ -148,6 +137,14 @@ class Slicing:
         return [self._key_hash, *(f"unix_micros({value})" if kind == "timestamp" else value for value, kind in pairs)]
 
 
+def _cuts_passed(cuts: Sequence[tuple], position: str) -> str:
+    """SQL for the number of sorted ``cuts`` at or before ``position``: a binary search in halving strides."""
+    table = f"from_json('{json.dumps(cuts)}', 'array<array<bigint>>')"
+    strides = ", ".join(str(2**bit) for bit in reversed(range(len(cuts).bit_length())))
+    step = f"(_passed, _stride) -> _passed + if(get({table}, _passed + _stride - 1) <= _sought, _stride, 0)"
+    return f"transform(array({position}), _sought -> aggregate(array({strides}), 0, {step}))[0]"
+
+
 def over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     """An SQL ``OVER`` clause."""
     return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame})"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.time import DAY, MILLISECOND
+from eddyline.job import BatchJob, Output, Work
 from eddyline.operators.lookback import reaching_back
 from eddyline.operators.ranking import first_arrivals
 from eddyline.plans.fraud.detection import AlertingJob
@@ -17,6 +18,7 @@ from eddyline.plans.fraud.rules import decode_rules, load_versions
 from eddyline.plans.fraud.transactions import valid_payments
 from eddyline.session import materialize
 from eddyline.sources.inputs import CONTROL_MESSAGES, PAYMENTS
+from eddyline.sources.tables import SnapshotTable
 from eddyline.streaming.job import MicroBatch
 
 # The stock rules, in the short form: id, state, grouping, field, function, operator, limit and minutes.
@@ -54,17 +56,30 @@ class PaymentScreening(AlertingJob):
         self.raise_alerts(batch, admitted.result(), rules)
 
 
-def backtest(payments: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each rule, how many past transactions it would have evaluated and alerted on, and under how many keys."""
-    rule_set = RuleSet(always_active(rules), materialize)
-    transactions = materialize(first_arrivals(valid_payments(payments), ["transaction_id"]))
-    alerts = rule_set.alerts(rule_set.entries(transactions))
-    outcomes = alerts.select("rule_id", "rule_key").unionByName(rules.select("rule_id"), allowMissingColumns=True)
-    return outcomes.groupBy("rule_id").agg(
-        F.lit(transactions.count()).cast("bigint").alias("evaluated"),
-        F.count("rule_key").alias("alerts"),
-        F.count_distinct("rule_key").alias("alerted_keys"),
-    )
+@dataclass(kw_only=True)
+class RuleBacktest(BatchJob):
+    """Try the rules that are stored now, according to the log at ``control``, on all past payments.
+
+    For each rule it reports the transactions evaluated, those that alert, and the keys under which they do.
+    """
+
+    reads = PAYMENTS
+    also_reads = {"control": CONTROL_MESSAGES}
+    report = Output(SnapshotTable, "rule_id bigint, evaluated bigint, alerts bigint, alerted_keys bigint")
+
+    control: str
+
+    def process(self, work: Work) -> None:
+        admitted = work.meanwhile(work.keep, first_arrivals(valid_payments(self.read_source()), ["transaction_id"]))
+        rules = load_versions(self.read_other("control"), work.keep).where("valid_to IS NULL")
+        rule_set, transactions = RuleSet(always_active(rules), work.keep), admitted.result()
+        alerts = rule_set.alerts(rule_set.entries(transactions)).select("rule_id", "rule_key")
+        per_rule = alerts.unionByName(rules.select("rule_id"), allowMissingColumns=True).groupBy("rule_id")
+        report = per_rule.agg(F.count("rule_key").alias("alerts"), F.count_distinct("rule_key").alias("alerted_keys"))
+        work.write(self.report, report.withColumn("evaluated", F.lit(transactions.count())))
+
+    def result(self) -> DataFrame:
+        return self.report.read()
 
 
 def rolling_payee_statistics(payments: DataFrame, window: timedelta = DAY) -> DataFrame:
@@ -126,5 +141,4 @@ def fraud_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Paused rules are tried as well, which shows what switching them on would cause. Clear commands are not replayed.
     """
-    current = load_versions(spark, CONTROL_MESSAGES.path(data_dir)).where("valid_to IS NULL")
-    return backtest(PAYMENTS.load(spark, data_dir), current)
+    return RuleBacktest.over(spark, data_dir).run().result()

@@ -18,6 +18,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Each stream runs in a copy of the session. Isolated copies share neither compiled code nor Python workers.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Arrow batches are bounded in rows already. Any lower bound in bytes is checked again after every row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Event tables are narrow and compress well, so a small file already holds a task's worth of rows.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

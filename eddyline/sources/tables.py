@@ -79,7 +79,7 @@ class AppendTable:
 
     def written(self, version: int) -> DataFrame:
         """The rows that a recent ``write`` applied."""
-        return self._load(self._finished(f"v{version}-{version}-*"))
+        return self._load(self._finished(f"v{version}-{version}-*")[:1])
 
     def parts(self, before: int | None = None) -> list[Part]:
         """The parts that make up the content now or before the given version, oldest first."""
@@ -100,7 +100,7 @@ class AppendTable:
 
     def _finished(self, pattern: str = "*") -> list[Part]:
         matches = (_FINISHED_PART.search(path) for path in self.folder.find(f"{pattern}/_SUCCESS"))
-        return [Part(int(match[2]), int(match[3]), match[1]) for match in matches if match]
+        return sorted(Part(int(match[2]), int(match[3]), match[1]) for match in matches if match)
 
     @cached_property
     def _empty(self) -> DataFrame:
