@@ -18,27 +18,28 @@ from eddyline.streaming.job import MicroBatch, State, StreamJob
 
 THRESHOLD = 0.5
 
-# Scores are ordered as integers, at a resolution finer than that of a double near 1.
+# A score from 0 to 1 is kept as an integer *level*, at a resolution finer than that of a double above 0.001.
 _SCORE_LEVELS = 2**62
+_PREDICTS_CLICK = f"level > {int(THRESHOLD * _SCORE_LEVELS)}"
 _CONFUSION = {
-    "tp": f"sum(if(score > {THRESHOLD}, positives, 0))",
-    "fp": f"sum(if(score > {THRESHOLD}, negatives, 0))",
-    "tn": f"sum(if(score > {THRESHOLD}, 0, negatives))",
-    "fn": f"sum(if(score > {THRESHOLD}, 0, positives))",
+    "tp": f"sum(if({_PREDICTS_CLICK}, positives, 0))",
+    "fp": f"sum(if({_PREDICTS_CLICK}, negatives, 0))",
+    "tn": f"sum(if({_PREDICTS_CLICK}, 0, negatives))",
+    "fn": f"sum(if({_PREDICTS_CLICK}, 0, positives))",
 }
 
 
 def binary_metrics(cells: DataFrame, keep: Keep) -> DataFrame:
     """Metrics for each ``window`` by itself (coverage ``window``) and with all before it (coverage ``all``).
 
-    ``cells`` holds the ``positives`` and ``negatives`` of each window and ``score`` from 0 to 1. AUC follows from
+    ``cells`` holds the ``positives`` and ``negatives`` of each window and score ``level``. AUC follows from
     the *lead*: the positive-negative pairs in the right order minus those in the wrong order. Each cell adds the
     pairs that it forms with the cells before it, so no window is ever evaluated from scratch.
     """
     # A cell looks down the scores of its own window, and both down and up the scores of all windows so far.
     looks = "stack(3, window, 1, NULL, 1, NULL, -1) AS (only_window, sign)"
     beyond = lookback(
-        cells.selectExpr("*", f"bigint(score * {_SCORE_LEVELS}) AS level", looks),
+        cells.selectExpr("*", looks),
         ["only_window", "sign"],
         time="sign * level",
         since=f"-{_SCORE_LEVELS}",
@@ -76,14 +77,15 @@ class ScoreEvaluator(StreamJob):
         keys=["window_end", "coverage"],
     )
     cells = State(
-        CounterTable, "window bigint, score double, positives bigint, negatives bigint", keys=["window", "score"]
+        CounterTable, "window bigint, level bigint, positives bigint, negatives bigint", keys=["window", "level"]
     )
 
     report_length: timedelta = 10 * SECOND
 
     def evaluate(self, batch: MicroBatch, scored: DataFrame) -> None:
         """Take in rows of ``arrived_at``, ``click`` and ``score``, and upsert the metrics of their windows."""
-        counts = scored.groupBy(pane_number("arrived_at", self.report_length).alias("window"), "score").agg(
+        level = F.floor(F.col("score") * _SCORE_LEVELS).alias("level")
+        counts = scored.groupBy(pane_number("arrived_at", self.report_length).alias("window"), level).agg(
             F.expr("count_if(click = '1') AS positives"), F.expr("count_if(click = '0') AS negatives")
         )
         new = batch.store(self.cells, counts)

@@ -12,8 +12,9 @@ from eddyline.functions.time import MILLISECOND, SECOND, SlidingWindows, interva
 from eddyline.job import Output
 from eddyline.operators.sessions import sessions
 from eddyline.operators.windows import sliding_sums, trailing_sums
-from eddyline.sources.inputs import SEQUENCED_EVENTS
+from eddyline.sources.inputs import ARRIVAL, ENVELOPE, SEQUENCED_EVENTS
 from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable
+from eddyline.streaming.history import HistoryJob
 from eddyline.streaming.job import MicroBatch, State, StatefulQueryJob, StreamJob
 
 # A sender whose clock was never set reports a time within the first second of 1970.
@@ -111,24 +112,23 @@ class SenderLoad(StreamJob):
 
 
 @dataclass(kw_only=True)
-class TrailingCounts(StreamJob):
+class TrailingCounts(HistoryJob):
     """Give every event the number of its sender's events in the ``length`` of event time up to it."""
 
     reads = SEQUENCED_EVENTS
     counts = Output(
         KeyedTable, "msg_id bigint, event_key bigint, event_time timestamp, trailing_count bigint", keys=["msg_id"]
     )
-    history = State(AppendTable, "msg_id bigint, event_key bigint, instant bigint")
+    history = State(AppendTable, f"{ENVELOPE}, event_key bigint, instant bigint")
 
     length: timedelta = 10 * SECOND
 
     def stream(self) -> DataFrame:
-        return self.source_stream().selectExpr("msg_id", "event_key", "unix_micros(event_time) AS instant").dropna()
+        return self.source_stream().selectExpr(*ARRIVAL, "event_key", "unix_micros(event_time) AS instant").dropna()
 
     def process(self, batch: MicroBatch) -> None:
-        new, reach = batch.rows, micros(self.length)
-        batch.write(self.history, new)
-        earlier = batch.previous_near(self.history, new, "instant", reach, reach)
+        new, reach = self.remember(batch, batch.rows), micros(self.length)
+        earlier = self.recall(batch, new, "instant", below=reach, above=reach)
         events = new.selectExpr("*", "1 AS is_new").union(earlier.selectExpr("*", "0"))
         counted = trailing_sums(events, ["event_key"], "instant", reach, trailing_count="1", new_in_reach="is_new")
         changed = counted.where("new_in_reach > 0")

@@ -14,9 +14,10 @@ from eddyline.operators.windows import trailing_sums
 from eddyline.plans.telemetry.counts import CLOCK_IS_SET
 from eddyline.session import shuffle_width
 from eddyline.sources.formats import CSV_LINES
-from eddyline.sources.inputs import SEQUENCED_EVENTS
+from eddyline.sources.inputs import ENVELOPE, SEQUENCED_EVENTS
 from eddyline.sources.tables import AppendTable, KeyedTable, SnapshotTable
-from eddyline.streaming.job import MicroBatch, State, StreamJob
+from eddyline.streaming.history import HistoryJob
+from eddyline.streaming.job import MicroBatch, State
 
 SPAN = 10 * SECOND
 REPORT_WINDOW = 2 * SPAN
@@ -43,7 +44,7 @@ def probe_scores(main: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 @dataclass(kw_only=True)
-class ProbeScores(StreamJob):
+class ProbeScores(HistoryJob):
     """Keep the probe-weighted pace score per 20 seconds, as text files with one folder per score.
 
     The two channels are registered as the streaming tables ``main_events`` and ``probe_events``. A late
@@ -53,7 +54,7 @@ class ProbeScores(StreamJob):
     reads = SEQUENCED_EVENTS
     report = Output(SnapshotTable, _SUMS, file_format=CSV_LINES, partition_by=["correct"])
     sums = State(KeyedTable, _SUMS, keys=["window_start"])
-    history = State(AppendTable, "msg_id bigint, event_key bigint, event_time timestamp, is_probe boolean, pane bigint")
+    history = State(AppendTable, f"{ENVELOPE}, event_key bigint, event_time timestamp, is_probe boolean, pane bigint")
 
     def stream(self) -> DataFrame:
         events = self.source_stream().dropna(subset=["event_key", "event_time"])
@@ -61,18 +62,17 @@ class ProbeScores(StreamJob):
             events.where(F.col("channel") == channel).createOrReplaceTempView(f"{channel}_events")
         both = self.spark.sql(
             """
-            SELECT msg_id, event_key, event_time, false AS is_probe FROM main_events
+            SELECT msg_id, arrived_at, event_key, event_time, false AS is_probe FROM main_events
             UNION ALL
-            SELECT msg_id, event_key, event_time, true FROM probe_events
+            SELECT msg_id, arrived_at, event_key, event_time, true FROM probe_events
             """
         )
         return both.withColumn("pane", pane_number("event_time", REPORT_WINDOW))
 
     def process(self, batch: MicroBatch) -> None:
-        new = batch.rows
-        batch.write(self.history, new)
+        new = self.remember(batch, batch.rows)
         # An event can change its own window and both neighbours, and those depend on their neighbours in turn.
-        events = new.union(batch.previous_near(self.history, new, "pane", below=2, above=2))
+        events = new.union(self.recall(batch, new, "pane", below=2, above=2))
         panes = new.select("pane").distinct().selectExpr("explode(sequence(pane - 1, pane + 1)) AS pane")
         touched = panes.selectExpr(f"timestamp_micros(pane * {micros(REPORT_WINDOW)}) AS window_start")
         scores = probe_scores(events.where("NOT is_probe"), events.where("is_probe"))

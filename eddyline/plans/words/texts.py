@@ -13,6 +13,7 @@ from eddyline.functions.time import SECOND, interval, window_start
 from eddyline.job import BatchJob, Output, Work
 from eddyline.operators.routing import spread
 from eddyline.session import scratch_dir
+from eddyline.sources.feeds import read_text_files
 from eddyline.sources.formats import CSV_LINES
 from eddyline.sources.inputs import DOCUMENTS, RAW_LINES
 from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable, SnapshotTable
@@ -30,7 +31,10 @@ class WordCount(BatchJob):
     counts = Output(SnapshotTable, "word string, occurrences bigint", file_format=CSV_LINES)
 
     def process(self, work: Work) -> None:
-        texts = self.spark.read.text(self.source) if self.source_format == "text" else self.read_source().select("text")
+        if self.source_format == "text":
+            texts = read_text_files(self.spark, self.source, **(self.source_options or {})).select("line")
+        else:
+            texts = self.read_source().select("text")
         words = spread(texts.toDF("text")).select(F.explode(ascii_words("text")).alias("word"))
         work.write(self.counts, words.groupBy("word").agg(F.count("*").alias("occurrences")))
 

@@ -10,6 +10,8 @@ one task.
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
@@ -41,6 +43,8 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_log = logging.getLogger(__name__)
+
 
 class State(Output[Table]):
     """Declares a table that only the job itself reads. It lies with the checkpoint."""
@@ -68,19 +72,6 @@ class MicroBatch(Work):
         """``table`` as the earlier batches left it, even if a failed attempt at this batch wrote to it."""
         return table.read(self.version, **options)
 
-    def previous_near(self, table: AppendTable, rows: DataFrame, column: str, below: int, above: int) -> DataFrame:
-        """The earlier rows whose integer ``column`` lies in the range that it has in ``rows``, widened.
-
-        The filter reaches the scan, so a long history costs only the row groups that overlap the range.
-        """
-        earlier = self.previous(table)
-        if not table.parts(self.version):
-            return earlier
-        least, greatest = rows.agg(F.min(column), F.max(column)).first()
-        if least is None:
-            return earlier.limit(0)
-        return earlier.where(F.col(column).between(max(least - below, -(2**63)), min(greatest + above, 2**63 - 1)))
-
 
 @dataclass(kw_only=True)
 class StreamJob(Job):
@@ -135,10 +126,12 @@ class StreamJob(Job):
         is_costly = self.has_costly_stream or self.source_format != "parquet" or Topic.parse(self.source)
 
         def handle(rows: DataFrame, number: int) -> None:
+            started = time.monotonic()
             with MicroBatch(rows, first_version + number) as batch:
                 if is_costly:
                     batch.rows = batch.keep(rows)
                 self.process(batch)
+            _log.info("%s finished batch %d in %.1f s", type(self).__name__, number, time.monotonic() - started)
 
         with default_settings(self.spark, {**_STREAM_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}):
             self.prepare()

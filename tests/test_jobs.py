@@ -28,6 +28,7 @@ from eddyline.plans.shop.ratings import RatingFileLoad
 from eddyline.plans.shop.recommendations import OnlineRecommender
 from eddyline.plans.shop.similarity import ItemSimilarity
 from eddyline.plans.telemetry.cars import CarTopSpeeds
+from eddyline.plans.telemetry.counts import TrailingCounts
 from eddyline.plans.telemetry.lateness import LateEventRouter, LatenessUpdates
 from eddyline.plans.telemetry.machines import EVENT_TYPES, ProtocolMonitor
 from eddyline.plans.telemetry.payloads import EventRouter
@@ -134,6 +135,15 @@ def test_every_event_takes_exactly_one_of_the_two_outputs(scenario):
     assert_same_rows(job.late.read().select("msg_id"), [(2,)])
 
 
+def test_history_beyond_the_retention_is_forgotten(scenario):
+    trailing = scenario(TrailingCounts, retention=20 * SECOND)
+    trailing.deliver(sender_events(0, 1))
+    trailing.deliver(sender_events(100, since=100))
+    job = trailing.deliver(sender_events(101, 2, since=101))
+    assert_same_rows(job.history.read().select("msg_id"), [(100,), (101,), (102,)])
+    assert_same_rows(job.result().select("msg_id", "trailing_count"), [(0, 1), (1, 2), (100, 1), (101, 2), (102, 1)])
+
+
 def test_routes_come_from_the_caller_and_keep_their_own_folders(scenario):
     routes = (Route("early", 0, "msg_id < 1"), Route("middle", 3, "msg_id < 3"))
     job = scenario(EventRouter, routes=routes).deliver(sender_events(0, 0, 0, 0))
