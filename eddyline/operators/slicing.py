@@ -71,7 +71,8 @@ class Slicing:
         count = rows.count() if count is None else count
         min_task_rows = int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(_MIN_TASK_ROWS)))
         wanted = max(shuffle_width(spark), math.ceil(count / _MAX_TASK_ROWS))
-        tasks = max(1, min(wanted, count // min_task_rows, _MAX_TASKS))
+        # The square root keeps a table with a row for every two slices within a few times the input's size.
+        tasks = max(1, min(wanted, count // min_task_rows, math.isqrt(count) // 2, _MAX_TASKS))
         min_key_rows = _TASKS_WORTH_A_COSTLY_CUT * min_task_rows if costly else 0
         types = dict(rows.dtypes)
         uncut = cls(tuple(keys), tuple(order), tuple(types[name] for name in order), tasks)

@@ -159,7 +159,7 @@ class OnlineClickPrediction(OnlineLearner, ScoreEvaluator):
         )
         trained = examples.where("NOT scored").select(*identity)
         batch.write(self.predictions, scored.unionByName(trained, allowMissingColumns=True).selectExpr("*", _PREDICTED))
-        self.evaluate(batch, scored.withColumnRenamed("probability", "score"))
+        self.evaluate(batch, self.count_labels(scored.withColumnRenamed("probability", "score"), by="score"))
 
     def result(self) -> DataFrame:
         return self.predictions.read()
@@ -183,7 +183,8 @@ class SiteBaseline(ScoreEvaluator):
         return self.source_stream().where(_IS_LIVE_EXAMPLE).select("arrived_at", "click", "site_id")
 
     def process(self, batch: MicroBatch) -> None:
-        self.evaluate(batch, batch.rows.join(self.site_rates.read(), "site_id", "left").fillna({"score": 0.0}))
+        sites = self.count_labels(batch.rows, by="site_id")
+        self.evaluate(batch, sites.join(self.site_rates.read(), "site_id", "left").fillna({"score": 0.0}))
 
     def result(self) -> DataFrame:
         return self.metrics.read()

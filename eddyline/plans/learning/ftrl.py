@@ -41,7 +41,8 @@ class Ftrl:
 
     def step(self, model: DataFrame, examples: DataFrame) -> DataFrame:
         """The model after one step, in which all ``examples`` are scored with the weights from before it."""
-        terms = examples.selectExpr("msg_id", "label", "inline(features)")
+        # While the model is small enough for Spark to broadcast, whole examples are shuffled but their terms never.
+        terms = examples.repartition("msg_id").selectExpr("msg_id", "label", "inline(features)")
         weighted = terms.join(model.select("feature", "weight"), "feature", "left")
         margin = "coalesce(sum(weight * value) OVER (PARTITION BY msg_id), 0)"
         gradients = weighted.selectExpr("feature", f"({logistic(margin)} - label) * value AS g", "1L AS impressions")

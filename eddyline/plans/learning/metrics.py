@@ -82,20 +82,24 @@ class ScoreEvaluator(StreamJob):
 
     report_length: timedelta = 10 * SECOND
 
-    def evaluate(self, batch: MicroBatch, scored: DataFrame) -> None:
-        """Take in rows of ``arrived_at``, ``click`` and ``score``, and upsert the metrics of their windows."""
-        level = F.floor(F.col("score") * _SCORE_LEVELS).alias("level")
-        counts = scored.groupBy(pane_number("arrived_at", self.report_length).alias("window"), level).agg(
+    def count_labels(self, impressions: DataFrame, by: str) -> DataFrame:
+        """The ``positives`` and ``negatives`` among labelled impressions, per ``window`` and value of a column."""
+        return impressions.groupBy(pane_number("arrived_at", self.report_length).alias("window"), by).agg(
             F.expr("count_if(click = '1') AS positives"), F.expr("count_if(click = '0') AS negatives")
         )
-        new = batch.store(self.cells, counts)
+
+    def evaluate(self, batch: MicroBatch, counts: DataFrame) -> None:
+        """Take in counts of labels that each have a ``score``, and upsert the metrics of their windows."""
+        new = batch.store(self.cells, self._add_up(counts.withColumn("level", F.floor(F.col("score") * _SCORE_LEVELS))))
         first = new.agg(F.min("window")).first()[0]
         if first is None:
             return
         # The windows before this batch are final, and only matter as one histogram.
         earlier = batch.previous(self.cells).withColumn("window", F.greatest("window", F.lit(first - 1)))
-        totals = (F.sum(name).alias(name) for name in self.cells.values)
-        merged = new.union(earlier).groupBy(*self.cells.keys).agg(*totals)
-        changed = binary_metrics(batch.keep(merged), batch.keep).where(F.col("window") >= first)
+        cells = batch.keep(self._add_up(new.union(earlier))) if self.cells.parts(batch.version) else new
+        changed = binary_metrics(cells, batch.keep).where(F.col("window") >= first)
         window_end = F.timestamp_micros((F.col("window") + 1) * micros(self.report_length))
         batch.write(self.metrics, changed.withColumn("window_end", window_end))
+
+    def _add_up(self, cells: DataFrame) -> DataFrame:
+        return cells.groupBy(*self.cells.keys).agg(*(F.sum(name).alias(name) for name in self.cells.values))

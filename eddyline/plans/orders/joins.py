@@ -8,17 +8,24 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.functions.time import SECOND, interval
+from eddyline.functions.time import SECOND, interval, micros
 from eddyline.job import Output
 from eddyline.operators.joins import interval_join
-from eddyline.sources.inputs import ORDER_EVENTS
+from eddyline.operators.routing import replicate
+from eddyline.sources.inputs import ARRIVAL, ENVELOPE, ORDER_EVENTS
 from eddyline.sources.tables import AppendTable
-from eddyline.streaming.job import StatefulQueryJob
+from eddyline.streaming.history import HistoryJob
+from eddyline.streaming.job import MicroBatch, State, StatefulQueryJob
 
 
 @dataclass(kw_only=True)
 class WindowJoin(StatefulQueryJob):
-    """Pair the orders and payments of a user that arrive in the same tumbling window."""
+    """Pair the orders and payments of a user that arrive in the same tumbling window.
+
+    The window is part of the join key, which spreads a busy user over all tasks. If a single window of a user
+    can be too much for one, ``salts`` deals its orders out to that many, at the price of as many copies of
+    each payment. It cannot be changed for an existing checkpoint.
+    """
 
     reads = ORDER_EVENTS
     results = Output(
@@ -28,6 +35,7 @@ class WindowJoin(StatefulQueryJob):
     )
 
     size: timedelta = 2 * SECOND
+    salts: int = 1
 
     def stream(self) -> DataFrame:
         events = self.source_stream().withWatermark("arrived_at", "0 seconds")
@@ -40,34 +48,46 @@ class WindowJoin(StatefulQueryJob):
             )
             for behave in ("order", "pay")
         )
-        return orders.join(payments, ["user_id", "window"]).withColumn("window_start", F.col("window.start"))
+        dealt = orders.withColumn("consumer", F.pmod(F.hash("order_msg_id"), F.lit(self.salts)))
+        pairs = dealt.join(replicate(payments, self.salts), ["user_id", "window", "consumer"])
+        return pairs.withColumn("window_start", F.col("window.start"))
 
 
 @dataclass(kw_only=True)
-class IntervalJoin(StatefulQueryJob):
+class IntervalJoin(HistoryJob):
     """Pair each order with the payments of its ``order_id`` that follow ``within`` a span of event time.
 
-    With ``max_delay``, rows that far behind are forgotten and later ones dropped.
+    No event is too late, so there is no watermark that could bound a state store. Each batch is joined with
+    the stored events around its times instead, and a pair is written when its second event arrives.
     """
 
     reads = ORDER_EVENTS
-    results = Output(
+    pairs = Output(
         AppendTable, "order_msg_id bigint, pay_msg_id bigint, order_id bigint, ordered_at timestamp, paid_at timestamp"
     )
+    history = State(AppendTable, f"{ENVELOPE}, order_id bigint, behave string, instant bigint")
 
     within: timedelta = 10 * SECOND
-    max_delay: timedelta | None = None
 
     def stream(self) -> DataFrame:
-        events = self.source_stream().dropna(subset=["order_id", "rowtime"])
+        events = self.source_stream().where("behave IN ('order', 'pay')")
+        return events.selectExpr(*ARRIVAL, "order_id", "behave", "unix_micros(rowtime) AS instant").dropna()
 
-        def side(behave: str, time: str) -> DataFrame:
-            rows = events.where(F.col("behave") == behave)
-            named = rows.selectExpr("order_id", f"msg_id AS {behave}_msg_id", f"rowtime AS {time}")
-            return self.bounded(named, time, self.max_delay)
+    def process(self, batch: MicroBatch) -> None:
+        new, reach = self.remember(batch, batch.rows), micros(self.within)
+        earlier = self.recall(batch, new, "instant", below=reach, above=reach)
+        events = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+        orders, payments = (
+            events.where(F.col("behave") == behave)
+            .select("order_id", "msg_id", F.timestamp_micros("instant"), "is_new")
+            .toDF("order_id", f"{behave}_msg_id", time, f"{behave}_is_new")
+            for behave, time in (("order", "ordered_at"), ("pay", "paid_at"))
+        )
+        pairs = interval_join(orders, payments, ["order_id"], "ordered_at", "paid_at", self.within)
+        batch.write(self.pairs, pairs.where("order_is_new OR pay_is_new"))
 
-        orders, payments = side("order", "ordered_at"), side("pay", "paid_at")
-        return interval_join(orders, payments, ["order_id"], "ordered_at", "paid_at", self.within)
+    def result(self) -> DataFrame:
+        return self.pairs.read()
 
 
 def order_payment_window_join(spark: SparkSession, data_dir: str) -> DataFrame:

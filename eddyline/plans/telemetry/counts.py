@@ -43,7 +43,10 @@ class TumblingCounts(StatefulQueryJob):
     max_delay: timedelta | None = None
 
     def stream(self) -> DataFrame:
-        self.bounded(self.source_stream(), "event_time", self.max_delay).createOrReplaceTempView(self.view)
+        events = self.source_stream()
+        if self.max_delay is not None:
+            events = events.withWatermark("event_time", interval(self.max_delay))
+        events.createOrReplaceTempView(self.view)
         return self.spark.sql(
             f"""
             SELECT event_key, window.start AS window_start, window.end AS window_end,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import json
 import math
 import struct
@@ -22,13 +23,14 @@ from eddyline.plans.fraud.screening import PaymentScreening
 from eddyline.plans.fraud.transactions import JsonTransactionIngest
 from eddyline.plans.learning.flowers import FLOWER_FEED, FlowerTableCopy
 from eddyline.plans.orders.documents import OrderExport
+from eddyline.plans.orders.joins import WindowJoin
 from eddyline.plans.orders.matching import PaymentMatcher
 from eddyline.plans.shop.rankings import TrendingProducts
 from eddyline.plans.shop.ratings import RatingFileLoad
 from eddyline.plans.shop.recommendations import OnlineRecommender
 from eddyline.plans.shop.similarity import ItemSimilarity
 from eddyline.plans.telemetry.cars import CarTopSpeeds
-from eddyline.plans.telemetry.counts import TrailingCounts
+from eddyline.plans.telemetry.counts import TrailingCounts, TumblingCounts
 from eddyline.plans.telemetry.lateness import LateEventRouter, LatenessUpdates
 from eddyline.plans.telemetry.machines import EVENT_TYPES, ProtocolMonitor
 from eddyline.plans.telemetry.payloads import EventRouter
@@ -180,6 +182,20 @@ def test_contiguity_decides_which_payments_match(scenario, contiguity, payments)
     assert_same_rows(job.result().select("pay_msg_id"), zip(payments))
 
 
+def test_a_salted_window_join_gives_each_pair_once(scenario):
+    events = [(n, at(1), 1, 9, "order" if n < 6 else "pay", "", 1, None) for n in range(8)]
+    job = scenario(WindowJoin, salts=3).deliver(events)
+    assert_same_rows(job.result().select("order_msg_id", "pay_msg_id"), itertools.product(range(6), (6, 7)))
+
+
+def test_a_maximum_delay_drops_events_of_forgotten_windows(scenario):
+    counts = scenario(TumblingCounts, max_delay=20 * SECOND)
+    counts.deliver(sender_events(1, 100))
+    counts.deliver(sender_events(101, since=2))
+    job = counts.deliver(sender_events(2, 95, since=3))
+    assert_same_rows(job.result().select("window_start", "event_count"), [(at(0), 1), (at(90), 1), (at(100), 2)])
+
+
 def test_a_payment_may_have_to_name_its_order(scenario):
     events = arriving((1, order_id, behave, "", 1, None) for order_id, behave in [(9, "order"), (8, "pay"), (9, "pay")])
     job = scenario(PaymentMatcher, contiguity="first", same_order=True).deliver(events)

@@ -72,6 +72,11 @@ def test_slices_are_found_among_as_many_cuts_as_a_large_cluster_has(spark):
     assert located.where("slice != id div 3 + 1").isEmpty()
 
 
+def test_a_wide_cluster_does_not_shred_a_modest_input(skewed, sliced, monkeypatch):
+    monkeypatch.setattr("eddyline.operators.slicing.shuffle_width", lambda _: 20_000)
+    assert ROWS < len(Slicing.sample(skewed, []).cuts) ** 2 <= 4 * ROWS
+
+
 def test_lookup_in_an_aggregate_splits_the_hot_key(spark, skewed):
     with without_small_table_shortcuts(spark):
         joined = joins.lookup_join(skewed, skewed.groupBy("key").count(), ["key"])
