@@ -26,12 +26,17 @@ from eddyline.sources.inputs import ARRIVAL
 SLICE = "_slice"
 TASK = "_task"
 
+# The work is spread over the session's shuffle width, as far as that keeps tasks within these sizes.
 MIN_TASK_ROWS_SETTING = "spark.eddyline.minTaskRows"
 _MIN_TASK_ROWS = 2_000
 _MAX_TASK_ROWS = 4_000_000
 _MAX_TASKS = 20_000
+
+# Several slices per task even out the errors of a small sample.
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
+
+# A key is hot if this many evenly spaced cuts through all rows fall within it.
 _CUTS_OF_A_HOT_KEY = 3
 _TASKS_WORTH_A_COSTLY_CUT = 25
 

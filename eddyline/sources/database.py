@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -61,6 +62,8 @@ def default_database_url(spark: SparkSession) -> str:
         return url
     if not is_local(spark):
         raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that every executor can reach")
-    folder = scratch_dir(spark, "database").removeprefix("file:")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
-    return f"jdbc:derby:{folder};create=true"
+    # Left to itself, Derby would write a log into the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    folder = urlsplit(scratch_dir(spark, "database"))
+    storage = "directory" if folder.scheme in ("", "file") else "memory"
+    return f"jdbc:derby:{storage}:{folder.path};create=true"

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import itertools
+import subprocess
+import sys
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from eddyline.kernels.automaton import row_states
 from eddyline.kernels.ranges import aggregate_ranges, nth_smallest
-from eddyline.kernels.runs import Runs, find_runs, whole_runs
+from eddyline.kernels.runs import Runs, apply_to_runs, find_runs, whole_runs
 from eddyline.kernels.triggers import CountTrigger, DeltaTrigger, Trigger, flag_firings, link_slices, summarise_slices
 
 thorough = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -127,6 +131,17 @@ def test_composed_moves_give_the_states_of_a_plain_walk(symbols, flags):
     assert found["state"].tolist() == met
 
 
+def test_kernels_travel_to_a_process_that_lacks_the_package():
+    step = partial(apply_to_runs, kernel=partial(flag_firings, trigger=COUNTING), run=[], passed=[])
+    batches = table_of([(0, -5, 2, None, None)] * 2, *COUNTING.columns).to_batches()
+    program = (
+        "import pickle, sys; sys.modules['eddyline'] = None; step, batches = pickle.load(sys.stdin.buffer); "
+        "print(next(step(batches))['fired'].to_pylist())"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", program], input=cloudpickle.dumps((step, batches)))
+    assert printed.strip() == b"[False, True]"
+
+
 @thorough
 @given(st.lists(st.integers(0, 8), max_size=40), st.integers(1, 7))
 def test_regrouped_batches_never_split_a_run(numbers, batch_size):
