@@ -26,6 +26,18 @@ from eddyline.streaming.job import State, StreamJob
 
 _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 _EVERY_HELP = "keep running and trigger this often, like 10s; without it the command ends when it has caught up"
+_SHARED_OPTION_HELP = {
+    "source": "a path, kafka://servers/topic for a stream, or jdbc:...#table for a batch",
+    "source_format": "Spark's name for the format of the source's files, or text for plain lines",
+    "source_options": "options for Spark's reader, like header=true",
+    "output": "the folder for the job's tables",
+    "checkpoint": "the folder for the job's progress and state; use it again to resume",
+    "files_per_batch": "the most source files in one micro-batch, if they landed in arrival order",
+    "control": "a path or a topic with the control messages",
+    "feed": "the feed to take from a table of raw lines; for a topic, its name",
+    "strict": "stop at a malformed line instead of setting it aside",
+    "retention": "how long to keep past rows, like 35d; without it they are kept for good",
+}
 
 
 def duration(text: str) -> timedelta:
@@ -81,9 +93,14 @@ def _add_job_options(command: argparse.ArgumentParser, job: type[Job]) -> None:
         hint = hints[field.name]
         if typing.get_origin(hint) in (types.UnionType, typing.Union):
             hint = typing.get_args(hint)[0]
-        has_default = field.default is not dataclasses.MISSING
-        presence = {"default": field.default, "help": "default: %(default)s"} if has_default else {"required": True}
-        command.add_argument(f"--{field.name.replace('_', '-')}", **presence, **_OPTION_KINDS.get(hint, _PYTHON_OBJECT))
+        default = "" if field.default in (None, dataclasses.MISSING) else "(default: %(default)s)"
+        command.add_argument(
+            f"--{field.name.replace('_', '-')}",
+            default=field.default,
+            required=field.default is dataclasses.MISSING,
+            help=f"{_SHARED_OPTION_HELP.get(field.name, '')} {default}".strip(),
+            **_OPTION_KINDS.get(hint, _PYTHON_OBJECT),
+        )
     if issubclass(job, StreamJob):
         command.add_argument("--every", type=duration, help=_EVERY_HELP)
     command.set_defaults(run=partial(_run_job, job))

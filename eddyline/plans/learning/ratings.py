@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.sampling import drawn
 from eddyline.job import BatchJob, Output, Work
-from eddyline.operators.scan import row_count, scan
+from eddyline.operators.joins import lookup_join
+from eddyline.operators.scan import scan, total
 from eddyline.session import Keep, checkpoint_root, shuffle_width
 from eddyline.sources.inputs import RATINGS
 from eddyline.sources.tables import SnapshotTable
@@ -18,10 +19,28 @@ from eddyline.sources.tables import SnapshotTable
 TRAINING_SHARE = 0.8
 
 
-def index_of(rows: DataFrame, column: str, index: str, keep: Keep) -> DataFrame:
-    """Number the distinct 64-bit ids of a column, because MLlib's factorisation takes 32-bit ids."""
-    numbered = scan(keep(rows.select(column).distinct()), [], [column], number=row_count())
-    return numbered.selectExpr(column, f"int(number) AS {index}")
+class MatrixSide:
+    """The users or the products of the training ratings, under the 32-bit ids that MLlib takes.
+
+    MLlib solves each id in one task. A user or product with more than ``max_ratings`` therefore gets several
+    ids, which share its ratings at random, and its factors are the mean of theirs.
+    """
+
+    def __init__(self, training: DataFrame, column: str, max_ratings: int, keep: Keep):
+        self._column = column
+        sizes = keep(training.groupBy(column).agg(F.ceil(F.count("*") / max_ratings).alias("id_count")))
+        self._ids = keep(scan(sizes, [], [column], last_id=total("id_count")))
+
+    def with_id(self, training: DataFrame, name: str) -> DataFrame:
+        """Add the id under which each training rating is fitted."""
+        chosen = f"int(last_id - pmod(hash(msg_id), id_count)) AS {name}"
+        return training.join(self._ids, self._column).selectExpr(*training.columns, chosen)
+
+    def with_factors(self, ratings: DataFrame, fitted: DataFrame, rank: int, name: str) -> DataFrame:
+        """Add the ``fitted`` factors as an array, which is null for a user or product without training ratings."""
+        ids = self._ids.selectExpr(self._column, "explode(sequence(last_id - id_count + 1, last_id)) AS id")
+        means = F.array(*(F.avg(F.col("features")[n]) for n in range(rank))).alias(name)
+        return lookup_join(ratings, ids.join(fitted, "id").groupBy(self._column).agg(means), [self._column], "left")
 
 
 @dataclass(kw_only=True)
@@ -41,30 +60,29 @@ class RatingPrediction(BatchJob):
     rank: int = 10
     iterations: int = 10
     regularisation: float = 0.1
+    max_ratings_per_id: int = 100_000
     seed: int = 0
 
     def process(self, work: Work) -> None:
         checkpoint_root(self.spark)
         ratings = self.read_source().select("msg_id", "user_id", "product_id", "score").dropna()
         ratings = ratings.withColumn("held_out", ~drawn("msg_id", self.training_share, self.seed))
-        products = work.meanwhile(index_of, ratings, "product_id", "item", work.keep)
-        users = index_of(ratings, "user_id", "user", work.keep)
-        indexed = work.keep(ratings.join(users, "user_id").join(products.result(), "product_id"))
-        work.write(self.predictions, self._predict(indexed.where("NOT held_out"), indexed))
+        work.write(self.predictions, self._predict(work, ratings.where("NOT held_out"), ratings))
 
-    def _predict(self, training: DataFrame, ratings: DataFrame) -> DataFrame:
+    def _predict(self, work: Work, training: DataFrame, ratings: DataFrame) -> DataFrame:
         if training.isEmpty():
             return ratings.withColumn("prediction", F.lit(None))
+        numbering = work.meanwhile(MatrixSide, training, "product_id", self.max_ratings_per_id, work.keep)
+        users, products = MatrixSide(training, "user_id", self.max_ratings_per_id, work.keep), numbering.result()
         learner = ALS(
-            userCol="user",
-            itemCol="item",
-            ratingCol="score",
-            rank=self.rank,
-            maxIter=self.iterations,
-            regParam=self.regularisation,
-            seed=self.seed,
-        ).setNumBlocks(shuffle_width(self.spark))
-        return learner.fit(training).transform(ratings).withColumn("prediction", F.nanvl("prediction", F.lit(None)))
+            ratingCol="score", rank=self.rank, maxIter=self.iterations, regParam=self.regularisation, seed=self.seed
+        )
+        numbered = products.with_id(users.with_id(training, "user"), "item")
+        model = learner.setNumBlocks(shuffle_width(self.spark)).fit(numbered)
+
+        with_tastes = users.with_factors(ratings, model.userFactors, self.rank, "taste")
+        with_traits = products.with_factors(with_tastes, model.itemFactors, self.rank, "trait")
+        return with_traits.withColumn("prediction", sum(F.expr(f"taste[{n}] * trait[{n}]") for n in range(self.rank)))
 
     def result(self) -> DataFrame:
         return self.predictions.read()

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from eddyline.functions.time import DAY, HOUR, MILLISECOND, SECOND, SlidingWindows, interval, shift, window_start
 from eddyline.job import Output
 from eddyline.operators.routing import replicate
-from eddyline.operators.sessions import combine_stretches, merge_panes, session_panes
+from eddyline.operators.sessions import merge_panes
 from eddyline.operators.windows import sliding_sums
 from eddyline.sources.inputs import ORDER_EVENTS
 from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable
 from eddyline.streaming.count_windows import recent_events, sum_count_windows
 from eddyline.streaming.job import MicroBatch, StatefulQueryJob, StreamJob
+from eddyline.streaming.sessions import add_to_panes, pane_table
 
 
 @dataclass(kw_only=True)
@@ -105,18 +106,10 @@ class HoppingProductAmounts(StreamJob):
 
 @dataclass(kw_only=True)
 class OrderSessions(StreamJob):
-    """Keep each user's ordered amount per shopping session.
-
-    The job upserts panes as long as the gap. Sessions are formed from them when read, so a late order may
-    still merge two sessions.
-    """
+    """Keep each user's ordered amount per shopping session. A late order may still merge two sessions."""
 
     reads = ORDER_EVENTS
-    panes = Output(
-        KeyedTable,
-        "user_id bigint, pane bigint, first_time timestamp, last_time timestamp, total bigint",
-        keys=["user_id", "pane"],
-    )
+    panes = pane_table("user_id")
 
     gap: timedelta = 12 * HOUR
 
@@ -125,8 +118,7 @@ class OrderSessions(StreamJob):
         return orders.dropna(subset=["user_id", "rowtime"])
 
     def process(self, batch: MicroBatch) -> None:
-        new = session_panes(batch.rows, ["user_id"], "rowtime", "amount", self.gap)
-        batch.write(self.panes, combine_stretches(new.union(batch.previous(self.panes, among=new)), self.panes.keys))
+        add_to_panes(batch, self.panes, "rowtime", "amount", self.gap)
 
     def result(self) -> DataFrame:
         return merge_panes(self.panes.read(), ["user_id"], self.gap).select(

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.time import MILLISECOND, SECOND, SlidingWindows, interval, last_millisecond, micros, shift
 from eddyline.job import Output
-from eddyline.operators.sessions import sessions
+from eddyline.operators.sessions import merge_panes, sessions
 from eddyline.operators.windows import sliding_sums, trailing_sums
 from eddyline.sources.inputs import ARRIVAL, ENVELOPE, SEQUENCED_EVENTS
 from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable
 from eddyline.streaming.history import HistoryJob
 from eddyline.streaming.job import MicroBatch, State, StatefulQueryJob, StreamJob
+from eddyline.streaming.sessions import add_to_panes, pane_table
 
 # A sender whose clock was never set reports a time within the first second of 1970.
 CLOCK_IS_SET = "event_time > TIMESTAMP '1970-01-01 00:00:01Z'"
 
 CLOCK_COLUMNS = {"event": "event_time", "processing": "arrived_at"}
+BURST_GAP = 3 * MILLISECOND
 
 
 @dataclass(kw_only=True)
@@ -141,10 +143,8 @@ class TrailingCounts(HistoryJob):
         return self.counts.read()
 
 
-def bursts(events: DataFrame, gap: timedelta = 3 * MILLISECOND) -> DataFrame:
-    """Each sender's sessions of events that are at most ``gap`` apart. A session ends one gap after its last."""
-    timed = events.dropna(subset=["event_key", "event_time"])
-    return sessions(timed, ["event_key"], "event_time", "1", gap).select(
+def _as_bursts(found: DataFrame, gap: timedelta) -> DataFrame:
+    return found.select(
         "event_key",
         F.col("first_time").alias("session_start"),
         shift("last_time", gap).alias("session_end"),
@@ -152,6 +152,31 @@ def bursts(events: DataFrame, gap: timedelta = 3 * MILLISECOND) -> DataFrame:
     )
 
 
+def bursts(events: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
+    """Each sender's sessions of events that are at most ``gap`` apart. A session ends one gap after its last."""
+    timed = events.dropna(subset=["event_key", "event_time"])
+    return _as_bursts(sessions(timed, ["event_key"], "event_time", "1", gap), gap)
+
+
+@dataclass(kw_only=True)
+class SenderBursts(StreamJob):
+    """Keep each sender's bursts, the sessions of events at most ``gap`` apart, up to date on the stream."""
+
+    reads = SEQUENCED_EVENTS
+    panes = pane_table("event_key")
+
+    gap: timedelta = BURST_GAP
+
+    def stream(self) -> DataFrame:
+        return self.source_stream().select("event_key", "event_time").dropna()
+
+    def process(self, batch: MicroBatch) -> None:
+        add_to_panes(batch, self.panes, "event_time", "1", self.gap)
+
+    def result(self) -> DataFrame:
+        return _as_bursts(merge_panes(self.panes.read(), ["event_key"], self.gap), self.gap)
+
+
 def tumbling_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's events per 10 seconds of event time.
 

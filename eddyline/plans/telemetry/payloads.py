@@ -55,7 +55,8 @@ class PayloadCollector(StreamJob):
 
     def pages(self, page_length: int = 100) -> DataFrame:
         """Each sender's payloads, oldest first, in pages. Unlike ``result``, this works for any sender."""
-        return list_pages(self.entries.read(), ["event_key"], "payload", page_length)
+        pages = list_pages(self.entries.read(), ["event_key"], "payload", page_length)
+        return pages.withColumnRenamed("items", "payloads")
 
 
 @dataclass(kw_only=True)
@@ -93,6 +94,14 @@ def keyed_payload_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return PayloadCollector.over(spark, data_dir).run().result()
 
 
+def keyed_payload_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's payloads in arrival order, in pages of a hundred.
+
+    This is the form to read for a sender whose history is too long for one row.
+    """
+    return PayloadCollector.over(spark, data_dir).run().pages()
+
+
 def parity_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events with even and with odd sequence numbers, as found in their two outputs.
 

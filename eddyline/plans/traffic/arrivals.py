@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.time import HOUR, MILLISECOND, SECOND, shift, window_start
+from eddyline.job import Output
+from eddyline.operators.joins import lookup_join
 from eddyline.operators.scan import row_count, scan, with_watermark
 from eddyline.operators.slicing import Slicing
-from eddyline.sources.inputs import USER_BEHAVIOR
+from eddyline.sources.inputs import ARRIVAL, USER_BEHAVIOR
+from eddyline.sources.tables import AppendTable, CounterTable
+from eddyline.streaming.job import MicroBatch, State, StreamJob
 from eddyline.streaming.watermark import reached
 
 CANDIDATE_DELAYS_SECONDS = (0, 1, 5, 30, 60, 300, 3600)
@@ -57,6 +62,33 @@ def number_events(behavior: DataFrame) -> DataFrame:
     return scan(per_user, [], slicing=Slicing.sample(events, []), stream_count=row_count()).drop("arrived_at")
 
 
+@dataclass(kw_only=True)
+class EventNumbering(StreamJob):
+    """Number the events of the stream, per user and overall, continuing where the earlier batches ended."""
+
+    reads = USER_BEHAVIOR
+    numbered = Output(AppendTable, "msg_id bigint, user_id bigint, user_count bigint, stream_count bigint")
+    delivered = State(CounterTable, "user_key struct<user_id: bigint>, events bigint", keys=["user_key"])
+
+    def stream(self) -> DataFrame:
+        return self.source_stream().select(*ARRIVAL, "user_id")
+
+    def process(self, batch: MicroBatch) -> None:
+        # Inside a struct, a null id joins like any other.
+        user_key = F.struct("user_id").alias("user_key")
+        batch.write(self.delivered, batch.rows.groupBy(user_key).agg(F.count("*").alias("events")))
+        before = batch.previous(self.delivered)
+        continued = {
+            "user_count": F.col("user_count") + F.zeroifnull("events"),
+            "stream_count": F.col("stream_count") + (before.agg(F.sum("events")).first()[0] or 0),
+        }
+        numbered = lookup_join(number_events(batch.rows).select("*", user_key), before, ["user_key"], "left")
+        batch.write(self.numbered, numbered.withColumns(continued))
+
+    def result(self) -> DataFrame:
+        return self.numbered.read()
+
+
 def delay_quantiles(behavior: DataFrame) -> DataFrame:
     """Estimated quantiles and the exact maximum of the arrival delay, per hour of arrival."""
     delay = F.unix_millis("arrived_at") - F.unix_millis("ts")

@@ -15,8 +15,8 @@ from eddyline.operators.joins import as_of_join
 from eddyline.operators.ranking import last_arrivals
 from eddyline.operators.windows import dynamic_windows
 from eddyline.sources.inputs import ENVELOPE, RATINGS, USER_BEHAVIOR
-from eddyline.sources.tables import AppendTable, KeyedTable, SnapshotTable
-from eddyline.streaming.job import MicroBatch, State, StatefulQueryJob
+from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable, SnapshotTable
+from eddyline.streaming.job import MicroBatch, State, StatefulQueryJob, StreamJob
 from eddyline.streaming.watermark import ClockedJob, reached
 
 # The window size and slide, in minutes, that each behaviour asks for. 0 means the default.
@@ -93,6 +93,32 @@ def category_activity(
     )
 
 
+@dataclass(kw_only=True)
+class CategoryActivity(StreamJob):
+    """Keep the events per category in the windows that each event's behaviour asks for, up to date on the stream."""
+
+    reads = USER_BEHAVIOR
+    counts = Output(
+        CounterTable,
+        "category_id bigint, window_start timestamp, window_end timestamp, event_count bigint",
+        keys=["category_id", "window_start", "window_end"],
+    )
+
+    default_size: timedelta = DEFAULT_WINDOWS.size
+    default_slide: timedelta = DEFAULT_WINDOWS.slide
+    offset: timedelta = timedelta(0)
+
+    def stream(self) -> DataFrame:
+        return self.source_stream().select("category_id", "behavior", "ts")
+
+    def process(self, batch: MicroBatch) -> None:
+        default = SlidingWindows(self.default_size, self.default_slide)
+        batch.write(self.counts, category_activity(batch.rows, default=default, offset=self.offset))
+
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
+
 def live_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event count of every item, as an outside reader finds it.
 

@@ -7,6 +7,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CONNECTOR = "kafka"
 _PARTITIONS_PER_TOPIC = 2**16
 
 
@@ -34,12 +35,12 @@ class Topic:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's records, by default from its start. A checkpoint overrides the starting point."""
         defaults = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return spark.readStream.format("kafka").options(**{**defaults, **self.options}).load()
+        return spark.readStream.format(_CONNECTOR).options(**{**defaults, **self.options}).load()
 
     def publish(self, records: DataFrame) -> None:
         """Send rows of ``key`` and ``value``. A retry may send a record again under the same key."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        records.write.format("kafka").options(**options).save()
+        records.write.format(_CONNECTOR).mode("append").options(**options).save()
 
 
 def as_messages(records: DataFrame) -> DataFrame:

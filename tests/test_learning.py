@@ -18,7 +18,7 @@ from eddyline.functions.time import SECOND
 from eddyline.plans.learning.clicks import ClickModel, OnlineClickPrediction, click_logistic_regression
 from eddyline.plans.learning.flowers import FLOWER_FEED, FLOWER_LINES, MEASUREMENTS, kmeans_clusters
 from eddyline.plans.learning.income import IncomePrediction, gbdt_income_prediction
-from eddyline.plans.learning.ratings import als_rating_prediction
+from eddyline.plans.learning.ratings import RatingPrediction, als_rating_prediction
 from eddyline.sources.feeds import accepted, select_feed
 from eddyline.sources.inputs import AD_IMPRESSIONS, CENSUS_RECORDS, RATINGS, RAW_LINES
 from tests.restarts import interrupted_streams
@@ -41,13 +41,15 @@ def with_changes(table: pa.Table, msg_ids: Iterable[int], **values) -> pa.Table:
     return pa.Table.from_pylist(rows, table.schema)
 
 
-def test_rating_predictions_beat_the_mean(spark, sample_dir):
-    rows = to_pandas(als_rating_prediction(spark, sample_dir)).astype({"score": float})
+@pytest.mark.parametrize("options", [{}, {"max_ratings_per_id": 40}], ids=["plain", "hot products split"])
+def test_rating_predictions_beat_the_mean(spark, sample_dir, options):
+    rows = to_pandas(RatingPrediction.over(spark, sample_dir, **options).run().result()).astype({"score": float})
     training, held_out = rows[~rows.held_out], rows[rows.held_out].dropna()
 
     assert rows.held_out.mean() == pytest.approx(0.2, abs=0.03)
     is_known = rows.user_id.isin(training.user_id) & rows.product_id.isin(training.product_id)
     assert (np.isfinite(rows.prediction) == is_known).all()
+    assert rows.groupby(["user_id", "product_id"]).prediction.nunique().max() == 1
     assert ((held_out.score - held_out.prediction) ** 2).mean() < ((held_out.score - training.score.mean()) ** 2).mean()
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from eddyline.plans import catalog
 from eddyline.plans.statements import has_statement
+from eddyline.plans.telemetry.counts import SenderBursts
+from eddyline.plans.traffic.arrivals import EventNumbering
+from eddyline.plans.traffic.items import CategoryActivity
 from eddyline.sources.inputs import INPUTS
 from eddyline.sources.tables import MERGE_EVERY
 from tests.models import MODELS, expected_rows
@@ -64,6 +67,19 @@ def test_hostile_rows_with_restarts(on_hostile_rows, hostile_dir, name):
     assert_same_rows(on_hostile_rows[name].result(), expected_rows(database(hostile_dir), name))
 
 
+@pytest.mark.parametrize(
+    ("job", "query"),
+    [
+        (CategoryActivity, "dynamic_sliding_windows"),
+        (EventNumbering, "running_row_counts"),
+        (SenderBursts, "event_bursts"),
+    ],
+)
+def test_streaming_forms_of_batch_queries(spark, hostile_tables, hostile_dir, tmp_path, job, query):
+    with interrupted_streams(hostile_tables, hostile_dir, tmp_path):
+        assert_same_rows(job.over(spark, hostile_dir).run().result(), expected_rows(database(hostile_dir), query))
+
+
 @pytest.mark.parametrize("name", LONG_RUNNING)
 def test_enough_batches_for_state_to_be_merged(in_many_batches, hostile_dir, name):
     assert_same_rows(in_many_batches[name].result(), expected_rows(database(hostile_dir), name))

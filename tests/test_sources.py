@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
+from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
+from eddyline.plans.fraud.transactions import PaymentPublisher
 from eddyline.plans.shop.catalogue import ProductTags
 from eddyline.plans.words.events import WordRunningTotals
 from eddyline.plans.words.texts import WordCount
@@ -71,3 +76,41 @@ def test_addresses_of_topics_and_database_tables():
         Topic.parse("kafka://one:9092")
     with pytest.raises(ValueError, match="#table"):
         DatabaseTable.parse("jdbc:mysql://host/shop")
+
+
+def test_a_job_runs_from_topic_to_topic(spark, tmp_path, monkeypatch):
+    # A stand-in for the connector. It serves one made-up payment, and records what is published and where to.
+    published, arrival = tmp_path / "published.jsonl", at(0)
+
+    class Reader(SimpleDataSourceStreamReader):
+        def initialOffset(self) -> dict:
+            return {"next": 0}
+
+        def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+            return self.readBetweenOffsets(start, {"next": 1}), {"next": 1}
+
+        def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+            return iter([("in", 3, 0, arrival, b'{"transaction_id": 5}')][start["next"] : end["next"]])
+
+    class Connector(DataSource, DataSourceWriter):
+        def schema(self) -> str:
+            return "topic string, partition int, offset bigint, timestamp timestamp, value binary"
+
+        def simpleStreamReader(self, schema) -> Reader:
+            if (self.options["subscribe"], self.options["startingOffsets"]) != ("in", "earliest"):
+                raise ValueError(self.options)
+            return Reader()
+
+        def writer(self, schema, overwrite: bool) -> DataSourceWriter:
+            return self
+
+        def write(self, records: Iterator[Row]) -> WriterCommitMessage:
+            address = [self.options["kafka.bootstrap.servers"], self.options["topic"]]
+            with published.open("a") as file:
+                file.writelines(json.dumps([*address, *record]) for record in records)
+            return WriterCommitMessage()
+
+    spark.dataSource.register(Connector)
+    monkeypatch.setattr("eddyline.sources.topics._CONNECTOR", Connector.name())
+    PaymentPublisher.over(spark, str(tmp_path), source="kafka://one:9092/in", topic="kafka://two:9092/out").run()
+    assert json.loads(published.read_text()) == ["two:9092", "out", "3", '{"transactionId":5}']
