@@ -45,7 +45,7 @@ def register_views(
     """
     folder, views = Folder(spark, data_dir), {}
     for table in INPUTS:
-        if folder.find(f"{table.name}.parquet"):
+        if folder.has(f"{table.name}.parquet"):
             read = table.stream if streaming and table.is_stream else table.read
             views.update(_views_of(table, read(spark, table.path(data_dir))))
     for time, delay in (watermarks or {}).items():

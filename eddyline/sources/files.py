@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -16,17 +17,27 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
         """The location of an entry of this folder."""
         return f"{self.location}/{name}"
 
-    def find(self, pattern: str) -> list[str]:
-        """The full paths of the entries that match a glob pattern relative to this folder."""
-        found = self._files.globStatus(self._path(f"{_literal_glob(self.location)}/{pattern}"))
-        return [status.getPath().toString() for status in found or ()]
+    def names(self) -> list[str]:
+        """The names of the folder's entries."""
+        if not self.has("."):
+            return []
+        entries = self._files.listStatus(self._path(self.location))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # The paths are joined in the JVM, because fetching thousands of them one by one takes seconds.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
+
+    def has(self, name: str) -> bool:
+        """Whether there is an entry at a path relative to this folder."""
+        return self._files.exists(self._path(self.child(name)))
 
     def touch(self, name: str) -> None:
         """Create an empty file."""

@@ -23,7 +23,7 @@ from eddyline.sources.formats import PARQUET, FileFormat
 
 MERGE_EVERY = 8
 
-_FINISHED_PART = re.compile(r"/(v(\d+)-(\d+)-[0-9a-f]+)/_SUCCESS\Z")
+_PART_NAME = re.compile(r"v(\d+)-(\d+)-[0-9a-f]+")
 
 
 class Part(NamedTuple):
@@ -79,28 +79,37 @@ class AppendTable:
 
     def written(self, version: int) -> DataFrame:
         """The rows that a recent ``write`` applied."""
-        return self._load(self._finished(f"v{version}-{version}-*")[:1])
+        return self._load([self._find(version, version)])
 
     def parts(self, before: int | None = None) -> list[Part]:
         """The parts that make up the content now or before the given version, oldest first."""
         chosen: list[Part] = []
-        for part in sorted(self._finished(), key=lambda part: (-part.last, part.first)):
-            if before is None or part.last < before:
+        for part in self._newest_first():
+            if (before is None or part.last < before) and self._is_finished(part):
                 chosen.append(part)
                 before = part.first
         return chosen[::-1]
 
-    def has(self, version: int) -> bool:
-        """Whether a recent version has been written."""
-        return bool(self._finished(f"v*-{version}-*"))
-
     def next_version(self) -> int:
         """The lowest version above all that have been written."""
-        return max((part.last + 1 for part in self._finished()), default=0)
+        return next((part.last + 1 for part in self._newest_first() if self._is_finished(part)), 0)
+
+    def has(self, version: int) -> bool:
+        """Whether the writes have reached the given version."""
+        return version < self.next_version()
+
+    def _newest_first(self) -> list[Part]:
+        """All parts, finished or not. Among those that end at one version, the longest comes first."""
+        matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
+        parts = (Part(int(match[1]), int(match[2]), match[0]) for match in matches)
+        return sorted(parts, key=lambda part: (-part.last, part))
+
+    def _is_finished(self, part: Part) -> bool:
+        return self.folder.has(f"{part.name}/_SUCCESS")
 
-    def _finished(self, pattern: str = "*") -> list[Part]:
-        matches = (_FINISHED_PART.search(path) for path in self.folder.find(f"{pattern}/_SUCCESS"))
-        return sorted(Part(int(match[2]), int(match[3]), match[1]) for match in matches if match)
+    def _find(self, first: int, last: int) -> Part | None:
+        attempts = (part for part in self._newest_first() if (part.first, part.last) == (first, last))
+        return next(filter(self._is_finished, attempts), None)
 
     @cached_property
     def _empty(self) -> DataFrame:
@@ -120,7 +129,7 @@ class AppendTable:
         return reduce(DataFrame.unionByName, map(reader.load, locations)).select(*self.schema.names)
 
     def _add_part(self, rows: DataFrame, first: int, last: int) -> None:
-        if self._finished(f"v{first}-{last}-*"):
+        if self._find(first, last):
             return
         part = Part(first, last, f"v{first}-{last}-{uuid.uuid4().hex[:12]}")
         typed = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))

@@ -146,8 +146,8 @@ class StreamJob(Job):
     def _first_version(self) -> int:
         """The table version of batch 0, which a new checkpoint places after all that the tables hold."""
         checkpoint = Folder(self.spark, self.checkpoint)
-        if markers := checkpoint.find(f"{_FIRST_VERSION}*"):
-            return int(markers[0].rpartition(_FIRST_VERSION)[2])
+        if markers := [name for name in checkpoint.names() if name.startswith(_FIRST_VERSION)]:
+            return int(markers[0].removeprefix(_FIRST_VERSION))
         tables = [getattr(self, name) for name in self.tables()]
         version = max((table.next_version() for table in tables), default=0)
         if version and self.replaces_earlier_output:

@@ -61,6 +61,16 @@ def test_many_writes_leave_few_parts(spark, tmp_path):
     assert len(subfolders(tmp_path)) <= 12
 
 
+def test_the_newest_finished_snapshot_is_found_among_thousands(spark, tmp_path):
+    for version in range(3_000):
+        (tmp_path / f"v0-{version}-abc").mkdir()
+        if version < 2_999:
+            (tmp_path / f"v0-{version}-abc" / "_SUCCESS").touch()
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
+    assert [part.last for part in table.parts() + table.parts(before=1_000)] == [2_998, 999]
+    assert table.next_version() == 2_999
+
+
 def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path):
     rows = spark.sql("SELECT 'a' AS key, 1 AS value")
     (tmp_path / "notes").mkdir()
