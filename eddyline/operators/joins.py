@@ -26,6 +26,15 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The ``rows``, one per key, whose key is not in ``seen``.
+
+    An anti-join cannot broadcast its left side, so it would shuffle all that was ever seen for a handful of new
+    rows. Here ``seen`` is first cut down to the keys in question, for which Spark can broadcast them.
+    """
+    return rows.join(seen.join(rows.select(key), key, "left_semi"), key, "left_anti")
+
+
 def interval_join(
     earlier: DataFrame, later: DataFrame, keys: Sequence[str], start: str, end: str, within: timedelta
 ) -> DataFrame:

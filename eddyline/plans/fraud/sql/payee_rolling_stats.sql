@@ -6,7 +6,8 @@ WITH counted AS MATERIALIZED {{counted_payments}}, figures AS (
     WHERE seen.turn <= own.turn AND CAST(own.event_time AS HUGEINT) - seen.event_time BETWEEN 0 AND 86400000
     GROUP BY ALL
 ), rounded AS (
-    SELECT *, sign(amount_sum) * ((CAST(abs(amount_sum) * 200 AS HUGEINT) + window_count) // (2 * window_count)) AS cents
+    SELECT *,
+           sign(amount_sum) * ((CAST(abs(amount_sum) * 200 AS HUGEINT) + window_count) // (2 * window_count)) AS cents
     FROM figures
 )
 SELECT transaction_id, payee_id, window_count, amount_sum,

@@ -23,6 +23,8 @@ FLOWER_LINES = DelimitedFormat({**dict.fromkeys(MEASUREMENTS, number), "category
 
 _FLOWERS = "sepal_length double, sepal_width double, petal_length double, petal_width double, category string"
 _PREVIEW_ROWS = 10
+# A point this far out has no finite distances. It gets a cluster, but must not move the centres.
+_SQUARE_OVERFLOWS = 1e150
 
 _log = logging.getLogger(__name__)
 
@@ -66,7 +68,7 @@ class FlowerClusters(FileJob):
 
     def process(self, work: Work) -> None:
         flowers = self.well_formed(work, FLOWER_LINES.decode)
-        centres = self._fit_centres(flowers)
+        centres = self._fit_centres(flowers.where(F.greatest(*map(F.abs, MEASUREMENTS)) < _SQUARE_OVERFLOWS))
         measured = flowers.withColumn("distances", F.array(*map(_distance, centres)))
         nearest = "array_position(distances, array_min(distances)) - 1 AS cluster_id"
         work.write(self.assignments, measured.selectExpr("*", nearest))

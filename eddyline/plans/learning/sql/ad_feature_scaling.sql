@@ -10,5 +10,6 @@ WITH cells AS (
     LEFT JOIN fitted USING (measure)
     GROUP BY ALL
 )
-SELECT msg_id, feed, z[1] AS z14, z[2] AS z15, z[3] AS z16, z[4] AS z17, z[5] AS z18, z[6] AS z19, z[7] AS z20, z[8] AS z21
+SELECT msg_id, feed,
+       z[1] AS z14, z[2] AS z15, z[3] AS z16, z[4] AS z17, z[5] AS z18, z[6] AS z19, z[7] AS z20, z[8] AS z21
 FROM scaled

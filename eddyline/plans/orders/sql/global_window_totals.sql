@@ -6,6 +6,7 @@ SELECT 'sum' AS series_name, time_bucket(INTERVAL 2 SECOND, arrived_at) AS windo
 FROM amounts
 GROUP BY 2
 UNION ALL
-SELECT 'max', time_bucket(INTERVAL 10 SECOND, arrived_at) AS window_start, window_start + INTERVAL 10 SECOND, max(amount)
+SELECT 'max', time_bucket(INTERVAL 10 SECOND, arrived_at) AS window_start, window_start + INTERVAL 10 SECOND,
+       max(amount)
 FROM amounts
 GROUP BY 2

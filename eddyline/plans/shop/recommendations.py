@@ -29,11 +29,16 @@ from eddyline.streaming.job import MicroBatch, StreamJob
 HIGH_SCORE_ABOVE = 3
 
 
-def recommend(history: DataFrame, neighbours: DataFrame, keep: Keep, length: int = LIST_LENGTH) -> DataFrame:
+def recommend(
+    history: DataFrame, neighbours: DataFrame, keep: Keep, length: int = LIST_LENGTH, *, few_users: bool = False
+) -> DataFrame:
     """For each user, the unrated products most similar to their last one, placed by ``priority``.
 
     The priority is the mean over the user's ratings of score times similarity to the candidate, plus
     ``ln(1 + high scores) - ln(1 + low scores)``.
+
+    If there may be ``few_users``, the pairs to look up are stored first. Spark then knows their size, and can
+    broadcast them instead of shuffling all ``neighbours``.
     """
     rated = keep(
         history.groupBy(*PAIR).agg(
@@ -58,6 +63,8 @@ def recommend(history: DataFrame, neighbours: DataFrame, keep: Keep, length: int
 
     scores = rated.selectExpr("user_id", "product_id AS neighbor_id", "score_sum")
     evidence = lookup_join(scores, candidates.drop("place", "nearness"), ["user_id"])
+    if few_users:
+        evidence = keep(evidence)
     scored = (
         evidence.join(neighbours.select("product_id", "neighbor_id", "similarity"), ["product_id", "neighbor_id"])
         .groupBy(*PAIR)
@@ -98,7 +105,8 @@ class OnlineRecommender(StreamJob):
         users = ratings.select("user_id").distinct()
         earlier = lookup_join(batch.previous(self.history), users, ["user_id"], "left_semi")
         neighbours = ItemSimilarity.neighbours.open(self.spark, self.similarities).read()
-        ranked = recommend(ratings.drop("rated_at").unionByName(earlier), neighbours, batch.keep, self.length)
+        history, is_increment = ratings.drop("rated_at").unionByName(earlier), bool(self.history.parts(batch.version))
+        ranked = recommend(history, neighbours, batch.keep, self.length, few_users=is_increment)
         entries = ranked.selectExpr("user_id", "struct(place, product_id, priority) AS entry")
         lists = entries.unionByName(users, allowMissingColumns=True).groupBy("user_id")
         batch.write(self.recommendations, lists.agg(F.sort_array(F.collect_list("entry")).alias("products")))

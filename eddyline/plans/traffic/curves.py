@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.time import DAY, MINUTE, clock_label, micros, utc_date, window_start
 from eddyline.job import Output
+from eddyline.operators.joins import unseen
 from eddyline.operators.ranking import first_arrivals
 from eddyline.operators.scan import highest, scan, total
 from eddyline.session import materialize
@@ -43,7 +44,7 @@ class CumulativeVisitors(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         visitors = first_arrivals(batch.rows.where("user_id IS NOT NULL"), ["user_id"])
-        newcomers = visitors.join(batch.previous(self.seen), "user_id", "left_anti")
+        newcomers = unseen(visitors, batch.previous(self.seen), "user_id")
         labels = first_arrivals(batch.rows.drop("user_id"), ["time_of_day"])
         firsts = batch.keep(newcomers.unionByName(labels, allowMissingColumns=True))
         batch.write(self.seen, firsts.where("user_id IS NOT NULL"))

@@ -12,13 +12,12 @@ from eddyline.functions.text import ascii_words, whitespace_pieces
 from eddyline.functions.time import SECOND, interval, window_start
 from eddyline.job import BatchJob, Output, Work
 from eddyline.operators.routing import spread
-from eddyline.session import scratch_dir
 from eddyline.sources.feeds import read_text_files
 from eddyline.sources.formats import CSV_LINES
 from eddyline.sources.inputs import DOCUMENTS, RAW_LINES
 from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable, SnapshotTable
 from eddyline.streaming.job import LineJob, MicroBatch, StatefulQueryJob
-from eddyline.streaming.replay import arrival_cuts, deliveries
+from eddyline.streaming.replay import replay
 
 TEXT_FEED = "text"
 
@@ -111,12 +110,8 @@ def word_count_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     The lines are delivered in two halves, and the second run continues the windows that the first left open. Words
     are whatever lies between white space, so two spaces in a row enclose an empty one.
     """
-    job = SlidingWordCounts.over(spark, data_dir, source=scratch_dir(spark, "landing"))
-    lines = RAW_LINES.load(spark, data_dir).where(F.col("feed") == job.feed)
-    for delivery in deliveries(lines, arrival_cuts(lines, parts=2)):
-        delivery.write.mode("append").parquet(job.source)
-        job.run()
-    return job.result()
+    lines = RAW_LINES.load(spark, data_dir).where(F.col("feed") == TEXT_FEED)
+    return replay(SlidingWordCounts.over(spark, data_dir), lines, parts=2).result()
 
 
 def short_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,33 @@
-"""Replaying a stored table into a job, the way it would have arrived."""
+"""Feeding a stored table to a job in several runs, in the order in which it arrived.
+
+The files of a stored table are in no order, so a job can otherwise only take it as a single micro-batch.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import replace
 from itertools import pairwise
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddyline.session import scratch_dir
+from eddyline.streaming.job import StreamJob
 
-def arrival_cuts(rows: DataFrame, parts: int) -> list[int]:
-    """The instants, in epoch microseconds, that cut ``rows`` into about equal parts of the arrival order."""
-    shares = [part / parts for part in range(1, parts)]
-    instants = rows.select(F.unix_micros("arrived_at").alias("instant")).approxQuantile("instant", shares, 0.01)
-    return [int(instant) for instant in instants]
+Replayed = TypeVar("Replayed", bound=StreamJob)
 
 
-def deliveries(rows: DataFrame, cuts: list[int]) -> Iterator[DataFrame]:
-    """The rows that arrived before the first cut, between each two cuts, and from the last one on."""
+def replay(job: Replayed, rows: DataFrame, parts: int) -> Replayed:
+    """Deliver ``rows`` in about equal ``parts`` of their arrival order, in place of the job's own source.
+
+    The job, which needs a new checkpoint, stops after each part and resumes from the checkpoint for the next.
+    """
     arrival = F.unix_micros("arrived_at")
-    for start, end in pairwise([-(2**63), *cuts, 2**63 - 1]):
-        yield rows.where((arrival >= start) & (arrival < end))
+    shares = [part / parts for part in range(1, parts)]
+    cuts = rows.select(arrival.alias("instant")).approxQuantile("instant", shares, 0.02 / parts) if shares else []
+    job = replace(job, source=scratch_dir(job.spark, "landing"), source_format="parquet", files_per_batch=None)
+    for start, end in pairwise([-(2**63), *map(int, cuts), 2**63 - 1]):
+        rows.where((arrival >= start) & (arrival < end)).write.mode("append").parquet(job.source)
+        job.run()
+    return job

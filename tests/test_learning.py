@@ -89,6 +89,13 @@ def test_each_different_point_gets_a_cluster_while_there_are_spare_ones(spark, t
     assert rows.cluster_id.nunique() == len(rows.drop(columns="msg_id").drop_duplicates()) == clusters
 
 
+def test_an_endless_measurement_does_not_spoil_the_clusters(spark, tmp_path):
+    land(tmp_path, RAW_LINES, arriving((FLOWER_FEED, f"{length},1,1,1,a") for length in (1, 2, 3, "9" * 400)))
+    *usual, endless = sorted(rows_of(kmeans_clusters(spark, str(tmp_path))))
+    assert sorted(row[2] for row in usual) == [0, 1, 2]
+    assert endless[2:] == (0, math.inf, math.inf, math.inf)
+
+
 def test_income_predictions_beat_the_commoner_label(spark, sample_dir):
     rows = to_pandas(gbdt_income_prediction(spark, sample_dir))
     labelled = rows[rows.income_label.isin(["low", "high"])]

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import asyncio
 import json
+import os
 import time
 from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from eddyline.functions.time import MILLISECOND
 from eddyline.kernels.calls import Retry
 from eddyline.operators.calls import deliver, enrich
 from eddyline.plans.fraud.transactions import MEMBER_NAMES, payment_topic_publish
-from eddyline.plans.orders.outbound import buffered_delivery
+from eddyline.plans.orders.outbound import BufferedDelivery, buffered_delivery
 from eddyline.session import shuffle_width
-from eddyline.sources.inputs import PAYMENTS
+from eddyline.sources.inputs import ORDER_EVENTS, PAYMENTS
 from tests.restarts import interrupted_streams
 from tests.support import assert_same_rows, database, rows_of
 
@@ -79,6 +81,20 @@ def test_a_receiver_that_keeps_refusing_fails_the_query(spark):
         rows_of(deliver(keys(spark, 1), refuse, retry=Retry(3, pause=0)))
 
 
+def test_a_task_that_dies_midway_leaves_no_trace_in_the_table(spark, hostile_tables, hostile_dir):
+    accepted_ids = []
+
+    def die_on_the_first_attempt(delivery_id: str, messages: list[str]) -> None:
+        accepted_ids.append(delivery_id)
+        if len(accepted_ids) == 3 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    job = BufferedDelivery.over(spark, hostile_dir, receiver=die_on_the_first_attempt, group_size=5).run()
+    ids, sizes, _ = zip(*rows_of(job.result()))
+    assert len(set(ids)) == len(ids)
+    assert sum(sizes) == len(hostile_tables[ORDER_EVENTS])
+
+
 def test_every_event_is_delivered_once_despite_restarts(spark, hostile_tables, hostile_dir, tmp_path):
     with interrupted_streams(hostile_tables, hostile_dir, tmp_path):
         delivered = rows_of(buffered_delivery(spark, hostile_dir))

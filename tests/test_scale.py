@@ -84,6 +84,11 @@ def test_lookup_in_an_aggregate_splits_the_hot_key(spark, skewed):
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_small_batch_is_checked_against_a_long_history_without_shuffling_it(spark):
+    plan = plan_of(joins.unseen(spark.range(5, 9), spark.range(10**12), "id"))
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Range \(0, 1000000000000", plan)
+
+
 def test_periods_are_broadcast_only_while_they_are_few(spark, skewed, monkeypatch):
     periods = spark.range(4).selectExpr(
         "timestamp_seconds(id * 60) AS valid_from", "timestamp_seconds(id * 60 + 60) AS valid_to"

@@ -87,7 +87,7 @@ def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path):
 @pytest.mark.parametrize("file_format", [delimited("|"), CSV_LINES, JSON_LINES], ids=["pipes", "commas", "json"])
 def test_awkward_texts_survive_the_text_formats(spark, tmp_path, file_format):
     texts = [None, "", " a ", 'say "hi"', "a|b,c", "two\nlines", "cr\r\n", "back\\", "#note", "null", "\\N", "台灯 🙂"]
-    rows, schema = [(text, at(0.001)) for text in texts], "text string, time timestamp"
+    rows, schema = [(text, at(0.001)) for text in [*texts, f"{chr(0)}x"]], "text string, time timestamp"
     table = AppendTable(spark, str(tmp_path), schema, file_format=file_format)
     table.write(frame(spark, rows, schema))
     assert_same_rows(table.read(), rows)
