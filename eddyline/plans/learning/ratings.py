@@ -77,7 +77,7 @@ class RatingPrediction(BatchJob):
         learner = ALS(
             ratingCol="score", rank=self.rank, maxIter=self.iterations, regParam=self.regularisation, seed=self.seed
         )
-        numbered = products.with_id(users.with_id(training, "user"), "item")
+        numbered = work.keep(products.with_id(users.with_id(training, "user"), "item").select("user", "item", "score"))
         model = learner.setNumBlocks(shuffle_width(self.spark)).fit(numbered)
 
         with_tastes = users.with_factors(ratings, model.userFactors, self.rank, "taste")

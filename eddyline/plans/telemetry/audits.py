@@ -41,7 +41,7 @@ class SequenceAudit(StreamJob):
     def process(self, batch: MicroBatch) -> None:
         events = batch.rows
         batch.write(self.last_numbers, last_arrivals(events, ["event_key"]))
-        continued = events.unionByName(batch.previous(self.last_numbers, among=events), allowMissingColumns=True)
+        continued = events.unionByName(batch.previous_for(self.last_numbers, events), allowMissingColumns=True)
         steps = scan(continued, ["event_key"], previous_number=_PREVIOUS)
         breaks = steps.fillna({"previous_number": 0}).where(f"msg_id IS NOT NULL AND {_IS_BREAK}")
         batch.write(self.alerts, breaks.selectExpr("*", "sequence_number > previous_number AS breaks_at_least_once"))

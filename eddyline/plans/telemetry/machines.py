@@ -90,7 +90,7 @@ class ProtocolMonitor(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         events, machine = batch.rows, ["source_address"]
-        resumed = batch.previous(self.states, among=events)
+        resumed = batch.previous_for(self.states, events)
         steps = batch.keep(run_state_machine(events, machine, "event_type", self.protocol, resumed))
         invalid = steps.where("NOT is_valid").withColumnRenamed("state_before", "machine_state")
         batch.write(self.alerts, invalid.withColumn("address", dotted_address(F.col("source_address"))))

@@ -55,7 +55,7 @@ class AdjacentActions(_ActionPatterns):
         members = {"first_action": "firstAction", "second_action": "secondAction"}
         periods = batch.keep(until_replaced(self.record(batch, self.patterns, messages, members), []))
 
-        actions = rows.unionByName(batch.previous(self.last_actions, among=rows))
+        actions = rows.unionByName(batch.previous_for(self.last_actions, rows))
         steps = scan(actions, ["user_id"], previous=latest("struct(behavior)").before())
         candidates = Periods(periods).join(steps)
         batch.write(self.matches, candidates.where("previous.behavior = first_action AND behavior = second_action"))

@@ -36,7 +36,7 @@ class WordRunningTotals(FeedJob):
     def process(self, batch: MicroBatch) -> None:
         events = self.sift(batch, batch.rows)
         batch.write(self.totals, events.groupBy("word").agg(F.sum("frequency").alias("frequency")))
-        continued = events.unionByName(batch.previous(self.totals, among=events), allowMissingColumns=True)
+        continued = events.unionByName(batch.previous_for(self.totals, events), allowMissingColumns=True)
         running = scan(continued, ["word"], running_total=total("frequency"))
         batch.write(self.running, running.where("msg_id IS NOT NULL"))
 

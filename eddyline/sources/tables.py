@@ -55,13 +55,18 @@ class AppendTable:
     ):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.schema = StructType.fromDDL(schema)
+        self._columns = schema
         self._format = file_format
         self._partition_by = list(partition_by)
         self._merge_every = merge_every
         self._versions_kept = versions_kept
         self._own_parts: list[Part] = []
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The table's columns. A write picks them from its rows by name and casts them to these types."""
+        return StructType.fromDDL(self._columns)
+
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Apply ``rows`` as the given version, by default the next one."""
         version = self.next_version() if version is None else version
@@ -172,7 +177,11 @@ class KeyedTable(AppendTable):
     def __init__(self, spark: SparkSession, location: str, schema: str, *, keys: Sequence[str], **options):
         super().__init__(spark, location, schema, **{"merge_every": MERGE_EVERY, **options})
         self.keys = list(keys)
-        self.values = [name for name in self.schema.names if name not in self.keys]
+
+    @property
+    def values(self) -> list[str]:
+        """The columns that are not part of the key."""
+        return [name for name in self.schema.names if name not in self.keys]
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows per key, optionally only for the non-null keys found in ``among``."""

@@ -23,7 +23,7 @@ def sum_count_windows(batch: MicroBatch, events: DataFrame, recent: KeyedTable,
     Returns the key, the closing event's ``event_number`` and ``msg_id``, and the ``total``.
     """
     keys = recent.keys
-    earlier = batch.previous(recent, among=events)
+    earlier = batch.previous_for(recent, events)
     counted_before = earlier.selectExpr(*keys, "array_max(recent).event_number AS weight")
     weighted = events.selectExpr("*", "1L AS weight").unionByName(counted_before, allowMissingColumns=True)
     numbered = scan(weighted, keys, event_number=total("weight")).where("msg_id IS NOT NULL")

@@ -3,16 +3,17 @@
 Every job assumes that its source delivers in arrival order from one micro-batch to the next, as a topic or
 a folder of files that land over time does. Within a micro-batch rows may come in any order.
 
-Aggregations and stream-to-stream joins keep their state in Spark's state store. Logic that depends on the order
-of a key's rows keeps it in tables instead, because a state function would pass all rows of a hot key through
-one task.
+A ``StatefulQueryJob`` keeps its state in Spark's state store. Logic that depends on the order of a key's rows
+keeps it in tables instead, because a state function would pass all rows of a hot key through one task.
 """
 
 from __future__ import annotations
 
+import copy
 import logging
 import time
 from abc import abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any, ClassVar, Self
@@ -27,7 +28,7 @@ from eddyline.session import JOB_SETTINGS, SHUFFLE_PARTITIONS, default_settings,
 from eddyline.sources.feeds import REJECTED_LINES, accepted, select_feed, stream_text_files
 from eddyline.sources.files import Folder
 from eddyline.sources.inputs import CONTROL_MESSAGES, RAW_LINES
-from eddyline.sources.tables import MERGE_EVERY, AppendTable
+from eddyline.sources.tables import MERGE_EVERY, AppendTable, KeyedTable
 from eddyline.sources.topics import Topic
 
 _FIRST_VERSION = "first-version-"
@@ -68,9 +69,14 @@ class MicroBatch(Work):
         table.write(rows, self.version)
         return table.written(self.version)
 
-    def previous(self, table: AppendTable, **options: DataFrame) -> DataFrame:
+    def previous(self, table: AppendTable) -> DataFrame:
         """``table`` as the earlier batches left it, even if a failed attempt at this batch wrote to it."""
-        return table.read(self.version, **options)
+        return table.read(self.version)
+
+    def previous_for(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """Like ``previous``, for the keys in ``rows`` only. The table is scanned once, however often this is read."""
+        found = table.read(self.version, among=rows)
+        return self.keep(found) if table.parts(self.version) else found
 
 
 @dataclass(kw_only=True)
@@ -123,25 +129,37 @@ class StreamJob(Job):
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Start the job. It triggers ``every`` so often until stopped, or else ends when it has caught up."""
+        with default_settings(self.spark, {**_STREAM_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}):
+            self.prepare()
+            writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._batch_handler())
+            return writer.trigger(**trigger(every)).start(checkpointLocation=f"{self.checkpoint}/stream")
+
+    def run(self) -> Self:
+        self.start().awaitTermination()
+        return self
+
+    def _batch_handler(self) -> Callable[[DataFrame, int], None]:
         is_costly = self.has_costly_stream or self.source_format != "parquet" or Topic.parse(self.source)
+        first_version, running = self._first_version(), None
 
         def handle(rows: DataFrame, number: int) -> None:
-            started = time.monotonic()
+            nonlocal running
+            running, started = running or self._in_session(rows.sparkSession), time.monotonic()
             with MicroBatch(rows, first_version + number) as batch:
                 if is_costly:
                     batch.rows = batch.keep(rows)
-                self.process(batch)
+                running.process(batch)
             _log.info("%s finished batch %d in %.1f s", type(self).__name__, number, time.monotonic() - started)
 
-        with default_settings(self.spark, {**_STREAM_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}):
-            self.prepare()
-            first_version = self._first_version()
-            writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(handle)
-            return writer.trigger(**trigger(every)).start(checkpointLocation=f"{self.checkpoint}/stream")
+        return handle
 
-    def run(self) -> Self:
-        self.start().awaitTermination()
-        return self
+    def _in_session(self, spark: SparkSession) -> Self:
+        """This job with its tables opened in the stream's own session, where the stream's settings stay in force."""
+        job = copy.copy(self)
+        job.spark = spark
+        for name in self.tables():
+            vars(job).pop(name, None)
+        return job
 
     def _first_version(self) -> int:
         """The table version of batch 0, which a new checkpoint places after all that the tables hold."""

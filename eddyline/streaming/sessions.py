@@ -23,4 +23,4 @@ def pane_table(key: str) -> Output[KeyedTable]:
 def add_to_panes(batch: MicroBatch, panes: KeyedTable, time: str, value: str, gap: timedelta) -> None:
     """Widen the panes in which the batch's rows fall, and add an SQL expression to their totals."""
     new = session_panes(batch.rows, panes.keys[:-1], time, value, gap)
-    batch.write(panes, combine_stretches(new.union(batch.previous(panes, among=new)), panes.keys))
+    batch.write(panes, combine_stretches(new.union(batch.previous_for(panes, new)), panes.keys))
