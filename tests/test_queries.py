@@ -28,7 +28,7 @@ LONG_RUNNING = ["cumulative_uv", "fraud_count_reset_alerts", "ftrl_weights", "se
 def run_side_by_side(spark: SparkSession, request: pytest.FixtureRequest, data_dir: str) -> dict[str, Future]:
     """The outcome of each query that a selected test asks of a fixture. One small query leaves most cores idle."""
     names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(5) as threads:
+    with ThreadPoolExecutor(min(8, spark.sparkContext.defaultParallelism)) as threads:
         return {name: threads.submit(lambda query: rows_of(query(spark, data_dir)), QUERIES[name]) for name in names}
 
 
