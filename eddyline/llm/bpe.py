@@ -7,26 +7,26 @@ of lowest rank, and the ranks of the new pairs are found by binary search over t
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eddyline.llm.arrays import offsets, ranges, run_starts, stretches
 from eddyline.llm.batches import list_array, map_texts
-
-# How byte-level vocabularies split a text into words, across which nothing merges.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from eddyline.llm.pretokens import character_classes, word_starts
 
 # The bytes that a vocabulary file writes as themselves. The others are written as the characters from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+_CONTINUATION_BYTE = 0x80
 _NO_MERGE = np.iinfo(np.int32).max
 
 # A larger chunk has fewer distinct words per byte.
@@ -42,6 +42,7 @@ class BytePairTokenizer:
     id that each rank produces. Token ``i`` is ``token_bytes[token_bounds[i] : token_bounds[i + 1]]``.
     """
 
+    classes: np.ndarray
     byte_ids: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
@@ -68,6 +69,7 @@ class BytePairTokenizer:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in config["model"]["merges"]]
         keys = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], np.int64)
         return cls(
+            classes=character_classes(),
             byte_ids=np.array([vocabulary[chr(code)] for code in sorted(byte_of, key=byte_of.get)], np.int32),
             pair_keys=np.sort(keys),
             pair_ranks=np.argsort(keys).astype(np.int32),
@@ -109,12 +111,12 @@ class BytePairTokenizer:
 
     def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, end to end, and how many each text has."""
-        words, words_per_text = self._split(texts)
-        coded = pa.array(words, pa.large_string()).dictionary_encode()
+        words, text_bounds = self._split(texts)
+        coded = words.dictionary_encode()
         tokens, counts = self._merge(*self._symbols(coded.dictionary), len(coded.dictionary))
         uses = coded.indices.to_numpy()
         ids = tokens[ranges(offsets(counts)[uses], counts[uses])]
-        return ids, np.diff(offsets(counts[uses])[offsets(words_per_text)])
+        return ids, np.diff(offsets(counts[uses])[text_bounds])
 
     def texts_of(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts of valid ``ids`` that lie end to end."""
@@ -122,7 +124,7 @@ class BytePairTokenizer:
         lengths = self.token_bounds[ids + 1] - starts
         data = self.token_bytes[ranges(starts, lengths)].tobytes()
         bounds = offsets(lengths)[offsets(counts)].tolist()
-        return [data[start:end].decode(errors="replace") for start, end in zip(bounds, bounds[1:])]
+        return [data[start:end].decode(errors="replace") for start, end in pairwise(bounds)]
 
     def _encode(self, texts: list[str]) -> list:
         return [list_array(*self.ids_of(texts))]
@@ -131,18 +133,22 @@ class BytePairTokenizer:
         ids, counts = self.ids_of(texts)
         return [list_array(ids, counts), self.texts_of(ids, counts)]
 
-    def _split(self, texts: list[str]) -> tuple[list[str], list[int]]:
-        """The words of all texts, in which an added token is one word, and how many each text has."""
-        word = regex.compile(WORD_PATTERN)
-        longest_first = sorted(self.added_tokens, key=len, reverse=True)
-        added = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
-        words, counts = [], []
-        for text in texts:
-            before = len(words)
-            for number, piece in enumerate(added.split(text) if longest_first else [text]):
-                words += [piece] if number % 2 else word.findall(piece, concurrent=False)
-            counts.append(len(words) - before)
-        return words, counts
+    def _split(self, texts: list[str]) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """The words of all texts, in which an added token is one word, and the offsets between the texts."""
+        joined, text_bounds = "".join(texts), offsets([len(text) for text in texts])
+        added = re.compile("|".join(map(re.escape, sorted(self.added_tokens, key=len, reverse=True))))
+        matches = (found for span in pairwise(text_bounds) for found in added.finditer(joined, *span))
+        spans = np.array([found.span() for found in matches] if self.added_tokens else [], np.int64).reshape(-1, 2)
+
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        starts = word_starts(codes, self.classes, np.append(text_bounds, spans))
+        starts[ranges(spans[:, 0] + 1, spans[:, 1] - spans[:, 0] - 1)] = False
+        cuts = np.flatnonzero(starts)
+
+        data = f"{joined} ".encode()
+        character_starts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != _CONTINUATION_BYTE)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (character_starts[cuts], data)))
+        return words, np.searchsorted(cuts, text_bounds)
 
     def _symbols(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids before any merge, and the word that each belongs to. An added token is a single symbol."""
