@@ -4,90 +4,101 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.sampling import drawn
 from eddyline.job import BatchJob, Output, Work
-from eddyline.operators.joins import lookup_join
-from eddyline.operators.scan import scan, total
-from eddyline.session import Keep, checkpoint_root, shuffle_width
-from eddyline.sources.inputs import RATINGS
+from eddyline.operators.factorisation import FACTORS, Factorisation, predict
+from eddyline.sources.inputs import RATINGS, USER_BEHAVIOR
 from eddyline.sources.tables import SnapshotTable
 
 TRAINING_SHARE = 0.8
 
 
-class MatrixSide:
-    """The users or the products of the training ratings, under the 32-bit ids that MLlib takes.
-
-    MLlib solves each id in one task. A user or product with more than ``max_ratings`` therefore gets several
-    ids, which share its ratings at random, and its factors are the mean of theirs.
-    """
+@dataclass(kw_only=True)
+class _RatingLearner(BatchJob):
+    reads = RATINGS
 
-    def __init__(self, training: DataFrame, column: str, max_ratings: int, keep: Keep):
-        self._column = column
-        sizes = keep(training.groupBy(column).agg(F.ceil(F.count("*") / max_ratings).alias("id_count")))
-        self._ids = keep(scan(sizes, [], [column], last_id=total("id_count")))
+    rank: int = Factorisation.rank
+    iterations: int = Factorisation.iterations
+    regularisation: float = Factorisation.regularisation
+    seed: int = Factorisation.seed
 
-    def with_id(self, training: DataFrame, name: str) -> DataFrame:
-        """Add the id under which each training rating is fitted."""
-        chosen = f"int(last_id - pmod(hash(msg_id), id_count)) AS {name}"
-        return training.join(self._ids, self._column).selectExpr(*training.columns, chosen)
+    def samples(self) -> DataFrame:
+        """The ratings that have a user, a product and a score. Repeats are separate samples."""
+        return self.read_source().select("msg_id", "user_id", "product_id", "score").dropna()
 
-    def with_factors(self, ratings: DataFrame, fitted: DataFrame, rank: int, name: str) -> DataFrame:
-        """Add the ``fitted`` factors as an array, which is null for a user or product without training ratings."""
-        ids = self._ids.selectExpr(self._column, "explode(sequence(last_id - id_count + 1, last_id)) AS id")
-        means = F.array(*(F.avg(F.col("features")[n]) for n in range(rank))).alias(name)
-        return lookup_join(ratings, ids.join(fitted, "id").groupBy(self._column).agg(means), [self._column], "left")
+    def fit(self, work: Work, training: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The factors of the users and of the products."""
+        return Factorisation(self.rank, self.iterations, self.regularisation, self.seed).fit(training, work.keep)
 
 
 @dataclass(kw_only=True)
-class RatingPrediction(BatchJob):
+class RatingPrediction(_RatingLearner):
     """Fit alternating least squares on a share of the ratings, and predict all of them.
 
     A prediction is null where the user or the product has no training row.
     """
 
-    reads = RATINGS
     predictions = Output(
         SnapshotTable,
         "msg_id bigint, user_id bigint, product_id bigint, score decimal(5,1), held_out boolean, prediction double",
     )
 
     training_share: float = TRAINING_SHARE
-    rank: int = 10
-    iterations: int = 10
-    regularisation: float = 0.1
-    max_ratings_per_id: int = 100_000
-    seed: int = 0
 
     def process(self, work: Work) -> None:
-        checkpoint_root(self.spark)
-        ratings = self.read_source().select("msg_id", "user_id", "product_id", "score").dropna()
-        ratings = ratings.withColumn("held_out", ~drawn("msg_id", self.training_share, self.seed))
-        work.write(self.predictions, self._predict(work, ratings.where("NOT held_out"), ratings))
-
-    def _predict(self, work: Work, training: DataFrame, ratings: DataFrame) -> DataFrame:
-        if training.isEmpty():
-            return ratings.withColumn("prediction", F.lit(None))
-        numbering = work.meanwhile(MatrixSide, training, "product_id", self.max_ratings_per_id, work.keep)
-        users, products = MatrixSide(training, "user_id", self.max_ratings_per_id, work.keep), numbering.result()
-        learner = ALS(
-            ratingCol="score", rank=self.rank, maxIter=self.iterations, regParam=self.regularisation, seed=self.seed
-        )
-        numbered = work.keep(products.with_id(users.with_id(training, "user"), "item").select("user", "item", "score"))
-        model = learner.setNumBlocks(shuffle_width(self.spark)).fit(numbered)
-
-        with_tastes = users.with_factors(ratings, model.userFactors, self.rank, "taste")
-        with_traits = products.with_factors(with_tastes, model.itemFactors, self.rank, "trait")
-        return with_traits.withColumn("prediction", sum(F.expr(f"taste[{n}] * trait[{n}]") for n in range(self.rank)))
+        ratings = self.samples().withColumn("held_out", ~drawn("msg_id", self.training_share, self.seed))
+        work.write(self.predictions, predict(ratings, *self.fit(work, ratings.where("NOT held_out"))))
 
     def result(self) -> DataFrame:
         return self.predictions.read()
 
 
+@dataclass(kw_only=True)
+class RatingModel(_RatingLearner):
+    """Fit alternating least squares on all ratings, and store the factors of every user and product.
+
+    Both sides are one table, so that a reader never gets users from one fit and products from another.
+    """
+
+    factors = Output(SnapshotTable, f"side string, {FACTORS}", partition_by=["side"])
+
+    def process(self, work: Work) -> None:
+        users, products = self.fit(work, self.samples())
+        work.write(self.factors, users.selectExpr("'user' AS side", "*").union(products.selectExpr("'product'", "*")))
+
+    def result(self) -> DataFrame:
+        return self.factors.read()
+
+
+@dataclass(kw_only=True)
+class PairScoring(BatchJob):
+    """Score each distinct user and item of the behaviour log. ``model`` is the output location of ``RatingModel``."""
+
+    reads = USER_BEHAVIOR
+    scores = Output(
+        SnapshotTable,
+        "user_id bigint, product_id bigint, user_factors array<double>, product_factors array<double>, "
+        "prediction double",
+    )
+
+    model: str
+
+    def process(self, work: Work) -> None:
+        factors = RatingModel.factors.open(self.spark, self.model)
+        if not factors.parts():
+            raise ValueError(f"there is no rating model at {self.model}")
+        stored = factors.read()
+        sides = (stored.where(F.col("side") == side).drop("side") for side in ("user", "product"))
+        pairs = self.read_source().selectExpr("user_id", "item_id AS product_id").dropna().distinct()
+        work.write(self.scores, predict(pairs, *sides))
+
+    def result(self) -> DataFrame:
+        return self.scores.read()
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with the set that it falls in: ``train`` for about 80%, and ``test`` for the rest.
 
@@ -103,3 +114,12 @@ def als_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     The held-out rows show how well the recommender would do on ratings that it has not seen.
     """
     return RatingPrediction.over(spark, data_dir).run().result()
+
+
+def als_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user and item that meet in the behaviour log, scored from a stored model of all ratings.
+
+    Scoring is a job of its own that never reads the ratings. A user or product without a rating has no factors, and
+    its pairs have no prediction.
+    """
+    return PairScoring.over(spark, data_dir, model=RatingModel.over(spark, data_dir).run().output).run().result()
