@@ -6,6 +6,7 @@ broken, so every reader checks the spelling before it casts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,6 +19,9 @@ _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# The name of the members that enclose a JSON line while it is parsed. No line can know it, so none can forge them.
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
+
 
 def apply_once(value: Column, function: FieldReader) -> Column:
     """``function(value)`` with ``value`` computed once, however often the function refers to it."""
@@ -69,12 +73,21 @@ def json_object(text: Column, members: str) -> Column:
 
     A ``string`` member takes any value as text, which suits integers that may be quoted. A ``variant`` member
     costs more, but keeps its JSON type and every decimal digit, and tells an explicit null from absence.
-    The line is parsed as an array's only element, because the parser ignores whatever follows an object.
+    A line with a variant member that cannot be read, such as an object that repeats a name, gives null too.
+
+    The parser ignores whatever follows a value. So the line is parsed as the first of two elements of an array, and
+    counts only if the second, a seal, comes back.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{members}>>", strict)
-    only = apply_once(values, lambda parsed: F.when(F.size(parsed) == 1, parsed[0]))
-    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), only)
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(wrapped, f"{_SEAL} array<struct<{members}, {_SEAL} boolean>>, broken string", options)
+
+    def first_if_sealed(whole: Column) -> Column:
+        values = whole[_SEAL]
+        is_sealed = (F.size(values) == 2) & F.get(values, 1)[_SEAL]
+        return F.when(whole.broken.isNull() & is_sealed, values[0].dropFields(_SEAL))
+
+    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), apply_once(parsed, first_if_sealed))
 
 
 def json_present(member: Column) -> Column:
@@ -87,6 +100,11 @@ def json_string(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
 
 
+def json_digits(member: Column) -> Column:
+    """A variant member as text, unless it is a number with an exponent, whose spelling is lost."""
+    return F.when(F.schema_of_variant(member) != "DOUBLE", member.try_cast("string"))
+
+
 def json_amount(member: Column) -> Column:
     """A variant member that is an amount, quoted or not."""
-    return amount(member.try_cast("string"))
+    return amount(json_digits(member))
