@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import struct
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.functions.time import SECOND, micros, pane_number
@@ -18,9 +19,9 @@ from eddyline.streaming.job import MicroBatch, State, StreamJob
 
 THRESHOLD = 0.5
 
-# A score from 0 to 1 is kept as an integer *level*, at a resolution finer than that of a double above 0.001.
+# A score from 0 to 1 is kept as an integer *level*: the bits of its double, which sort as it does.
 _SCORE_LEVELS = 2**62
-_PREDICTS_CLICK = f"level > {int(THRESHOLD * _SCORE_LEVELS)}"
+_PREDICTS_CLICK = f"level > {int.from_bytes(struct.pack('>d', THRESHOLD))}"
 _CONFUSION = {
     "tp": f"sum(if({_PREDICTS_CLICK}, positives, 0))",
     "fp": f"sum(if({_PREDICTS_CLICK}, negatives, 0))",
@@ -29,6 +30,15 @@ _CONFUSION = {
 }
 
 
+def score_level(score: Column) -> Column:
+    """The bits of a score as an integer. Different scores get different levels, however small they are."""
+    # The logarithm may be rounded across a power of two, so the exponent is checked against the power itself.
+    nearest = F.greatest(F.rint(F.log2(score)), F.lit(-1021.0))
+    exponent = nearest - (score < F.pow(F.lit(2.0), nearest)).cast("int")
+    mantissa = score / F.pow(F.lit(2.0), exponent) * 2.0**52
+    return F.shiftleft((exponent + 1022).cast("bigint"), 52) + mantissa.cast("bigint")
+
+
 def binary_metrics(cells: DataFrame, keep: Keep) -> DataFrame:
     """Metrics for each ``window`` by itself (coverage ``window``) and with all before it (coverage ``all``).
 
@@ -90,7 +100,7 @@ class ScoreEvaluator(StreamJob):
 
     def evaluate(self, batch: MicroBatch, counts: DataFrame) -> None:
         """Take in counts of labels that each have a ``score``, and upsert the metrics of their windows."""
-        new = batch.store(self.cells, self._add_up(counts.withColumn("level", F.floor(F.col("score") * _SCORE_LEVELS))))
+        new = batch.store(self.cells, self._add_up(counts.withColumn("level", score_level(F.col("score")))))
         first = new.agg(F.min("window")).first()[0]
         if first is None:
             return
