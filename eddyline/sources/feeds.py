@@ -13,14 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.fields import FieldReader
+from eddyline.kernels.lines import number_lines
 from eddyline.sources.files import Folder
 from eddyline.sources.inputs import ENVELOPE
 
 REJECTED_LINES = f"{ENVELOPE}, line string"
 
-_LINE_BREAK = r"\r\n|\r|\n"
-_LINE_NUMBER_BITS = 24
-
 
 def select_feed(raw_lines: DataFrame, feed: str) -> DataFrame:
     """The ``msg_id``, ``arrived_at`` and ``line`` of one feed."""
@@ -35,14 +33,15 @@ def read_text_files(spark: SparkSession, location: str, **options: str) -> DataF
 
 
 def stream_text_files(spark: SparkSession, location: str, **options: str) -> DataFrame:
-    """Like ``read_text_files``, for files that land over time. Each is read in one piece, so keep them small."""
-    files = spark.readStream.load(Folder(spark, location).as_stream_source(), "text", wholetext=True, **options)
-    lines = F.split(F.regexp_replace("value", rf"({_LINE_BREAK})\z", ""), _LINE_BREAK)
-    return files.select("_metadata", F.posexplode(lines).alias("number", "line")).selectExpr(
-        f"(xxhash64(_metadata.file_path) << {_LINE_NUMBER_BITS}) + number AS msg_id",
+    """Like ``read_text_files``, for files of any size that land over time."""
+    lines = spark.readStream.load(Folder(spark, location).as_stream_source(), "text", **options)
+    # A block of a file has fewer lines than twice its bytes, so the ids of its lines stay below the next block's.
+    blocks = lines.selectExpr(
+        "(xxhash64(_metadata.file_path) >> 1) + 2 * _metadata.file_block_start AS msg_id",
         "_metadata.file_modification_time AS arrived_at",
-        "line",
+        "value AS line",
     )
+    return blocks.mapInArrow(number_lines, f"{ENVELOPE}, line string")
 
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
