@@ -32,11 +32,10 @@ _SHARED_OPTION_HELP = {
     "source_options": "options for Spark's reader, like header=true",
     "output": "the folder for the job's tables",
     "checkpoint": "the folder for the job's progress and state; use it again to resume",
-    "files_per_batch": "the most source files in one micro-batch, if they landed in arrival order",
+    "files_per_batch": "the most source files per micro-batch; a job that needs arrival order stops if they break it",
     "control": "a path or a topic with the control messages",
     "feed": "the feed to take from a table of raw lines; for a topic, its name",
     "strict": "stop at a malformed line instead of setting it aside",
-    "retention": "how long to keep past rows, like 35d; without it they are kept for good",
 }
 
 

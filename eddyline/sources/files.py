@@ -43,6 +43,24 @@ class Folder:
         """Create an empty file."""
         self._files.create(self._path(self.child(name)), False).close()
 
+    def write_note(self, name: str, text: str) -> None:
+        """Make a short text the content of a file."""
+        file = self._files.create(self._path(self.child(name)), True)
+        try:
+            file.write(text.encode())
+        finally:
+            file.close()
+
+    def read_note(self, name: str) -> str:
+        """The short text in a file, or the empty text if there is no such file."""
+        if not self.has(name):
+            return ""
+        file = self._files.open(self._path(self.child(name)))
+        try:
+            return file.readAllBytes().decode()
+        finally:
+            file.close()
+
     def remove(self) -> None:
         """Remove the folder. Only for one that the caller has named and created earlier in the same run."""
         self._files.delete(self._path(self.location), True)

@@ -7,6 +7,8 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+MESSAGES = "key string, value string"
+
 _CONNECTOR = "kafka"
 _PARTITIONS_PER_TOPIC = 2**16
 
@@ -43,6 +45,13 @@ class Topic:
         records.write.format(_CONNECTOR).mode("append").options(**options).save()
 
 
+def optional_topic(location: str | None) -> Topic | None:
+    """The topic at a location that may be left out, but may not be anything else."""
+    if location and not Topic.parse(location):
+        raise ValueError("topic must look like kafka://servers/name")
+    return Topic.parse(location or "")
+
+
 def as_messages(records: DataFrame) -> DataFrame:
     """Give a topic's records the ``msg_id`` and ``arrived_at`` that define arrival order."""
     return records.selectExpr(

@@ -1,7 +1,8 @@
 """Base classes of the streaming jobs.
 
-Every job assumes that its source delivers in arrival order from one micro-batch to the next, as a topic or
-a folder of files that land over time does. Within a micro-batch rows may come in any order.
+A job whose result depends on arrival order needs its source to keep that order from one micro-batch to the next, as a
+topic or a folder of files that land over time does. It stops at a batch that goes back in time, before writing
+anything. Within a micro-batch rows may come in any order.
 
 A ``StatefulQueryJob`` keeps its state in Spark's state store. Logic that depends on the order of a key's rows
 keeps it in tables instead, because a state function would pass all rows of a hot key through one task.
@@ -30,6 +31,7 @@ from eddyline.sources.files import Folder
 from eddyline.sources.inputs import CONTROL_MESSAGES, RAW_LINES
 from eddyline.sources.tables import MERGE_EVERY, AppendTable, KeyedTable
 from eddyline.sources.topics import Topic
+from eddyline.streaming.order import ArrivalOrder
 
 _FIRST_VERSION = "first-version-"
 
@@ -69,6 +71,12 @@ class MicroBatch(Work):
         table.write(rows, self.version)
         return table.written(self.version)
 
+    def publish(self, table: AppendTable, messages: DataFrame, topic: Topic | None) -> None:
+        """Send keyed ``messages`` to ``topic``, unless ``table`` shows that this was done, and record them there."""
+        if topic and not table.has(self.version):
+            topic.publish(messages)
+        self.write(table, messages)
+
     def previous(self, table: AppendTable) -> DataFrame:
         """``table`` as the earlier batches left it, even if a failed attempt at this batch wrote to it."""
         return table.read(self.version)
@@ -91,10 +99,13 @@ class StreamJob(Job):
 
     A run with a new checkpoint reads its source from the start. It adds to what the output tables hold,
     unless the job sets ``replaces_earlier_output``.
+
+    The order of the batches is checked if their rows have an ``arrived_at``, unless ``needs_arrival_order`` is off.
     """
 
     output_mode: ClassVar[str] = "append"
     has_costly_stream: ClassVar[bool] = False
+    needs_arrival_order: ClassVar[bool] = True
     replaces_earlier_output: ClassVar[bool] = False
 
     checkpoint: str
@@ -127,6 +138,10 @@ class StreamJob(Job):
     def process(self, batch: MicroBatch) -> None:
         """Write the results of one micro-batch."""
 
+    def source_rows(self, rows: DataFrame) -> DataFrame:
+        """Those of a batch's ``rows`` that came from ``source``. Other streams may run ahead of it."""
+        return rows
+
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Start the job. It triggers ``every`` so often until stopped, or else ends when it has caught up."""
         with default_settings(self.spark, {**_STREAM_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}):
@@ -141,6 +156,7 @@ class StreamJob(Job):
     def _batch_handler(self) -> Callable[[DataFrame, int], None]:
         is_costly = self.has_costly_stream or self.source_format != "parquet" or Topic.parse(self.source)
         first_version, running = self._first_version(), None
+        order = ArrivalOrder(self.spark, f"{self.checkpoint}/arrivals")
 
         def handle(rows: DataFrame, number: int) -> None:
             nonlocal running
@@ -148,6 +164,10 @@ class StreamJob(Job):
             with MicroBatch(rows, first_version + number) as batch:
                 if is_costly:
                     batch.rows = batch.keep(rows)
+                if self.needs_arrival_order and "arrived_at" in rows.columns:
+                    checked = batch.meanwhile(order.admit, self.source_rows(batch.rows), number)
+                    if number:
+                        checked.result()
                 running.process(batch)
             _log.info("%s finished batch %d in %.1f s", type(self).__name__, number, time.monotonic() - started)
 
@@ -253,6 +273,9 @@ class ControlledJob(StreamJob):
         messages = self.other_stream("control").where(F.col("topic") == self.control_topic)
         return self.data_stream().unionByName(messages, allowMissingColumns=True)
 
+    def source_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where("topic IS NULL").drop("topic", "body")
+
     def process(self, batch: MicroBatch) -> None:
         messages = batch.rows.where("topic IS NOT NULL").selectExpr("msg_id", "arrived_at", "body AS line")
-        self.apply(batch, batch.rows.where("topic IS NULL").drop("topic", "body"), messages)
+        self.apply(batch, self.source_rows(batch.rows), messages)
