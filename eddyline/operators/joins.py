@@ -12,7 +12,8 @@ from eddyline.functions.time import interval, pane_number
 from eddyline.operators.scan import latest, scan
 
 _MAX_TIME_BUCKETS = 256
-_MAX_BROADCAST_ROWS = 200_000
+_MAX_BROADCAST_BYTES = 32 << 20
+_PERIOD_SALTS = 64
 
 IN_FORCE_AT_ARRIVAL = "arrived_at >= valid_from AND (valid_to IS NULL OR arrived_at < valid_to)"
 
@@ -35,6 +36,29 @@ def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     return rows.join(seen.join(rows.select(key), key, "left_semi"), key, "left_anti")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+    """Inner-join two sides that may both be large for one key, in tiles of about ``tile_rows`` by ``tile_rows``.
+
+    Each row goes into one chunk of its side, and is copied to the tiles with each chunk of the other. Keys with fewer
+    rows are a single tile and are not copied. Both sides are read twice.
+    """
+    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    chunks = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(_is_left) / {tile_rows}) AS _lefts"),
+        F.expr(f"ceil(count_if(NOT _is_left) / {tile_rows}) AS _rights"),
+    )
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return lookup_join(rows, chunks.where("_lefts * _rights > 1"), keys, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({own}s, 1)) AS {own}",
+            f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
+        )
+
+    tile = ["_left", "_right"]
+    return in_tiles(left, *tile).join(in_tiles(right, *reversed(tile)), [*keys, *tile]).drop(*tile)
+
+
 def interval_join(
     earlier: DataFrame, later: DataFrame, keys: Sequence[str], start: str, end: str, within: timedelta
 ) -> DataFrame:
@@ -65,27 +89,46 @@ def as_of_join(rows: DataFrame, updates: DataFrame, keys: Sequence[str], values:
 class Periods:
     """Rows that are each in force from ``valid_from`` up to ``valid_to``, which is null while one is open.
 
-    They are spread over time buckets, which turns a range join with them into an equi-join. They are
-    broadcast if a count shows them to be few; otherwise both sides of a join are shuffled.
+    They are spread over time buckets, which turns a range join with them into an equi-join. There are as many buckets
+    as keep their measured size within ``max_bytes``, and they are broadcast. Only if they do not even fit as they are,
+    both sides of a join are shuffled, with a salt, because all recent rows share the last bucket.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES):
         self.rows = rows
-        count, first, last = rows.selectExpr(
-            "count(*)", "min(unix_micros(valid_from))", "max(unix_micros(coalesce(valid_to, valid_from)))"
-        ).first()
-        self._origin, self._last_bucket = first or 0, max(1, min(count, _MAX_TIME_BUCKETS))
-        self._width = ((last or 0) - self._origin) // self._last_bucket + 1
-        buckets = f"explode(sequence({self._bucket('valid_from')}, {self._bucket('valid_to')})) AS _bucket"
-        is_small = count * (self._last_bucket + 1) <= _MAX_BROADCAST_ROWS
-        self._spread = rows.selectExpr("*", buckets).hint("broadcast" if is_small else "merge")
+        measured = rows.selectExpr(
+            "double(octet_length(to_json(struct(*)))) AS bytes",
+            "unix_micros(valid_from) AS opened",
+            "unix_micros(valid_to) AS ended",
+        )
+        count, first, last, size, open_size, byte_micros = (
+            value or 0
+            for value in measured.selectExpr(
+                "count(*)",
+                "min(opened)",
+                "max(coalesce(ended, opened))",
+                "sum(bytes)",
+                "sum(bytes) FILTER (WHERE ended IS NULL)",
+                "sum(bytes * (ended - opened))",
+            ).first()
+        )
+        # A period is copied to every bucket that it spans, and to at most two that it only touches.
+        size_per_bucket, room = 1 + open_size + byte_micros / (last - first + 1), max_bytes - 2 * size
+        self._salts = 1 if room >= size_per_bucket else _PERIOD_SALTS
+        affordable = room // size_per_bucket if self._salts == 1 else count
+        self._origin, self._last_bucket = first, int(max(1, min(count, affordable, _MAX_TIME_BUCKETS)))
+        self._width = (last - first) // self._last_bucket + 1
+        start, end = (f"{self._bucket(time)} * {self._salts}" for time in ("valid_from", "valid_to"))
+        spread = rows.selectExpr("*", f"explode(sequence({start}, {end} + {self._salts - 1})) AS _bucket")
+        self._spread = spread.hint("broadcast" if self._salts == 1 else "merge")
 
     def join(self, rows: DataFrame, keys: Sequence[str] = (), condition: str = IN_FORCE_AT_ARRIVAL) -> DataFrame:
         """Pair each row with every period of equal ``keys`` that was in force when the row arrived.
 
         ``condition`` may settle ties at the start and the end of a period in another way.
         """
-        pairs = rows.selectExpr("*", f"{self._bucket('arrived_at')} AS _bucket").join(self._spread, ["_bucket", *keys])
+        bucket = f"{self._bucket('arrived_at')} * {self._salts} + pmod(hash(msg_id), {self._salts})"
+        pairs = rows.selectExpr("*", f"{bucket} AS _bucket").join(self._spread, ["_bucket", *keys])
         return pairs.where(condition).drop("_bucket", "valid_from", "valid_to")
 
     def _bucket(self, time: str) -> str:

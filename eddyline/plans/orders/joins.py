@@ -8,49 +8,53 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.functions.time import SECOND, interval, micros
+from eddyline.functions.time import SECOND, micros, pane_number
 from eddyline.job import Output
-from eddyline.operators.joins import interval_join
-from eddyline.operators.routing import replicate
+from eddyline.operators.joins import interval_join, tiled_join
 from eddyline.sources.inputs import ARRIVAL, ENVELOPE, ORDER_EVENTS
 from eddyline.sources.tables import AppendTable
 from eddyline.streaming.history import HistoryJob
-from eddyline.streaming.job import MicroBatch, State, StatefulQueryJob
+from eddyline.streaming.job import MicroBatch, State
 
 
 @dataclass(kw_only=True)
-class WindowJoin(StatefulQueryJob):
+class WindowJoin(HistoryJob):
     """Pair the orders and payments of a user that arrive in the same tumbling window.
 
-    The window is part of the join key, which spreads a busy user over all tasks. If a single window of a user
-    can be too much for one, ``salts`` deals its orders out to that many, at the price of as many copies of
-    each payment. It cannot be changed for an existing checkpoint.
+    A pair is written when its second event is read, in whatever order the batches come. A window in which a user has
+    more than ``tile_rows`` orders or payments is cut into tiles, so that many tasks share its pairs.
     """
 
     reads = ORDER_EVENTS
-    results = Output(
+    needs_arrival_order = False
+    pairs = Output(
         AppendTable,
         "order_msg_id bigint, pay_msg_id bigint, user_id bigint, window_start timestamp, "
         "order_amount int, pay_amount int",
     )
+    history = State(AppendTable, "msg_id bigint, user_id bigint, behave string, amount int, pane bigint")
 
     size: timedelta = 2 * SECOND
-    salts: int = 1
+    tile_rows: int = 1_000
 
     def stream(self) -> DataFrame:
-        events = self.source_stream().withWatermark("arrived_at", "0 seconds")
+        events = self.source_stream().where("behave IN ('order', 'pay') AND user_id IS NOT NULL")
+        return events.withColumn("pane", pane_number("arrived_at", self.size))
+
+    def process(self, batch: MicroBatch) -> None:
+        new = self.remember(batch, batch.rows)
+        events = new.selectExpr("*", "true AS is_new").union(self.recall(batch, new, "pane").selectExpr("*", "false"))
         orders, payments = (
-            events.where(F.col("behave") == behave).select(
-                "user_id",
-                F.window("arrived_at", interval(self.size)),
-                F.col("msg_id").alias(f"{behave}_msg_id"),
-                F.col("amount").alias(f"{behave}_amount"),
+            events.where(F.col("behave") == behave).selectExpr(
+                "user_id", "pane", *(f"{name} AS {behave}_{name}" for name in ("msg_id", "amount", "is_new"))
             )
             for behave in ("order", "pay")
         )
-        dealt = orders.withColumn("consumer", F.pmod(F.hash("order_msg_id"), F.lit(self.salts)))
-        pairs = dealt.join(replicate(payments, self.salts), ["user_id", "window", "consumer"])
-        return pairs.withColumn("window_start", F.col("window.start"))
+        pairs = tiled_join(orders, payments, ["user_id", "pane"], self.tile_rows).where("order_is_new OR pay_is_new")
+        batch.write(self.pairs, pairs.withColumn("window_start", F.timestamp_micros(F.col("pane") * micros(self.size))))
+
+    def result(self) -> DataFrame:
+        return self.pairs.read()
 
 
 @dataclass(kw_only=True)
@@ -62,6 +66,7 @@ class IntervalJoin(HistoryJob):
     """
 
     reads = ORDER_EVENTS
+    needs_arrival_order = False
     pairs = Output(
         AppendTable, "order_msg_id bigint, pay_msg_id bigint, order_id bigint, ordered_at timestamp, paid_at timestamp"
     )
