@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.functions.time import DAY, HOUR, MILLISECOND, SECOND, SlidingWindows, interval, shift, window_start
+from eddyline.functions.time import DAY, HOUR, MILLISECOND, SECOND, SlidingWindows, shift, window_start
 from eddyline.job import Output
 from eddyline.operators.routing import replicate
 from eddyline.operators.sessions import merge_panes
@@ -16,17 +16,16 @@ from eddyline.operators.windows import sliding_sums
 from eddyline.sources.inputs import ORDER_EVENTS
 from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable
 from eddyline.streaming.count_windows import recent_events, sum_count_windows
-from eddyline.streaming.job import MicroBatch, StatefulQueryJob, StreamJob
+from eddyline.streaming.job import MicroBatch, StreamJob
 from eddyline.streaming.sessions import add_to_panes, pane_table
 
 
 @dataclass(kw_only=True)
-class GlobalTotals(StatefulQueryJob):
+class GlobalTotals(StreamJob):
     """Track the sum and the maximum of all ordered amounts, each per its own window of arrival time."""
 
     reads = ORDER_EVENTS
-    output_mode = "update"
-    results = Output(
+    totals = Output(
         KeyedTable,
         "series_name string, window_start timestamp, window_end timestamp, amount bigint",
         keys=["series_name", "window_start"],
@@ -45,37 +44,44 @@ class GlobalTotals(StatefulQueryJob):
             )
             for name, size in sizes.items()
         )
-        return (
-            self.source_stream()
-            .where("behave = 'order' AND amount IS NOT NULL")
-            .select("amount", F.inline(F.array(*windows)))
-            .withWatermark("window_start", interval(max(sizes.values())))
-            .groupBy("series_name", "window_start", "window_end")
-            .agg(F.expr("if(series_name = 'sum', sum(amount), max(amount)) AS amount"))
-        )
+        orders = self.source_stream().where("behave = 'order' AND amount IS NOT NULL")
+        return orders.select(F.inline(F.array(*windows)), "amount")
+
+    def process(self, batch: MicroBatch) -> None:
+        def combine(rows: DataFrame) -> DataFrame:
+            windows = rows.groupBy("series_name", "window_start", "window_end")
+            return windows.agg(F.expr("if(series_name = 'sum', sum(amount), max(amount)) AS amount"))
+
+        new = combine(batch.rows)
+        batch.write(self.totals, combine(new.union(batch.previous_for(self.totals, new))))
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
 
 
 @dataclass(kw_only=True)
-class ReplicatedSums(StatefulQueryJob):
+class ReplicatedSums(StreamJob):
     """Deliver every amount to each of several consumers, and total the deliveries per window of arrival time."""
 
     reads = ORDER_EVENTS
-    output_mode = "update"
-    results = Output(
-        KeyedTable, "window_start timestamp, deliveries bigint, total_amount bigint", keys=["window_start"]
+    totals = Output(
+        CounterTable, "window_start timestamp, deliveries bigint, total_amount bigint", keys=["window_start"]
     )
 
     consumers: int = 4
     size: timedelta = 2 * SECOND
 
     def stream(self) -> DataFrame:
-        events = self.source_stream().where("amount IS NOT NULL").withWatermark("arrived_at", "0 seconds")
-        return (
-            replicate(events, self.consumers)
-            .groupBy(F.window("arrived_at", interval(self.size)))
-            .agg(F.count("*").alias("deliveries"), F.sum("amount").alias("total_amount"))
-            .withColumn("window_start", F.col("window.start"))
-        )
+        events = self.source_stream().where("amount IS NOT NULL")
+        windowed = events.select(window_start("arrived_at", self.size).alias("window_start"), "amount")
+        return replicate(windowed, self.consumers)
+
+    def process(self, batch: MicroBatch) -> None:
+        windows = batch.rows.groupBy("window_start")
+        batch.write(self.totals, windows.agg(F.count("*").alias("deliveries"), F.sum("amount").alias("total_amount")))
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
 
 
 @dataclass(kw_only=True)

@@ -13,9 +13,9 @@ from eddyline.job import Output
 from eddyline.operators.sessions import merge_panes, sessions
 from eddyline.operators.windows import sliding_sums, trailing_sums
 from eddyline.sources.inputs import ARRIVAL, ENVELOPE, SEQUENCED_EVENTS
-from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable
+from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable, SnapshotTable
 from eddyline.streaming.history import HistoryJob
-from eddyline.streaming.job import MicroBatch, State, StatefulQueryJob, StreamJob
+from eddyline.streaming.job import MicroBatch, State, StreamJob
 from eddyline.streaming.sessions import add_to_panes, pane_table
 
 # A sender whose clock was never set reports a time within the first second of 1970.
@@ -24,52 +24,52 @@ CLOCK_IS_SET = "event_time > TIMESTAMP '1970-01-01 00:00:01Z'"
 CLOCK_COLUMNS = {"event": "event_time", "processing": "arrived_at"}
 BURST_GAP = 3 * MILLISECOND
 
+_WINDOW_COUNTS = "clock string, event_key bigint, window_stamp bigint, event_count bigint"
 
-@dataclass(kw_only=True)
-class TumblingCounts(StatefulQueryJob):
-    """Count each sender's events per window of event time, in SQL over the stream named ``view``.
 
-    With ``max_delay``, windows that far behind are forgotten and their late events dropped.
-    """
+@dataclass(kw_only=True)
+class TumblingCounts(StreamJob):
+    """Count each sender's events per window of event time, in SQL over the stream named ``view``."""
 
     reads = SEQUENCED_EVENTS
-    output_mode = "update"
-    results = Output(
-        KeyedTable,
+    counts = Output(
+        CounterTable,
         "event_key bigint, window_start timestamp, window_end timestamp, rowtime timestamp, event_count bigint",
-        keys=["event_key", "window_start"],
+        keys=["event_key", "window_start", "window_end", "rowtime"],
     )
 
     view: str = "sender_events"
     size: timedelta = 10 * SECOND
-    max_delay: timedelta | None = None
 
     def stream(self) -> DataFrame:
-        events = self.source_stream()
-        if self.max_delay is not None:
-            events = events.withWatermark("event_time", interval(self.max_delay))
-        events.createOrReplaceTempView(self.view)
+        self.source_stream().createOrReplaceTempView(self.view)
         return self.spark.sql(
             f"""
             SELECT event_key, window.start AS window_start, window.end AS window_end,
-                   window.end - INTERVAL 1 MILLISECOND AS rowtime, count(*) AS event_count
-            FROM {self.view}
-            WHERE {CLOCK_IS_SET}
-            GROUP BY event_key, window(event_time, '{interval(self.size)}')
+                   window.end - INTERVAL 1 MILLISECOND AS rowtime
+            FROM (SELECT event_key, window(event_time, '{interval(self.size)}') FROM {self.view} WHERE {CLOCK_IS_SET})
             """
         )
 
+    def process(self, batch: MicroBatch) -> None:
+        batch.write(self.counts, batch.rows.groupBy(*self.counts.keys).agg(F.count("*").alias("event_count")))
+
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
 
 @dataclass(kw_only=True)
 class ClockWindowCounts(StreamJob):
-    """Count each sender's events per window on the chosen ``clocks``, stamped with the window's last millisecond."""
+    """Count each sender's events per window on the chosen ``clocks``, stamped with the window's last millisecond.
+
+    A count is written to ``emitted`` when its clock, the greatest time of any sender, reaches the stamp, and again
+    whenever a late event corrects it. Until then it is in ``open_windows``.
+    """
 
     reads = SEQUENCED_EVENTS
-    counts = Output(
-        CounterTable,
-        "clock string, event_key bigint, window_stamp bigint, event_count bigint",
-        keys=["clock", "event_key", "window_stamp"],
-    )
+    emitted = Output(KeyedTable, _WINDOW_COUNTS, keys=["clock", "event_key", "window_stamp"])
+    open_windows = Output(SnapshotTable, f"{_WINDOW_COUNTS}, latest_ms bigint")
+    progress = State(SnapshotTable, "clock string, now_ms bigint")
 
     clocks: tuple[str, ...] = tuple(CLOCK_COLUMNS)
     size: timedelta = 10 * SECOND
@@ -79,15 +79,31 @@ class ClockWindowCounts(StreamJob):
             raise ValueError(f"clocks must be among {', '.join(CLOCK_COLUMNS)}")
 
     def stream(self) -> DataFrame:
-        stamps = {clock: F.unix_millis(last_millisecond(CLOCK_COLUMNS[clock], self.size)) for clock in self.clocks}
-        stamped = self.source_stream().withColumns(stamps)
-        return stamped.unpivot("event_key", list(stamps), "clock", "window_stamp").dropna()
+        times = self.source_stream().withColumns({clock: F.col(CLOCK_COLUMNS[clock]) for clock in self.clocks})
+        readings = times.unpivot("event_key", list(self.clocks), "clock", "time").dropna()
+        return readings.select(
+            "clock",
+            "event_key",
+            F.unix_millis(last_millisecond("time", self.size)).alias("window_stamp"),
+            F.lit(1).alias("event_count"),
+            F.unix_millis("time").alias("latest_ms"),
+        )
 
     def process(self, batch: MicroBatch) -> None:
-        batch.write(self.counts, batch.rows.groupBy(*self.counts.keys).agg(F.count("*").alias("event_count")))
+        keys, total = self.emitted.keys, F.sum("event_count").alias("event_count")
+        newest = F.max("latest_ms").alias("latest_ms")
+        unsent = batch.keep(batch.rows.union(batch.previous(self.open_windows)).groupBy(*keys).agg(total, newest))
+        readings = unsent.select("clock", "latest_ms").union(batch.previous(self.progress))
+        now = batch.keep(readings.groupBy("clock").agg(F.max("latest_ms").alias("now_ms")))
+        batch.write(self.progress, now)
+
+        timed = unsent.join(F.broadcast(now), "clock")
+        due = timed.where("window_stamp <= now_ms").select(*self.emitted.schema.names)
+        batch.write(self.emitted, due.union(batch.previous_for(self.emitted, due)).groupBy(*keys).agg(total))
+        batch.write(self.open_windows, timed.where("window_stamp > now_ms"))
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.emitted.read().union(self.open_windows.read().drop("latest_ms"))
 
 
 @dataclass(kw_only=True)
@@ -121,6 +137,7 @@ class TrailingCounts(HistoryJob):
     """Give every event the number of its sender's events in the ``length`` of event time up to it."""
 
     reads = SEQUENCED_EVENTS
+    needs_arrival_order = False
     counts = Output(
         KeyedTable, "msg_id bigint, event_key bigint, event_time timestamp, trailing_count bigint", keys=["msg_id"]
     )

@@ -15,8 +15,8 @@ from eddyline.operators.routing import spread
 from eddyline.sources.feeds import read_text_files
 from eddyline.sources.formats import CSV_LINES
 from eddyline.sources.inputs import DOCUMENTS, RAW_LINES
-from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable, SnapshotTable
-from eddyline.streaming.job import LineJob, MicroBatch, StatefulQueryJob
+from eddyline.sources.tables import AppendTable, CounterTable, SnapshotTable
+from eddyline.streaming.job import LineJob, MicroBatch
 from eddyline.streaming.replay import replay
 
 TEXT_FEED = "text"
@@ -42,12 +42,12 @@ class WordCount(BatchJob):
 
 
 @dataclass(kw_only=True)
-class SlidingWordCounts(StatefulQueryJob, LineJob):
+class SlidingWordCounts(LineJob):
     """Count the white-space-separated pieces of a text stream per sliding window of arrival time."""
 
-    output_mode = "update"
-    results = Output(
-        KeyedTable, "window_start timestamp, word string, occurrences bigint", keys=["window_start", "word"]
+    needs_arrival_order = False
+    counts = Output(
+        CounterTable, "window_start timestamp, word string, occurrences bigint", keys=["window_start", "word"]
     )
 
     feed: str = TEXT_FEED
@@ -55,10 +55,15 @@ class SlidingWordCounts(StatefulQueryJob, LineJob):
     slide: timedelta = SECOND
 
     def stream(self) -> DataFrame:
-        lines = self.lines().withWatermark("arrived_at", "0 seconds")
-        words = lines.select("arrived_at", F.explode(whitespace_pieces(F.col("line"))).alias("word"))
+        return self.lines()
+
+    def process(self, batch: MicroBatch) -> None:
+        words = batch.rows.select("arrived_at", F.explode(whitespace_pieces(F.col("line"))).alias("word"))
         counts = words.groupBy(F.window("arrived_at", interval(self.size), interval(self.slide)), "word").count()
-        return counts.selectExpr("window.start AS window_start", "word", "count AS occurrences")
+        batch.write(self.counts, counts.selectExpr("window.start AS window_start", "word", "count AS occurrences"))
+
+    def result(self) -> DataFrame:
+        return self.counts.read()
 
 
 @dataclass(kw_only=True)
@@ -68,7 +73,6 @@ class ShortWordCounts(LineJob):
     The long words go under ``side_output`` if that is given.
     """
 
-    has_costly_stream = True
     counts = Output(
         CounterTable, "window_start timestamp, entry string, occurrences bigint", keys=["window_start", "entry"]
     )
@@ -80,12 +84,11 @@ class ShortWordCounts(LineJob):
     size: timedelta = 5 * SECOND
 
     def stream(self) -> DataFrame:
-        return self.lines().select(
-            window_start("arrived_at", self.size).alias("window_start"), F.explode(ascii_words("line")).alias("entry")
-        )
+        return self.lines().select(window_start("arrived_at", self.size).alias("window_start"), "line")
 
     def process(self, batch: MicroBatch) -> None:
-        words, is_short = batch.rows, F.length("entry") <= self.max_length
+        words = batch.rows.select("window_start", F.explode(ascii_words("line")).alias("entry"))
+        is_short = F.length("entry") <= self.max_length
         counts = words.where(is_short).groupBy("window_start", "entry").agg(F.count("*").alias("occurrences"))
         batch.write(self.counts, counts)
         batch.write(self.long_words, words.where(~is_short).withColumn("entry", F.expr("'rejected: ' || entry")))
