@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from eddyline.functions.fields import any_text, number
 from eddyline.job import FileJob, Output, Work
 from eddyline.session import scratch_dir
 from eddyline.sources.feeds import DelimitedFormat
-from eddyline.sources.tables import SnapshotTable
+from eddyline.sources.tables import ExportTable, SnapshotTable
 
 FLOWER_FEED = "flowers"
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -23,8 +24,8 @@ FLOWER_LINES = DelimitedFormat({**dict.fromkeys(MEASUREMENTS, number), "category
 
 _FLOWERS = "sepal_length double, sepal_width double, petal_length double, petal_width double, category string"
 _PREVIEW_ROWS = 10
-# A point this far out has no finite distances. It gets a cluster, but must not move the centres.
-_SQUARE_OVERFLOWS = 1e150
+# The fit is scaled so that no measurement exceeds this power of two, whose squares can still be added up.
+_LARGEST_EXPONENT = 480
 
 _log = logging.getLogger(__name__)
 
@@ -36,8 +37,8 @@ class FlowerTableCopy(FileJob):
     Both tables are replaced. The first rows of the copy are shown in the log.
     """
 
-    table = Output(SnapshotTable, _FLOWERS)
-    copy = Output(SnapshotTable, _FLOWERS, under="copy_output")
+    table = Output(ExportTable, _FLOWERS)
+    copy = Output(ExportTable, _FLOWERS, under="copy_output")
 
     copy_output: str
     feed: str = FLOWER_FEED
@@ -52,7 +53,11 @@ class FlowerTableCopy(FileJob):
 
 
 def _distance(centre: list[float]) -> Column:
-    return F.sqrt(sum((F.col(name) - value) ** 2 for name, value in zip(MEASUREMENTS, centre)))
+    return reduce(F.hypot, (F.col(name) - value for name, value in zip(MEASUREMENTS, centre)))
+
+
+def _magnitude() -> Column:
+    return F.greatest(*map(F.abs, MEASUREMENTS))
 
 
 @dataclass(kw_only=True)
@@ -68,20 +73,23 @@ class FlowerClusters(FileJob):
 
     def process(self, work: Work) -> None:
         flowers = self.well_formed(work, FLOWER_LINES.decode)
-        centres = self._fit_centres(flowers.where(F.greatest(*map(F.abs, MEASUREMENTS)) < _SQUARE_OVERFLOWS))
+        # A number beyond the range of doubles is infinitely far from any centre, so it cannot move one.
+        centres = self._fit_centres(flowers.select(*MEASUREMENTS).where(_magnitude() < math.inf))
+        centres += centres[-1:] * (self.clusters - len(centres))
         measured = flowers.withColumn("distances", F.array(*map(_distance, centres)))
         nearest = "array_position(distances, array_min(distances)) - 1 AS cluster_id"
         work.write(self.assignments, measured.selectExpr("*", nearest))
 
-    def _fit_centres(self, flowers: DataFrame) -> list[list[float]]:
-        """One centre per cluster. With fewer different points than clusters, the spare ones share a centre."""
-        if flowers.isEmpty():
-            return [[0.0] * len(MEASUREMENTS)] * self.clusters
-        assembler = VectorAssembler(inputCols=MEASUREMENTS, outputCol="features")
+    def _fit_centres(self, points: DataFrame) -> list[list[float]]:
+        """The centres of the clusters, or the different points themselves if there are no more of them."""
+        different = sorted(map(list, points.distinct().take(self.clusters + 1)))
+        if len(different) <= self.clusters:
+            return different or [[0.0] * len(MEASUREMENTS)]
+        scale = 2.0 ** min(0, _LARGEST_EXPONENT - math.frexp(points.agg(F.max(_magnitude())).first()[0])[1])
+        features = array_to_vector(F.array(*(F.col(name) * scale for name in MEASUREMENTS))).alias("features")
         learner = KMeans(k=self.clusters, maxIter=self.iterations, initSteps=self.clusters, seed=self.seed)
-        model = Pipeline(stages=[assembler, learner]).fit(flowers).stages[-1]
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-        return centres + centres[-1:] * (self.clusters - len(centres))
+        model = learner.setTol(learner.getTol() * scale).fit(points.select(features))
+        return [(centre / scale).tolist() for centre in model.clusterCenters()]
 
     def result(self) -> DataFrame:
         distances = (f"distances[{n}] AS distance_{n}" for n in range(self.clusters))

@@ -11,7 +11,7 @@ from eddyline.functions.fields import integer, iso_time, json_amount, json_objec
 from eddyline.job import FileJob, Output, Work
 from eddyline.sources.feeds import decode
 from eddyline.sources.formats import delimited
-from eddyline.sources.tables import AppendTable, SnapshotTable
+from eddyline.sources.tables import ExportTable, SnapshotTable
 from eddyline.streaming.job import FeedJob, MicroBatch
 
 # The apartment number of address records that were saved before the field existed.
@@ -58,7 +58,7 @@ class OrderExport(FeedJob):
 
     replaces_earlier_output = True
     export = Output(
-        AppendTable,
+        ExportTable,
         "transaction_id string, order_time timestamp, promise_time timestamp, order_amount decimal(18,2)",
         file_format=delimited("|"),
     )

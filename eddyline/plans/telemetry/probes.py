@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.time import SECOND, last_millisecond, micros, pane_number, window_start
-from eddyline.job import Output
 from eddyline.operators.joins import interval_join
 from eddyline.operators.windows import trailing_sums
 from eddyline.plans.telemetry.counts import CLOCK_IS_SET
-from eddyline.session import shuffle_width
 from eddyline.sources.formats import CSV_LINES
 from eddyline.sources.inputs import ENVELOPE, SEQUENCED_EVENTS
-from eddyline.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from eddyline.sources.reports import Report
+from eddyline.sources.tables import AppendTable
 from eddyline.streaming.history import HistoryJob
 from eddyline.streaming.job import MicroBatch, State
 
@@ -47,15 +46,19 @@ def probe_scores(main: DataFrame, probes: DataFrame) -> DataFrame:
 class ProbeScores(HistoryJob):
     """Keep the probe-weighted pace score per 20 seconds, as text files with one folder per score.
 
-    The two channels are registered as the streaming tables ``main_events`` and ``probe_events``. A late
-    event corrects the windows around it, and each batch publishes a report that has every window once.
+    The two channels are registered as the streaming tables ``main_events`` and ``probe_events``. Each row is
+    written once, also across a failure. A late event that changes a window adds a revision of it.
     """
 
     reads = SEQUENCED_EVENTS
-    report = Output(SnapshotTable, _SUMS, file_format=CSV_LINES, partition_by=["correct"])
-    sums = State(KeyedTable, _SUMS, keys=["window_start"])
+    needs_arrival_order = False
     history = State(AppendTable, f"{ENVELOPE}, event_key bigint, event_time timestamp, is_probe boolean, pane bigint")
 
+    @property
+    def report(self) -> Report:
+        """The text files, under ``report/correct=N`` in the job's output."""
+        return Report(self.spark, f"{self.output}/report", _SUMS, ["window_start"], "correct", CSV_LINES)
+
     def stream(self) -> DataFrame:
         events = self.source_stream().dropna(subset=["event_key", "event_time"])
         for channel in ("main", "probe"):
@@ -76,8 +79,7 @@ class ProbeScores(HistoryJob):
         panes = new.select("pane").distinct().selectExpr("explode(sequence(pane - 1, pane + 1)) AS pane")
         touched = panes.selectExpr(f"timestamp_micros(pane * {micros(REPORT_WINDOW)}) AS window_start")
         scores = probe_scores(events.where("NOT is_probe"), events.where("is_probe"))
-        self.sums.write(scores.join(touched, "window_start", "left_semi"), batch.version)
-        batch.write(self.report, self.sums.read(batch.version + 1).repartition(shuffle_width(self.spark), "correct"))
+        self.report.update(batch.keep(scores.join(touched, "window_start", "left_semi")))
 
     def result(self) -> DataFrame:
         return self.report.read()

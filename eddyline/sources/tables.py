@@ -171,6 +171,14 @@ class SnapshotTable(AppendTable):
         self.overwrite(rows, 0)
 
 
+class ExportTable(AppendTable):
+    """A table for other programs. Its file ``_CURRENT`` names the subfolders that hold its rows, one per line."""
+
+    def _add_part(self, rows: DataFrame, first: int, last: int) -> None:
+        super()._add_part(rows, first, last)
+        self.folder.write_note("_CURRENT", "".join(f"{part.name}\n" for part in self.parts()))
+
+
 class KeyedTable(AppendTable):
     """A table with one row per key, into which every write upserts. A write names each key once."""
 
@@ -184,7 +192,7 @@ class KeyedTable(AppendTable):
         return [name for name in self.schema.names if name not in self.keys]
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows per key, optionally only for the non-null keys found in ``among``."""
+        """The rows per key, optionally only for the non-null keys, or parts of keys, found in ``among``."""
         return self._content(self.parts(before), among)
 
     def _content(self, parts: Sequence[Part], among: DataFrame | None = None) -> DataFrame:
@@ -192,7 +200,8 @@ class KeyedTable(AppendTable):
             return self._empty
         rows = reduce(DataFrame.union, (self._load([part]).withColumn("_version", F.lit(part.last)) for part in parts))
         if among is not None:
-            rows = rows.join(among.select(*self.keys).distinct(), self.keys, "left_semi")
+            shared = [name for name in self.keys if name in among.columns]
+            rows = rows.join(among.select(*shared).distinct(), shared, "left_semi")
         if len(parts) > 1:
             rows = rows.groupBy(*self.keys).agg(*(self._combine(name).alias(name) for name in self.values))
         return rows.select(*self.schema.names)
