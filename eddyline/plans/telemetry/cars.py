@@ -14,13 +14,14 @@ from eddyline.job import Output
 from eddyline.kernels.triggers import DeltaTrigger
 from eddyline.operators.joins import lookup_join
 from eddyline.operators.lookback import lookback, reaching_back
+from eddyline.operators.ranking import top_k
 from eddyline.operators.scan import highest, scan
 from eddyline.operators.slicing import Slicing
 from eddyline.operators.triggers import fire
 from eddyline.sources.feeds import DelimitedFormat
 from eddyline.sources.formats import CSV_LINES
 from eddyline.sources.inputs import ENVELOPE
-from eddyline.sources.tables import AppendTable, SnapshotTable
+from eddyline.sources.tables import AppendTable, KeyedTable
 from eddyline.streaming.job import FeedJob, MicroBatch, State
 
 CAR_READINGS = DelimitedFormat({"car_id": integer, "speed": integer, "distance": number, "ts": integer})
@@ -42,7 +43,10 @@ class CarTopSpeeds(FeedJob):
 
     top_speeds = Output(AppendTable, f"msg_id bigint, {_READING}", file_format=CSV_LINES)
     # A stored reading's odometer is the distance of its car's last report, from which the next is measured.
-    recent = State(SnapshotTable, f"{ENVELOPE}, {_READING}, odometer double")
+    # A car keeps its fastest reading of each millisecond of the span, which bounds its row.
+    recent = State(
+        KeyedTable, f"car_id bigint, readings array<struct<{ENVELOPE}, {_READING}, odometer double>>", keys=["car_id"]
+    )
 
     feed: str = "cars"
     metres: float = 50.0
@@ -53,7 +57,8 @@ class CarTopSpeeds(FeedJob):
 
     def process(self, batch: MicroBatch) -> None:
         new = self.sift(batch, batch.rows)
-        readings = new.selectExpr("*", "distance AS odometer").unionByName(batch.previous(self.recent))
+        earlier = batch.previous_for(self.recent, new).selectExpr("inline(readings)")
+        readings = new.selectExpr("*", "distance AS odometer").unionByName(earlier)
         cars = Slicing.sample(readings, ["car_id"], costly=True)
         # Only a reading that sets a distance record can fire, so the trigger may watch the running maximum.
         progress = scan(readings, cars.keys, slicing=cars, farthest=highest("odometer"), latest_ts=highest("ts"))
@@ -76,8 +81,9 @@ class CarTopSpeeds(FeedJob):
             F.expr("coalesce(max(if(fired, farthest, NULL)), min(farthest)) AS odometer"),
             F.max("ts").alias("latest_ts"),
         )
-        remembered = lookup_join(readings.drop("odometer"), standings, cars.keys)
-        batch.write(self.recent, remembered.where(f"ts >= {oldest_recent}"))
+        in_span = lookup_join(readings.drop("odometer"), standings, cars.keys).where(f"ts >= {oldest_recent}")
+        fastest = top_k(in_span, ["car_id", "ts"], ["speed DESC", "arrived_at", "msg_id"], 1).groupBy("car_id")
+        batch.write(self.recent, fastest.agg(F.collect_list(F.struct(*earlier.columns)).alias("readings")))
 
     def result(self) -> DataFrame:
         return self.top_speeds.read()

@@ -23,6 +23,8 @@ from eddyline.streaming.watermark import ClockedJob, reached
 REQUESTED_MINUTES = {"buy": (60, 30), "cart": (10, 0), "fav": (1, 0)}
 DEFAULT_WINDOWS = SlidingWindows(15 * MINUTE, 5 * MINUTE)
 
+_UPDATE = f"{ENVELOPE}, item_id bigint, latest_score decimal(5,1)"
+
 
 @dataclass(kw_only=True)
 class LiveItemCounts(StatefulQueryJob):
@@ -53,7 +55,9 @@ class RatingLookup(ClockedJob):
     reads = USER_BEHAVIOR
     also_reads = {"ratings": RATINGS}
     enriched = Output(AppendTable, "msg_id bigint, item_id bigint, rating_msg_id bigint, latest_score decimal(5,1)")
-    updates = State(SnapshotTable, f"{ENVELOPE}, item_id bigint, latest_score decimal(5,1)")
+    # Each item's rating as of the latest event, and the ratings that have arrived ahead of the events.
+    current = State(KeyedTable, _UPDATE, keys=["item_id"])
+    ahead = State(SnapshotTable, _UPDATE)
 
     ratings: str
 
@@ -63,14 +67,18 @@ class RatingLookup(ClockedJob):
         events = self.source_stream().select("msg_id", "arrived_at", "item_id")
         return updates.unionByName(events, allowMissingColumns=True)
 
+    def source_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where("latest_score IS NULL").drop("latest_score")
+
     def process(self, batch: MicroBatch) -> None:
-        events = batch.rows.where("latest_score IS NULL").drop("latest_score")
-        updates = batch.keep(batch.rows.where("latest_score IS NOT NULL").union(batch.previous(self.updates)))
-        values = updates.withColumn("rating_msg_id", F.col("msg_id"))
+        events = self.source_rows(batch.rows)
+        updates = batch.keep(batch.rows.where("latest_score IS NOT NULL").union(batch.previous(self.ahead)))
+        values = updates.union(batch.previous_for(self.current, events)).withColumn("rating_msg_id", F.col("msg_id"))
         batch.write(self.enriched, as_of_join(events, values, ["item_id"], ["rating_msg_id", "latest_score"]))
 
         is_past = reached(self.advance(batch, events, "arrived_at").after, F.col("arrived_at"))
-        batch.write(self.updates, last_arrivals(updates.where(is_past), ["item_id"]).union(updates.where(~is_past)))
+        batch.write(self.current, last_arrivals(updates.where(is_past), ["item_id"]))
+        batch.write(self.ahead, updates.where(~is_past))
 
     def result(self) -> DataFrame:
         return self.enriched.read()

@@ -18,7 +18,7 @@ from eddyline.operators.ranking import last_arrivals
 from eddyline.operators.scan import latest, scan
 from eddyline.sources.feeds import decode
 from eddyline.sources.inputs import ENVELOPE, USER_BEHAVIOR
-from eddyline.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from eddyline.sources.tables import AppendTable, KeyedTable
 from eddyline.streaming.job import ControlledJob, MicroBatch, State
 
 
@@ -68,23 +68,26 @@ class ActionPairs(_ActionPatterns):
     control_topic = "pair_rules"
     matches = Output(AppendTable, "rule_name string, first_msg_id bigint, second_msg_id bigint, user_id bigint")
     rules = State(AppendTable, f"{ENVELOPE}, rule_name string, opens_on string, closes_on string")
-    waiting = State(SnapshotTable, f"{ENVELOPE}, user_id bigint, rule_name string")
+    # The actions that were still waiting at the end of their batch. One that is closed later has ``waits`` turned off.
+    waiting = State(
+        KeyedTable,
+        f"{ENVELOPE}, user_id bigint, rule_name string, waits boolean",
+        keys=["user_id", "rule_name", "msg_id"],
+    )
 
     def apply(self, batch: MicroBatch, rows: DataFrame, messages: DataFrame) -> None:
         members = {"rule_name": "name", "opens_on": "first", "closes_on": "second"}
         periods = batch.keep(until_replaced(self.record(batch, self.rules, messages, members), ["rule_name"]))
 
-        steps = batch.keep(
-            Periods(periods)
-            .join(rows)
-            .selectExpr(*self.waiting.schema.names, "behavior = opens_on AS waits", "behavior = closes_on AS closes")
-            .where("waits OR closes")
-            .union(batch.previous(self.waiting).selectExpr("*", "true", "false"))
-        )
+        roles = "behavior = opens_on AS waits", "behavior = closes_on AS closes", "true AS is_new"
+        judged = Periods(periods).join(rows).selectExpr("msg_id", "arrived_at", "user_id", "rule_name", *roles)
+        new = batch.keep(judged.where("waits OR closes"))
+        closable = batch.previous_for(self.waiting, new.where("closes").select("user_id", "rule_name")).where("waits")
+        steps = new.union(closable.selectExpr("*", "false", "false"))
         closer = latest("if(closes, msg_id, NULL)").before()
         opened = batch.keep(scan(steps, ["user_id", "rule_name"], reverse=True, second_msg_id=closer).where("waits"))
         batch.write(self.matches, opened.where("second_msg_id IS NOT NULL").withColumnRenamed("msg_id", "first_msg_id"))
-        batch.write(self.waiting, opened.where("second_msg_id IS NULL"))
+        batch.write(self.waiting, opened.withColumn("waits", F.isnull("second_msg_id")).where("waits = is_new"))
 
 
 def cart_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
