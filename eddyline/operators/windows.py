@@ -121,13 +121,16 @@ def sliding_approx_distinct(rows: DataFrame, time: str, column: str, windows: Sl
         f"{running('pane', 'DESC')} AS block_end",
         f"{running(f'pane - {panes_per_window - 1}', 'ASC')} AS block_start",
     )
+    # A sketch that was never merged with another full one estimates from the order of its updates. Merging each with
+    # itself leaves only the registers to go by, and those are the same however the rows were split or repeated.
+    merged = F.hll_union_agg("sketch")
     return (
         halves.selectExpr("inline(if(is_last, array(block_end), array(block_end, block_start)))")
         .where("row_count > 0")
         .groupBy("window")
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_count"),
+            F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("distinct_count"),
         )
     )
 

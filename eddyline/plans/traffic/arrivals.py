@@ -40,12 +40,12 @@ def watermarks_met(events: DataFrame, delay: timedelta = 5 * SECOND) -> DataFram
 
 
 def losses_by_delay(events: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_DELAYS_SECONDS) -> DataFrame:
-    """For each watermark delay, the number and the share of events that are further behind than that."""
+    """For each watermark delay, the number and the share of events that are at least that far behind."""
     stamped = with_watermark(events.where("ts IS NOT NULL").select("msg_id", "arrived_at", "ts"), "ts")
     losses = (
         F.struct(
             F.lit(seconds).alias("delay_seconds"),
-            F.count_if(F.col("ts") < shift("watermark", -seconds * SECOND)).alias("late_events"),
+            F.count_if(reached(shift("watermark", -seconds * SECOND), F.col("ts"))).alias("late_events"),
         )
         for seconds in delays_seconds
     )
