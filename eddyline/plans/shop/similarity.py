@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from eddyline.job import BatchJob, Output, Work
 from eddyline.operators.cooccurrence import cooccurrence
 from eddyline.operators.lists import in_order
+from eddyline.operators.ranking import top_k
 from eddyline.operators.scan import row_count, scan
 from eddyline.plans.shop.ratings import PAIR
-from eddyline.session import Keep
+from eddyline.session import Keep, materialize
 from eddyline.sources.inputs import RATINGS
 from eddyline.sources.tables import SnapshotTable
 
@@ -24,8 +25,11 @@ def descending(value: str) -> str:
     return f"-floor({value} * 1e9 + 0.5d)"
 
 
-def ranked_neighbours(ratings: DataFrame, keep: Keep) -> DataFrame:
-    """Each product's neighbours by the cosine similarity of their sets of raters, with places from 1."""
+def ranked_neighbours(ratings: DataFrame, keep: Keep, length: int | None = None) -> DataFrame:
+    """Each product's neighbours by the cosine similarity of their sets of raters, with places from 1.
+
+    With a ``length``, only that many are returned, and the other pairs are dropped by the tasks that count them.
+    """
     raters = keep(ratings.dropna().select(*PAIR).distinct())
     pairs = cooccurrence(raters, basket="user_id", item="product_id").selectExpr(
         "low.item AS low",
@@ -33,13 +37,15 @@ def ranked_neighbours(ratings: DataFrame, keep: Keep) -> DataFrame:
         "shared AS common_users",
         "shared / sqrt(double(low.baskets) * high.baskets) AS similarity",
     )
-    directed = keep(pairs).selectExpr(
+    directed = (pairs if length else keep(pairs)).selectExpr(
         "stack(2, low, high, high, low) AS (product_id, neighbor_id)",
         "common_users",
         "similarity",
         f"{descending('similarity')} AS remoteness",
     )
-    return scan(directed, ["product_id"], ["remoteness", "neighbor_id"], place=row_count()).drop("remoteness")
+    keys, order = ["product_id"], ["remoteness", "neighbor_id"]
+    ranked = top_k(directed, keys, order, length) if length else scan(directed, keys, order, place=row_count())
+    return ranked.drop("remoteness")
 
 
 @dataclass(kw_only=True)
@@ -72,7 +78,7 @@ def similar_item_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A product that shares no rater with another has no row.
     """
-    nearest = item_similarity(spark, data_dir).where(F.col("place") <= LIST_LENGTH)
+    nearest = ranked_neighbours(RATINGS.load(spark, data_dir), materialize, LIST_LENGTH)
     return nearest.groupBy("product_id").agg(
         in_order("neighbor_id", "place").alias("neighbor_ids"), F.max("similarity").alias("best_similarity")
     )
