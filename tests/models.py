@@ -6,6 +6,7 @@ import math
 import operator
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import groupby
 
@@ -159,6 +160,21 @@ def ftrl_weights(db: DuckDBPyConnection) -> Iterator[tuple]:
     return ((feature, weight[feature], count) for feature, count in impressions.items())
 
 
+def session_close_emissions(db: DuckDBPyConnection) -> Iterator[tuple]:
+    gap, open_sessions, watermark = timedelta(milliseconds=3), [], None
+    usable = "SELECT * FROM sequenced_events WHERE event_key IS NOT NULL AND event_time IS NOT NULL"
+    for row in in_arrival_order(db, usable):
+        key, time = row["event_key"], row["event_time"]
+        if own := next((it for it in open_sessions if it[0] == key and it[1] - gap <= time <= it[2]), None):
+            own[1:] = min(own[1], time), max(own[2], time + gap), own[3] + 1
+        elif watermark is None or watermark < time + gap:
+            open_sessions.append([key, time, time + gap, 1])
+        watermark = max(watermark or time, time)
+        yield from ((*session, row["msg_id"]) for session in open_sessions if session[2] <= time)
+        open_sessions = [session for session in open_sessions if session[2] > time]
+    yield from ((*session, None) for session in open_sessions)
+
+
 MODELS = {
     model.__name__: model
     for model in (
@@ -169,6 +185,7 @@ MODELS = {
         state_machine_alerts,
         car_top_speed,
         ftrl_weights,
+        session_close_emissions,
     )
 }
 

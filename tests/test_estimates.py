@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import bisect
 import math
+from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from eddyline.functions.time import DAY
 from eddyline.plans.learning.ad_features import CATEGORIES, MEASURES, SLOTS, ad_feature_hashing
 from eddyline.plans.learning.ratings import train_test_split
+from eddyline.plans.shop.content import content_similar_products
 from eddyline.plans.traffic.arrivals import arrival_delay_quantiles
 from eddyline.plans.traffic.visitors import approx_sliding_uv
 from tests.support import assert_same_rows, database, rows_of
@@ -38,6 +42,26 @@ def test_sliding_visitors_are_within_five_percent(spark, data_dir):
         assert abs(estimate - visitors) <= (max(2, 0.05 * visitors) if visitors else 0)
 
 
+def test_content_neighbours_are_nearly_the_best_possible(spark, data_dir):
+    words = defaultdict(Counter)
+    products = database(data_dir).sql("SELECT product_id, tags FROM products WHERE tags IS NOT NULL").fetchall()
+    for product, tags in {(product, tags.lower()) for product, tags in products}:
+        words[product].update(filter(None, tags.replace("|", " ").split(" ")))
+    counts = pd.DataFrame({product: dict(own) for product, own in words.items() if own}).T.fillna(0)
+    weights = (counts * np.log((len(counts) + 1) / ((counts > 0).sum() + 1))).to_numpy()
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True).clip(1e-300)
+    cosines = units @ units.T * (1 - np.eye(len(units)))
+    best = -np.sort(-cosines)[:, :10]
+
+    found = content_similar_products(spark, data_dir).orderBy("product_id", "place").toArrow().to_pandas()
+    own, other = (counts.index.get_indexer(found[name]) for name in ("product_id", "neighbor_id"))
+    assert np.allclose(found.similarity, cosines[own, other], rtol=0, atol=1e-12)
+    assert np.array_equal(np.bincount(own, minlength=len(best)), (best > 0).sum(axis=1))
+    assert not found.duplicated(["product_id", "neighbor_id"]).any()
+    assert (found.groupby("product_id").similarity.diff().dropna() <= 1e-9).all()
+    assert found.similarity.sum() >= 0.98 * best.sum()
+
+
 def test_delay_quantiles_are_delays_of_about_the_right_rank(spark, data_dir):
     hours = database(data_dir).sql(
         """

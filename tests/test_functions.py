@@ -16,7 +16,10 @@ from eddyline.functions.binary import dotted_address, read_int32, write_int32
 from eddyline.functions.sampling import drawn
 from eddyline.functions.text import ascii_words, whitespace_pieces
 from eddyline.functions.time import MINUTE, SECOND, SlidingWindows, clock_label, month_label, utc_date, window_start
-from tests.support import at, frame, rows_of
+from eddyline.plans.fraud.rules import decode_rules
+from eddyline.plans.learning.metrics import score_level
+from eddyline.plans.orders.documents import decode_orders
+from tests.support import arriving, at, frame, rows_of
 
 
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str) -> dict:
@@ -43,10 +46,28 @@ def test_text_readers(spark, function):
 def test_only_one_whole_json_object_is_parsed(spark):
     objects = ['{"a": 1}', ' {"b": [1]} ', "{}"]
     others = ['{"a": 1}x', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}', '{"a": {}', "null", "", None]
+    others += ['{"a":1}]}', '{"a":1}] junk }', '{"a":1},{}]}', '{"a":1}],"b":[{"a":2}', '{"a":1}}']
     found = evaluate(spark, lambda line: fields.json_object(line, "a string").isNotNull(), objects + others, "string")
     assert found == {line: line in objects for line in objects + others}
 
 
+def test_decoders_refuse_trailing_text_repeated_names_and_exponents(spark):
+    def accepted(decoder: Callable, *lines: str) -> list[bool]:
+        decoded = decoder(frame(spark, arriving(zip(lines)), "msg_id bigint, arrived_at timestamp, line string"))
+        return [row.accepted for row in decoded.orderBy("msg_id").collect()]
+
+    item = '{"orderItems":{"orderItemId":"i","price":%s}}'
+    broken_orders = [item % price for price in ("1e2", "1e7", '5,"x":1,"x":2')] + ['{"orderItems":{"x":1,"x":2}}']
+    assert accepted(decode_orders, item % "100.0", *broken_orders) == [True, False, False, False, False]
+    delete = '{"ruleId":1,"ruleState":"DELETE"}'
+    assert accepted(decode_rules, delete, f"{delete}]}}") == [True, False]
+
+
+def test_score_levels_are_the_bits_of_the_score(spark):
+    scores = [0.0, 5e-324, 2.0**-1022, 1e-300, 1.1e-300, 0.5 - 2**-54, 0.5, 0.5 + 2**-53, 0.7, 1 - 2**-53, 1.0]
+    assert evaluate(spark, score_level, scores, "double") == {x: int.from_bytes(struct.pack(">d", x)) for x in scores}
+
+
 def test_integers_survive_the_binary_round_trip(spark):
     numbers = [0, 1, -1, 2**31 - 1, -(2**31), 0x0A00069C]
     assert evaluate(spark, write_int32, numbers, "int") == {n: struct.pack("<i", n) for n in numbers}

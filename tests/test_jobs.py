@@ -25,12 +25,14 @@ from eddyline.plans.learning.flowers import FLOWER_FEED, FlowerTableCopy
 from eddyline.plans.orders.documents import OrderExport
 from eddyline.plans.orders.joins import WindowJoin
 from eddyline.plans.orders.matching import PaymentMatcher
+from eddyline.plans.shop.details import ProductPages, find_product
 from eddyline.plans.shop.rankings import TrendingProducts
 from eddyline.plans.shop.ratings import RatingFileLoad
 from eddyline.plans.shop.recommendations import OnlineRecommender
 from eddyline.plans.shop.similarity import ItemSimilarity
 from eddyline.plans.telemetry.cars import CarTopSpeeds
-from eddyline.plans.telemetry.counts import TrailingCounts, TumblingCounts
+from eddyline.plans.telemetry.closing import SessionCloser
+from eddyline.plans.telemetry.counts import ClockWindowCounts, TrailingCounts, TumblingCounts
 from eddyline.plans.telemetry.lateness import LateEventRouter, LatenessUpdates
 from eddyline.plans.telemetry.machines import EVENT_TYPES, ProtocolMonitor
 from eddyline.plans.telemetry.payloads import EventRouter
@@ -39,7 +41,8 @@ from eddyline.plans.traffic.items import LiveItemCounts, current_item_count
 from eddyline.plans.traffic.purchases import CATEGORY_NAMES, CategoryBuys, HourlyBuys
 from eddyline.plans.traffic.visitors import TrafficDashboard
 from eddyline.sources.inputs import CATEGORY_DIM, CONTROL_MESSAGES, RATINGS, USER_BEHAVIOR
-from eddyline.sources.tables import KeyedTable
+from eddyline.sources.tables import ExportTable, KeyedTable
+from tests.restarts import crash_after_some_writes
 from tests.support import arriving, assert_same_rows, at, data_files, land, running, text_lines
 
 
@@ -65,6 +68,12 @@ def sender_events(*seconds: float, since: int = 0) -> list[tuple]:
     return arriving(((1, "main", at(second), 1, "") for second in seconds), since)
 
 
+def current_folders(table: ExportTable) -> list[str]:
+    """The folders of an export, as another program finds them."""
+    root = Path(table.folder.location)
+    return [str(root / name) for name in (root / "_CURRENT").read_text().split()]
+
+
 def test_dashboard_pushes_each_result_and_retries_a_failed_write(scenario, monkeypatch):
     write, failures = KeyedTable.write, [OSError("planned failure")]
 
@@ -137,13 +146,40 @@ def test_every_event_takes_exactly_one_of_the_two_outputs(scenario):
     assert_same_rows(job.late.read().select("msg_id"), [(2,)])
 
 
-def test_history_beyond_the_retention_is_forgotten(scenario):
-    trailing = scenario(TrailingCounts, retention=20 * SECOND)
+def test_no_event_is_too_late_for_its_history(scenario):
+    trailing = scenario(TrailingCounts)
     trailing.deliver(sender_events(0, 1))
     trailing.deliver(sender_events(100, since=100))
     job = trailing.deliver(sender_events(101, 2, since=101))
-    assert_same_rows(job.history.read().select("msg_id"), [(100,), (101,), (102,)])
-    assert_same_rows(job.result().select("msg_id", "trailing_count"), [(0, 1), (1, 2), (100, 1), (101, 2), (102, 1)])
+    assert_same_rows(job.result().select("msg_id", "trailing_count"), [(0, 1), (1, 2), (100, 1), (101, 2), (102, 3)])
+
+
+def test_a_window_is_emitted_at_its_last_millisecond_and_corrected_later(scenario):
+    stamp = int(at(10).timestamp()) * 1000 - 1
+    timers = scenario(ClockWindowCounts, clocks=("event",))
+    assert_same_rows(timers.deliver(sender_events(1, 9.998)).emitted.read(), [])
+    assert_same_rows(timers.deliver(sender_events(9.999, since=2)).emitted.read(), [("event", 1, stamp, 3)])
+    job = timers.deliver(sender_events(12, 2, since=3))
+    assert_same_rows(job.emitted.written(2), [("event", 1, stamp, 4)])
+    assert_same_rows(job.result(), [("event", 1, stamp, 4), ("event", 1, stamp + 10_000, 1)])
+
+
+def test_a_session_grows_backwards_and_is_closed_by_another_sender(scenario):
+    closer = scenario(SessionCloser, gap=3 * SECOND)
+    job = closer.deliver(sender_events(20, 14, 17, 14, 23))
+    assert_same_rows(job.closed_sessions.read(), [])
+
+    job = closer.deliver([(5, at(5), 2, "main", at(26), 1, ""), *sender_events(23, 24, since=6)])
+    assert_same_rows(job.closed_sessions.read(), [(1, at(14), at(26), 4, 5)])
+    assert_same_rows(job.open_sessions.read().select("event_key", "session_start"), [(1, at(24)), (2, at(26))])
+
+
+def test_a_small_batch_writes_only_the_state_of_its_own_keys(scenario):
+    cars = scenario(CarTopSpeeds)
+    cars.deliver(arriving(("cars", f"({car},50,0,1000)") for car in range(100)))
+    job = cars.deliver(arriving([("cars", "(7,40,60,2000)")], since=100))
+    assert_same_rows(job.recent.written(1).select("car_id"), [(7,)])
+    assert_same_rows(job.result(), [(100, 7, 50, 0.0, 1000)])
 
 
 def test_routes_come_from_the_caller_and_keep_their_own_folders(scenario):
@@ -153,12 +189,20 @@ def test_routes_come_from_the_caller_and_keep_their_own_folders(scenario):
     assert {file.parent.name for file in data_files(job.routed)} == {"output_number=0", "output_number=3"}
 
 
-def test_a_steady_sender_scores_one_and_reports_lie_in_folders_by_score(scenario):
+def test_a_steady_sender_scores_one_and_reports_lie_in_folders_by_score(spark, scenario):
     ticks = [(1, "main", at(tick / 10), tick, "") for tick in range(300)]
     probes = [(1, "probe", at(second), 0, "") for second in (10, 30, 39.999, 40)]
-    job = scenario(ProbeScores).deliver(arriving(ticks + probes))
+    scores = scenario(ProbeScores)
+    job = scores.deliver(arriving(ticks + probes))
     assert_same_rows(job.result(), [(at(0), 99), (at(20), 2)])
-    assert {file.parent.name for file in data_files(job.report)} == {"correct=99", "correct=2"}
+    assert {folder.name for folder in Path(job.report.location).glob("c*")} == {"correct=99", "correct=2"}
+
+    later = [(2, "main", at(41), 0, ""), (2, "probe", at(50), 0, ""), (1, "probe", at(11), 0, "")]
+    land(scores.folder, job.reads, arriving(later, since=400))
+    crash_after_some_writes(job)
+    files = spark.read.csv(scores.deliver([]).report.location, "window_start timestamp, revision int")
+    assert_same_rows(files, [(at(0), 0, 99), (at(20), 0, 2), (at(40), 0, 99), (at(0), 1, 198)])
+    assert_same_rows(job.result(), [(at(0), 198), (at(20), 2), (at(40), 99)])
 
 
 def test_an_invalid_step_leaves_the_machine_where_it_was(scenario):
@@ -182,18 +226,18 @@ def test_contiguity_decides_which_payments_match(scenario, contiguity, payments)
     assert_same_rows(job.result().select("pay_msg_id"), zip(payments))
 
 
-def test_a_salted_window_join_gives_each_pair_once(scenario):
+def test_a_tiled_window_join_gives_each_pair_once(scenario):
     events = [(n, at(1), 1, 9, "order" if n < 6 else "pay", "", 1, None) for n in range(8)]
-    job = scenario(WindowJoin, salts=3).deliver(events)
+    job = scenario(WindowJoin, tile_rows=1).deliver(events)
     assert_same_rows(job.result().select("order_msg_id", "pay_msg_id"), itertools.product(range(6), (6, 7)))
 
 
-def test_a_maximum_delay_drops_events_of_forgotten_windows(scenario):
-    counts = scenario(TumblingCounts, max_delay=20 * SECOND)
+def test_a_late_event_still_counts_in_its_window(scenario):
+    counts = scenario(TumblingCounts)
     counts.deliver(sender_events(1, 100))
     counts.deliver(sender_events(101, since=2))
     job = counts.deliver(sender_events(2, 95, since=3))
-    assert_same_rows(job.result().select("window_start", "event_count"), [(at(0), 1), (at(90), 1), (at(100), 2)])
+    assert_same_rows(job.result().select("window_start", "event_count"), [(at(0), 2), (at(90), 1), (at(100), 2)])
 
 
 def test_a_payment_may_have_to_name_its_order(scenario):
@@ -223,6 +267,7 @@ def test_a_fresh_export_replaces_the_earlier_one(spark, scenario, tmp_path):
     job = scenario(OrderExport).deliver(arriving([("order_docs", document), ("order_docs", '{"orderItems": {}}')]))
     fresh = dataclasses.replace(job, checkpoint=str(tmp_path / "fresh")).run()
     assert text_lines(fresh.export) == ['"a|b"|||2.50']
+    assert spark.read.text(current_folders(fresh.export)).count() == 1
     assert_same_rows(fresh.rejected.read().select("msg_id"), [(1,)])
 
 
@@ -290,5 +335,19 @@ def test_copying_a_table_again_leaves_the_same_rows(scenario, tmp_path, caplog):
     with caplog.at_level("INFO", "eddyline"):
         job = copying.deliver([])
     assert_same_rows(job.result(), [(1.0, 2.0, 3.0, 4.0, "marsh")] * 12)
+    assert [spark.read.parquet(*current_folders(table)).count() for table in (job.table, job.copy)] == [12, 12]
     assert all(file.is_relative_to(tmp_path / "elsewhere") for file in data_files(job.copy))
     assert caplog.text.count("marsh") == 10
+
+
+def test_one_product_is_looked_up_in_one_folder(spark, scenario, tmp_path):
+    land(tmp_path, USER_BEHAVIOR, [])
+    products = [(7, None, "a", "", ""), (7, "lamp", None, "", ""), *((n, f"p{n}", "", "", "") for n in range(300))]
+    job = scenario(ProductPages).deliver(products)
+    assert_same_rows(find_product(spark, job.output, 2**40), [])
+    # The other folders are deliberately spoilt, which a lookup must not notice.
+    own = f"bucket={job.entries.read().where('product_id = 7').first().bucket}"
+    for file in data_files(job.entries):
+        if file.parent.name != own:
+            file.write_bytes(b"spoilt")
+    assert_same_rows(find_product(spark, job.output, 7), [products[1]])

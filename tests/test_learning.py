@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.functions.time import SECOND
+from eddyline.operators.factorisation import Factorisation
 from eddyline.plans.learning.clicks import ClickModel, OnlineClickPrediction, click_logistic_regression
 from eddyline.plans.learning.flowers import FLOWER_FEED, FLOWER_LINES, MEASUREMENTS, kmeans_clusters
 from eddyline.plans.learning.income import IncomePrediction, gbdt_income_prediction
-from eddyline.plans.learning.ratings import RatingPrediction, als_rating_prediction
+from eddyline.plans.learning.ratings import PairScoring, RatingModel, als_rating_prediction
+from eddyline.session import materialize
 from eddyline.sources.feeds import accepted, select_feed
-from eddyline.sources.inputs import AD_IMPRESSIONS, CENSUS_RECORDS, RATINGS, RAW_LINES
+from eddyline.sources.inputs import AD_IMPRESSIONS, CENSUS_RECORDS, RATINGS, RAW_LINES, USER_BEHAVIOR
 from tests.restarts import interrupted_streams
 from tests.support import arriving, arrow_table, assert_same_rows, at, land, rows_of
 
@@ -41,9 +43,45 @@ def with_changes(table: pa.Table, msg_ids: Iterable[int], **values) -> pa.Table:
     return pa.Table.from_pylist(rows, table.schema)
 
 
-@pytest.mark.parametrize("options", [{}, {"max_ratings_per_id": 40}], ids=["plain", "hot products split"])
-def test_rating_predictions_beat_the_mean(spark, sample_dir, options):
-    rows = to_pandas(RatingPrediction.over(spark, sample_dir, **options).run().result()).astype({"score": float})
+def test_factors_equal_a_dense_solution_although_one_product_has_a_third_of_the_ratings(spark):
+    draw = np.random.default_rng(0)
+    users, scores = draw.integers(20, size=600), draw.integers(1, 6, size=600)
+    products = np.where(np.arange(600) % 3, draw.integers(12, size=600), 0)
+    ratings = spark.createDataFrame(pa.table({"user_id": users, "product_id": products, "score": scores}))
+    method = Factorisation(rank=3, iterations=2)
+
+    def solve(ids: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+        parts = [(fixed[ids == own], scores[ids == own]) for own in range(ids.max() + 1)]
+        return np.array([np.linalg.solve(x.T @ x + 0.1 * len(x) * np.eye(3), x.T @ y) for x, y in parts])
+
+    def dense(factors: DataFrame) -> np.ndarray:
+        return np.array([values for _, values in sorted(rows_of(factors))])
+
+    traits = dense(method.start(ratings))
+    for _ in range(method.iterations):
+        tastes = solve(users, traits[products])
+        traits = solve(products, tastes[users])
+    for found, expected in zip(method.fit(ratings.repartition(4), materialize), (tastes, traits), strict=True):
+        assert dense(found) == pytest.approx(expected)
+
+
+def test_pairs_are_scored_from_the_stored_model_alone(spark, tmp_path):
+    ratings = [(user, product, Decimal(1 + 4 * (user == product)), 0) for user in (1, 2) for product in (1, 2)]
+    land(tmp_path / "past", RATINGS, arriving(ratings))
+    views = [(1, 1), (1, 1), (1, 2), (1, 9), (9, 1), (None, 1)]
+    land(tmp_path, USER_BEHAVIOR, arriving((*view, 0, "pv", None) for view in views))
+    model = RatingModel.over(spark, tmp_path / "past", iterations=3).run().output
+
+    scores = PairScoring.over(spark, tmp_path, model=model).run().result()
+    liked, disliked, new_product, new_user = sorted(rows_of(scores))
+    assert liked[4] == pytest.approx(np.dot(liked[2], liked[3])) and liked[4] > 4.5 and disliked[4] < 1.5
+    assert (new_product[2:], new_user[2:]) == ((liked[2], None, None), (None, liked[3], None))
+    with pytest.raises(ValueError, match="no rating model"):
+        PairScoring.over(spark, tmp_path, model=str(tmp_path / "nowhere")).run()
+
+
+def test_rating_predictions_beat_the_mean(spark, sample_dir):
+    rows = to_pandas(als_rating_prediction(spark, sample_dir)).astype({"score": float})
     training, held_out = rows[~rows.held_out], rows[rows.held_out].dropna()
 
     assert rows.held_out.mean() == pytest.approx(0.2, abs=0.03)
@@ -89,6 +127,14 @@ def test_each_different_point_gets_a_cluster_while_there_are_spare_ones(spark, t
     assert rows.cluster_id.nunique() == len(rows.drop(columns="msg_id").drop_duplicates()) == clusters
 
 
+@pytest.mark.parametrize("lengths", [(1, 2), (1, 2, 10**151), (1, 2, 50, 10**200)])
+def test_few_points_and_huge_ones_get_clusters_of_their_own(spark, tmp_path, lengths):
+    land(tmp_path, RAW_LINES, arriving((FLOWER_FEED, f"{length},1,1,1,a") for length in lengths))
+    rows = rows_of(kmeans_clusters(spark, str(tmp_path)))
+    assert len({row[2] for row in rows}) == min(3, len(lengths))
+    assert all(min(row[3:]) <= 0.5 and max(row[3:]) < math.inf for row in rows)
+
+
 def test_an_endless_measurement_does_not_spoil_the_clusters(spark, tmp_path):
     land(tmp_path, RAW_LINES, arriving((FLOWER_FEED, f"{length},1,1,1,a") for length in (1, 2, 3, "9" * 400)))
     *usual, endless = sorted(rows_of(kmeans_clusters(spark, str(tmp_path))))

@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.operators import joins
+from eddyline.kernels.triggers import CountTrigger
+from eddyline.operators import joins, triggers
 from eddyline.operators.ranking import top_k
 from eddyline.operators.scan import row_count, scan
-from eddyline.operators.slicing import Slicing
+from eddyline.operators.slicing import Slicing, map_keys
 from eddyline.plans.fraud.transactions import decode_transactions
 from eddyline.plans.traffic.purchases import category_hourly_top_items
-from eddyline.session import default_settings, shuffle_width
+from eddyline.session import default_settings, materialize, shuffle_width
 from eddyline.sources.feeds import accepted, select_feed
 from eddyline.sources.inputs import RAW_LINES
 from tests.support import rows_of
@@ -39,6 +40,10 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def task_loads(rows: DataFrame) -> list[int]:
+    return [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
 @contextmanager
 def without_small_table_shortcuts(spark: SparkSession) -> Iterator[None]:
     """Make a few thousand rows count as too many to broadcast or to leave to one task."""
@@ -89,17 +94,53 @@ def test_a_small_batch_is_checked_against_a_long_history_without_shuffling_it(sp
     assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Range \(0, 1000000000000", plan)
 
 
-def test_periods_are_broadcast_only_while_they_are_few(spark, skewed, monkeypatch):
-    periods = spark.range(4).selectExpr(
-        "timestamp_seconds(id * 60) AS valid_from", "timestamp_seconds(id * 60 + 60) AS valid_to"
+def test_periods_are_broadcast_while_they_fit_and_salted_otherwise(spark, skewed):
+    # 5,000 versions that ended before the first row, and 10 that are still in force.
+    periods = spark.range(5_010).selectExpr(
+        "timestamp_seconds(id - 6000) AS valid_from", "if(id < 5000, timestamp_seconds(id - 5990), NULL) AS valid_to"
     )
-    few = joins.Periods(periods).join(skewed)
-    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", 3)
-    many = joins.Periods(periods).join(skewed)
-
-    assert "BroadcastHashJoin" in plan_of(few)
-    assert "Broadcast" not in plan_of(many)
-    assert few.count() == many.count() == ROWS
+    fitting, too_large = joins.Periods(periods).join(skewed), joins.Periods(periods, max_bytes=1000).join(skewed)
+
+    assert "BroadcastHashJoin" in plan_of(fitting) and "hashpartitioning" not in plan_of(fitting)
+    assert fitting.count() == 10 * ROWS
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert "Broadcast" not in plan_of(too_large)
+        loads = task_loads(too_large)
+    assert sum(loads) == 10 * ROWS and max(loads) < sum(loads) / 3
+
+
+def test_the_pairs_of_one_key_are_shared_by_all_tasks(spark):
+    left, right = (spark.range(600).selectExpr("1 AS key", f"id AS {name}") for name in ("one", "other"))
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        loads = task_loads(joins.tiled_join(left, right, ["key"], tile_rows=50))
+    assert sum(loads) == 600**2 and max(loads) < sum(loads) / 4
+
+
+@pytest.mark.parametrize(
+    ("bounds", "firings"),
+    [("5000L, 0L, 0L", []), ("1000L, 0L, 0L", [30_399]), ("bigint(NULL), 1L, 5000L", range(60_000))],
+    ids=["never", "rarely", "always"],
+)
+def test_few_rows_of_a_hot_key_meet_in_one_task_at_any_limit(spark, monkeypatch, bounds, firings):
+    # Ten rows a second, counted over a minute. Once, 500 rows have the same time.
+    rows = spark.range(60_000).selectExpr(
+        "id AS msg_id",
+        "timestamp_millis(id) AS arrived_at",
+        "1 AS key",
+        "100 * if(id BETWEEN 30000 AND 30499, 30000, id) AS time",
+    )
+    rows = rows.selectExpr("*", "time - 60000 AS since", f"stack(1, {bounds}) AS (at_least, band_from, band_to)")
+    trigger = CountTrigger(*rows.columns[3:], highest_bound=5000, shortest_range=60_000)
+    linked = []
+
+    def counted_map_keys(summaries: DataFrame, *arguments, **options) -> DataFrame:
+        linked.append(summaries.count())
+        return map_keys(summaries, *arguments, **options)
+
+    monkeypatch.setattr(triggers, "map_keys", counted_map_keys)
+    fired = triggers.fire_on_counts(rows, trigger, 60_000, Slicing.sample(rows, ["key"]), materialize).where("fired")
+    assert sorted(rows_of(fired.select("msg_id"))) == [(msg_id,) for msg_id in firings]
+    assert linked[0] < 1_500
 
 
 def test_top_k_cuts_each_task_down_before_the_shuffle(skewed):

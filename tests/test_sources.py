@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import Row
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
+from eddyline.plans.fraud.publishing import FraudPublisher
+from eddyline.plans.fraud.rules import decode_rules
 from eddyline.plans.fraud.transactions import PaymentPublisher
 from eddyline.plans.shop.catalogue import ProductTags
 from eddyline.plans.words.events import WordRunningTotals
 from eddyline.plans.words.texts import WordCount
+from eddyline.session import default_settings
 from eddyline.sources.database import DatabaseTable, default_database_url
 from eddyline.sources.inputs import ARRIVAL, PRODUCTS, RATINGS, RAW_LINES
 from eddyline.sources.sinks import Sink
 from eddyline.sources.topics import Topic
-from tests.support import assert_same_rows, at, frame, rows_of, text_lines
+from tests.models import expected_rows
+from tests.restarts import interrupted_streams
+from tests.support import assert_same_rows, at, database, frame, rows_of, text_lines
 
 
 def test_word_count_of_plain_files(spark, tmp_path):
@@ -41,6 +47,14 @@ def test_plain_files_stream_in_the_order_of_their_lines(spark, tmp_path):
     assert_same_rows(job.rejected.read().select("line"), [("not an event",)])
 
 
+def test_a_large_streamed_file_is_read_in_blocks_and_keeps_its_order(spark, tmp_path):
+    (tmp_path / "words.txt").write_text("".join(f"ebb,1,{number}\n" for number in range(1, 3001)))
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    with default_settings(spark, small_pieces):
+        job = WordRunningTotals.over(spark, tmp_path, source=str(tmp_path / "words.txt"), source_format="text").run()
+    assert_same_rows(job.result().select("event_ms", "running_total"), [(n, n) for n in range(1, 3001)])
+
+
 def test_delimited_files_take_reader_options(spark, tmp_path):
     (tmp_path / "products.csv").write_text("id^name^image^categories^tags\n5^Lamp, tall^^^warm|brass\n")
     options = {"source_format": "csv", "source_options": {"header": "true", "sep": "^"}}
@@ -78,9 +92,10 @@ def test_addresses_of_topics_and_database_tables():
         DatabaseTable.parse("jdbc:mysql://host/shop")
 
 
-def test_a_job_runs_from_topic_to_topic(spark, tmp_path, monkeypatch):
-    # A stand-in for the connector. It serves one made-up payment, and records what is published and where to.
-    published, arrival = tmp_path / "published.jsonl", at(0)
+@pytest.fixture
+def published(spark, tmp_path, monkeypatch) -> Callable[[], list[list]]:
+    """Stand in for the connector. It serves one made-up payment; the function lists what was published and where to."""
+    arrival = at(0)
 
     class Reader(SimpleDataSourceStreamReader):
         def initialOffset(self) -> dict:
@@ -106,11 +121,40 @@ def test_a_job_runs_from_topic_to_topic(spark, tmp_path, monkeypatch):
 
         def write(self, records: Iterator[Row]) -> WriterCommitMessage:
             address = [self.options["kafka.bootstrap.servers"], self.options["topic"]]
-            with published.open("a") as file:
-                file.writelines(json.dumps([*address, *record]) for record in records)
+            with (tmp_path / f"{uuid.uuid4()}.jsonl").open("w") as file:
+                file.writelines(json.dumps([*address, *record]) + "\n" for record in records)
             return WriterCommitMessage()
 
     spark.dataSource.register(Connector)
     monkeypatch.setattr("eddyline.sources.topics._CONNECTOR", Connector.name())
+    return lambda: [json.loads(line) for file in tmp_path.glob("*.jsonl") for line in file.read_text().splitlines()]
+
+
+def test_a_job_runs_from_topic_to_topic(spark, tmp_path, published):
     PaymentPublisher.over(spark, str(tmp_path), source="kafka://one:9092/in", topic="kafka://two:9092/out").run()
-    assert json.loads(published.read_text()) == ["two:9092", "out", "3", '{"transactionId":5}']
+    assert published() == [["two:9092", "out", "3", '{"transactionId":5}']]
+
+
+def test_fraud_messages_keep_their_keys_across_a_crash(spark, hostile_tables, hostile_dir, tmp_path, published):
+    topics = {"alerts_topic": "alerts", "rules_topic": "current-rules", "latency_topic": "latency"}
+    job = FraudPublisher.over(spark, hostile_dir, **{name: f"kafka://one/{topic}" for name, topic in topics.items()})
+    with interrupted_streams(hostile_tables, hostile_dir, tmp_path):
+        job = job.run()
+    messages, db = job.result(), database(hostile_dir)
+    assert_same_rows(messages.select("topic", "message_key", "message"), {tuple(sent[1:]) for sent in published()})
+
+    alerts = messages.where("topic = 'alerts' AND rule_state = 'ACTIVE' AND payment_amount IS NOT NULL")
+    assert_same_rows(
+        alerts.select("message_key", "rule_id", "transaction_id", "rule_key", "triggering_value"),
+        [(f"{row[0]}:{row[1]}", *row) for row in expected_rows(db, "fraud_detection")],
+    )
+    rules = messages.where("topic = 'current-rules'")
+    assert_same_rows(
+        rules.select("message_key", "rule_state", "rule_limit"),
+        [(f"{row[0]}:{row[1]}", *row[3:5]) for row in expected_rows(db, "rule_exports")],
+    )
+    sent_back = decode_rules(rules.selectExpr("0 AS msg_id", "now() AS arrived_at", "message AS line"))
+    assert sent_back.where("NOT accepted").isEmpty()
+    latency = messages.where("topic = 'latency' AND try_cast(message AS double) IS NOT NULL")
+    windows = job.mean_latency().selectExpr("string(unix_millis(window_start))")
+    assert_same_rows(latency.select("message_key"), rows_of(windows))
