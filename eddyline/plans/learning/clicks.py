@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from eddyline.functions.sampling import drawn
 from eddyline.functions.time import pane_number
 from eddyline.job import BatchJob, Output, Work
+from eddyline.operators.joins import lookup_join
 from eddyline.plans.learning.ad_features import (
     CATEGORIES,
     IS_LABELLED,
@@ -108,7 +108,7 @@ class ClickWeights(OnlineLearner):
         self.learn(batch, batch.keep(batch.rows, partition_by=["step"]))
 
     def result(self) -> DataFrame:
-        return self.latest_model.read().select("feature", "weight", "impressions")
+        return self.latest_model().select("feature", "weight", "impressions")
 
 
 @dataclass(kw_only=True)
@@ -129,7 +129,8 @@ class OnlineClickPrediction(OnlineLearner, ScoreEvaluator):
 
     def prepare(self) -> None:
         self.scaling.initialise(ClickModel.scaling.open(self.spark, self.batch_model).read())
-        self.models.initialise(self.learner.starting_at(ClickModel.weights.open(self.spark, self.batch_model).read()))
+        start = self.learner.starting_at(ClickModel.weights.open(self.spark, self.batch_model).read())
+        self.models.write(start.withColumn("step", F.lit(0)), version=0)
 
     def stream(self) -> DataFrame:
         hashed = hash_features(standardise(self.source_stream().where(_IS_LIVE_EXAMPLE), self.scaling.read().first()))
@@ -148,12 +149,10 @@ class OnlineClickPrediction(OnlineLearner, ScoreEvaluator):
         steps = self.learn(batch, examples, trains="NOT scored")
         if not steps:
             return
-        in_force = (self.model_during(step).selectExpr(f"{step}L AS step", "feature", "weight") for step in steps)
         identity = ["msg_id", "arrived_at", "click", "scored"]
+        terms = examples.where("scored").selectExpr(*identity, "step", "inline(features)")
         scored = batch.keep(
-            examples.where("scored")
-            .selectExpr(*identity, "step", "inline(features)")
-            .join(reduce(DataFrame.union, in_force), ["step", "feature"], "left")
+            lookup_join(terms, self.weights_in_force(terms, steps), ["step", "feature"], "left")
             .groupBy(*identity)
             .agg(F.expr(f"{logistic('coalesce(sum(weight * value), 0)')} AS probability"))
         )

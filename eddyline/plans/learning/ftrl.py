@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.time import SECOND
 from eddyline.job import Output
-from eddyline.sources.tables import SnapshotTable
+from eddyline.sources.tables import KeyedTable, SnapshotTable
 from eddyline.streaming.job import MicroBatch, State, StreamJob
 
 INTERCEPT = "intercept"
@@ -47,7 +47,8 @@ class Ftrl:
         margin = "coalesce(sum(weight * value) OVER (PARTITION BY msg_id), 0)"
         gradients = weighted.selectExpr("feature", f"({logistic(margin)} - label) * value AS g", "1L AS impressions")
         totals = (
-            model.unionByName(gradients, allowMissingColumns=True)
+            model.select("feature", "z", "n", "weight", "impressions")
+            .unionByName(gradients, allowMissingColumns=True)
             .groupBy("feature")
             .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("z", "n", "weight", "g", "impressions")))
         )
@@ -66,33 +67,44 @@ def logistic(margin: str) -> str:
 class OnlineLearner(StreamJob):
     """A job that takes one step per ``step_length`` of arrival time, and publishes the model after each.
 
-    Version ``k`` of ``models`` is the model in force from the start of interval ``k``. The newest interval may
-    still get examples, so its step goes to ``latest_model`` and is taken again with them. The steps therefore do
-    not depend on batch boundaries.
+    Version ``k`` of ``models`` is the model in force from the start of interval ``k``; a step writes only the features
+    that it touched. The newest interval may still get examples, so its step goes to ``provisional`` and is taken again
+    with them. The steps therefore do not depend on batch boundaries.
     """
 
-    models = Output(SnapshotTable, MODEL, versions_kept=None)
-    latest_model = Output(SnapshotTable, MODEL)
+    models = Output(KeyedTable, f"{MODEL}, step bigint", keys=["feature"], versions_kept=None)
+    provisional = Output(SnapshotTable, f"{MODEL}, step bigint")
     pending = State(SnapshotTable, f"msg_id bigint, step bigint, label double, features {FEATURES}")
 
     learner: Ftrl = Ftrl()
     step_length: timedelta = 10 * SECOND
 
-    def learn(self, batch: MicroBatch, examples: DataFrame, trains: str = "true") -> list[int]:
+    def learn(self, batch: MicroBatch, examples: DataFrame, trains: str = "true") -> range:
         """Learn from those ``examples``, stored by ``step``, that meet ``trains``. Returns the intervals in play."""
         waiting = batch.previous(self.pending)
         steps = sorted(row.step for row in examples.select("step").union(waiting.select("step")).distinct().collect())
         training = examples.where(trains).select(*waiting.columns).union(waiting)
         for step in steps:
             of_step = training.where(F.col("step") == step)
-            model = self.learner.step(self.model_during(step), of_step)
+            touched = self.models.read(before=step + 1, among=of_step.selectExpr("inline(features)"))
+            changes = self.learner.step(touched, of_step).withColumn("step", F.lit(step + 1))
             if step < steps[-1]:
-                self.models.write(model, step + 1)
+                self.models.write(changes, step + 1)
             else:
-                batch.write(self.latest_model, model)
+                batch.write(self.provisional, changes)
                 batch.write(self.pending, of_step)
-        return steps
-
-    def model_during(self, step: int) -> DataFrame:
-        """The newest model that had been published when the interval began."""
-        return self.models.read(before=step + 1)
+        return range(steps[0], steps[-1] + 1) if steps else range(0)
+
+    def weights_in_force(self, terms: DataFrame, steps: range) -> DataFrame:
+        """For each ``step`` and ``feature`` among ``terms``, the ``weight`` published last before that step began."""
+        asked = terms.select("step", "feature").distinct()
+        changes = self.models.written(steps.start + 1, until=steps.stop)
+        known = self.models.read(before=steps.start + 1, among=asked).union(changes).select(*asked.columns, "weight")
+        as_of = "last(weight) IGNORE NULLS OVER (PARTITION BY feature ORDER BY step) AS weight"
+        timeline = known.unionByName(asked, allowMissingColumns=True)
+        return timeline.selectExpr(*asked.columns, as_of, "weight IS NULL AS asks").where("asks").drop("asks")
+
+    def latest_model(self) -> DataFrame:
+        """The model after all examples so far."""
+        provisional = self.provisional.read()
+        return self.models.read().join(provisional, "feature", "left_anti").union(provisional)

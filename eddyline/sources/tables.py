@@ -82,9 +82,11 @@ class AppendTable:
         """The table's content now, or as it was before the given version."""
         return self._content(self.parts(before))
 
-    def written(self, version: int) -> DataFrame:
-        """The rows that a recent ``write`` applied."""
-        return self._load([self._find(version, version)])
+    def written(self, version: int, until: int | None = None) -> DataFrame:
+        """The rows that a recent ``write`` applied, or all those from it ``until`` just before a later version."""
+        versions = range(version, version + 1 if until is None else until)
+        writes = (part for part in self._newest_first() if part.first == part.last and part.last in versions)
+        return self._load(list(filter(self._is_finished, writes)))
 
     def parts(self, before: int | None = None) -> list[Part]:
         """The parts that make up the content now or before the given version, oldest first."""
