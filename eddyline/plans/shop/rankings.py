@@ -140,10 +140,10 @@ class TrendingProducts(ClockedJob):
         ahead = spans.where(F.col("last") >= first_open).withColumn("first", F.greatest("first", first_open))
         merged = ahead.groupBy("first", "last", "product_id").agg(F.sum("rating_count").alias("rating_count"))
         batch.write(self.open_spans, merged)
-        batch.write(self.lists, self._rank(spans.withColumn("last", F.least("last", first_open - 1))))
-        if not spans.where(F.col("first") < first_open).isEmpty():
-            newest = latest_trending(spans, first_open, self.length)
-            batch.write(self.newest, newest.withColumn("window_end", self.windows.end("window")))
+        closed = batch.store(self.lists, self._rank(spans.withColumn("last", F.least("last", first_open - 1))))
+        last_places = closed.union(batch.previous(self.newest)).orderBy(F.desc("window_end")).limit(self.length)
+        is_newest = "window_end = max(window_end) OVER () AS is_newest"
+        batch.write(self.newest, last_places.selectExpr("*", is_newest).where("is_newest"))
 
     def _rank(self, spans: DataFrame) -> DataFrame:
         ranked = sliding_top_k(spans, "product_id", "rating_count", self.length)

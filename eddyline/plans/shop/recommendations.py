@@ -23,7 +23,7 @@ from eddyline.plans.shop.ratings import (
 from eddyline.plans.shop.similarity import LIST_LENGTH, ItemSimilarity, descending
 from eddyline.session import Keep
 from eddyline.sources.inputs import ENVELOPE, PRODUCTS, RATINGS
-from eddyline.sources.tables import AppendTable, CounterTable, KeyedTable, SnapshotTable
+from eddyline.sources.tables import MERGE_EVERY, AppendTable, CounterTable, KeyedTable, SnapshotTable
 from eddyline.streaming.job import MicroBatch, StreamJob
 
 HIGH_SCORE_ABOVE = 3
@@ -83,7 +83,9 @@ class OnlineRecommender(StreamJob):
     reads = RATINGS
     store = Output(KeyedTable, STORED_RATINGS, keys=RATING_KEY)
     interactions = Output(CounterTable, INTERACTIONS, keys=PAIR)
-    history = Output(AppendTable, f"{ENVELOPE}, user_id bigint, product_id bigint, score decimal(5,1)")
+    history = Output(
+        AppendTable, f"{ENVELOPE}, user_id bigint, product_id bigint, score decimal(5,1)", merge_every=MERGE_EVERY
+    )
     recommendations = Output(
         KeyedTable,
         "user_id bigint, products array<struct<place: int, product_id: bigint, priority: double>>",

@@ -31,7 +31,7 @@ from eddyline.sources.files import Folder
 from eddyline.sources.inputs import CONTROL_MESSAGES, RAW_LINES
 from eddyline.sources.tables import MERGE_EVERY, AppendTable, KeyedTable
 from eddyline.sources.topics import Topic
-from eddyline.streaming.order import ArrivalOrder
+from eddyline.streaming.order import HighWaterMark, check_arrival_order
 
 _FIRST_VERSION = "first-version-"
 
@@ -156,7 +156,7 @@ class StreamJob(Job):
     def _batch_handler(self) -> Callable[[DataFrame, int], None]:
         is_costly = self.has_costly_stream or self.source_format != "parquet" or Topic.parse(self.source)
         first_version, running = self._first_version(), None
-        order = ArrivalOrder(self.spark, f"{self.checkpoint}/arrivals")
+        arrivals = HighWaterMark(self.spark, f"{self.checkpoint}/arrivals")
 
         def handle(rows: DataFrame, number: int) -> None:
             nonlocal running
@@ -165,7 +165,7 @@ class StreamJob(Job):
                 if is_costly:
                     batch.rows = batch.keep(rows)
                 if self.needs_arrival_order and "arrived_at" in rows.columns:
-                    checked = batch.meanwhile(order.admit, self.source_rows(batch.rows), number)
+                    checked = batch.meanwhile(check_arrival_order, self.source_rows(batch.rows), number, arrivals)
                     if number:
                         checked.result()
                 running.process(batch)

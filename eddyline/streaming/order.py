@@ -1,4 +1,4 @@
-"""Checking that a stream's batches keep to arrival order."""
+"""Single numbers that a stream carries from batch to batch, and the check that its batches keep to arrival order."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eddyline.sources.files import Folder
 
 
-class ArrivalOrder:
-    """The latest arrival up to each of a stream's last two batches, as notes in a folder of its checkpoint.
+class HighWaterMark:
+    """The greatest integer up to each of a stream's last two batches, as two notes in a folder of its checkpoint.
 
     Spark only ever replays the newest batch, so the note of the one before it is always intact.
     """
@@ -16,13 +16,25 @@ class ArrivalOrder:
     def __init__(self, spark: SparkSession, location: str):
         self._notes = Folder(spark, location)
 
-    def admit(self, rows: DataFrame, batch_number: int) -> None:
-        """Note the batch's latest arrival. Raises ``ValueError`` if it has a row from before an earlier batch's."""
-        earliest, latest = rows.selectExpr("min(unix_micros(arrived_at))", "max(unix_micros(arrived_at))").first()
-        reached = self._notes.read_note(str((batch_number - 1) % 2))
-        if reached and earliest is not None and earliest < int(reached):
-            raise ValueError(
-                f"batch {batch_number} goes back {(int(reached) - earliest) / 1e6} s in arrival time; take a table "
-                "whose files are in no order as one batch, or through eddyline.streaming.replay"
-            )
-        self._notes.write_note(str(batch_number % 2), reached if latest is None else str(latest))
+    def before(self, batch_number: int) -> int | None:
+        """The mark as the earlier batches left it."""
+        note = self._notes.read_note(str((batch_number - 1) % 2))
+        return int(note) if note else None
+
+    def lift(self, batch_number: int, value: int | None) -> int | None:
+        """Note and return the mark after a batch whose own greatest ``value`` is given."""
+        mark = max({self.before(batch_number), value} - {None}, default=None)
+        self._notes.write_note(str(batch_number % 2), "" if mark is None else str(mark))
+        return mark
+
+
+def check_arrival_order(rows: DataFrame, batch_number: int, latest_arrival: HighWaterMark) -> None:
+    """Note the batch's latest arrival. Raises ``ValueError`` if it has a row from before an earlier batch's."""
+    earliest, latest = rows.selectExpr("min(unix_micros(arrived_at))", "max(unix_micros(arrived_at))").first()
+    reached = latest_arrival.before(batch_number)
+    if None not in (reached, earliest) and earliest < reached:
+        raise ValueError(
+            f"batch {batch_number} goes back {(reached - earliest) / 1e6} s in arrival time; take a table whose files "
+            "are in no order as one batch, or through eddyline.streaming.replay"
+        )
+    latest_arrival.lift(batch_number, latest)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.operators.scan import with_watermark
-from eddyline.sources.tables import SnapshotTable
-from eddyline.streaming.job import MicroBatch, State, StreamJob
+from eddyline.streaming.job import MicroBatch, StreamJob
+from eddyline.streaming.order import HighWaterMark
 
 
 @dataclass(frozen=True)
@@ -41,15 +41,9 @@ def reached(watermark: Column, time: Column) -> Column:
 class ClockedJob(StreamJob):
     """A job that remembers how far its time column has got."""
 
-    progress = State(SnapshotTable, "latest_micros bigint")
-
     def advance(self, batch: MicroBatch, rows: DataFrame, time: str) -> Clock:
-        """Move the stored clock up to the greatest ``time`` in ``rows``."""
-        times = rows.selectExpr(f"unix_micros({time}) AS new_micros")
-        times = times.unionByName(batch.previous(self.progress), allowMissingColumns=True)
-        *ends, count = times.selectExpr(
-            "max(latest_micros)", "max(coalesce(new_micros, latest_micros))", "count(new_micros)"
-        ).first()
-        before, after = (F.lit(end).cast("bigint") for end in ends)
-        batch.write(self.progress, batch.spark.range(1, numPartitions=1).select(after.alias("latest_micros")))
-        return Clock(time, F.timestamp_micros(before), F.timestamp_micros(after), count)
+        """Move the stored clock up to the greatest ``time`` in ``rows``. Every batch has to do this once."""
+        latest, count = rows.selectExpr(f"max(unix_micros({time}))", f"count({time})").first()
+        mark = HighWaterMark(self.spark, f"{self.checkpoint}/clock")
+        ends = mark.before(batch.version), mark.lift(batch.version, latest)
+        return Clock(time, *(F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends), count)
