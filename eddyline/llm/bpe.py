@@ -172,13 +172,16 @@ class BytePairTokenizer:
     def _merge(self, symbols: np.ndarray, owners: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words, end to end, and how many each word has. Finished words leave the rounds."""
         ranks = self._ranks(symbols, owners, np.arange(len(symbols)))
-        finished = [(symbols[:0], owners[:0])]
+        finished, reach = [(symbols[:0], owners[:0])], np.diff(self.token_bounds).max()
         while len(symbols):
             starts = run_starts(owners)
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(owners)))
+            lengths = np.diff(starts, append=len(owners))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
             stays = lowest != _NO_MERGE
             finished.append((symbols[~stays], owners[~stays]))
-            at = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            if lengths.max() > 3 * reach:
+                lowest = _lowest_nearby(ranks, lengths, reach)
+            at = _without_overlaps(np.flatnonzero((ranks == lowest) & (ranks != _NO_MERGE)), ranks)
             symbols[at] = self.merged[ranks[at]]
             stays[at + 1] = False
             remaining = np.flatnonzero(stays)
@@ -190,10 +193,26 @@ class BytePairTokenizer:
         return tokens[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=words)
 
 
-def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
-    """Of pairs at consecutive positions, as in "aaaa", every other one from the left."""
+def _lowest_nearby(ranks: np.ndarray, lengths: np.ndarray, reach: int) -> np.ndarray:
+    """For each pair, the lowest rank of its word within at least ``reach`` symbols on either side.
+
+    No token is longer than that, so merges further away cannot take a symbol from a pair that is lowest here. A very
+    long word thus merges in many places per round, and needs a few hundred rounds whatever its length.
+    """
+    places = ranges(0, lengths)
+    starts = np.flatnonzero(places % reach == 0)
+    own, continues = np.minimum.reduceat(ranks, starts), places[starts] > 0
+    before = np.where(continues, np.roll(own, 1), own)
+    after = np.where(np.roll(continues, -1), np.roll(own, -1), own)
+    return np.repeat(np.minimum.reduce([before, own, after]), np.diff(starts, append=len(ranks)))
+
+
+def _without_overlaps(pairs: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs at consecutive positions, as in "aaaa", every other one from the start of the run, if that is here."""
     starts = run_starts(pairs - np.arange(len(pairs)))
-    return pairs[ranges(0, np.diff(starts, append=len(pairs))) % 2 == 0]
+    lengths = np.diff(starts, append=len(pairs))
+    has_start = ranks[pairs[starts] - 1] != ranks[pairs[starts]]
+    return pairs[(ranges(0, lengths) % 2 == 0) & np.repeat(has_start, lengths)]
 
 
 def _require_plain_byte_level(config: dict) -> None:

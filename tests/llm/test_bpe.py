@@ -45,10 +45,12 @@ def test_every_character_splits_words_as_in_the_library():
     assert_same_ids(["".join(f"{chr(code)}'s" for code in codes[at : at + 64]) for at in range(0, len(codes), 64)])
 
 
-def test_very_long_words():
-    draw = random.Random(0)
+@pytest.mark.parametrize("number", range(3))
+def test_very_long_words(number):
+    draw = random.Random(number)
     alphabets = [string.ascii_lowercase, "ab", "-=*", "01", "éa中"]
     runs = "".join(draw.choice("-=_.") * draw.randrange(1, 700) for _ in range(100))
+    assert_same_ids(["".join(draw.choice("aelos") * draw.choice([1, 1, 2, 3, 127, 256, 301]) for _ in range(400))])
     assert_same_ids(["a" * 100_001, " " * 5_000, runs, *("".join(draw.choices(it, k=30_000)) for it in alphabets)])
 
 
