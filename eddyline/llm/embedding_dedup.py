@@ -3,7 +3,8 @@
 Close vectors see a fixed set of reference points, the pivots, in nearly the same order (Amato and Savino,
 "Approximate Similarity Search in Metric Spaces using Inverted Files", 2008). Each vector is described by its nearest
 pivots and posted to the inverted lists of the first few. Two vectors of a list are candidates if their descriptions
-share enough pivots, and are linked if their exact cosine reaches the threshold.
+share enough pivots, and are linked if their exact cosine reaches the threshold. Candidates always share two of their
+posted pivots, so long lists are divided by a second pivot without changing the result.
 
 Large groups cost linear work. Exact copies are reduced to one vector first. The vectors within half the threshold's
 angle of a pivot, its *core*, are all linked with each other by the triangle inequality, so they are only counted.
@@ -32,6 +33,9 @@ _PIVOTS_PER_ROOT = 4
 _SAMPLES_PER_PIVOT = 2
 _COSINES_PER_STEP = 1 << 21
 
+# A pivot is named by the length of its vectors above its number.
+_PIVOT_BITS = 20
+
 # Keeps rounding from admitting a vector on the very edge of a core.
 _CORE_MARGIN = 1e-9
 
@@ -41,20 +45,20 @@ class IndexSettings:
     """Which vectors are linked, and how widely the index looks for them.
 
     A vector is described by its ``described`` nearest pivots, and posted under the first ``posted``. Candidates share
-    a list and ``min_shared`` pivots. There are 4 times the root of the number of vectors as pivots, up to
-    ``max_pivots``; they are chosen from a sample of twice as many vectors.
+    two of the posted pivots and ``min_shared`` of all. There are 4 times the root of the number of vectors as pivots,
+    up to ``max_pivots``; they are chosen from a sample of twice as many vectors. ``block_rows`` only sizes the tasks.
     """
 
     min_cosine: float = 0.95
     described: int = 24
-    posted: int = 6
+    posted: int = 9
     min_shared: int = 5
     max_pivots: int = 16_384
     block_rows: int = 512
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_cosine <= 1 or not 0 < self.posted <= self.described < 256:
-            raise ValueError("need 0 < min_cosine <= 1 and 0 < posted <= described < 256")
+        if not 0 < self.min_cosine <= 1 or not 1 < self.posted <= self.described < 256:
+            raise ValueError("need 0 < min_cosine <= 1 and 1 < posted <= described < 256")
 
 
 def near_duplicate_vectors(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> DataFrame:
@@ -79,8 +83,8 @@ def near_duplicate_vectors(vectors: DataFrame, settings: IndexSettings = IndexSe
         cores = keep(cores.select("id", "component", (F.col("in_core") - F.col("copies")).alias("links")))
 
         indexed = with_component(described, cores.drop("links"))
-        entries = indexed.select("id", "component", F.explode(F.slice("pivots", 1, settings.posted)).alias("bucket"))
-        members = indexed.drop("core").join(distinct.select("id", "embedding"), "id")
+        entries = indexed.select("id", "component", F.lit(1).alias("places"), F.explode("lists").alias("bucket"))
+        members = indexed.drop("core", "lists").join(distinct.select("id", "embedding"), "id")
         placed = tiles(entries, settings.block_rows).join(members, "id")
         found = cores.union(keep(map_tiles(placed, index.link, "id long, component long, links long")))
 
@@ -106,27 +110,34 @@ def _fingerprint() -> Column:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Unit pivots for each length of vector. A length that the sample lacks has the coordinate axes as pivots."""
+    """Unit pivots for each length of vector, and the number of ``parts`` into which each pivot's list is divided.
+
+    A length that the sample lacks has the coordinate axes as pivots.
+    """
 
     pivots: dict[int, np.ndarray]
+    parts: int
     settings: IndexSettings
 
-    DESCRIPTION = "id long, copies long, core long, pivots array<long>"
+    DESCRIPTION = "id long, copies long, core long, pivots array<long>, lists array<long>"
 
     @classmethod
     def fit(cls, distinct: DataFrame, settings: IndexSettings) -> PivotIndex:
         """Choose the pivots from a repeatable sample of ``distinct`` (id, embedding)."""
-        wanted = min(settings.max_pivots, _PIVOTS_PER_ROOT * math.isqrt(distinct.count()))
+        count = distinct.count()
+        wanted = min(settings.max_pivots, _PIVOTS_PER_ROOT * math.isqrt(count + 1))
         drawn = distinct.orderBy(F.xxhash64("id")).limit(_SAMPLES_PER_PIVOT * wanted).select("embedding")
         sample = drawn.toArrow()["embedding"].combine_chunks()
         pivots = {
             length: _spread_out(_units(sample.take(rows)), wanted, settings.min_cosine)
             for length, rows in _by_length(sample)
         }
-        return cls(pivots, settings)
+        # Dividing the lists posts a vector once per pair of pivots, which pays off when they span several blocks.
+        blocks = count * settings.posted / wanted / settings.block_rows
+        return cls(pivots, math.ceil(blocks * settings.posted / 2) if blocks > settings.posted / 2 else 1, settings)
 
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give each vector its nearest pivots in order, and the core that it lies in, if any."""
+        """Give each vector its nearest pivots in order, its lists, and the core that it lies in, if any."""
         core_cosine = math.cos(math.acos(self.settings.min_cosine) / 2) + _CORE_MARGIN
         for batch in batches:
             for length, rows in _by_length(batch["embedding"]):
@@ -136,10 +147,11 @@ class PivotIndex:
                     part = batch.take(rows[start : start + step])
                     units = _units(part["embedding"])
                     cosines = units if pivots is None else units @ pivots.T
-                    nearest = length << 32 | _highest_first(cosines, self.settings.described)
+                    nearest = length << _PIVOT_BITS | _highest_first(cosines, self.settings.described)
                     core = pa.array(nearest[:, 0], mask=cosines.max(axis=1) < core_cosine)
                     ordered = list_array(nearest.ravel(), [nearest.shape[1]] * len(part))
-                    yield pa.record_batch({"id": part["id"], "copies": part["copies"], "core": core, "pivots": ordered})
+                    columns = [part["id"], part["copies"], core, ordered, self._lists(nearest)]
+                    yield pa.record_batch(columns, ["id", "copies", "core", "pivots", "lists"])
 
     def link(self, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[list]:
         """For each linked vector of a tile: its id, the lowest id that it reaches there, and its number of links."""
@@ -149,26 +161,39 @@ class PivotIndex:
                 continue
             tile = rows[start:end]
             lefts, rights = np.flatnonzero(counts[start:end]), np.arange(first[start], end) - start
-            one, other = self._verify(tile, lefts, rights, self._candidates(tile, lefts, rights))
+            one, other = self._owned(tile, *self._verify(tile, lefts, rights, self._candidates(tile, lefts, rights)))
             if len(one):
                 ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
                 links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
                 yield [column[links > 0] for column in (ids, _lowest_reached(ids, one, other), links.astype(np.int64))]
 
+    def _list_of(self, pivot: np.ndarray, next_pivot: np.ndarray) -> np.ndarray:
+        return pivot * self.parts + next_pivot % self.parts
+
+    def _lists(self, nearest: np.ndarray) -> pa.Array:
+        """The distinct lists of every two of each vector's posted pivots."""
+        posted = np.sort(nearest[:, : self.settings.posted])
+        lists = np.sort(self._list_of(*(posted[:, places] for places in np.triu_indices(posted.shape[1], 1))))
+        is_new = np.diff(lists, prepend=-1) > 0
+        return list_array(lists[is_new], is_new.sum(axis=1))
+
     def _candidates(self, tile: pa.RecordBatch, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        """The pairs that share enough pivots but no core. A pair counts in the lowest list that holds both."""
+        """The pairs that share enough pivots but no core, counted through the tile's own inverted lists."""
         pivots, cores = matrix(tile["pivots"]), tile["component"].to_numpy()
         names, local = np.unique(pivots, return_inverse=True)
-        in_lower_list = (pivots < tile["bucket"][0].as_py()) & (np.arange(pivots.shape[1]) < self.settings.posted)
-
-        def shared(counted: np.ndarray | bool, depth: int) -> np.ndarray:
-            lists = np.zeros((len(names), len(rights)), np.uint8)
-            lists[local[rights], np.arange(len(rights))[:, None]] = counted
-            return sum(lists[pivot] for pivot in local[lefts, :depth].T)
-
-        enough = shared(True, pivots.shape[1]) >= min(self.settings.min_shared, pivots.shape[1])
-        owned = shared(in_lower_list[rights], self.settings.posted) == 0
-        return enough & owned & (lefts[:, None] < rights) & (cores[lefts, None] != cores[rights])
+        holders = np.zeros((len(names), len(rights)), np.uint8)
+        holders[local[rights], np.arange(len(rights))[:, None]] = 1
+        enough = sum(holders[pivot] for pivot in local[lefts].T) >= min(self.settings.min_shared, pivots.shape[1])
+        return enough & (lefts[:, None] < rights) & (cores[lefts, None] != cores[rights])
+
+    def _owned(self, tile: pa.RecordBatch, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that count in this tile's list: that of the two lowest posted pivots that they share."""
+        posted = np.sort(matrix(tile["pivots"])[:, : self.settings.posted])
+        mine = posted[one]
+        shared_so_far = sum(mine == theirs[:, None] for theirs in posted[other].T).cumsum(axis=1)
+        lowest = (mine[np.arange(len(mine)), (shared_so_far >= nth).argmax(axis=1)] for nth in (1, 2))
+        is_here = (shared_so_far[:, -1] >= 2) & (self._list_of(*lowest) == tile["bucket"][0].as_py())
+        return one[is_here], other[is_here]
 
     def _verify(
         self, tile: pa.RecordBatch, lefts: np.ndarray, rights: np.ndarray, candidates: np.ndarray
@@ -195,6 +220,8 @@ def _units(vectors: pa.Array) -> np.ndarray:
 
 
 def _highest_first(cosines: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's highest values. A lone pivot gets a last companion, so that there is a pair."""
+    cosines = np.pad(cosines, [(0, 0), (0, 1)], constant_values=-2) if cosines.shape[1] == 1 else cosines
     count = min(count, cosines.shape[1])
     best = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
     return np.take_along_axis(best, np.argsort(-np.take_along_axis(cosines, best, 1), axis=1), 1)

@@ -7,7 +7,7 @@ import math
 import numpy as np
 
 from eddyline.llm import embedding_dedup
-from eddyline.llm.embedding_dedup import IndexSettings, near_duplicate_vectors
+from eddyline.llm.embedding_dedup import IndexSettings, PivotIndex, near_duplicate_vectors
 from eddyline.llm.tiles import tiles
 from tests.llm.corpus import cluttered, smallest_reachable
 from tests.support import assert_same_rows, frame, rows_of
@@ -36,11 +36,16 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(0)
     base = unit(random.normal(size=(3000, 64)))
     vectors = np.vstack([base, turned(base[:1500], 0.9501, random), turned(base[1500:2000], 0.9499, random)])
-    found = sorted(rows_of(near_duplicate_vectors(frame(spark, enumerate(vectors.tolist()), VECTORS))))
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    found = sorted(rows_of(near_duplicate_vectors(table)))
     found_links, true_links = (np.array([row[1] for row in rows]) for rows in (found, brute_force(vectors)))
     assert true_links.sum() == 3000 and (found_links <= true_links).all()
     assert found_links.sum() >= 0.99 * true_links.sum()
 
+    small_blocks = IndexSettings(block_rows=32)
+    assert PivotIndex.fit(table.toDF("id", "embedding"), small_blocks).parts > 1
+    assert_same_rows(near_duplicate_vectors(table, small_blocks), found)
+
 
 def test_large_groups_are_counted_exactly_without_all_members_meeting(spark, nothing_broadcast, monkeypatch):
     random = np.random.default_rng(1)
