@@ -46,7 +46,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a stored table of flat columns against the limit for a broadcast."""
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary"))
+    lengths = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary"))
     size = table.agg(F.sum(sum(lengths, F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("long")))).first()[0]
     return (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
 

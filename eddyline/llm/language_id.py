@@ -48,7 +48,7 @@ def codewords(languages: int) -> np.ndarray:
 
 
 def letter_features(texts: list[str]) -> SparseRows:
-    """The n-grams of up to three lower-case letters, with one space after each word. A text without letters has none."""
+    """The n-grams of up to three lower-case letters, with one space after each word; none without letters."""
     codes, rows = code_points([text.lower() for text in texts])
     present = np.flatnonzero(np.bincount(codes)).astype(np.uint32)
     alphabet = np.zeros(present[-1] + 1, bool)

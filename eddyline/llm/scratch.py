@@ -12,7 +12,7 @@ from eddyline.session import SHUFFLE_PARTITIONS, Keep, default_settings, materia
 from eddyline.sources.files import Folder
 
 # Rows with texts or vectors are wide, so Arrow batches are bounded in bytes.
-_WIDE_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+WIDE_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
 
 @contextmanager
@@ -21,7 +21,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     folder = Folder(spark, scratch_dir(spark, "corpus"))
     numbers = itertools.count()
     try:
-        with default_settings(spark, {**_WIDE_ROWS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
+        with default_settings(spark, {**WIDE_ROWS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
             yield lambda rows: materialize(rows, folder.child(str(next(numbers))))
     finally:
         folder.remove()

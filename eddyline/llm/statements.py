@@ -52,14 +52,15 @@ FROM (
 BASE_QUALITY = f"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format("coalesce(text, '')")} AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda line: len({_WORDS.format("line")}) > 0) AS lines
+           list_filter(split(coalesce(text, ''), chr(10)), lambda line: len({_WORDS.format("line")}) > 0) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, place, [word, lead(word) OVER later, lead(word, 2) OVER later] AS triple
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
     WINDOW later AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (
-    SELECT doc_id, place FROM windows WHERE triple[3] IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1
+    SELECT doc_id, place FROM windows WHERE triple[3] IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT place + step) AS covered FROM repeated, range(3) steps(step) GROUP BY doc_id
 )

@@ -22,6 +22,7 @@ BLANK_LINE = LINE_END * 2
 
 # The header values of WARC 1.1 for an HTTP response, and for a revisit that found the same payload again.
 _HTTP_RESPONSE = "application/http;msgtype=response"
+_HTML = "text/html; charset=utf-8"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _PAGE_RECORD = "<urn:eddyline:page:"
@@ -35,7 +36,7 @@ _RECORDS_PER_REPLICA = 128
 
 @dataclass(frozen=True)
 class Archive:
-    """An archive at a location on any Hadoop file system. It is written once, to a folder that does not hold one yet."""
+    """An archive at a location on any Hadoop file system. It is written once, and never over another."""
 
     spark: SparkSession
     location: str
@@ -81,7 +82,8 @@ class Archive:
         damage = F.concat(F.lit("payload is missing or damaged: sha256 "), F.hex("digest"))
         payload = F.coalesce("payload", F.raise_error(damage))
         body = F.when(F.col("has_payload"), payload).otherwise(F.lit(b""))
-        return joined.select(F.concat("head", body, F.lit(BLANK_LINE.encode())).alias("record"), payload.alias("payload"))
+        record = F.concat("head", body, F.lit(BLANK_LINE.encode()))
+        return joined.select(record.alias("record"), payload.alias("payload"))
 
     def heads(self) -> DataFrame:
         """The stored record heads, for questions that need no payload."""
@@ -145,7 +147,7 @@ def _page_head(original: Column, captured_at: datetime) -> Column:
         uri = F.replace(uri, F.lit(space), F.lit(f"%{ord(space):02X}"))
     unnumbered = F.concat(F.lit("unnumbered-"), F.sha1(F.concat(uri, "sha1")))
     is_revisit = original.isNotNull()
-    http = lines("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")})
+    http = lines("HTTP/1.1 200 OK", {"Content-Type": F.lit(_HTML), "Content-Length": F.col("size")})
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": record_id(F.coalesce(F.col("page_id").cast("string"), unnumbered)),

@@ -35,7 +35,7 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_over(spark):
 
 def test_documents_are_taken_in_key_order_after_complete_epochs(spark, nothing_broadcast):
     draw = random.Random(0)
-    docs = sized(spark, [(n, draw.randint(1, 60), draw.choice(["hot", "hot", "hot", "b", "", None])) for n in range(900)])
+    docs = sized(spark, [(n, draw.randint(1, 60), draw.choice(["hot"] * 3 + ["b", "", None])) for n in range(900)])
     mix = Mix.plan(docs, cycling_weights(docs, [2, 1.5, 2, 9]), budget=1.1)
     rows = mix.report().join(mix.sized.select("doc_id", "key"), "doc_id").orderBy("key").collect()
 
