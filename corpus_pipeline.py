@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder. Only the last stage's table is left behind."""
+    """Apply all stages to the ``documents`` table of a folder. The tables between them are removed at the end."""
     *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with scratch_tables(spark) as keep:
