@@ -1,8 +1,8 @@
 """Near-duplicate documents: MinHash bands propose, odd sketches screen, and the full shingle sets confirm.
 
-Documents with equal sets are reduced to one first. No step emits pairs of candidates: screening names the documents
-that have to meet in a task, and that task returns a spanning forest of the links that it confirmed. So a text
-travels once per meeting, and only if some sketch vouches for it.
+Documents with equal sets are reduced to one first. No step emits pairs of candidates. Buckets are cut into tiles, a
+text travels to a tile only if its sketch is close to another one there, and each tile returns a spanning forest of
+the links that it confirmed.
 """
 
 from __future__ import annotations
@@ -15,16 +15,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.llm.arrays import ranges, stretches
-from eddyline.llm.batches import map_groups, map_texts, matrix, text_chunks
+from eddyline.llm.batches import map_texts, matrix, text_chunks
 from eddyline.llm.components import components, with_component
 from eddyline.llm.joins import filter_by_ids, salted_join, with_group_totals
 from eddyline.llm.odd_sketch import DESCRIPTION, Similarity, shingle_sets
 from eddyline.llm.scratch import scratch_tables
-from eddyline.llm.tiles import map_tiles, partner_ranges, tiles
+from eddyline.llm.tiles import PLACEMENT, map_tiles, partner_ranges, single_blocks, tiles
 from eddyline.llm.words import whole_text
 from eddyline.session import Keep, materialize
 
@@ -51,7 +51,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
         comparable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
         described = map_texts(numbered, similarity.describe, DESCRIPTION, ["doc_id"])
         described = keep(described.withColumn("digest", F.when(comparable, F.col("digest"))))
-        alike = (F.first(name).alias(name) for name in ("n_shingles", "sketch", "buckets"))
+        alike = (F.first(name).alias(name) for name in ("n_shingles", "sketch", "bands"))
         sets = keep(described.where(comparable).groupBy("digest").agg(F.min("doc_id").alias("id"), *alike))
 
         search = _Search.among(sets, numbered, similarity, block_rows, keep)
@@ -84,8 +84,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 class _Search:
     """The distinct sets that share a band with another one.
 
-    ``postings`` has their (bucket, id, places), and ``suspects`` one row each with sketch, text and ``home``. A home
-    is a block of documents from one bucket; near copies tend to have the same one.
+    ``postings`` has their (bucket, id, places), and ``suspects`` one row each with sketch and text. A bucket is named
+    by its smallest id, its leader. That merges the many band buckets in which the same near copies meet.
     """
 
     postings: DataFrame
@@ -96,91 +96,81 @@ class _Search:
 
     @classmethod
     def among(cls, sets: DataFrame, docs: DataFrame, similarity: Similarity, block_rows: int, keep: Keep) -> _Search:
-        """Find the buckets with several sets, and fetch the texts of their members."""
+        """Find the bands that several sets share, and fetch the texts of those sets."""
         most_places = math.ceil(block_rows / _FEWEST_TEXTS_PER_BLOCK)
         places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(most_places))
-        banded = sets.select("id", places.alias("places"), F.explode("buckets").alias("bucket"))
-        totals = {"members": F.count("*"), "leader": F.min("id"), "crowd": F.sum("places")}
-        postings = keep(with_group_totals(banded, "bucket", "id", F.col("members") > 1, **totals))
-        first = postings.groupBy("id").agg(F.min(F.struct("leader", (-F.col("crowd")).alias("less"))).alias("first"))
-        home = _block(F.col("first.leader"), -F.col("first.less"), block_rows, seed=0)
-        homes = keep(first.select("id", home.alias("home")))
-        texts = filter_by_ids(docs, homes.select("id"), "semi").select(F.col("doc_id").alias("id"), whole_text())
-        suspects = homes.join(sets.select("id", "n_shingles", "sketch"), "id").join(texts, "id")
-        return cls(postings, keep(suspects), similarity, block_rows, keep)
+        banded = sets.select("id", places.alias("places"), F.explode("bands").alias("band"))
+        shared = with_group_totals(banded, "band", "id", F.col("members") > 1, members=F.count("*"), bucket=F.min("id"))
+        postings = keep(shared.select("bucket", "id", "places").distinct())
+        texts = filter_by_ids(docs, postings.select("id"), "semi").select(F.col("doc_id").alias("id"), whole_text())
+        suspects = keep(texts.join(sets.select("id", "n_shingles", "sketch"), "id"))
+        return cls(postings, suspects, similarity, block_rows, keep)
 
     def link_crowds(self) -> DataFrame:
         """Label large groups of near copies in linear time, so that their members need not all meet.
 
-        One delegate of each component in a crowded bucket joins a block, and the bucket's leader joins all of its
-        blocks. This is repeated for as long as it halves the components in crowded buckets.
+        One delegate of each component in a crowded bucket joins one block, and the leader joins all blocks. This is
+        repeated for as long as it halves the components in crowded buckets.
         """
         labels = self.postings.select("id", F.col("id").alias("component")).limit(0)
-        limit = _CROWDED_BLOCKS * self.block_rows
-        postings = self.postings.where(F.col("crowd") > limit)
+        is_crowded = F.col("rest") > _CROWDED_BLOCKS * self.block_rows
+        totals = {"rest": F.sum("all_places") - F.max("all_places"), "crowd": F.sum("places")}
         before = math.inf
-        for step in itertools.count(1):
-            parts = with_component(postings, labels).groupBy("bucket", "component")
-            delegate = F.min_by(F.struct("id", "places"), F.xxhash64("id", "bucket", F.lit(step)))
-            delegates = parts.agg(delegate.alias("delegate"), F.sum("places").alias("all_places"))
-            delegates = self.keep(delegates.select("bucket", "component", "delegate.*", "all_places"))
-            totals = {"rest": F.sum("all_places") - F.max("all_places"), "crowd": F.sum("places"), "leader": F.min("id")}
-            crowded = self.keep(with_group_totals(delegates, "bucket", "id", F.col("rest") > limit, **totals))
+        for step in itertools.count():
+            parts = with_component(self.postings, labels).groupBy("bucket", "component")
+            delegates = parts.agg(
+                F.min("id").alias("id"), F.min_by("places", "id").alias("places"), F.sum("places").alias("all_places")
+            )
+            crowded = self.keep(with_group_totals(delegates, "bucket", "id", is_crowded, **totals))
             remaining = crowded.select("component").distinct().count()
             if not 0 < remaining <= before / 2:
                 break
             before = remaining
-            chosen = crowded.groupBy("id").agg(F.max(F.struct("crowd", "bucket", "leader")).alias("at"))
-            meeting = _block(F.col("at.bucket"), F.col("at.crowd"), self.block_rows, seed=step)
-            seats = chosen.select(meeting.alias("meeting"), F.explode(F.array("id", "at.leader")).alias("member"))
-            labels = self._confirm(seats.toDF("meeting", "id"), labels)
+            block = F.pmod(F.xxhash64("id", F.lit(step)), F.ceil(F.col("crowd") / self.block_rows))
+            seats = crowded.select("bucket", block.alias("block"), F.explode(F.array("id", "bucket")).alias("member"))
+            labels = self._confirm(single_blocks(seats.withColumnRenamed("member", "id").distinct()), labels)
         return labels
 
     def link_the_rest(self, labels: DataFrame) -> DataFrame:
         """Add the links of all banded candidates that ``labels`` has in different components."""
-        entries = self.keep(with_component(self.postings.select("bucket", "id"), labels))
-        placed = tiles(entries, self.block_rows).join(with_component(self.suspects.drop("text"), labels), "id")
-        return self._confirm(map_tiles(placed, partial(_screen, self.similarity), "meeting long, id long"), labels)
-
-    def _confirm(self, seats: DataFrame, labels: DataFrame) -> DataFrame:
-        seated = seats.distinct().join(with_component(self.suspects.drop("home"), labels), "id")
-        links = map_groups(seated, ["meeting"], partial(_confirm, self.similarity), "id long, component long", ["id"])
+        placed = tiles(with_component(self.postings, labels), self.block_rows)
+        sketched = placed.join(with_component(self.suspects.drop("text"), labels), "id")
+        schema = ", ".join(f"{name} long" for name in PLACEMENT)
+        return self._confirm(map_tiles(sketched, partial(_screen, self.similarity), schema), labels)
+
+    def _confirm(self, placed: DataFrame, labels: DataFrame) -> DataFrame:
+        seated = placed.join(with_component(self.suspects, labels), "id")
+        links = map_tiles(seated, partial(_merge, self.similarity), "id long, component long")
         return components(labels.union(links), self.keep)
 
 
-def _block(name: Column, places: Column, block_rows: int, seed: int) -> Column:
-    """The block of a row's ``id`` in a named crowd that takes so many ``places``."""
-    return F.xxhash64(name, F.pmod(F.xxhash64("id", F.lit(seed)), F.ceil(places / block_rows)))
-
-
 def _screen(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[list]:
-    """Seat both documents of each pair that the odd sketches let pass in the meeting of their two homes."""
-    ids, homes, known, sizes = (rows[name].to_numpy() for name in ("id", "home", "component", "n_shingles"))
-    sketches = matrix(rows["sketch"])
+    """Keep the placements of the documents that the odd sketches leave a possible partner in their tile."""
+    known, sizes, sketches = rows["component"].to_numpy(), rows["n_shingles"].to_numpy(), matrix(rows["sketch"])
     first, counts = partner_ranges(rows, bounds)
+    has_partner = np.zeros(len(rows), bool)
     for part in stretches(counts, _PAIRS_PER_STEP):
         pairs = np.stack([np.repeat(np.arange(part.start, part.stop), counts[part]), ranges(first[part], counts[part])])
         pairs = pairs[:, known[pairs[0]] != known[pairs[1]]]
-        pairs = pairs[:, similarity.may_link(sketches, sizes, *pairs)]
-        seats = pa.table({"meeting": np.tile(homes[pairs].sum(axis=0), 2), "id": ids[pairs].ravel()})
-        distinct = seats.group_by(seats.column_names, use_threads=False).aggregate([])
-        yield [column.to_numpy() for column in distinct.columns]
+        has_partner[pairs[:, similarity.may_link(sketches, sizes, *pairs)]] = True
+    yield [rows[name].to_numpy()[has_partner] for name in PLACEMENT]
 
 
-def _confirm(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[list]:
-    """Merge the components of each meeting by their full sets, and link every one to the lowest that it joined."""
+def _merge(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[list]:
+    """Merge the components of each tile by their full sets, and link every one to the lowest that it joined."""
     texts, sketches, known = rows["text"], matrix(rows["sketch"]), rows["component"].to_numpy()
     chunks = (shingle_sets(texts[chunk].to_pylist(), similarity.shingle_words) for chunk in text_chunks(texts))
     sets = list(itertools.chain.from_iterable(chunks))
     sizes = np.array([len(shingles) for shingles in sets])
+    first, _ = partner_ranges(rows, bounds)
     merged = known.copy()
     for start, end in itertools.pairwise(bounds.tolist()):
-        meeting = merged[start:end]
-        for row in range(start, end - 1):
-            others = row + 1 + np.flatnonzero(merged[row + 1 : end] != merged[row])
+        tile = merged[start:end]
+        for row in range(start, end):
+            others = first[row] + np.flatnonzero(merged[first[row] : end] != merged[row])
             if len(others):
                 others = others[similarity.may_link(sketches, sizes, row, others)]
             if len(others) and sizes[row]:
                 joined = merged[[row, *others[similarity.links(sets[row], [sets[other] for other in others])]]]
-                meeting[np.isin(meeting, joined)] = joined.min()
+                tile[np.isin(tile, joined)] = joined.min()
     yield [known[merged != known], merged[merged != known]]

@@ -17,7 +17,7 @@ import numpy as np
 from eddyline.llm.arrays import ngram_hashes, offsets, run_starts, scramble, sequence_hashes
 from eddyline.llm.batches import list_array
 
-DESCRIPTION = "n_shingles long, digest binary, sketch array<long>, buckets array<long>"
+DESCRIPTION = "n_shingles long, digest binary, sketch array<long>, bands array<long>"
 
 _SHINGLES_PER_STEP = 512
 
@@ -86,14 +86,14 @@ class Similarity:
         sets = shingle_sets(texts, self.shingle_words)
         samples = self._min_hashes(sets)
         bands, length = self.banding
-        buckets = samples[:, : bands * length].reshape(len(sets), bands, length).sum(axis=2)
+        band_keys = samples[:, : bands * length].reshape(len(sets), bands, length).sum(axis=2)
         bits = (samples % self.sketch_bits).astype(np.int64) + self.sketch_bits * np.arange(len(sets))[:, None]
         parities = np.bincount(bits.ravel(), minlength=len(sets) * self.sketch_bits) & 1
         return [
             [len(shingles) for shingles in sets],
             [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
             list_array(np.packbits(parities).view(np.int64), [self.sketch_bits // 64] * len(sets)),
-            list_array(buckets.ravel().view(np.int64), [bands] * len(sets)),
+            list_array(band_keys.ravel().view(np.int64), [bands] * len(sets)),
         ]
 
     def estimate(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:

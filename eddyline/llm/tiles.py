@@ -11,16 +11,17 @@ from eddyline.llm.batches import GroupKernel, map_groups
 from eddyline.llm.joins import salted_join
 
 _TILE = ("bucket", "low_block", "high_block")
+PLACEMENT = (*_TILE, "block", "id")
 
 
 def tiles(entries: DataFrame, block_rows: int) -> DataFrame:
-    """Place ``entries`` (bucket, id, component) so that two of one bucket meet in exactly one tile.
+    """Give ``entries`` (bucket, id, component, places) each ``PLACEMENT``, so that two of a bucket meet exactly once.
 
-    A bucket is dealt into blocks of about ``block_rows``, and a tile is one block or two. Entries of one component
-    are known to belong together and need not meet. So a bucket with a single component gets no tile, and the blocks
-    of a bucket's largest component meet only the other blocks: a huge group of copies costs linear work.
+    A bucket is dealt into blocks of about ``block_rows`` places, and a tile is one block or two. Entries of one
+    component are known to belong together and need not meet. So a bucket with a single component gets no tile, and the
+    blocks of a bucket's largest component meet only the other blocks: a huge group of copies costs linear work.
     """
-    parts = entries.groupBy("bucket", "component").count()
+    parts = entries.groupBy("bucket", "component").agg(F.sum("places").alias("count"))
     sizes = parts.groupBy("bucket").agg(
         F.sum("count").alias("total"), F.max(F.struct("count", "component")).alias("largest")
     )
@@ -44,6 +45,11 @@ def tiles(entries: DataFrame, block_rows: int) -> DataFrame:
     return meetings.select("bucket", low, high, "block", "id")
 
 
+def single_blocks(seats: DataFrame) -> DataFrame:
+    """The ``PLACEMENT`` of ``seats`` (bucket, block, id) in which every block is a tile by itself."""
+    return seats.withColumns(dict.fromkeys(["low_block", "high_block"], F.col("block"))).select(*PLACEMENT)
+
+
 def map_tiles(placed: DataFrame, kernel: GroupKernel, schema: str) -> DataFrame:
     """Apply ``kernel`` to whole tiles, in each of which the low block comes first."""
     return map_groups(placed, _TILE, kernel, schema, order=["block"])
