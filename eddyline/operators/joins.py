@@ -96,7 +96,7 @@ class Periods:
 
     def __init__(self, rows: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES):
         self.rows = rows
-        measured = rows.selectExpr(
+        measured = rows.coalesce(1).selectExpr(
             "double(octet_length(to_json(struct(*)))) AS bytes",
             "unix_micros(valid_from) AS opened",
             "unix_micros(valid_to) AS ended",
