@@ -44,7 +44,7 @@ class Factorisation:
         spark = ratings.sparkSession
         with default_settings(spark, {SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
             samples = keep(ratings.selectExpr("user_id", "product_id", "double(score) AS score"))
-            products = self.start(samples)
+            products = keep(self.start(samples))
             for _ in range(self.iterations):
                 users = keep(self._solve(samples, "user_id", products.toDF("product_id", "x")))
                 products = keep(self._solve(samples, "product_id", users.toDF("user_id", "x")))

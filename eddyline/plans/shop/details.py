@@ -33,15 +33,19 @@ class ProductPages(BatchJob):
 
     reads = PRODUCTS
     also_reads = {"requests": USER_BEHAVIOR}
-    entries = Output(SnapshotTable, f"product_id bigint, {_DETAIL_COLUMNS}, bucket bigint", partition_by=["bucket"])
+    entries = Output(
+        SnapshotTable,
+        f"product_id bigint, {_DETAIL_COLUMNS}, bucket bigint",
+        partition_by=["bucket"],
+        sort_by=["product_id"],
+    )
     answers = Output(SnapshotTable, f"msg_id bigint, product_id bigint, found boolean, {_DETAIL_COLUMNS}")
 
     requests: str
 
     def process(self, work: Work) -> None:
         chosen = top_k(self.read_source(), ["product_id"], [f"{name} NULLS LAST" for name in DETAILS], 1)
-        bucketed = chosen.withColumn("bucket", _bucket(F.col("product_id"))).hint("rebalance", "bucket")
-        self.entries.write(bucketed.sortWithinPartitions("bucket", "product_id"))
+        self.entries.write(chosen.withColumn("bucket", _bucket(F.col("product_id"))).hint("rebalance", "bucket"))
 
         views = self.read_other("requests").where("behavior = 'pv'").selectExpr("msg_id", "item_id AS product_id")
         answered = lookup_join(views, self.entries.read(), ["product_id"], "left")

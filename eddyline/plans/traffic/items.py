@@ -32,7 +32,7 @@ class LiveItemCounts(StatefulQueryJob):
 
     reads = USER_BEHAVIOR
     output_mode = "update"
-    results = Output(KeyedTable, "item_id bigint, event_count bigint", keys=["item_id"])
+    results = Output(KeyedTable, "item_id bigint, event_count bigint", keys=["item_id"], sort_by=["item_id"])
 
     def stream(self) -> DataFrame:
         events = self.source_stream().where("item_id IS NOT NULL")

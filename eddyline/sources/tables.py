@@ -40,6 +40,7 @@ class AppendTable:
     With ``merge_every``, that many parts of a similar age are rewritten as one, so a long-running job keeps
     few parts and rewrites each row only a logarithmic number of times. A writer removes a replaced part of its
     own ``versions_kept`` writes later, which leaves readers time to finish; with None it never does.
+    Files that are ``sort_by`` a key let a lookup skip all pages but one.
     """
 
     def __init__(
@@ -50,6 +51,7 @@ class AppendTable:
         *,
         file_format: FileFormat = PARQUET,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         merge_every: int | None = None,
         versions_kept: int | None = 8,
     ):
@@ -58,6 +60,7 @@ class AppendTable:
         self._columns = schema
         self._format = file_format
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by)
         self._merge_every = merge_every
         self._versions_kept = versions_kept
         self._own_parts: list[Part] = []
@@ -140,6 +143,8 @@ class AppendTable:
             return
         part = Part(first, last, f"v{first}-{last}-{uuid.uuid4().hex[:12]}")
         typed = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
+        if self._sort_by:
+            typed = typed.sortWithinPartitions(*self._partition_by, *self._sort_by)
         writer = typed.write.format(self._format.name).options(**self._format.options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(self.folder.child(part.name), partitionBy=self._partition_by or None)
