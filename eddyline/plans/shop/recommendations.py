@@ -29,13 +29,24 @@ from eddyline.streaming.job import MicroBatch, StreamJob
 HIGH_SCORE_ABOVE = 3
 
 
+def _mood(counts: str) -> str:
+    return f"ln(1 + sum({counts} * high)) - ln(1 + sum({counts} * (ratings - high)))"
+
+
 def recommend(
-    history: DataFrame, neighbours: DataFrame, keep: Keep, length: int = LIST_LENGTH, *, few_users: bool = False
+    history: DataFrame,
+    neighbours: DataFrame,
+    keep: Keep,
+    length: int = LIST_LENGTH,
+    *,
+    min_similarity: float | None = None,
+    few_users: bool = False,
 ) -> DataFrame:
     """For each user, the unrated products most similar to their last one, placed by ``priority``.
 
     The priority is the mean over the user's ratings of score times similarity to the candidate, plus
-    ``ln(1 + high scores) - ln(1 + low scores)``.
+    ``ln(1 + high scores) - ln(1 + low scores)``. With ``min_similarity``, only the ratings of products that are more
+    similar than that enter the sum and the two counts, though the mean is still over all ratings.
 
     If there may be ``few_users``, the pairs to look up are stored first. Spark then knows their size, and can
     broadcast them instead of shuffling all ``neighbours``.
@@ -52,7 +63,7 @@ def recommend(
         F.max_by("product_id", "last_arrival").alias("product_id"),
         F.count("*").alias("products"),
         F.sum("ratings").alias("history_length"),
-        F.expr("ln(1 + sum(high)) - ln(1 + sum(ratings - high)) AS mood"),
+        F.expr(f"{_mood('1')} AS mood"),
     )
     # Each rated product can displace at most one neighbour, which bounds how far down a list to look.
     places = profiles.selectExpr("*", f"explode(sequence(1, int(products) + {length - 1})) AS place")
@@ -61,14 +72,16 @@ def recommend(
     )
     candidates = top_k(nearby.join(rated, list(PAIR), "left_anti"), ["user_id"], ["nearness"], length)
 
-    scores = rated.selectExpr("user_id", "product_id AS neighbor_id", "score_sum")
+    scores = rated.selectExpr("user_id", "product_id AS neighbor_id", "score_sum", "ratings", "high")
     evidence = lookup_join(scores, candidates.drop("place", "nearness"), ["user_id"])
     if few_users:
         evidence = keep(evidence)
+    counts = "1" if min_similarity is None else f"int(similarity > {min_similarity})"
+    mood = "max(mood)" if min_similarity is None else _mood(counts)
     scored = (
         evidence.join(neighbours.select("product_id", "neighbor_id", "similarity"), ["product_id", "neighbor_id"])
         .groupBy(*PAIR)
-        .agg(F.expr("sum(score_sum * similarity) / max(history_length) + max(mood) AS priority"))
+        .agg(F.expr(f"sum({counts} * score_sum * similarity) / max(history_length) + {mood} AS priority"))
     )
     return top_k(scored, ["user_id"], [descending("priority"), "product_id"], length)
 
@@ -94,6 +107,7 @@ class OnlineRecommender(StreamJob):
 
     similarities: str
     length: int = LIST_LENGTH
+    min_similarity: float | None = None
 
     def stream(self) -> DataFrame:
         return self.source_stream().dropna()
@@ -108,7 +122,9 @@ class OnlineRecommender(StreamJob):
         earlier = lookup_join(batch.previous(self.history), users, ["user_id"], "left_semi")
         neighbours = ItemSimilarity.neighbours.open(self.spark, self.similarities).read()
         history, is_increment = ratings.drop("rated_at").unionByName(earlier), bool(self.history.parts(batch.version))
-        ranked = recommend(history, neighbours, batch.keep, self.length, few_users=is_increment)
+        ranked = recommend(
+            history, neighbours, batch.keep, self.length, min_similarity=self.min_similarity, few_users=is_increment
+        )
         entries = ranked.selectExpr("user_id", "struct(place, product_id, priority) AS entry")
         lists = entries.unionByName(users, allowMissingColumns=True).groupBy("user_id")
         batch.write(self.recommendations, lists.agg(F.sort_array(F.collect_list("entry")).alias("products")))
@@ -136,6 +152,7 @@ class RecommendationFeed(BatchJob):
     products: str
     similarities: str
     length: int = LIST_LENGTH
+    min_similarity: float | None = None
 
     def process(self, work: Work) -> None:
         ratings = self.read_source().dropna()
