@@ -91,9 +91,10 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as tuples, with times in UTC."""
-    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -107,9 +108,9 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare two results as multisets of rows. Floats may differ by rounding noise."""
-    found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
+    found = sorted(rows_of(actual) if isinstance(actual, DataFrame | pa.Table) else actual, key=_sort_key)
     wanted = sorted(expected, key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):
         assert len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row)), (

@@ -312,6 +312,8 @@ def test_a_rating_replaces_its_users_recommendations(spark, scenario, tmp_path):
     recommender = scenario(OnlineRecommender, similarities=ItemSimilarity.over(spark, tmp_path / "past").run().output)
     job = recommender.deliver(arriving([(2, 10, Decimal(4), 0)]))
     assert_same_rows(job.result(), [(2, 20, 4 + math.log(2), 1)])
+    choosy = OnlineRecommender.over(spark, tmp_path, similarities=job.similarities, min_similarity=1.0)
+    assert_same_rows(choosy.run().result(), [(2, 20, 0.0, 1)])
 
     job = recommender.deliver(arriving([(2, 20, Decimal(1), 0), (2, 20, Decimal(2), 0)], since=1))
     assert_same_rows(job.result(), [])
@@ -328,7 +330,7 @@ def test_loading_a_ratings_file_again_changes_nothing(scenario):
     assert_same_rows(job.rejected.read().select("msg_id"), [(2,)])
 
 
-def test_copying_a_table_again_leaves_the_same_rows(scenario, tmp_path, caplog):
+def test_copying_a_table_again_leaves_the_same_rows(spark, scenario, tmp_path, caplog):
     copying = scenario(FlowerTableCopy, copy_output=str(tmp_path / "elsewhere"))
     copying.deliver(arriving([(FLOWER_FEED, "1,2,3,4,marsh")] * 12))
     caplog.clear()

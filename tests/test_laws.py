@@ -90,8 +90,8 @@ def test_bursts_by_hand(spark, tmp_path):
 
 
 def test_means_of_two_orders_by_hand(spark, tmp_path):
-    land(tmp_path, ORDER_EVENTS, arriving((1, 1, "order", "", amount, None) for amount in (2, 6, 9, 2, 8)))
-    assert sorted(row[-1] for row in rows_of(count_window_average(spark, tmp_path))) == [4, 5]
+    land(tmp_path, ORDER_EVENTS, arriving((1, 1, "order", "", amount, None) for amount in (6, 9, -4, 1, 8)))
+    assert sorted(row[-1] for row in rows_of(count_window_average(spark, tmp_path))) == [-1, 7]
 
 
 @pytest.mark.parametrize("parts", [1, 3])

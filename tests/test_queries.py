@@ -14,9 +14,10 @@ from eddyline.plans.traffic.arrivals import EventNumbering
 from eddyline.plans.traffic.items import CategoryActivity
 from eddyline.sources.inputs import INPUTS
 from eddyline.sources.tables import MERGE_EVERY
+from tests.laws import LAWS
 from tests.models import MODELS, expected_rows
 from tests.restarts import interrupted_streams, trickling_streams
-from tests.support import assert_same_rows, database, land, rows_of, tiny_slices
+from tests.support import assert_same_rows, database, land, tiny_slices
 
 QUERIES = catalog.queries()
 EXACT = sorted(name for name in QUERIES if name in MODELS or has_statement(name))
@@ -27,9 +28,9 @@ LONG_RUNNING = ["cumulative_uv", "fraud_count_reset_alerts", "ftrl_weights", "se
 
 def run_side_by_side(spark: SparkSession, request: pytest.FixtureRequest, data_dir: str) -> dict[str, Future]:
     """The outcome of each query that a selected test asks of a fixture. One small query leaves most cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    names = {item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames}
     with ThreadPoolExecutor(min(8, spark.sparkContext.defaultParallelism)) as threads:
-        return {name: threads.submit(lambda query: rows_of(query(spark, data_dir)), QUERIES[name]) for name in names}
+        return {name: threads.submit(lambda it: QUERIES[it](spark, data_dir).toArrow(), name) for name in sorted(names)}
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +60,7 @@ def on_empty_tables(spark, request, tmp_path_factory) -> dict[str, Future]:
 
 @pytest.mark.parametrize("name", EXACT)
 def test_sample_tables(on_sample_tables, sample_dir, name):
-    assert_same_rows(on_sample_tables.pop(name).result(), expected_rows(database(sample_dir), name))
+    assert_same_rows(on_sample_tables[name].result(), expected_rows(database(sample_dir), name))
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -67,6 +68,13 @@ def test_hostile_rows_with_restarts(on_hostile_rows, hostile_dir, name):
     assert_same_rows(on_hostile_rows[name].result(), expected_rows(database(hostile_dir), name))
 
 
+@pytest.mark.parametrize("name", LAWS)
+def test_laws_hold_on_one_file_and_on_several(on_sample_tables, on_hostile_rows, sample_dir, hostile_dir, name):
+    for results, data_dir in (on_sample_tables, sample_dir), (on_hostile_rows, hostile_dir):
+        tables = database(data_dir).register("result", results[name].result())
+        assert [law for law in LAWS[name] if not tables.sql(f"SELECT {law}").fetchone()[0]] == []
+
+
 @pytest.mark.parametrize(
     ("job", "query"),
     [
@@ -87,4 +95,4 @@ def test_enough_batches_for_state_to_be_merged(in_many_batches, hostile_dir, nam
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_empty_tables(on_empty_tables, name):
-    assert on_empty_tables[name].result() == []
+    assert len(on_empty_tables[name].result()) == 0
