@@ -26,7 +26,9 @@ _CLASSES = {
     "punctuation": r"\p{P}+",
 }
 
-_REFERENCES = "array<struct<lang: string, words: array<string>, word_shares: array<double>, class_shares: array<double>>>"
+_POSITION_BITS = 32
+_SHARE_STEPS = 2_000
+_REFERENCES = "array<struct<lang string, words array<string>, word_shares array<double>, class_shares array<double>>>"
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,8 @@ class Limits:
     """What a document has to meet.
 
     The base rules ask for ``min_words``, of which at most ``max_repeat_percent`` lie in repeated three-word windows.
-    A histogram is judged only from ``min_judged_chars`` or ``min_judged_words`` on, and only by the distance beyond what
-    chance gives a text of that length. Each limit holds where the other distance is 0; together they form an ellipse.
+    A histogram is judged only from ``min_judged_chars`` or ``min_judged_words`` on, and only by the distance beyond
+    what chance gives a text of that length. Each limit holds where the other distance is 0; the two span an ellipse.
     """
 
     min_words: int = 50
@@ -66,9 +68,9 @@ def fit_references(
     ``max_languages`` largest languages in which some word occurs in ``min_documents`` get a reference.
     """
     long_enough = _with_words(docs, []).where(F.col("n_words") >= min_words)
-    uses = long_enough.select("lang", F.explode(F.array_distinct("words")).alias("word")).groupBy("lang", "word").count()
+    uses = long_enough.select("lang", F.explode(F.array_distinct("words")).alias("word"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = uses.withColumn("rank", rank).where(F.col("rank") <= common_words)
+    common = uses.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= common_words)
     languages = common.groupBy("lang").agg(F.max("count").alias("count"), F.collect_list("word").alias("words"))
     largest = languages.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "lang").limit(max_languages)
     references = [Reference(row.lang, tuple(sorted(row.words))) for row in largest.collect()]
@@ -78,8 +80,9 @@ def fit_references(
     shares = F.concat("class_shares", _word_shares(F.col("reference.words")))
     bins = rows.select("lang", F.posexplode(shares).alias("bin", "share")).groupBy("lang", "bin")
     # An exact median keeps a count per distinct value, so whole steps bound it.
+    typical = bins.agg(F.median(F.rint(F.col("share") * _SHARE_STEPS))).collect()
     medians = defaultdict(list)
-    for lang, _, median in sorted(bins.agg(F.median(F.rint(F.col("share") * 2_000))).collect(), key=lambda row: row.bin):
+    for lang, _, median in sorted(typical, key=lambda row: row.bin):
         medians[lang].append(median)
     classes = len(_CLASSES) + 2
     return [
@@ -102,7 +105,10 @@ def assess(
     are each judged.
     """
     rows = _with_histograms(_with_words(docs, carry), references)
-    rows = _bind(rows, windows=_sorted_windows(), lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
+    rows = _bind(rows, hashed=_window_keys(), lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
+    # Apart from any lambda, the sort is compiled and works on plain integers.
+    rows = _bind(rows, keys=F.sort_array("hashed"))
+    rows = _bind(rows, windows=_sorted_windows())
     rows = _bind(
         rows,
         n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
@@ -206,11 +212,29 @@ def _excess(distance: Column, bins: Column, draws: Column, min_draws: int) -> Co
     return F.greatest(F.when(draws >= min_draws, distance * distance - by_chance), F.lit(0.0))
 
 
+def _window_keys() -> Column:
+    """For each word, a hash of it and the next two above its position. Sorting makes equal hashes neighbours."""
+
+    def key(word: Column, position: Column) -> Column:
+        window = F.hash(word, F.get("words", position + 1), F.get("words", position + 2))
+        return F.shiftleft(window.cast("long"), _POSITION_BITS).bitwiseOR(position.cast("long"))
+
+    return F.transform("words", key)
+
+
 def _sorted_windows() -> Column:
-    """Every three consecutive words with their position, sorted so that equal windows are neighbours."""
-    count = F.greatest(F.col("n_words") - 2, F.lit(0))
-    parts = [F.slice("words", start, count).alias(name) for start, name in enumerate(("first", "second", "third"), 1)]
-    return F.sort_array(F.arrays_zip(*parts, F.slice(F.sequence(F.lit(0), count), 1, count).alias("position")))
+    """The windows whose hash occurs twice, by their words and position. Sorting all windows so would cost far more."""
+
+    def collides(key: Column, index: Column) -> Column:
+        neighbours = (F.get("keys", index + step).bitwiseXOR(key) for step in (-1, 1))
+        return F.least(*(F.shiftrightunsigned(difference, _POSITION_BITS) for difference in neighbours)) == 0
+
+    def spelled_out(key: Column) -> Column:
+        position = key.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        words = (F.get("words", position + step).alias(name) for step, name in enumerate(("first", "second", "third")))
+        return F.struct(*words, position.alias("position"))
+
+    return F.sort_array(F.transform(F.filter("keys", collides), spelled_out))
 
 
 def _repeated_words() -> Column:

@@ -51,7 +51,8 @@ def test_distances_of_a_worked_example_and_the_length_guards(spark):
     lenient = {"min_words": 1, "max_repeat_percent": 100}
     row = assess(docs, [reference], Limits(**lenient)).first()
     assert row.word_distance == pytest.approx(distance([0, 0.5, 0.5], reference.word_shares))
-    assert row.class_distance == pytest.approx(distance([n / 14 for n in (4, 4, 1, 1, 2, 1, 1)], reference.class_shares))
+    classes = [count / 14 for count in (4, 4, 1, 1, 2, 1, 1)]
+    assert row.class_distance == pytest.approx(distance(classes, reference.class_shares))
     assert row.kept and not assess(docs, [reference], Limits(**lenient, min_judged_chars=10)).first().kept
 
 
@@ -73,7 +74,7 @@ def test_a_filter_on_the_verdict_needs_neither_a_shuffle_nor_python_nor_a_second
     docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text", "'aa' AS lang")
     plan = plan_of(assess(docs, []).where("kept"))
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow", "ExistingRDD"))
-    assert plan.count("array_remove(split(") == plan.count("sort_array(") == 1
+    assert plan.count("array_remove(split(") == plan.count("sort_array(hashed") == 1
 
 
 def test_an_empty_table(spark):
