@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddyline.llm.words import WORD, split_words, whole_text
+from eddyline.session import materialize
 
 # The character classes after white space. What matches none of them forms a last class.
 _CLASSES = {
@@ -26,6 +26,7 @@ _CLASSES = {
     "punctuation": r"\p{P}+",
 }
 
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _POSITION_BITS = 32
 _SHARE_STEPS = 2_000
 _REFERENCES = "array<struct<lang string, words array<string>, word_shares array<double>, class_shares array<double>>>"
@@ -58,37 +59,27 @@ class Limits:
     min_judged_words: int = 50
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 16, min_words: int = 50, min_documents: int = 5, max_languages: int = 512
-) -> list[Reference]:
-    """Describe each language by all of its ``docs`` (text, lang) that have ``min_words``.
+@dataclass(frozen=True)
+class Fitting:
+    """How references are made: from the documents with ``min_words``, with ``common_words`` for each language.
 
-    Its common words are those in the most documents, by code point on a tie. Each share is the median over the
-    documents, which neither junk nor a large group of copies can pull far. A null language is one of its own. The
-    ``max_languages`` largest languages in which some word occurs in ``min_documents`` get a reference.
+    The ``max_languages`` largest languages in which some word occurs in ``min_documents`` get one.
     """
-    long_enough = _with_words(docs, []).where(F.col("n_words") >= min_words)
-    uses = long_enough.select("lang", F.explode(F.array_distinct("words")).alias("word"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = uses.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= common_words)
-    languages = common.groupBy("lang").agg(F.max("count").alias("count"), F.collect_list("word").alias("words"))
-    largest = languages.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "lang").limit(max_languages)
-    references = [Reference(row.lang, tuple(sorted(row.words))) for row in largest.collect()]
 
-    own = F.filter(_literal(references), lambda reference: reference.lang.eqNullSafe(F.col("lang")))
-    rows = _with_histograms(long_enough, references).select("*", F.explode(own).alias("reference"))
-    shares = F.concat("class_shares", _word_shares(F.col("reference.words")))
-    bins = rows.select("lang", F.posexplode(shares).alias("bin", "share")).groupBy("lang", "bin")
-    # An exact median keeps a count per distinct value, so whole steps bound it.
-    typical = bins.agg(F.median(F.rint(F.col("share") * _SHARE_STEPS))).collect()
-    medians = defaultdict(list)
-    for lang, _, median in sorted(typical, key=lambda row: row.bin):
-        medians[lang].append(median)
-    classes = len(_CLASSES) + 2
-    return [
-        replace(it, class_shares=_scaled(medians[it.lang][:classes]), word_shares=_scaled(medians[it.lang][classes:]))
-        for it in references
-    ]
+    common_words: int = 16
+    min_words: int = 50
+    min_documents: int = 5
+    max_languages: int = 512
+
+
+def fit_references(docs: DataFrame, fitting: Fitting = Fitting()) -> list[Reference]:
+    """Describe each language by all of its ``docs`` (text, lang). A null language is one of its own.
+
+    Its common words are those in the most documents, by code point on a tie. Each share is the median over the
+    documents, which neither junk nor a large group of copies can pull far. An empty table gives no reference.
+    """
+    listed = _common_words(docs, fitting)
+    return _with_shares(listed, _with_histograms(_with_words(docs, []), listed), fitting)
 
 
 def assess(
@@ -104,43 +95,83 @@ def assess(
     without words, the distances are null and the base rules decide. A null text is empty and fails them. Repeated rows
     are each judged.
     """
+    return _judge(_profiles(docs, references, carry), references, limits)
+
+
+def fit_and_assess(docs: DataFrame, fitting: Fitting = Fitting(), limits: Limits = Limits()) -> DataFrame:
+    """``assess`` a corpus by its own references. Its counts are stored, which saves one pass over the texts."""
+    listed = _common_words(docs, fitting)
+    profiles = materialize(_profiles(docs, listed, ["doc_id"]))
+    return _judge(profiles, _with_shares(listed, profiles, fitting), limits)
+
+
+def jensen_shannon(shares: Column, others: Column) -> Column:
+    """The Jensen-Shannon distance, from 0 to 1, between two arrays that each add up to 1."""
+
+    def term(own: Column, other: Column) -> Column:
+        return F.when(own > 0, own * F.log2(2 * own / (own + other))).otherwise(0.0)
+
+    terms = F.zip_with(shares, others, lambda p, q: term(p, q) + term(q, p))
+    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, part: total + part) / 2, F.lit(0.0)))
+
+
+def _common_words(docs: DataFrame, fitting: Fitting) -> list[Reference]:
+    """References that have their words but no shares yet."""
+    long_enough = _with_words(docs, []).where(F.col("n_words") >= fitting.min_words)
+    uses = long_enough.select("lang", F.explode(F.array_distinct("words")).alias("word"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    common = uses.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= fitting.common_words)
+    languages = common.groupBy("lang").agg(F.max("count").alias("count"), F.collect_list("word").alias("words"))
+    largest = languages.where(F.col("count") >= fitting.min_documents).orderBy(F.desc("count"), "lang")
+    return [Reference(row.lang, tuple(sorted(row.words))) for row in largest.take(fitting.max_languages)]
+
+
+def _with_shares(listed: Sequence[Reference], histograms: DataFrame, fitting: Fitting) -> list[Reference]:
+    """The ``listed`` references with the median histograms of their documents."""
+    is_own = F.transform(_literal(listed), lambda reference: reference.lang.eqNullSafe(F.col("lang")))
+    long_enough = histograms.where(F.col("n_words") >= fitting.min_words)
+    rows = long_enough.withColumn("number", F.array_position(is_own, True).cast("int") - 1)
+    shares = F.concat("class_shares", F.get("word_shares", "number"))
+    bins = rows.select("number", F.posexplode(shares).alias("bin", "share")).groupBy("number", "bin")
+    # An exact median keeps a count per distinct value, so whole steps bound it.
+    typical = bins.agg(F.median(F.rint(F.col("share") * _SHARE_STEPS))).collect()
+    medians = [[] for _ in listed]
+    for number, _, median in sorted(typical):
+        medians[number].append(median)
+    classes = len(_CLASSES) + 2
+    return [
+        replace(reference, class_shares=_scaled(own[:classes]), word_shares=_scaled(own[classes:]))
+        for reference, own in zip(listed, medians, strict=True)
+    ]
+
+
+def _profiles(docs: DataFrame, references: Sequence[Reference], carry: Sequence[str]) -> DataFrame:
+    """All that the rules need to know of each text."""
     rows = _with_histograms(_with_words(docs, carry), references)
     rows = _bind(rows, hashed=_window_keys(), lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
     # Apart from any lambda, the sort is compiled and works on plain integers.
-    rows = _bind(rows, keys=F.sort_array("hashed"))
+    rows = _bind(rows, keys=F.sort_array("hashed"), n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")))
     rows = _bind(rows, windows=_sorted_windows())
-    rows = _bind(
-        rows,
-        n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
-        n_repeat_words=_repeated_words(),
-        nearest=F.when(F.col("n_words") > 0, _nearest(references)),
-    )
-    n_words, n_chars = F.col("n_words").cast("long"), F.col("n_chars")
-    repetitive = 100 * F.col("n_repeat_words").cast("long") > limits.max_repeat_percent * n_words
-    base_failed = (n_words < limits.min_words) | repetitive
+    rows = _bind(rows, n_repeat_words=_repeated_words())
+    counts = (F.col(name).cast("long") for name in _COUNTS)
+    return rows.select("carried", "lang", *counts, "n_chars", "class_shares", "word_shares")
+
+
+def _judge(profiles: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
+    n_words, n_chars = F.col("n_words"), F.col("n_chars")
+    base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
     classes = _excess(F.col("nearest.class_distance"), F.size("class_shares"), n_chars, limits.min_judged_chars)
     words = _excess(F.col("nearest.word_distance"), F.col("nearest.word_bins"), n_words, limits.min_judged_words)
     typical = classes / limits.max_class_distance**2 + words / limits.max_word_distance**2 <= 1
-    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return rows.select(
+    return _bind(profiles, nearest=_nearest(references)).select(
         "carried.*",
-        *(F.col(name).cast("long") for name in counts),
+        *_COUNTS,
         base_failed.alias("base_failed"),
         (~base_failed & typical).alias("kept"),
         *(f"nearest.{name}" for name in ("reference_lang", "class_distance", "word_distance")),
     )
 
 
-def jensen_shannon(shares: Column, others: Column) -> Column:
-    """The Jensen-Shannon distance, from 0 to 1, between two arrays that each add up to 1."""
-
-    def term(own: Column, other: Column) -> Column:
-        return F.when(own > 0, own * F.log2(2 * own / (own + other))).otherwise(0.0)
-
-    terms = F.zip_with(shares, others, lambda p, q: term(p, q) + term(q, p))
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, part: total + part) / 2, F.lit(0.0)))
-
-
 def _bind(rows: DataFrame, **values: Column) -> DataFrame:
     """Add columns that are computed once per row. Catalyst would copy a plain alias into each filter and lambda."""
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
@@ -161,7 +192,7 @@ def _with_words(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
 
 
 def _with_histograms(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
-    """Add the character counts, ``class_shares``, and ``common``: the words that any reference lists."""
+    """Add the character counts, ``class_shares``, and ``word_shares`` for each reference that the row is to meet."""
     vocabulary = sorted({word for reference in references for word in reference.words})
     rows = _bind(rows, rest_0=F.concat_ws("", "words"), n_chars=F.length("text"))
     # Each class is cut out of what the one before left. Letters go first, so the later patterns see little.
@@ -170,13 +201,20 @@ def _with_histograms(rows: DataFrame, references: Sequence[Reference]) -> DataFr
     rests = [f"rest_{number}" for number in range(len(_CLASSES) + 1)]
     rows = _bind(rows, left=F.array("n_chars", *map(F.length, rests), F.lit(0))).drop(*rests)
     counts = [F.col("left")[number] - F.col("left")[number + 1] for number in range(len(rests) + 1)]
-    return _bind(
+    rows = _bind(
         rows,
         word_chars=F.col("left")[1],
         n_symbols=counts[1 + list(_CLASSES).index("symbols")],
         class_shares=F.array(*(F.try_divide(count, F.col("n_chars")) for count in counts)),
         common=F.filter("words", lambda word: word.isin(vocabulary)),
     )
+    has_own = F.col("lang").isin([reference.lang for reference in references]).eqNullSafe(True)
+
+    def shares(reference: Column) -> Column:
+        is_met = (F.col("n_words") > 0) & (~has_own | (reference.lang == F.col("lang")))
+        return F.when(is_met, _word_shares(reference.words))
+
+    return _bind(rows, word_shares=F.transform(_literal(references), shares))
 
 
 def _word_shares(vocabulary: Column) -> Column:
@@ -191,19 +229,18 @@ def _word_shares(vocabulary: Column) -> Column:
 
 
 def _nearest(references: Sequence[Reference]) -> Column:
-    """The distances to the reference of the row's language, or else to the nearest of all."""
+    """The distances to the nearest of the references for which the row has word shares."""
 
-    def distances(reference: Column) -> Column:
-        return F.struct(
-            jensen_shannon(_word_shares(reference.words), reference.word_shares).alias("word_distance"),
+    def distances(reference: Column, word_shares: Column) -> Column:
+        measured = F.struct(
+            jensen_shannon(word_shares, reference.word_shares).alias("word_distance"),
             jensen_shannon(F.col("class_shares"), reference.class_shares).alias("class_distance"),
             reference.lang.alias("reference_lang"),
-            F.size(reference.word_shares).alias("word_bins"),
+            F.size(word_shares).alias("word_bins"),
         )
+        return F.when(word_shares.isNotNull(), measured)
 
-    known = _literal(references)
-    own = F.filter(known, lambda reference: reference.lang == F.col("lang"))
-    return F.array_min(F.transform(F.when(F.size(own) > 0, own).otherwise(known), distances))
+    return F.array_min(F.zip_with(_literal(references), "word_shares", distances))
 
 
 def _excess(distance: Column, bins: Column, draws: Column, min_draws: int) -> Column:
@@ -225,16 +262,19 @@ def _window_keys() -> Column:
 def _sorted_windows() -> Column:
     """The windows whose hash occurs twice, by their words and position. Sorting all windows so would cost far more."""
 
-    def collides(key: Column, index: Column) -> Column:
-        neighbours = (F.get("keys", index + step).bitwiseXOR(key) for step in (-1, 1))
-        return F.least(*(F.shiftrightunsigned(difference, _POSITION_BITS) for difference in neighbours)) == 0
+    def collides(index: Column) -> Column:
+        return F.shiftrightunsigned(F.get("keys", index).bitwiseXOR(F.get("keys", index - 1)), _POSITION_BITS) == 0
+
+    def both(index: Column) -> Column:
+        return F.array(F.get("keys", index - 1), F.get("keys", index))
 
     def spelled_out(key: Column) -> Column:
         position = key.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
         words = (F.get("words", position + step).alias(name) for step, name in enumerate(("first", "second", "third")))
         return F.struct(*words, position.alias("position"))
 
-    return F.sort_array(F.transform(F.filter("keys", collides), spelled_out))
+    collisions = F.filter(F.sequence(F.lit(0), F.size("keys")), collides)
+    return F.sort_array(F.transform(F.array_distinct(F.flatten(F.transform(collisions, both))), spelled_out))
 
 
 def _repeated_words() -> Column:

@@ -16,7 +16,7 @@ from eddyline.llm.minhash_dedup import near_duplicates
 from eddyline.llm.mixing import Mix, cycling_weights, prose_share
 from eddyline.llm.odd_sketch import Similarity
 from eddyline.llm.quality_classifier import fit_quality_classifier
-from eddyline.llm.quality_rules import assess, fit_references
+from eddyline.llm.quality_rules import fit_and_assess
 from eddyline.llm.sharding import ShardTable
 from eddyline.llm.warc import Archive, header_field, page_of
 from eddyline.session import scratch_dir
@@ -104,8 +104,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from the corpus's own language references, and whether it is kept."""
-    docs = read_table(spark, data_dir, "documents")
-    return assess(docs, fit_references(docs))
+    return fit_and_assess(read_table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from eddyline.llm.quality_rules import Limits, Reference, assess, fit_references
+from eddyline.llm.quality_rules import Limits, Reference, assess, fit_and_assess, fit_references
 from tests.llm.corpus import LANGUAGES, ODD_TEXTS, by_id, documents, junk, plan_of, prose
 from tests.support import assert_same_rows
 
@@ -68,6 +68,7 @@ def test_junk_goes_and_prose_stays_although_a_third_of_the_corpus_is_one_junk_te
     assert all(set(LANGUAGES[reference.lang][0]) <= set(reference.words) for reference in references)
     assert {doc_id for doc_id, row in verdicts.items() if row.kept} == set(range(len(texts)))
     assert [verdicts[len(texts) - back].reference_lang for back in (2, 1)] == ["cc", "bb"]
+    assert by_id(fit_and_assess(docs)) == verdicts
 
 
 def test_a_filter_on_the_verdict_needs_neither_a_shuffle_nor_python_nor_a_second_split(spark):
@@ -79,4 +80,4 @@ def test_a_filter_on_the_verdict_needs_neither_a_shuffle_nor_python_nor_a_second
 
 def test_an_empty_table(spark):
     docs = documents(spark, [])
-    assert fit_references(docs) == [] == assess(docs, []).collect()
+    assert fit_references(docs) == [] == fit_and_assess(docs).collect()
