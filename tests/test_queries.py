@@ -72,7 +72,7 @@ def test_hostile_rows_with_restarts(on_hostile_rows, hostile_dir, name):
 def test_laws_hold_on_one_file_and_on_several(on_sample_tables, on_hostile_rows, sample_dir, hostile_dir, name):
     for results, data_dir in (on_sample_tables, sample_dir), (on_hostile_rows, hostile_dir):
         tables = database(data_dir).register("result", results[name].result())
-        assert [law for law in LAWS[name] if not tables.sql(f"SELECT {law}").fetchone()[0]] == []
+        assert [law for law in LAWS[name] if tables.sql(f"SELECT {law}").fetchall() != [(True,)]] == []
 
 
 @pytest.mark.parametrize(
