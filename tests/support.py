@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eddyline.operators.slicing import MIN_TASK_ROWS_SETTING
-from eddyline.session import default_settings
+from eddyline.session import default_settings, materialize
 from eddyline.sources.inputs import Input
 from eddyline.sources.tables import AppendTable
 from eddyline.streaming.job import StreamJob
@@ -61,6 +61,31 @@ def tiny_slices(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, {MIN_TASK_ROWS_SETTING: "1"})
 
 
+class MeteredKeep:
+    """Stores tables for an operator, and notes the steps of the plans that computed them."""
+
+    def __init__(self):
+        self.steps = []
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        rows.toArrow()
+        self._note(rows._jdf.queryExecution().executedPlan())
+        return materialize(rows)
+
+    def counts(self, step_name: str, metric: str) -> list[int]:
+        """A metric of each step with the given name."""
+        return [step.metrics().apply(metric).value() for step in self.steps if step.nodeName() == step_name]
+
+    def _note(self, step) -> None:
+        self.steps.append(step)
+        if step.nodeName() == "AdaptiveSparkPlan":
+            self._note(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            self._note(step.plan())
+        for n in range(step.children().size()):
+            self._note(step.children().apply(n))
+
+
 @contextmanager
 def running(job: StreamJob) -> Iterator[Callable[[], None]]:
     """Keep a job running. Gives a function that waits until the job has caught up."""
