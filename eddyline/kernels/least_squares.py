@@ -1,4 +1,4 @@
-"""Solving many small regularised least-squares problems whose sums Spark has already formed."""
+"""Solving many small regularised least-squares problems, from their samples or from sums that Spark has formed."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+_SAMPLES_PER_STEP = 50_000
 
 
 def solve_normal_equations(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
@@ -16,6 +19,28 @@ def solve_normal_equations(batches: Iterator[pa.RecordBatch], rank: int) -> Iter
         systems = np.empty((len(batch), rank, rank))
         systems[:, *upper] = systems[:, *upper[::-1]] = gram
         systems += batch["ridge"].to_numpy()[:, None, None] * np.eye(rank)
-        solved = np.linalg.solve(systems, moments[..., None]).ravel()
-        factors = pa.FixedSizeListArray.from_arrays(solved, rank).cast(pa.list_(pa.float64()))
-        yield pa.record_batch({"id": batch["id"], "factors": factors})
+        solved = np.linalg.solve(systems, moments[..., None])
+        yield pa.record_batch({"id": batch["id"], "factors": _as_lists(solved, rank)})
+
+
+def solve_block(ratings: pa.Table, fixed: pa.Table, rank: int, regularisation: float) -> pa.Table:
+    """For each ``id`` in ``ratings``, the ``factors`` that best give its ``scores`` with those of its ``others``.
+
+    ``fixed`` has the ``factors`` of all these others. Ids with equally many scores are solved together.
+    """
+    known = pc.list_flatten(fixed["factors"]).to_numpy().reshape(-1, rank)
+    others = pc.index_in(pc.list_flatten(ratings["others"]), fixed["id"].combine_chunks()).to_numpy()
+    scores = pc.list_flatten(ratings["scores"]).to_numpy()
+    counts = pc.list_value_length(ratings["scores"]).to_numpy()
+    starts, solved = np.cumsum(counts) - counts, np.empty((len(ratings), rank, 1))
+    for count in np.unique(counts).tolist():
+        alike, step = np.flatnonzero(counts == count), max(1, _SAMPLES_PER_STEP // max(count, rank))
+        for rows in np.split(alike, range(step, len(alike), step)):
+            samples = starts[rows, None] + np.arange(count)
+            x, ridge = known[others[samples]], count * regularisation * np.eye(rank)
+            solved[rows] = np.linalg.solve(x.mT @ x + ridge, x.mT @ scores[samples, None])
+    return ratings.select(["id", "readers"]).append_column("factors", _as_lists(solved, rank))
+
+
+def _as_lists(solved: np.ndarray, rank: int) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(solved.ravel(), rank).cast(pa.list_(pa.float64()))

@@ -1,25 +1,88 @@
-"""Matrix factorisation by alternating least squares, in which no user and no product is bound to one task.
+"""Matrix factorisation by alternating least squares, in which the ratings stay in place and only factors travel.
 
-Each rating adds one term to the normal equations of its user, or of its product. Spark sums the terms with partial
-aggregation, so an id with a third of all ratings still reaches the solver as a single row. The penalty of an id grows
+The ratings are dealt into blocks once by user and once by product. To solve one side, the factors of the other are sent
+once to each block that reads them. An id with too many ratings for a block is not bound to one task: Spark sums its
+normal equations with partial aggregation, so it reaches the solver as a single row. The penalty of an id grows
 with its number of ratings (Zhou et al., "Large-Scale Parallel Collaborative Filtering for the Netflix Prize", 2008).
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddyline.kernels.least_squares import solve_normal_equations
+from eddyline.kernels.least_squares import solve_block, solve_normal_equations
 from eddyline.operators.joins import lookup_join
-from eddyline.session import SHUFFLE_PARTITIONS, Keep, default_settings, shuffle_width
+from eddyline.session import Keep
 
 FACTORS = "id bigint, factors array<double>"
 
+_ROUTED_FACTORS = "id bigint, readers array<int>, factors array<double>"
+_RATINGS_PER_BLOCK = 3_000_000
+_MAX_SHARE_OF_A_BLOCK = 0.25
+
+
+class _Side(NamedTuple):
+    """The ratings of the users or of the products, whichever ``column`` names.
+
+    ``placed`` has a row per id, in the partition of its ``block``: its ``scores``, the ``others`` that they involve,
+    and the blocks of those, its ``readers``. The ratings of ``crowded`` ids, if there are any, are plain rows instead.
+    """
+
+    column: str
+    other: str
+    blocks: int
+    placed: DataFrame
+    crowded: DataFrame | None
+
+    @property
+    def all_readers(self) -> str:
+        return f"sequence(0, {self.blocks - 1}) AS readers"
+
+    def readers(self) -> DataFrame:
+        """Each ``id`` with the blocks of the other side that need its factors."""
+        ordinary = self.placed.select("id", "readers")
+        if self.crowded is None:
+            return ordinary
+        return ordinary.union(self.crowded.select(self.column).distinct().selectExpr("*", self.all_readers))
+
+
+@contextmanager
+def _in_blocks(samples: DataFrame, column: str, other: str, blocks: int, keep: Keep) -> Iterator[_Side]:
+    """Cache one side's blocks while they are needed. Spark rebuilds a lost one from the stored ``samples``."""
+    counts = samples.groupBy(column).count()
+    hot = keep(counts.where(f"count > {_RATINGS_PER_BLOCK * _MAX_SHARE_OF_A_BLOCK}").select(column))
+    crowded = None if hot.isEmpty() else keep(samples.join(hot, column, "left_semi"))
+    placed = (
+        samples.join(hot, column, "left_anti")
+        .selectExpr(f"int(pmod(xxhash64({column}), {blocks})) AS block", f"{column} AS id", other, "score")
+        .repartitionById(blocks, "block")
+        .groupBy("block", "id")
+        .agg(F.sort_array(F.collect_list(F.struct(other, "score"))).alias("rated"))
+        .selectExpr(
+            "block",
+            "id",
+            f"rated.{other} AS others",
+            "rated.score AS scores",
+            f"sort_array(array_distinct(transform(rated.{other}, o -> int(pmod(xxhash64(o), {blocks}))))) AS readers",
+        )
+        .sortWithinPartitions("block")
+        .persist()
+    )
+    try:
+        placed.count()
+        yield _Side(column, other, blocks, placed, crowded)
+    finally:
+        placed.unpersist()
+
 
 @dataclass(frozen=True)
 class Factorisation:
@@ -41,16 +104,30 @@ class Factorisation:
 
     def fit(self, ratings: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
         """The ``FACTORS`` of the users and of the products in complete ``ratings`` (user_id, product_id, score)."""
-        spark = ratings.sparkSession
-        with default_settings(spark, {SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
-            samples = keep(ratings.selectExpr("user_id", "product_id", "double(score) AS score"))
-            products = keep(self.start(samples))
+        samples = keep(ratings.selectExpr("bigint(user_id)", "bigint(product_id)", "double(score)"))
+        # Every further block means further copies of the factors, so there are only as many as cores and memory need.
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        blocks = max(cores, math.ceil(samples.count() / _RATINGS_PER_BLOCK))
+        with (
+            _in_blocks(samples, "user_id", "product_id", blocks, keep) as by_user,
+            _in_blocks(samples, "product_id", "user_id", blocks, keep) as by_product,
+        ):
+            products = keep(by_product.readers().join(self.start(ratings).hint("merge"), "id"))
             for _ in range(self.iterations):
-                users = keep(self._solve(samples, "user_id", products.toDF("product_id", "x")))
-                products = keep(self._solve(samples, "product_id", users.toDF("user_id", "x")))
-        return users, products
+                users = keep(self._solve(by_user, products))
+                products = keep(self._solve(by_product, users))
+        return users.drop("readers"), products.drop("readers")
+
+    def _solve(self, side: _Side, fixed: DataFrame) -> DataFrame:
+        sent = fixed.selectExpr("explode(readers) AS block", "id", "factors").repartitionById(side.blocks, "block")
+        kernel = partial(solve_block, rank=self.rank, regularisation=self.regularisation)
+        solved = side.placed.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(kernel, _ROUTED_FACTORS)
+        if side.crowded is None:
+            return solved
+        summed = self._solve_by_sums(side.crowded, side.column, fixed.selectExpr(f"id AS {side.other}", "factors AS x"))
+        return solved.unionByName(summed.selectExpr("*", side.all_readers))
 
-    def _solve(self, samples: DataFrame, side: str, fixed: DataFrame) -> DataFrame:
+    def _solve_by_sums(self, samples: DataFrame, side: str, fixed: DataFrame) -> DataFrame:
         pairs = combinations_with_replacement(range(self.rank), 2)
         terms = samples.join(fixed, fixed.columns[0])
         terms = terms.selectExpr(f"{side} AS id", "score", *(f"x[{n}] AS x{n}" for n in range(self.rank)))
