@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.operators.joins import lookup_join
+from eddyline.operators.slicing import TASK
 from eddyline.session import shuffle_width
 
 _ITEMS_PER_CHUNK = 256
+_PAIRS_PER_TASK = 1_000_000
 
 
 def cooccurrence(members: DataFrame, basket: str, item: str, items_per_chunk: int = _ITEMS_PER_CHUNK) -> DataFrame:
@@ -16,10 +20,14 @@ def cooccurrence(members: DataFrame, basket: str, item: str, items_per_chunk: in
 
     ``members`` holds distinct basket-item rows. ``low`` and ``high`` are structs of an ``item`` and its own
     number of ``baskets``. Every pair in a basket belongs to the result, so no basket is cut. Instead a
-    large one is hashed into chunks, and each two chunks form a tile that any task can count.
+    large one is hashed into chunks, and each two chunks form a tile that any task can count. A task holds its counts
+    in memory, so the number of tasks follows the number of pairs.
     """
+    lengths = members.groupBy(basket).agg(F.count("*").alias("items"))
+    (pair_count,) = lengths.selectExpr("zeroifnull(sum(items / 2 * (items - 1)))").first()
+    tasks = max(shuffle_width(members.sparkSession), math.ceil(pair_count / _PAIRS_PER_TASK))
     popularity = members.groupBy(item).agg(F.count("*").alias("baskets"))
-    sizes = members.groupBy(basket).agg(F.ceil(F.count("*") / items_per_chunk).alias("chunks"))
+    sizes = lengths.selectExpr(basket, f"ceil(items / {items_per_chunk}) AS chunks")
     described = lookup_join(lookup_join(members, popularity, [item]), sizes.where("chunks > 1"), [basket], "left")
     chunked = described.selectExpr(
         basket,
@@ -30,24 +38,30 @@ def cooccurrence(members: DataFrame, basket: str, item: str, items_per_chunk: in
     tile = [basket, "row_chunk", "column_chunk"]
     tiles = (
         chunked.selectExpr("*", "least(own, other) AS row_chunk", "greatest(own, other) AS column_chunk")
-        .repartition(shuffle_width(members.sparkSession), *tile)
-        .groupBy(*tile)
+        .selectExpr("*", f"int(pmod(xxhash64({', '.join(tile)}), {tasks})) AS {TASK}")
+        .repartitionById(tasks, TASK)
+        .groupBy(TASK, *tile)
         .agg(
             F.expr("collect_list(member) FILTER (WHERE own = row_chunk)").alias("row_members"),
             F.expr("collect_list(member) FILTER (WHERE own = column_chunk)").alias("column_members"),
         )
     )
     pairs = (
-        tiles.selectExpr("row_chunk = column_chunk AS is_diagonal", "column_members", "explode(row_members) AS a")
-        .selectExpr("is_diagonal", "a", "explode(column_members) AS b")
+        tiles.selectExpr(TASK, "row_chunk = column_chunk AS is_diagonal", "column_members", "explode(row_members) AS a")
+        .selectExpr(TASK, "is_diagonal", "a", "explode(column_members) AS b")
         .where("NOT is_diagonal OR a.item < b.item")
     )
-    counted = pairs.groupBy(
+    # Counting within each task first needs no shuffle, and lets a popular pair leave each task only once.
+    per_task = pairs.groupBy(
+        TASK,
         F.expr("least(a.item, b.item) AS low_item"),
         F.expr("greatest(a.item, b.item) AS high_item"),
         F.expr("if(a.item < b.item, a.baskets, b.baskets) AS low_baskets"),
         F.expr("if(a.item < b.item, b.baskets, a.baskets) AS high_baskets"),
     ).agg(F.count("*").alias("shared"))
+    pair = ["low_item", "high_item"]
+    gathered = per_task.drop(TASK).repartition(tasks, *pair)
+    counted = gathered.groupBy(*pair, "low_baskets", "high_baskets").agg(F.sum("shared").alias("shared"))
     return counted.selectExpr(
         "struct(low_item AS item, low_baskets AS baskets) AS low",
         "struct(high_item AS item, high_baskets AS baskets) AS high",
