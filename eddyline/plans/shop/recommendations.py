@@ -28,11 +28,23 @@ from eddyline.streaming.job import MicroBatch, StreamJob
 
 HIGH_SCORE_ABOVE = 3
 
+_SHORT_HISTORY = 32
+
 
 def _mood(counts: str) -> str:
     return f"ln(1 + sum({counts} * high)) - ln(1 + sum({counts} * (ratings - high)))"
 
 
+def _within_reach(neighbours: DataFrame, searches: DataFrame, head: int, keep: Keep) -> DataFrame:
+    """The first ``head`` places of every list, and further places down to the ``depth`` of a product's ``searches``.
+
+    Few searches go that deep. They are stored, so that Spark knows when it can drop the other places as it reads them.
+    """
+    depths = keep(searches.where(f"depth > {head}").groupBy("product_id").agg(F.max("depth").alias("depth")))
+    tails = neighbours.where(f"place > {head}").join(depths, "product_id").where("place <= depth")
+    return neighbours.where(f"place <= {head}").unionByName(tails.drop("depth"))
+
+
 def recommend(
     history: DataFrame,
     neighbours: DataFrame,
@@ -48,6 +60,7 @@ def recommend(
     ``ln(1 + high scores) - ln(1 + low scores)``. With ``min_similarity``, only the ratings of products that are more
     similar than that enter the sum and the two counts, though the mean is still over all ratings.
 
+    ``neighbours`` holds whole lists, so each pair is there in both directions, of which only one is looked up.
     If there may be ``few_users``, the pairs to look up are stored first. Spark then knows their size, and can
     broadcast them instead of shuffling all ``neighbours``.
     """
@@ -59,16 +72,15 @@ def recommend(
             F.max(F.struct("arrived_at", "msg_id")).alias("last_arrival"),
         )
     )
-    profiles = rated.groupBy("user_id").agg(
-        F.max_by("product_id", "last_arrival").alias("product_id"),
-        F.count("*").alias("products"),
-        F.sum("ratings").alias("history_length"),
-        F.expr(f"{_mood('1')} AS mood"),
-    )
+    profiles = rated.groupBy("user_id").agg(F.sum("ratings").alias("history_length"), F.expr(f"{_mood('1')} AS mood"))
     # Each rated product can displace at most one neighbour, which bounds how far down a list to look.
-    places = profiles.selectExpr("*", f"explode(sequence(1, int(products) + {length - 1})) AS place")
-    nearby = places.join(neighbours, ["product_id", "place"]).selectExpr(
-        "user_id", "neighbor_id AS product_id", "place AS nearness", "history_length", "mood"
+    searches = rated.groupBy("user_id").agg(
+        F.max_by("product_id", "last_arrival").alias("product_id"), F.expr(f"int(count(*)) + {length - 1} AS depth")
+    )
+    places = searches.selectExpr("user_id", "product_id", "explode(sequence(1, depth)) AS place")
+    reachable = _within_reach(neighbours, searches, _SHORT_HISTORY + length, keep)
+    nearby = reachable.join(places if few_users else places.hint("merge"), ["product_id", "place"]).selectExpr(
+        "user_id", "neighbor_id AS product_id", "place AS nearness"
     )
     candidates = top_k(nearby.join(rated, list(PAIR), "left_anti"), ["user_id"], ["nearness"], length)
 
@@ -77,11 +89,15 @@ def recommend(
     if few_users:
         evidence = keep(evidence)
     counts = "1" if min_similarity is None else f"int(similarity > {min_similarity})"
-    mood = "max(mood)" if min_similarity is None else _mood(counts)
+    mood = "mood" if min_similarity is None else "similar_mood"
+    pairs = neighbours.selectExpr("product_id AS lesser", "neighbor_id AS greater", "similarity")
+    is_pair = F.expr("lesser = least(product_id, neighbor_id) AND greater = greatest(product_id, neighbor_id)")
     scored = (
-        evidence.join(neighbours.select("product_id", "neighbor_id", "similarity"), ["product_id", "neighbor_id"])
+        evidence.join(pairs.where("lesser < greater"), is_pair)
         .groupBy(*PAIR)
-        .agg(F.expr(f"sum({counts} * score_sum * similarity) / max(history_length) + {mood} AS priority"))
+        .agg(F.expr(f"sum({counts} * score_sum * similarity) AS liking"), F.expr(f"{_mood(counts)} AS similar_mood"))
+        .join(profiles.hint("merge"), "user_id")
+        .selectExpr(*PAIR, f"liking / history_length + {mood} AS priority")
     )
     return top_k(scored, ["user_id"], [descending("priority"), "product_id"], length)
 
