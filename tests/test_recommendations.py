@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
-from eddyline.plans.shop.recommendations import recommend
+from eddyline.plans.shop.recommendations import RecommendationFeed, recommend
 from eddyline.plans.shop.similarity import ItemSimilarity
 from eddyline.session import default_settings
-from eddyline.sources.inputs import RATINGS
+from eddyline.sources.inputs import PRODUCTS, RATINGS
 from tests.support import MeteredKeep, arriving, assert_same_rows, land
 
 NEIGHBOURS = 300 * 299
@@ -31,3 +32,13 @@ def test_candidates_deep_in_a_list_are_found_without_shuffling_all_lists(spark,
     with default_settings(spark, TINY_BROADCASTS):
         assert_same_rows(keep(recommend(similarity.read_source(), similarity.result(), keep)), BEST_OF_USER_2)
     assert sum(keep.counts("Exchange", "shuffleRecordsWritten")) < NEIGHBOURS
+
+
+def test_the_feed_does_not_shuffle_all_lists(spark, similarity, tmp_path):
+    land(tmp_path, PRODUCTS, [(60, "lamp", None, None, None)])
+    job, keep = RecommendationFeed.over(spark, tmp_path, similarities=similarity.output), MeteredKeep()
+    with default_settings(spark, TINY_BROADCASTS):
+        job.process(SimpleNamespace(keep=keep, write=lambda table, rows: table.write(keep(rows))))
+    personal = job.result().where("list_name = 'personal'")
+    assert_same_rows(personal.select("owner_id", "product_id", "metric", "place"), BEST_OF_USER_2)
+    assert sum(keep.counts("Exchange", "shuffleRecordsWritten")) < NEIGHBOURS
