@@ -77,7 +77,7 @@ def _position(names: list[str], column: str) -> Column:
 
 def _states_met(symbols: DataFrame, keys: Sequence[str], moves: np.ndarray) -> DataFrame:
     """Add the number of the ``state`` that each row meets. A slice starts where those before it lead."""
-    slicing = Slicing.sample(symbols, keys)
+    slicing = Slicing.sample(symbols, keys, for_kernel=True)
     placed = slicing.distribute(symbols)
     if slicing.cuts:
         hot = slicing.distribute(symbols.where(slicing.is_hot).select(*keys, *slicing.order, "_symbol"))

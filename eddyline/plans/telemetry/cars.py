@@ -59,7 +59,7 @@ class CarTopSpeeds(FeedJob):
         new = self.sift(batch, batch.rows)
         earlier = batch.previous_for(self.recent, new).selectExpr("inline(readings)")
         readings = new.selectExpr("*", "distance AS odometer").unionByName(earlier)
-        cars = Slicing.sample(readings, ["car_id"], costly=True)
+        cars = Slicing.sample(readings, ["car_id"], costly=True, for_kernel=True)
         # Only a reading that sets a distance record can fire, so the trigger may watch the running maximum.
         progress = scan(readings, cars.keys, slicing=cars, farthest=highest("odometer"), latest_ts=highest("ts"))
         flagged = batch.keep(fire(batch.keep(progress), cars.keys, DeltaTrigger("farthest", self.metres), cars))
