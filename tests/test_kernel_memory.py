@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+
+from eddyline.kernels.runs import whole_runs
 from eddyline.operators import lookback
 from eddyline.operators.slicing import map_runs
 from tests.support import rows_of
@@ -20,3 +24,9 @@ def test_the_runs_of_a_large_key_stay_short_on_a_narrow_cluster(spark, monkeypat
     counted = lookback.lookback(rows, ["key"], "msg_id", "msg_id - 9", sums={"n": "1"})
     assert counted.where("n = least(msg_id + 1, 10)").count() == 200_000
     assert max(lengths) < 80_000
+
+
+def test_many_small_keys_reach_a_kernel_in_portions_no_longer_than_a_slice():
+    batches = pa.table({"key": np.arange(200_000) // 7}).to_batches(10_000)
+    lengths = [len(table) for table in whole_runs(batches, ["key"])]
+    assert sum(lengths) == 200_000 and max(lengths) <= 40_000
