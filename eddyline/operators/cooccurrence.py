@@ -9,34 +9,80 @@ from pyspark.sql import functions as F
 
 from eddyline.operators.joins import lookup_join
 from eddyline.operators.slicing import TASK
-from eddyline.session import shuffle_width
+from eddyline.session import Keep, shuffle_width
 
 _ITEMS_PER_CHUNK = 256
 _PAIRS_PER_TASK = 1_000_000
+_MAX_SHARE_OF_A_TASK = 0.25
 
+_PAIR = ("low_item", "high_item")
 
-def cooccurrence(members: DataFrame, basket: str, item: str, items_per_chunk: int = _ITEMS_PER_CHUNK) -> DataFrame:
+
+def cooccurrence(
+    members: DataFrame,
+    basket: str,
+    item: str,
+    items_per_chunk: int = _ITEMS_PER_CHUNK,
+    *,
+    both_ways: bool = False,
+    keep: Keep = lambda rows: rows,
+) -> DataFrame:
     """For each pair of items with a basket in common: ``low``, ``high`` and the number of ``shared`` baskets.
 
     ``members`` holds distinct basket-item rows. ``low`` and ``high`` are structs of an ``item`` and its own
     number of ``baskets``. Every pair in a basket belongs to the result, so no basket is cut. Instead a
     large one is hashed into chunks, and each two chunks form a tile that any task can count. A task holds its counts
     in memory, so the number of tasks follows the number of pairs.
+
+    With ``both_ways``, each item of a pair is ``low`` once. All rows of a ``low`` item then lie in one partition, where
+    they can be ranked without a shuffle, unless they are too many for a task: those are marked as ``spread``.
+    ``keep`` stores what the two kinds have in common, for a caller that reads them apart.
     """
     lengths = members.groupBy(basket).agg(F.count("*").alias("items"))
     (pair_count,) = lengths.selectExpr("zeroifnull(sum(items / 2 * (items - 1)))").first()
-    tasks = max(shuffle_width(members.sparkSession), math.ceil(pair_count / _PAIRS_PER_TASK))
-    popularity = members.groupBy(item).agg(F.count("*").alias("baskets"))
-    sizes = lengths.selectExpr(basket, f"ceil(items / {items_per_chunk}) AS chunks")
-    described = lookup_join(lookup_join(members, popularity, [item]), sizes.where("chunks > 1"), [basket], "left")
+    tasks = max(shuffle_width(members.sparkSession), math.ceil(pair_count * (2 if both_ways else 1) / _PAIRS_PER_TASK))
+    sized = lookup_join(members, lengths, [basket], "left")
+    popularity = sized.groupBy(item).agg(
+        F.count("*").alias("baskets"),
+        F.expr(f"zeroifnull(sum(items - 1)) > {_PAIRS_PER_TASK * _MAX_SHARE_OF_A_TASK} AS spread"),
+    )
+    described = lookup_join(sized, popularity, [item]).selectExpr(
+        basket, f"struct({item} AS item, baskets, spread) AS member", f"ceil(items / {items_per_chunk}) AS chunks"
+    )
+    tiles = _tiles(keep(described), basket, tasks)
+    if not both_ways:
+        pairs = (
+            tiles.selectExpr(TASK, "is_diagonal", "column_members", "explode(row_members) AS a")
+            .selectExpr(TASK, "is_diagonal", "a", "explode(column_members) AS b")
+            .where("NOT is_diagonal OR a.item < b.item")
+        )
+        return _count_by_pair(pairs.selectExpr(TASK, "least(a, b) AS a", "greatest(a, b) AS b"), tasks)
+
+    strips = (
+        tiles.selectExpr("*", "explode(if(is_diagonal, array(false), array(false, true))) AS is_mirrored")
+        .selectExpr(
+            TASK,
+            "if(is_mirrored, column_members, row_members) AS owners",
+            "if(is_mirrored, row_members, column_members) AS others",
+        )
+        .selectExpr(TASK, "others", "explode(owners) AS a")
+    )
+    together = _count_by_item(strips.where("NOT a.spread"), tasks)
+    pairs = strips.where("a.spread").selectExpr(TASK, "a", "explode(others) AS b")
+    spread = _count_by_pair(pairs.where("a.item != b.item"), tasks)
+    return together.selectExpr("*", "false AS spread").union(spread.selectExpr("*", "true"))
+
+
+def _tiles(described: DataFrame, basket: str, tasks: int) -> DataFrame:
+    """The ``row_members`` and ``column_members`` of each two chunks of a basket, in the partition of their task."""
     chunked = described.selectExpr(
         basket,
-        f"struct({item} AS item, baskets) AS member",
-        f"pmod(xxhash64({item}), coalesce(chunks, 1)) AS own",
+        "member",
+        "pmod(xxhash64(member.item), coalesce(chunks, 1)) AS own",
         "explode(sequence(0, coalesce(chunks, 1) - 1)) AS other",
     )
     tile = [basket, "row_chunk", "column_chunk"]
-    tiles = (
+    return (
         chunked.selectExpr("*", "least(own, other) AS row_chunk", "greatest(own, other) AS column_chunk")
         .selectExpr("*", f"int(pmod(xxhash64({', '.join(tile)}), {tasks})) AS {TASK}")
         .repartitionById(tasks, TASK)
@@ -45,23 +91,35 @@ def cooccurrence(members: DataFrame, basket: str, item: str, items_per_chunk: in
             F.expr("collect_list(member) FILTER (WHERE own = row_chunk)").alias("row_members"),
             F.expr("collect_list(member) FILTER (WHERE own = column_chunk)").alias("column_members"),
         )
+        .selectExpr(TASK, "row_chunk = column_chunk AS is_diagonal", "row_members", "column_members")
     )
-    pairs = (
-        tiles.selectExpr(TASK, "row_chunk = column_chunk AS is_diagonal", "column_members", "explode(row_members) AS a")
-        .selectExpr(TASK, "is_diagonal", "a", "explode(column_members) AS b")
-        .where("NOT is_diagonal OR a.item < b.item")
-    )
+
+
+def _count_by_pair(pairs: DataFrame, tasks: int) -> DataFrame:
+    """Count the pairs of members ``a`` and ``b``, spread evenly over the tasks."""
     # Counting within each task first needs no shuffle, and lets a popular pair leave each task only once.
     per_task = pairs.groupBy(
         TASK,
-        F.expr("least(a.item, b.item) AS low_item"),
-        F.expr("greatest(a.item, b.item) AS high_item"),
-        F.expr("if(a.item < b.item, a.baskets, b.baskets) AS low_baskets"),
-        F.expr("if(a.item < b.item, b.baskets, a.baskets) AS high_baskets"),
+        F.expr("a.item AS low_item"),
+        F.expr("b.item AS high_item"),
+        F.expr("a.baskets AS low_baskets"),
+        F.expr("b.baskets AS high_baskets"),
     ).agg(F.count("*").alias("shared"))
-    pair = ["low_item", "high_item"]
-    gathered = per_task.drop(TASK).repartition(tasks, *pair)
-    counted = gathered.groupBy(*pair, "low_baskets", "high_baskets").agg(F.sum("shared").alias("shared"))
+    return _totals(per_task.drop(TASK).repartition(tasks, *_PAIR))
+
+
+def _count_by_item(strips: DataFrame, tasks: int) -> DataFrame:
+    """Count all pairs of a member ``a`` in one task. Its ``others`` travel as arrays, and become rows only there."""
+    packed = strips.selectExpr(
+        "a.item AS low_item", "a.baskets AS low_baskets", "others.item AS items", "others.baskets AS baskets"
+    )
+    pairs = packed.repartition(tasks, "low_item").selectExpr("*", "posexplode(items) AS (position, high_item)")
+    others = pairs.where("low_item != high_item")
+    return _totals(others.selectExpr(*_PAIR, "low_baskets", "baskets[position] AS high_baskets", "1L AS shared"))
+
+
+def _totals(gathered: DataFrame) -> DataFrame:
+    counted = gathered.groupBy(*_PAIR, "low_baskets", "high_baskets").agg(F.sum("shared").alias("shared"))
     return counted.selectExpr(
         "struct(low_item AS item, low_baskets AS baskets) AS low",
         "struct(high_item AS item, high_baskets AS baskets) AS high",
