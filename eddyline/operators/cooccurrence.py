Stop recommendation_feed from rereading its tables

Symptom: recommendation_feed read 52.4 million rows to build its lists from 564,000 ratings.
Evidence: The neighbour table (10.4 million rows) was scanned four times and the ratings eight times, five of them for a trending list that covers one hour. Basket sizes, tiles and per-user searches were each computed twice.
Fix: Compute each shared result once. The similar and personal lists share one stored top of the neighbour lists, cut by a broadcast of at most 50,000 depths. Users and baskets are summed once, tiles are rebuilt only for lists too long for a task, and the trending list finds its window before it stamps ratings.
Effect: at 1 GB of input CPU 1208 -> 1199 s, shuffle 4.57 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.43 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 4649 -> 4422 s, shuffle 30.00 -> 29.08 GB, spill 0.00 -> 0.00 GB, read 22.86 -> 14.50 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -36,20 +36,19 @@ def cooccurrence(
 
     With ``both_ways``, each item of a pair is ``low`` once. All rows of a ``low`` item then lie in one partition, where
     they can be ranked without a shuffle, unless they are too many for a task: those are marked as ``spread``.
-    ``keep`` stores what the two kinds have in common, for a caller that reads them apart.
+    ``keep`` stores the members with their counts, which are read to size the tasks and then once for each kind.
     """
     lengths = members.groupBy(basket).agg(F.count("*").alias("items"))
-    (pair_count,) = lengths.selectExpr("zeroifnull(sum(items / 2 * (items - 1)))").first()
-    tasks = max(shuffle_width(members.sparkSession), math.ceil(pair_count * (2 if both_ways else 1) / _PAIRS_PER_TASK))
     sized = lookup_join(members, lengths, [basket], "left")
     popularity = sized.groupBy(item).agg(
         F.count("*").alias("baskets"),
         F.expr(f"zeroifnull(sum(items - 1)) > {_PAIRS_PER_TASK * _MAX_SHARE_OF_A_TASK} AS spread"),
     )
-    described = lookup_join(sized, popularity, [item]).selectExpr(
-        basket, f"struct({item} AS item, baskets, spread) AS member", f"ceil(items / {items_per_chunk}) AS chunks"
-    )
-    tiles = _tiles(keep(described), basket, tasks)
+    member = f"struct({item} AS item, baskets, spread) AS member"
+    described = keep(lookup_join(sized, popularity, [item]).selectExpr(basket, member, "items"))
+    pair_count, any_spread = described.selectExpr("zeroifnull(sum((items - 1) / 2))", "any(member.spread)").first()
+    tasks = max(shuffle_width(members.sparkSession), math.ceil(pair_count * (2 if both_ways else 1) / _PAIRS_PER_TASK))
+    tiles = _tiles(described.selectExpr("*", f"ceil(items / {items_per_chunk}) AS chunks"), basket, tasks)
     if not both_ways:
         pairs = (
             tiles.selectExpr(TASK, "is_diagonal", "column_members", "explode(row_members) AS a")
@@ -67,10 +66,12 @@ def cooccurrence(
         )
         .selectExpr(TASK, "others", "explode(owners) AS a")
     )
-    together = _count_by_item(strips.where("NOT a.spread"), tasks)
+    together = _count_by_item(strips.where("NOT a.spread"), tasks).selectExpr("*", "false AS spread")
+    if not any_spread:
+        return together
     pairs = strips.where("a.spread").selectExpr(TASK, "a", "explode(others) AS b")
     spread = _count_by_pair(pairs.where("a.item != b.item"), tasks)
-    return together.selectExpr("*", "false AS spread").union(spread.selectExpr("*", "true"))
+    return together.union(spread.selectExpr("*", "true"))
 
 
 def _tiles(described: DataFrame, basket: str, tasks: int) -> DataFrame:

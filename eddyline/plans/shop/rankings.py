@@ -8,13 +8,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.functions.time import HOUR, MINUTE, SlidingWindows, month_label
+from eddyline.functions.time import HOUR, MINUTE, SECOND, SlidingWindows, month_label
 from eddyline.job import BatchJob, Output, Work
 from eddyline.operators.ranking import top_k
 from eddyline.operators.scan import row_count, scan, with_watermark
 from eddyline.operators.windows import sliding_top_k
 from eddyline.plans.shop.ratings import current_ratings
-from eddyline.sources.inputs import RATINGS
+from eddyline.sources.inputs import ARRIVAL, RATINGS
 from eddyline.sources.tables import AppendTable, SnapshotTable
 from eddyline.streaming.job import MicroBatch, State
 from eddyline.streaming.watermark import ClockedJob
@@ -99,12 +99,27 @@ def latest_trending(spans: DataFrame, first_open: Column, length: int) -> DataFr
     return top_k(counts, ["window"], ["rating_count DESC", "product_id"], length, first_place=0)
 
 
+def _latest_published(timed: DataFrame, windows: SlidingWindows) -> int | None:
+    """The number of the latest closed window that a rating reached while it was open, if there is one."""
+    spans = timed.groupBy(windows.first("rated").alias("first"), windows.last("rated").alias("last"))
+    reached = spans.agg(F.min(F.struct(*ARRIVAL)).alias("arrival"))
+    # The first rating of the newest span closes all windows before its own, so only earlier arrivals count in them.
+    newest = reached.orderBy(F.desc("first"), "arrival").limit(1)
+    closing = newest.selectExpr("first AS first_open", "arrival AS closed")
+    in_time = reached.join(F.broadcast(closing), F.expr("arrival < closed"))
+    return in_time.selectExpr("max(least(last, first_open - 1))").first()[0]
+
+
 def current_trending(ratings: DataFrame, work: Work, length: int) -> DataFrame:
-    """The newest list that ``TrendingProducts`` would have published on these ratings."""
-    timed = timed_ratings(ratings)
-    latest = F.timestamp_micros(F.lit(timed.agg(F.max(F.unix_micros("rated"))).first()[0]).cast("bigint"))
-    spans = work.keep(rating_spans(with_watermark(timed, "rated"), TRENDING_WINDOWS))
-    return latest_trending(spans, TRENDING_WINDOWS.first(latest), length)
+    """The newest list that ``TrendingProducts`` would have published on these ratings.
+
+    Ratings from before its window neither count in it nor make a later one late, so they get no watermark.
+    """
+    window = F.lit(_latest_published(timed_ratings(ratings), TRENDING_WINDOWS)).cast("bigint")
+    start = window * (TRENDING_WINDOWS.slide // SECOND)
+    recent = work.keep(timed_ratings(ratings.where(F.col("rated_at") >= start)))
+    spans = work.keep(rating_spans(with_watermark(recent, "rated"), TRENDING_WINDOWS))
+    return latest_trending(spans, window + 1, length)
 
 
 @dataclass(kw_only=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,21 +28,62 @@ from eddyline.streaming.job import MicroBatch, StreamJob
 
 HIGH_SCORE_ABOVE = 3
 
-_SHORT_HISTORY = 32
+_MAX_BROADCAST_DEPTHS = 50_000
 
 
 def _mood(counts: str) -> str:
     return f"ln(1 + sum({counts} * high)) - ln(1 + sum({counts} * (ratings - high)))"
 
 
-def _within_reach(neighbours: DataFrame, searches: DataFrame, head: int, keep: Keep) -> DataFrame:
-    """The first ``head`` places of every list, and further places down to the ``depth`` of a product's ``searches``.
+def _within_reach(neighbours: DataFrame, profiles: DataFrame, head: int) -> DataFrame:
+    """At least the first ``head`` places of every list, and those down to the ``depth`` of a product's ``profiles``.
 
-    Few searches go that deep. They are stored, so that Spark knows when it can drop the other places as it reads them.
+    Other places are dropped as they are read. Only a fixed number of the greatest depths is broadcast for that: where
+    there are more, the remaining lists are read as far as the least of them.
     """
-    depths = keep(searches.where(f"depth > {head}").groupBy("product_id").agg(F.max("depth").alias("depth")))
-    tails = neighbours.where(f"place > {head}").join(depths, "product_id").where("place <= depth")
-    return neighbours.where(f"place <= {head}").unionByName(tails.drop("depth"))
+    depths = profiles.where(f"depth > {head}").groupBy("product_id").agg(F.max("depth").alias("depth"))
+    deepest = depths.orderBy(F.desc("depth")).limit(_MAX_BROADCAST_DEPTHS).toArrow()
+    other_depth = min(deepest["depth"].to_pylist()) if len(deepest) == _MAX_BROADCAST_DEPTHS else head
+    return (
+        neighbours.join(F.broadcast(profiles.sparkSession.createDataFrame(deepest)), "product_id", "left")
+        .where(f"place <= coalesce(depth, {other_depth})")
+        .select("product_id", "neighbor_id", "similarity", "place")
+    )
+
+
+@dataclass(frozen=True)
+class Searches:
+    """Where each user's candidates are looked for.
+
+    ``rated`` sums up the ratings per user and product, and ``profiles`` per user, with the last ``product_id`` and the
+    ``depth`` to search its list to. ``nearest`` holds the top of every neighbour list, as far as a search can need it.
+    """
+
+    rated: DataFrame
+    profiles: DataFrame
+    nearest: DataFrame
+
+    @classmethod
+    def plan(cls, history: DataFrame, neighbours: DataFrame, keep: Keep, length: int) -> Searches:
+        """The searches for ``length`` candidates. No list in ``nearest`` is cut to fewer places than that."""
+        rated = keep(
+            history.groupBy(*PAIR).agg(
+                F.count("*").alias("ratings"),
+                F.count_if(F.col("score") > HIGH_SCORE_ABOVE).alias("high"),
+                F.sum("score").cast("double").alias("score_sum"),
+                F.max(F.struct("arrived_at", "msg_id")).alias("last_arrival"),
+            )
+        )
+        profiles = keep(
+            rated.groupBy("user_id").agg(
+                F.sum("ratings").alias("history_length"),
+                F.expr(f"{_mood('1')} AS mood"),
+                F.max_by("product_id", "last_arrival").alias("product_id"),
+                # Each rated product can displace at most one neighbour, which bounds how far down a list to look.
+                F.expr(f"int(count(*)) + {length - 1} AS depth"),
+            )
+        )
+        return cls(rated, profiles, _within_reach(neighbours, profiles, length))
 
 
 def recommend(
@@ -53,6 +94,7 @@ def recommend(
     *,
     min_similarity: float | None = None,
     few_users: bool = False,
+    searches: Searches | None = None,
 ) -> DataFrame:
     """For each user, the unrated products most similar to their last one, placed by ``priority``.
 
@@ -62,24 +104,12 @@ def recommend(
 
     ``neighbours`` holds whole lists, so each pair is there in both directions, of which only one is looked up.
     If there may be ``few_users``, the pairs to look up are stored first. Spark then knows their size, and can
-    broadcast them instead of shuffling all ``neighbours``.
+    broadcast them instead of shuffling all ``neighbours``. A caller that has planned the ``searches`` can pass them.
     """
-    rated = keep(
-        history.groupBy(*PAIR).agg(
-            F.count("*").alias("ratings"),
-            F.count_if(F.col("score") > HIGH_SCORE_ABOVE).alias("high"),
-            F.sum("score").cast("double").alias("score_sum"),
-            F.max(F.struct("arrived_at", "msg_id")).alias("last_arrival"),
-        )
-    )
-    profiles = rated.groupBy("user_id").agg(F.sum("ratings").alias("history_length"), F.expr(f"{_mood('1')} AS mood"))
-    # Each rated product can displace at most one neighbour, which bounds how far down a list to look.
-    searches = rated.groupBy("user_id").agg(
-        F.max_by("product_id", "last_arrival").alias("product_id"), F.expr(f"int(count(*)) + {length - 1} AS depth")
-    )
-    places = searches.selectExpr("user_id", "product_id", "explode(sequence(1, depth)) AS place")
-    reachable = _within_reach(neighbours, searches, _SHORT_HISTORY + length, keep)
-    nearby = reachable.join(places if few_users else places.hint("merge"), ["product_id", "place"]).selectExpr(
+    searches = searches or Searches.plan(history, neighbours, keep, length)
+    rated, profiles = searches.rated, searches.profiles.select("user_id", "history_length", "mood")
+    places = searches.profiles.selectExpr("user_id", "product_id", "explode(sequence(1, depth)) AS place")
+    nearby = searches.nearest.join(places if few_users else places.hint("merge"), ["product_id", "place"]).selectExpr(
         "user_id", "neighbor_id AS product_id", "place AS nearness"
     )
     candidates = top_k(nearby.join(rated, list(PAIR), "left_anti"), ["user_id"], ["nearness"], length)
@@ -175,14 +205,17 @@ class RecommendationFeed(BatchJob):
         neighbours = ItemSimilarity.neighbours.open(self.spark, self.similarities).read()
         catalogue = self.read_other("products").select("product_id", "product_name", "image_url")
         details = top_k(catalogue, ["product_id"], ["product_name NULLS LAST", "image_url NULLS LAST"], 1).drop("place")
+        searches = Searches.plan(ratings, neighbours, work.keep, self.length)
+        # The similar and the personal lists both start from this small part of the neighbours.
+        searches = replace(searches, nearest=work.keep(searches.nearest))
         lists = (
             all_time_lists(monthly_totals(ratings), self.length).selectExpr(
                 "list_name", "0L AS owner_id", "place", "product_id", "metric"
             ),
-            neighbours.where(F.col("place") <= self.length).selectExpr(
+            searches.nearest.where(F.col("place") <= self.length).selectExpr(
                 "'similar'", "product_id AS owner_id", "place", "neighbor_id", "similarity"
             ),
-            recommend(ratings, neighbours, work.keep, self.length).selectExpr(
+            recommend(ratings, neighbours, work.keep, self.length, searches=searches).selectExpr(
                 "'personal'", "user_id", "place", "product_id", "priority"
             ),
             current_trending(ratings, work, self.length).selectExpr(

@@ -1,4 +1,4 @@
-"""Recommendations move only those stored neighbours that they can need."""
+"""Recommendations read and move only those ratings and stored neighbours that they can need."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from eddyline.plans.shop.recommendations import RecommendationFeed, recommend
+from eddyline.plans.shop.rankings import current_trending
+from eddyline.plans.shop.recommendations import RecommendationFeed, Searches, recommend
 from eddyline.plans.shop.similarity import ItemSimilarity
-from eddyline.session import default_settings
+from eddyline.session import default_settings, materialize
 from eddyline.sources.inputs import PRODUCTS, RATINGS
-from tests.support import MeteredKeep, arriving, assert_same_rows, land
+from tests.support import MeteredKeep, arriving, assert_same_rows, frame, land
 
 NEIGHBOURS = 300 * 299
 BEST_OF_USER_2 = [(2, 60 + n, 4 / math.sqrt(2) + math.log(61), n + 1) for n in range(10)]
@@ -42,3 +43,46 @@ def test_the_feed_does_not_shuffle_all_lists(spark, similarity, tmp_path):
     personal = job.result().where("list_name = 'personal'")
     assert_same_rows(personal.select("owner_id", "product_id", "metric", "place"), BEST_OF_USER_2)
     assert sum(keep.counts("Exchange", "shuffleRecordsWritten")) < NEIGHBOURS
+
+
+def test_the_feed_reads_the_whole_lists_only_twice(spark, similarity, tmp_path):
+    land(tmp_path, PRODUCTS, [])
+    job, keep = RecommendationFeed.over(spark, tmp_path, similarities=similarity.output), MeteredKeep()
+    job.process(SimpleNamespace(keep=keep, write=lambda table, rows: table.write(keep(rows))))
+    assert job.result().where("list_name = 'similar'").count() == 300 * 10
+    assert NEIGHBOURS < sum(keep.counts("Scan parquet ", "numOutputRows")) < 2.5 * NEIGHBOURS
+
+
+def test_searches_beyond_those_that_are_broadcast_still_reach_their_depth(similarity, monkeypatch):
+    monkeypatch.setattr("eddyline.plans.shop.recommendations._MAX_BROADCAST_DEPTHS", 1)
+    assert_same_rows(recommend(similarity.read_source(), similarity.result(), materialize), BEST_OF_USER_2)
+
+
+def test_without_any_search_every_list_keeps_its_first_places(similarity):
+    searches = Searches.plan(similarity.read_source().limit(0), similarity.result(), materialize, length=3)
+    assert_same_rows(searches.nearest.groupBy("place").count(), [(place, 300) for place in (1, 2, 3)])
+
+
+def test_the_trending_list_does_not_shuffle_the_ratings_before_its_window(spark):
+    ratings, keep = arriving((1, hour, Decimal(4), hour * 3600) for hour in range(1000)), MeteredKeep()
+    trending = current_trending(frame(spark, ratings, RATINGS.schema), SimpleNamespace(keep=keep), 10)
+    assert_same_rows(keep(trending), [(998 * 60, 998, 1, 0)])
+    assert sum(keep.counts("Exchange", "shuffleRecordsWritten")) < 10
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+@pytest.mark.parametrize(
+    ("rated", "window", "counted"),
+    [
+        pytest.param([], None, [], id="no ratings"),
+        pytest.param([(1, 100), (2, 100)], None, [], id="no closed window"),
+        pytest.param([(1, 100), (2, 99)], None, [], id="only late ratings"),
+        pytest.param([(1, 39), (2, 40), (3, 99), (4, 100), (5, 99)], 40, [2, 3], id="bounds of the window"),
+        pytest.param([(1, 9), (2, 10), (3, 9000), (4, 10), (5, 8999)], 10, [2], id="a leap in time"),
+        pytest.param([(1, -61), (2, -60), (None, 70), (3, None), (4, 0)], -60, [2], id="nulls and negative times"),
+    ],
+)
+def test_the_trending_list_is_that_of_the_latest_window_reached_in_time(spark, rated, window, counted, copies):
+    ratings = arriving((1, product, Decimal(4), minute and minute * 60) for product, minute in rated) * copies
+    trending = current_trending(frame(spark, ratings, RATINGS.schema), SimpleNamespace(keep=materialize), 10)
+    assert_same_rows(trending, [(window, product, copies, place) for place, product in enumerate(counted)])

@@ -41,6 +41,13 @@ def test_whole_lists_are_ranked_without_shuffling_a_row_per_pair(spark):
     assert sum(keep.counts("Exchange", "shuffleRecordsWritten")) < len(expected) / 5
 
 
+def test_nothing_is_read_for_spread_lists_when_every_list_fits_a_task(spark):
+    members = frame(spark, [*RATED, (None, 1), (1, None)], SCHEMA).distinct()
+    counted = cooccurrence(members, "user_id", "product_id", both_ways=True, keep=materialize)
+    assert counted.where("spread").inputFiles() == []
+    assert counted.where("NOT spread").count() == len(expected_neighbours())
+
+
 @pytest.mark.parametrize("length", [None, 3])
 def test_lists_too_long_for_a_task_are_spread_and_keep_their_places(spark, sliced, monkeypatch, length):
     monkeypatch.setattr("eddyline.operators.cooccurrence._MAX_SHARE_OF_A_TASK", 0.0005)
