Pool rare words when fitting the quality rules

Symptom: op9 (quality_verdicts) shuffled 328 MB for 0.51 GB of documents to find sixteen common words per language.
Evidence: Nearly all of it was one exchange of 17.3 million (language, word) counts, which tasks cannot combine because most words are rare.
Fix: Count only a large language's likely words singly, and its other words in 8,192 hash pools. A pool bounds the words in it, so a list that no pool reaches is exact; any other language is recounted word by word. The likely words come from a sample and are a bounded broadcast; every document is still counted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 595 -> 534 s, shuffle 0.26 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.87 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 134 -> 69 MB; at 6 GB of input CPU 3916 -> 3640 s, shuffle 1.81 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.64 -> 18.66 GB, longest task 57 -> 59 s, peak JVM execution memory of a task 235 -> 75 MB; with hot keys, at 0.6 GB of input CPU 342 -> 341 s, shuffle 0.11 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.57 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 84 -> 71 MB.

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from eddyline.llm.words import WORD, split_words, whole_text
@@ -31,6 +31,12 @@ _POSITION_BITS = 32
 _SHARE_STEPS = 2_000
 _REFERENCES = "array<struct<lang string, words array<string>, word_shares array<double>, class_shares array<double>>>"
 
+# These decide what it costs to find the common words, but never which ones are found.
+_SAMPLED_SHARE = 0.01
+_MIN_SAMPLED_DOCUMENTS = 20
+_LIKELY_LISTS = 32
+_POOLS = 8_192
+
 
 @dataclass(frozen=True)
 class Reference:
@@ -116,14 +122,70 @@ def jensen_shannon(shares: Column, others: Column) -> Column:
 
 
 def _common_words(docs: DataFrame, fitting: Fitting) -> list[Reference]:
-    """References that have their words but no shares yet."""
+    """References that have their words but no shares yet.
+
+    Most words are rare, and a count for each would shuffle much of the corpus. So in large languages only the likely
+    words are counted singly, and the others in pools. No word is more common than its pool, so a list that no pool
+    reaches is exact. Any other language is counted again, word by word.
+    """
+    likely = _likely_words(docs, fitting)
+    ranked = _most_used(_pooled(_uses(docs, fitting), likely), fitting).take(fitting.max_languages + len(likely))
+    languages = [row for row in ranked if not row.has_pool]
+    if unsure := [row.lang for row in ranked if row.has_pool]:
+        languages += _most_used(_uses(docs, fitting).where(_is_in_languages(unsure)), fitting).collect()
+        languages.sort(key=lambda row: (-row["count"], row.lang is not None, row.lang))
+    return [Reference(row.lang, tuple(sorted(row.words))) for row in languages[: fitting.max_languages]]
+
+
+def _uses(docs: DataFrame, fitting: Fitting) -> DataFrame:
+    """The ``lang`` and each distinct ``word`` of every document that is long enough."""
     long_enough = _with_words(docs, []).where(F.col("n_words") >= fitting.min_words)
-    uses = long_enough.select("lang", F.explode(F.array_distinct("words")).alias("word"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = uses.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= fitting.common_words)
-    languages = common.groupBy("lang").agg(F.max("count").alias("count"), F.collect_list("word").alias("words"))
-    largest = languages.where(F.col("count") >= fitting.min_documents).orderBy(F.desc("count"), "lang")
-    return [Reference(row.lang, tuple(sorted(row.words))) for row in largest.take(fitting.max_languages)]
+    return long_enough.select("lang", F.explode(F.array_distinct("words")).alias("word"))
+
+
+def _most_used(uses: DataFrame, fitting: Fitting, *within: Column) -> DataFrame:
+    """The languages, largest first, with their most used ``words`` overall or ``within`` each group of words.
+
+    A pool ranks as a null word, which wins a tie. ``has_pool`` tells whether one took a place.
+    """
+    rank = F.row_number().over(Window.partitionBy("lang", *within).orderBy(F.desc("count"), F.asc_nulls_first("word")))
+    common = uses.groupBy(*uses.columns).count().withColumn("rank", rank).where(F.col("rank") <= fitting.common_words)
+    languages = common.groupBy("lang").agg(
+        F.max("count").alias("count"),
+        F.collect_list("word").alias("words"),
+        F.bool_or(F.isnull("word")).alias("has_pool"),
+    )
+    return languages.where(F.col("count") >= fitting.min_documents).orderBy(F.desc("count"), "lang")
+
+
+def _likely_words(docs: DataFrame, fitting: Fitting) -> list[Reference]:
+    """A generous guess at the common words, for the languages of which a sample has enough documents."""
+    sampled = _uses(docs.sample(_SAMPLED_SHARE, seed=1), fitting)
+    # Several short lists, unlike one long one, are not all ranked by a single task.
+    list_number = F.pmod(F.hash("word"), F.lit(_LIKELY_LISTS))
+    languages = _most_used(sampled, replace(fitting, min_documents=_MIN_SAMPLED_DOCUMENTS), list_number)
+    return [Reference(row.lang, tuple(row.words)) for row in languages.take(fitting.max_languages)]
+
+
+def _pooled(uses: DataFrame, likely: Sequence[Reference]) -> DataFrame:
+    """In the languages that have ``likely`` words, trade every other ``word`` for the number of its ``pool``."""
+    if not likely:
+        return uses
+    key = F.xxhash64("lang", "word")
+    listed = uses.sparkSession.range(1).select(F.inline(_literal(likely))).withColumn("word", F.explode("words"))
+    keys = listed.select(key.alias("likely_key")).distinct()
+    is_pooled = F.isnull("likely_key") & _is_in_languages([reference.lang for reference in likely])
+    return uses.join(F.broadcast(keys), key == F.col("likely_key"), "left").select(
+        "lang",
+        F.when(~is_pooled, F.col("word")).alias("word"),
+        F.when(is_pooled, F.pmod(key, F.lit(_POOLS))).alias("pool"),
+    )
+
+
+def _is_in_languages(languages: Sequence[str | None]) -> Column:
+    """Whether ``lang`` is one of the ``languages``, of which null may be one. The answer is never null."""
+    is_named = F.col("lang").isNotNull() & F.col("lang").isin([lang for lang in languages if lang is not None])
+    return is_named | F.isnull("lang") if None in languages else is_named
 
 
 def _with_shares(listed: Sequence[Reference], histograms: DataFrame, fitting: Fitting) -> list[Reference]:

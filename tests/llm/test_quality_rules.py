@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from eddyline.llm.quality_rules import Limits, Reference, assess, fit_and_assess, fit_references
+from eddyline.llm.quality_rules import Fitting, Limits, Reference, assess, fit_and_assess, fit_references
 from tests.llm.corpus import LANGUAGES, ODD_TEXTS, by_id, documents, junk, plan_of, prose
-from tests.support import assert_same_rows
+from tests.support import MeteredKeep, assert_same_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -34,6 +34,20 @@ def distance(shares: list[float], others: list[float]) -> float:
     return math.sqrt(entropy(middle) - (entropy(shares) + entropy(others)) / 2)
 
 
+def plain_common_words(rows: list[tuple], fitting: Fitting) -> list[tuple]:
+    uses = defaultdict(Counter)
+    for _, text, lang in rows:
+        if len(words := WORD.findall(text or "")) >= fitting.min_words:
+            uses[lang].update(set(words))
+    sizes = {lang: max(counts.values()) for lang, counts in uses.items()}
+    largest = sorted(sizes, key=lambda lang: (-sizes[lang], lang is not None, lang))[: fitting.max_languages]
+    return [
+        (lang, tuple(sorted(sorted(uses[lang], key=lambda word: (-uses[lang][word], word))[: fitting.common_words])))
+        for lang in largest
+        if sizes[lang] >= fitting.min_documents
+    ]
+
+
 def test_counts_equal_plain_ones(spark):
     draw, pieces = random.Random(0), ["a ", "b ", "A ", "a\n", "\n", "\r\n", " \n", "#<", "\U0001f600 ", "\xa0", "\x0c"]
     texts = [*ODD_TEXTS, prose(0, 150_000), "a " * 100_000, prose(1, 49), prose(1, 50), "a b c x a b c", "a a a a"]
@@ -71,6 +85,37 @@ def test_junk_goes_and_prose_stays_although_a_third_of_the_corpus_is_one_junk_te
     assert by_id(fit_and_assess(docs)) == verdicts
 
 
+@pytest.mark.parametrize(
+    ("pools", "likely_lists", "fitting"),
+    [
+        pytest.param(8192, 32, Fitting(common_words=6), id="no pool places"),
+        pytest.param(8192, 1, Fitting(max_languages=3), id="pools tie with words"),
+        pytest.param(64, 32, Fitting(common_words=6, max_languages=4), id="pools place in some languages"),
+        pytest.param(1, 1, Fitting(common_words=6, max_languages=2), id="one pool outweighs every word"),
+    ],
+)
+def test_common_words_equal_plain_ones_whatever_is_pooled(spark, monkeypatch, pools, likely_lists, fitting):
+    settings = {"_SAMPLED_SHARE": 0.3, "_MIN_SAMPLED_DOCUMENTS": 4, "_POOLS": pools, "_LIKELY_LISTS": likely_lists}
+    for name, value in settings.items():
+        monkeypatch.setattr(f"eddyline.llm.quality_rules.{name}", value)
+    kinds = [("aa", "aa", 40, 60), (None, "bb", 40, 400), ("", "cc", 30, 400), ("x", "bb", 6, 80), ("y", "cc", 2, 80)]
+    rows = [(n, prose(n, words, style), lang) for lang, style, count, words in kinds for n in range(count)]
+    rows += [(None, text, lang) for text in ODD_TEXTS for lang in ("aa", None)] + [(7, "ka " * 50, "copies")] * 35
+    found = fit_references(documents(spark, rows), fitting)
+    assert [(reference.lang, reference.words) for reference in found] == plain_common_words(rows, fitting)
+
+
+@pytest.mark.parametrize("lang", ["'aa'", "string(NULL)"])
+def test_rare_words_are_not_shuffled(spark, monkeypatch, lang):
+    docs, rare_words, common = 5000, 60, tuple("abcdefghijklmnop")
+    rare = f"transform(sequence(1, {rare_words}), n -> hex(xxhash64(id, n)))"
+    corpus = spark.range(0, docs, 1, 2).selectExpr(f"concat_ws(' ', array{common}, {rare}) AS text", f"{lang} AS lang")
+    keep = MeteredKeep()
+    monkeypatch.setattr(type(corpus), "take", lambda rows, count: keep(rows.limit(count)).collect())
+    assert [reference.words for reference in fit_references(corpus)] == [common]
+    assert 0 < sum(keep.counts("Exchange", "shuffleRecordsWritten")) < docs * rare_words / 10
+
+
 def test_a_filter_on_the_verdict_needs_neither_a_shuffle_nor_python_nor_a_second_split(spark):
     docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text", "'aa' AS lang")
     plan = plan_of(assess(docs, []).where("kept"))
