@@ -11,11 +11,15 @@ from eddyline.llm.words import whole_text
 def binary_examples(labelled: DataFrame, max_rows: int) -> DataFrame:
     """A repeatable sample of at most ``max_rows`` ids of ``labelled`` (doc_id, text, label), with whole texts.
 
-    Rows without an id, or with a label other than 0 or 1, are left out, and repeated rows count once. The sample is a
-    filter on the id, which Spark pushes below a join with the labels: only sampled texts are shuffled.
+    Rows without an id, or with a label other than 0 or 1, are left out, and repeated rows count once. The drawn ids
+    are broadcast as a filter, which Spark pushes below a join with the labels: only sampled texts are shuffled for it.
+    They are shuffled to drop repeats only if an id was drawn twice.
     """
     usable = labelled.select("doc_id", whole_text(), F.col("label").cast("int"))
     usable = usable.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     draw = F.xxhash64("doc_id")
-    last = usable.select(draw.alias("draw")).orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
-    return usable.where(draw <= F.lit(last)).distinct()
+    # One more row shows whether the last id is repeated.
+    lowest = usable.select(draw.alias("draw")).orderBy("draw").limit(max_rows + 1).toArrow()
+    drawn = labelled.sparkSession.createDataFrame(lowest[:max_rows])
+    sample = usable.where(draw.isin(F.broadcast(drawn)))
+    return sample if len(lowest["draw"].unique()) == len(lowest) else sample.distinct()
